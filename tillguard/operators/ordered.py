@@ -56,9 +56,9 @@ def sum_before(value: str) -> Measure:
     """The sum over the earlier rows, 0 for the first."""
     return Measure(
         value,
-        over=lambda column, window: F.sum(column).over(_earlier(window)),
+        over=lambda column, window: F.zeroifnull(F.sum(column).over(_earlier(window))),
         summary=lambda column, _: F.sum(column),
-        merge=lambda own, others: F.zeroifnull(own) + F.zeroifnull(others),
+        merge=lambda own, others: own + F.zeroifnull(others),
     )
 
 

@@ -1,6 +1,7 @@
 """The plain SQL, in DuckDB's dialect, that states what a query returns.
 
-A file whose first line is ``-- uses: a, b`` reads the statements ``a`` and ``b`` as tables.
+These statements are for checking results on small data, so they favour the obvious over the fast.
+A file whose first line is ``-- uses: a, b AS c`` reads statement ``a`` as a table, and ``b`` as ``c``.
 """
 
 import re
@@ -15,10 +16,14 @@ def _texts() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in Path(__file__).parent.glob("*/*.sql")}
 
 
-def _needed(name: str) -> list[str]:
+def _tables(name: str) -> dict[str, str]:
+    """The text of every table that a statement needs, each after those that it needs itself."""
     uses = _USES.match(_texts()[name])
-    direct = uses[1].split(", ") if uses else []
-    return list(dict.fromkeys(each for used in direct for each in (*_needed(used), used)))
+    tables = {}
+    for entry in uses[1].split(", ") if uses else []:
+        used, _, alias = entry.partition(" AS ")
+        tables |= _tables(used) | {alias or used: _texts()[used]}
+    return tables
 
 
 def has_statement(name: str) -> bool:
@@ -27,5 +32,5 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """A query's SQL, complete with the statements that it uses."""
-    tables = ",\n".join(f"{used} AS (\n{_texts()[used]})" for used in _needed(name))
+    tables = ",\n".join(f"{table} AS (\n{text})" for table, text in _tables(name).items())
     return f"WITH {tables}\nSELECT * FROM (\n{_texts()[name]})" if tables else _texts()[name]
