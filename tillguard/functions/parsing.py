@@ -7,9 +7,9 @@ _DECIMAL = r"\A *+[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)? *+\z"
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 
 
-def finite(number: str, otherwise: str = "NULL") -> str:
-    """The number, or ``otherwise`` if it is null, NaN or infinite. Spark sorts NaN above all."""
-    return f"if(abs({number}) < double('inf'), {number}, {otherwise})"
+def finite(number: str) -> str:
+    """The number, or null if it is NaN or infinite. Spark sorts NaN above infinity."""
+    return f"if(abs({number}) < double('inf'), {number}, NULL)"
 
 
 def read_double(text: str) -> str:

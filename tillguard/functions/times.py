@@ -10,19 +10,20 @@ DAY = 24 * HOUR
 # Time buckets are counted from 2000-01-01 00:00 UTC, this many minutes after the epoch.
 BUCKET_ORIGIN_MINUTES = 15_778_080
 
-_ISO_LOCAL = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
-_ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 _ISO_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_ISO_TIME = rf"{_ISO_MINUTE}:\d\d(?:\.\d+)?"
+_ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def event_time(text: str = "`timestamp`") -> str:
     """Read ISO 8601 date and time text, in UTC unless it names an offset. Null if unreadable."""
-    text = f"trim({text})"
+    # Spark looks a named zone up for every row, so UTC is spelt out only if the session differs.
+    in_utc = f"if(current_timezone() IN ('UTC', 'Etc/UTC'), {text}, concat(trim({text}), 'Z'))"
     return rf"""try_cast(CASE
-        WHEN {text} RLIKE r'\A{_ISO_LOCAL}\z' THEN concat({text}, 'Z')
-        WHEN {text} RLIKE r'\A{_ISO_LOCAL}{_ISO_ZONE}\z' THEN {text}
-        WHEN {text} RLIKE r'\A{_ISO_MINUTE}\z' THEN concat({text}, ':00Z')
-        WHEN {text} RLIKE r'\A{_ISO_MINUTE}{_ISO_ZONE}\z' THEN overlay({text}, ':00', 17, 0)
+        WHEN {text} RLIKE r'\A *{_ISO_TIME} *\z' THEN {in_utc}
+        WHEN {text} RLIKE r'\A *{_ISO_TIME}{_ISO_ZONE} *\z' THEN {text}
+        WHEN {text} RLIKE r'\A *{_ISO_MINUTE}{_ISO_ZONE}? *\z'
+            THEN regexp_replace({text}, r'({_ISO_MINUTE})Z?', '$1:00UTC')
     END AS timestamp)"""
 
 

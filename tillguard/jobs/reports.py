@@ -8,7 +8,7 @@ from tillguard.operators import monitoring, summary
 from tillguard.operators.alerts import recent_alerts
 from tillguard.operators.notices import NOTICE_ORDER
 from tillguard.operators.ordered import number_rows
-from tillguard.operators.search import STORE_ORDER, top
+from tillguard.operators.search import STORE_ORDER, newest
 from tillguard.policy import FLAGGED
 from tillguard.session import side_by_side
 from tillguard.sources.commits import Commits
@@ -35,7 +35,7 @@ def refresh_monitor(stored: DataFrame, metrics: DataFrame, location: str) -> Non
     """Replace the monitor's snapshot. Its panels come from the same files and appear together."""
     panels = {
         "figures": monitoring.headline_figures(stored, metrics),
-        "transactions": monitoring.with_display_text(top(stored, 30)).select("ordinal", *DISPLAY_COLUMNS),
+        "transactions": monitoring.with_display_text(newest(stored, 30)).select("ordinal", *DISPLAY_COLUMNS),
         "alerts": recent_alerts(stored, 20),
         "channels": monitoring.channel_counts(stored),
     }

@@ -7,6 +7,7 @@ publishes its result in a single commit. A job that stops halfway leaves the sto
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillguard.functions.expressions import derive, named
 from tillguard.jobs.ingest import quarantine_rejected
@@ -18,7 +19,7 @@ from tillguard.operators.notices import notices_for
 from tillguard.schemas import DECISIONS, METRICS, OUTBOX, REJECTED_MESSAGES, TRANSACTIONS
 from tillguard.session import side_by_side
 from tillguard.sources import messages
-from tillguard.sources.scratch import stage
+from tillguard.sources.scratch import fits_broadcast, stage
 from tillguard.sources.tables import Table
 
 NOT_REVIEWED = {"reviewed_by": "string(NULL)", "reviewed_at": "timestamp(NULL)"}
@@ -62,7 +63,7 @@ def initialize(stored: DataFrame, metrics: DataFrame, location: str) -> DataFram
         repeats = stage(uniqueness.repeated_records(stored))
         contents[store.transactions] = stored.join(repeats, "record_id", "left_anti")
         contents[store.duplicates] = stored.join(repeats, "record_id", "left_semi")
-    missing = [partial(table.replace, rows) for table, rows in contents.items() if not table.exists()]
+    missing = [partial(table.replace, rows, regroup=True) for table, rows in contents.items() if not table.exists()]
     side_by_side(store.spark, missing)
     return store.sizes()
 
@@ -70,12 +71,16 @@ def initialize(stored: DataFrame, metrics: DataFrame, location: str) -> DataFram
 def apply_decisions(stored: DataFrame, decisions: DataFrame, store: Store) -> None:
     """Publish ``stored`` with the decisions merged in, and set aside those that do not apply."""
     effects = stage(review.net_effects(stored, decisions))
+    # Few effects are sent to every task, and the store's files are rewritten as they lie. Many take
+    # a shuffle on the record id, after which the dates have to be gathered again.
+    few = fits_broadcast(effects)
+    updated = review.apply_effects(stored, F.broadcast(effects) if few else effects)
     unapplied = review.unapplied(decisions, effects)
     newly_unapplied = unapplied.join(store.rejected_decisions.read(), "decision_id", "left_anti")
     side_by_side(
         store.spark,
         [
-            partial(store.transactions.replace, review.apply_effects(stored, effects)),
+            partial(store.transactions.replace, updated, regroup=not few),
             partial(store.rejected_decisions.append, newly_unapplied),
         ],
     )

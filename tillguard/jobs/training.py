@@ -16,7 +16,7 @@ from tillguard.operators.cases import SETTLED
 from tillguard.operators.features import TEST_SIDE, TRAIN_SIDE, examples, with_features
 from tillguard.operators.quality import CONFUSION, class_balance, full_evaluation, ranking_areas
 from tillguard.policy import PENDING_CASE
-from tillguard.schemas import FEATURES, METRICS
+from tillguard.schemas import METRICS
 from tillguard.session import cached, side_by_side
 from tillguard.sources.datasets import read_dataset
 from tillguard.sources.scratch import stage
@@ -60,10 +60,10 @@ def train_and_save(spark: SparkSession, dataset: str, models: str, metrics: str)
 
     Returns one row with the columns of ``RUN_REPORT``. Unlabelled payments are left out.
     """
-    with cached(examples(read_dataset(spark, dataset)).select("side", *FEATURES, "is_fraud")) as labelled:
-        balance = _balance(labelled.where(TRAIN_SIDE), f"the training side of {dataset}")
-        model = fit(labelled.where(TRAIN_SIDE))
-        test = _test(model, labelled).first()
+    labelled = examples(read_dataset(spark, dataset))
+    balance = _balance(labelled.where(TRAIN_SIDE), f"the training side of {dataset}")
+    model = fit(labelled.where(TRAIN_SIDE))
+    test = _test(model, labelled).first()
 
     history = Table(spark, metrics, METRICS)
     ids = history.read().agg(*named(**{name: f"coalesce(max({name}), 0) + 1" for name in ("run_id", "version")})).first()
@@ -96,9 +96,8 @@ def evaluate_saved(spark: SparkSession, dataset: str, models: str) -> DataFrame:
 
 def fit_and_save(labelled: DataFrame, registry: Registry) -> int:
     """Save a model of all the given examples, and return how many they are."""
-    with cached(labelled.select(*FEATURES, "is_fraud")) as rows:
-        size = _balance(rows).total_count
-        registry.save(fit(rows))
+    size = _balance(labelled).total_count
+    registry.save(fit(labelled))
     return size
 
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tillguard.functions.expressions import derive, double, named
-from tillguard.model.encoding import learn_scaling
+from tillguard.model.encoding import input_array, learn_scaling
 from tillguard.operators.features import with_features
 from tillguard.operators.ordered import number_rows
 from tillguard.schemas import FLAGS, NUMERICS
@@ -37,8 +37,10 @@ def anomaly_scores(stored: DataFrame) -> DataFrame:
     The distance also notices values that are common alone but rare together. ``main_signal`` names
     the signal that adds most to it.
     """
-    logged = derive(with_features(stored), **{name: f"signum({name}) * log1p(abs({name}))" for name in _LONG_TAILED})
-    standardized = derive(logged, **learn_scaling(logged, _SIGNALS).standardized(_SIGNALS))
+    logs = {name: f"coalesce(signum({name}) * log1p(abs({name})), 0D)" for name in _LONG_TAILED}
+    logged = derive(with_features(stored), **logs)
+    scaling = learn_scaling(logged, input_array(_SIGNALS), len(_SIGNALS))
+    standardized = derive(logged, **scaling.standardized(_SIGNALS))
     shares = (
         f"{name} * ({' + '.join(f'{double(weight)} * {other}' for weight, other in zip(row, _SIGNALS))})"
         for name, row in zip(_SIGNALS, _precision_matrix(standardized))

@@ -11,6 +11,7 @@ from tillguard.functions.scores import fraud_class_probability
 from tillguard.model.encoding import Labels, learn_labels, with_indexes
 from tillguard.model.training import with_vector
 from tillguard.schemas import CATEGORIES, MODEL_INPUTS
+from tillguard.session import cached
 from tillguard.sources.commits import Commits
 from tillguard.sources.folders import Folder
 from tillguard.sources.tables import one_row
@@ -42,7 +43,8 @@ class Forest:
             impurity="entropy",
             seed=1,
         )
-        return cls(labels, estimator.fit(with_vector(arranged)))
+        with cached(with_vector(arranged).select("features", "is_fraud", "count")) as vectors:
+            return cls(labels, estimator.fit(vectors))
 
     def score(self, features: DataFrame, name: str) -> DataFrame:
         """Add the forest's fraud probability under ``name``."""

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.errors import TooManyCategoriesError
@@ -31,7 +31,7 @@ class Scaling(NamedTuple):
     def standardized(self, inputs: Sequence[str] = MODEL_INPUTS) -> dict[str, str]:
         """An expression per input. A constant input gives 0."""
         return {
-            name: f"(({name} - {double(mean)}) / {double(std)})" if std else "0D"
+            name: f"(({name} - {double(mean)}) * {double(1 / std)})" if std else "0D"
             for name, mean, std in zip(inputs, self.means, self.stds, strict=True)
         }
 
@@ -73,7 +73,7 @@ def with_indexes(features: DataFrame, labels: Labels) -> DataFrame:
     for name, values in labels.items():
         if len(values) <= INLINE_LABELS:
             place = F.array_position(constant(list(values), "array<string>"), F.col(name))
-            index = F.pmod(F.zeroifnull(place) - 1, F.lit(len(values) + 1))
+            index = F.coalesce(F.pmod(place - 1, F.lit(len(values) + 1)), F.lit(len(values)))
             features = features.withColumn(f"{name}_index", index)
         else:
             listed = F.posexplode(constant([*values, None], "array<string>"))
@@ -93,16 +93,23 @@ def with_own_indexes(features: DataFrame) -> DataFrame:
     return features
 
 
-def learn_scaling(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> Scaling:
-    """Measure the inputs in one pass."""
-    means = (f"coalesce(avg({name}), 0D)" for name in inputs)
+def input_array(inputs: Sequence[str] = MODEL_INPUTS) -> Column:
+    """The inputs as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double({name})' for name in inputs)})")
+
+
+def learn_scaling(rows: DataFrame, inputs: Column, width: int = len(MODEL_INPUTS)) -> Scaling:
+    """Measure each place of the array ``inputs`` in one pass."""
+    values = rows.select(F.posexplode(inputs).alias("place", "value"))
     # Rounding can leave a constant column a tiny deviation, which would blow its noise up to 1.
-    stds = (f"if(min({name}) < max({name}), stddev_samp({name}), 0D)" for name in inputs)
-    measured = rows.agg(*named(means=f"array({', '.join(means)})", stds=f"array({', '.join(stds)})"))
-    return Scaling(*measured.first())
+    moments = named(mean="avg(value)", std="if(min(value) < max(value), stddev_samp(value), 0D)")
+    means, stds = [0.0] * width, [0.0] * width
+    for place, mean, std in values.groupBy("place").agg(*moments).collect():
+        means[place], stds[place] = mean, std
+    return Scaling(means, stds)
 
 
 def standardize(features: DataFrame) -> DataFrame:
     """Replace the 16 inputs by their standard scores over these rows."""
     inputs = with_own_indexes(features)
-    return derive(inputs, **learn_scaling(inputs).standardized())
+    return derive(inputs, **learn_scaling(inputs, input_array()).standardized())

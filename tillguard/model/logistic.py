@@ -9,9 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillguard.functions.expressions import derive, double
+from tillguard.functions.expressions import derive, double, named
 from tillguard.functions.scores import TRIAGE
-from tillguard.model.encoding import Labels, Scaling, with_indexes
+from tillguard.model.encoding import Labels, Scaling, input_array, with_indexes
 from tillguard.operators.features import with_features
 from tillguard.policy import FLAG_THRESHOLD
 from tillguard.schemas import MODEL_INPUTS
@@ -78,20 +78,17 @@ def rescore(stored: DataFrame, model: Model) -> DataFrame:
 
 def top_contributions(payments: DataFrame, model: Model, count: int = 3) -> DataFrame:
     """Per ``record_id``, the inputs that raise the margin most. Ties go to the earlier input."""
-    terms = ", ".join(
-        f"struct({term} + 0D AS contribution, {-at} AS priority, '{name}' AS feature, double({name}) AS value)"
-        for at, (name, term) in enumerate(model.contributions.items())
+    # Subtracting from zero sorts the greatest first and leaves no negative zeros to break ties.
+    against = ", ".join(f"0D - {term}" for term in model.contributions.values())
+    terms = with_indexes(with_features(payments), model.labels).select(
+        "record_id", input_array().alias("inputs"), *named(against=f"array({against})", margin=model.margin)
     )
-    ranked = with_indexes(with_features(payments), model.labels).selectExpr(
-        "record_id",
-        f"{model.margin} AS margin",
-        f"slice(sort_array(array({terms}), false), 1, {count}) AS terms",
-    )
-    return ranked.selectExpr("*", "posexplode(terms) AS (place, term)").selectExpr(
+    ranked = "sort_array(transform(against, (value, at) -> struct(value, at)))"
+    return terms.selectExpr("*", f"posexplode(slice({ranked}, 1, {count})) AS (place, term)").selectExpr(
         "record_id",
         "place + 1 AS ordinal",
-        "term.feature AS feature",
-        "term.value AS input_value",
-        "term.contribution AS contribution",
+        f"array{MODEL_INPUTS}[term.at] AS feature",
+        "inputs[term.at] AS input_value",
+        "0D - term.value AS contribution",
         "margin",
     )

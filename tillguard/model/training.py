@@ -5,14 +5,13 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillguard.model.encoding import learn_labels, learn_scaling, with_indexes
+from tillguard.model.encoding import input_array, learn_labels, learn_scaling, with_indexes
 from tillguard.model.logistic import Model
 from tillguard.schemas import MODEL_INPUTS
-from tillguard.session import side_by_side
+from tillguard.session import cached, side_by_side
 
 MAX_ITERATIONS = 100
 
@@ -27,26 +26,17 @@ class Penalty(NamedTuple):
 DEFAULT_PENALTY = Penalty()
 
 
-def input_array() -> str:
-    """The 16 unscaled inputs as one array, in model order."""
-    return f"array({', '.join(f'double({name})' for name in MODEL_INPUTS)})"
-
-
 def with_vector(inputs: DataFrame) -> DataFrame:
     """Add ``features``, the vector that Spark ML's estimators read."""
-    return inputs.withColumn("features", array_to_vector(F.expr(input_array())))
+    return inputs.withColumn("features", array_to_vector(input_array()))
 
 
 def fit_each(examples: DataFrame, penalties: Sequence[Penalty]) -> list[Model]:
     """One model per penalty, sharing the category order and scaling learned from ``examples``.
 
-    The rows come from ``with_features``, hold both labels and are best cached.
+    The rows come from ``with_features`` and hold both labels.
     """
     labels = learn_labels(examples)
-    inputs = with_indexes(examples, labels)
-    vectors = with_vector(inputs).select("features", "is_fraud")
-
-    # Spark ML penalizes weights on the standardized scale but returns them on the original one.
     estimators = [
         LogisticRegression(
             labelCol="is_fraud",
@@ -57,10 +47,10 @@ def fit_each(examples: DataFrame, penalties: Sequence[Penalty]) -> list[Model]:
         )
         for penalty in penalties
     ]
-    scaling, *fits = side_by_side(
-        examples.sparkSession,
-        [partial(learn_scaling, inputs), *(partial(estimator.fit, vectors) for estimator in estimators)],
-    )
+    with cached(with_vector(with_indexes(examples, labels)).select("features", "is_fraud")) as vectors:
+        scaling = learn_scaling(vectors, vector_to_array("features"))
+        fits = side_by_side(examples.sparkSession, [partial(estimator.fit, vectors) for estimator in estimators])
+    # Spark ML penalizes weights on the standardized scale but returns them on the original one.
     return [
         Model(
             labels,

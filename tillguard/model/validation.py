@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from tillguard.errors import MissingLabelError
 from tillguard.functions.expressions import derive, named
 from tillguard.functions.times import utc_date
+from tillguard.model.encoding import with_indexes
 from tillguard.model.logistic import Model
 from tillguard.model.training import Penalty, fit, fit_each
 from tillguard.operators.features import draw
 from tillguard.operators.quality import CONFUSION, ranking_areas, with_ratios
-from tillguard.session import side_by_side
+from tillguard.schemas import FEATURES
+from tillguard.session import cached, side_by_side
 from tillguard.sources.scratch import stage
-from tillguard.sources.tables import no_rows
+from tillguard.sources.tables import literal_rows, no_rows
 
 PENALTY_GRID = tuple(Penalty(*setting) for setting in product((0.01, 0.03, 0.1), (0.0, 0.5)))
 FOLD_SEED = 7
@@ -31,27 +33,18 @@ BACKTEST = {
 }
 
 
-def _verdicts(examples: DataFrame, models: Sequence[Model], *kept: str) -> DataFrame:
-    """The label and an array of every model's margin and prediction, from a single pass."""
-    for at, model in enumerate(models):
-        examples = derive(model.score(examples), **{f"verdict_{at}": "struct(margin, prediction)"})
-    verdicts = ", ".join(f"verdict_{at}" for at in range(len(models)))
-    return examples.selectExpr(*kept, "is_fraud", f"array({verdicts}) AS verdicts")
-
-
 def compare_models(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Per ``version``: its quality, and its ``disagreements`` with the highest version."""
-    models = sorted(models, key=lambda model: model.version, reverse=True)
-    judged = (
-        stage(_verdicts(examples, models))
-        .selectExpr("is_fraud", "verdicts[0].prediction AS current", "posexplode(verdicts) AS (model, verdict)")
-        .select("model", "is_fraud", "current", "verdict.*")
-    )
+    current = max(models, key=lambda model: model.version)
+    with cached(current.score(examples).selectExpr(*FEATURES, "is_fraud", "prediction AS current")) as judged:
+        verdicts = [
+            model.score(judged).selectExpr("model_version AS version", "margin", "prediction", "current", "is_fraud")
+            for model in models
+        ]
+        verdicts = stage(reduce(DataFrame.unionAll, verdicts))
     counts = {**CONFUSION, "disagreements": "prediction != current"}
-    versions = examples.sparkSession.range(1).selectExpr(
-        f"posexplode(array({', '.join(f'{model.version}L' for model in models)})) AS (model, version)"
-    )
-    quality = versions.join(ranking_areas(judged, "margin", ["model"], counts), "model", "left")
+    versions = literal_rows(examples.sparkSession, {"version": "bigint"}, [{"version": each.version} for each in models])
+    quality = versions.join(ranking_areas(verdicts, "margin", ["version"], counts), "version", "left")
     return with_ratios(quality.fillna(0, subset=list(counts)))
 
 
@@ -67,7 +60,8 @@ def cross_validate(
 
     def hold_out(fold: int) -> DataFrame:
         models = fit_each(examples.where(f"fold != {fold}"), penalties)
-        return _verdicts(examples.where(f"fold = {fold}"), models, "fold")
+        inputs = with_indexes(examples.where(f"fold = {fold}"), models[0].labels)
+        return inputs.selectExpr("fold", "is_fraud", f"array({', '.join(each.margin for each in models)}) AS margins")
 
     present = {(row.fold, row.is_fraud) for row in examples.select("fold", "is_fraud").distinct().collect()}
     usable = [
@@ -79,7 +73,7 @@ def cross_validate(
         raise MissingLabelError("no fold can be tested with both labels on either side")
     held_out = side_by_side(examples.sparkSession, [partial(hold_out, fold) for fold in usable])
     margins = stage(reduce(DataFrame.unionAll, held_out)).selectExpr(
-        "fold", "is_fraud", "posexplode(verdicts.margin) AS (setting, margin)"
+        "fold", "is_fraud", "posexplode(margins) AS (setting, margin)"
     )
     areas = ranking_areas(margins, "margin", ["setting", "fold"]).collect()
     return {

@@ -1,4 +1,6 @@
-"""Checks on the payment topic: what was delivered, and what the messages held."""
+"""Checks on incoming data: what the topic delivered, what messages held, and where copies disagree."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -8,7 +10,7 @@ from tillguard.functions.times import event_time
 from tillguard.operators.ordered import OrderedGroups, max_before
 from tillguard.policy import CHANNELS, KYC_TIERS, LABELLED
 from tillguard.schemas import MESSAGE_FIELDS
-from tillguard.sources.messages import ACCEPTED, decode, parse_fields
+from tillguard.sources.messages import ACCEPTED, accepted_records, decode, parse_fields
 
 # What a field must satisfy beyond having its declared type.
 _FIELD_RULES = {
@@ -76,3 +78,33 @@ def field_audit(records: DataFrame) -> DataFrame:
         for at, name in enumerate(MESSAGE_FIELDS)
     )
     return masks.agg(*named(fields=f"array({counts})")).selectExpr("inline(fields)")
+
+
+def _disagreements(rows: DataFrame, compared: Sequence[str], **measures: str) -> DataFrame:
+    """The transaction ids whose rows differ, with their number and the columns that they differ in.
+
+    Columns are compared by a 64-bit hash, which keeps the aggregation's state small and fixed.
+    """
+    differing = ", ".join(
+        f"if(min(xxhash64(`{name}`)) != max(xxhash64(`{name}`)), '{name}', NULL)" for name in compared
+    )
+    per_id = rows.where("transaction_id IS NOT NULL").groupBy("transaction_id")
+    return per_id.agg(*named(copies="count(*)", differs_in=f"concat_ws('; ', {differing})", **measures)).where(
+        "differs_in != ''"
+    )
+
+
+def changed_resends(records: DataFrame) -> DataFrame:
+    """Payments that were sent again with other content. The store keeps only the first message."""
+    compared = [name for name in MESSAGE_FIELDS if name not in ("transaction_id", "ingestion_time")]
+    return _disagreements(
+        accepted_records(records), compared, first_received="min(received_at)", last_received="max(received_at)"
+    )
+
+
+def dataset_conflicts(dataset: DataFrame) -> DataFrame:
+    """Payments that the dataset holds in several versions, with how often each label is given."""
+    compared = [name for name in dataset.columns if name != "transaction_id"]
+    return _disagreements(
+        dataset, compared, fraud_labels="count_if(is_fraud = 1)", legit_labels="count_if(is_fraud = 0)"
+    )

@@ -1,17 +1,21 @@
 """Cases are the flagged payments. These are their queues, reasons and review statistics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillguard.functions.display import fixed
-from tillguard.functions.expressions import derive, named
-from tillguard.functions.reasons import SHOWN_REASONS, fired_codes, reason_codes, reason_text
+from tillguard.functions.expressions import derive, named, total
+from tillguard.functions.reasons import REASONS, SHOWN_REASONS, fired_codes, reason_codes, reason_text
 from tillguard.functions.times import seconds_between, utc_date
 from tillguard.operators.monitoring import with_display_text
 from tillguard.operators.ordered import OrderedGroups, exact_quantiles
-from tillguard.operators.search import newest_lists, top
+from tillguard.operators.search import STORE_ORDER, newest
 from tillguard.policy import CASE_STATUSES, FLAGGED, LABELLED, PENDING_CASE
 
+MAX_QUEUE_LENGTH = 1000
+
 SETTLED = "case_status IN ('confirmed', 'false_positive')"
 STATUS_OR_PENDING = "coalesce(case_status, 'pending')"
 
@@ -31,14 +35,24 @@ def status_counts(stored: DataFrame) -> DataFrame:
 def queue(stored: DataFrame, status: str | None = None, limit: int = 50) -> DataFrame:
     """The newest cases with the given status. None or ``all`` means any status."""
     cases = stored.where(FLAGGED)
-    return top(cases if status in (None, "", "all") else cases.where(F.col("case_status") == status), limit)
+    return newest(cases if status in (None, "", "all") else cases.where(F.col("case_status") == status), limit)
 
 
 def queues(stored: DataFrame, limit: int = 50) -> DataFrame:
-    """The queue of every declared status and the overall one, told apart by ``queue_name``."""
-    conditions = {status: f"case_status = '{status}'" for status in CASE_STATUSES} | {"all": "true"}
-    lists = {name: (condition, limit) for name, condition in conditions.items()}
-    return newest_lists(stored.where(FLAGGED), "queue_name", lists)
+    """The queue of every declared status and the overall one, told apart by ``queue_name``.
+
+    The store is read once, because the newest cases overall are among the newest of some status.
+    Spark applies a limit on the row number before it shuffles, up to a length of 1,000.
+    """
+    if limit > MAX_QUEUE_LENGTH:
+        raise ValueError(f"ask for queues longer than {MAX_QUEUE_LENGTH} one at a time")
+    place = F.row_number().over(Window.partitionBy("queue_name").orderBy(*map(F.desc, STORE_ORDER)))
+
+    def heads(cases: DataFrame) -> DataFrame:
+        return cases.withColumn("ordinal", place).where(F.col("ordinal") <= limit)
+
+    by_status = heads(derive(stored.where(FLAGGED), queue_name=f"if(case_status IN {CASE_STATUSES}, case_status, NULL)"))
+    return heads(derive(by_status, queue_name="explode(array(queue_name, 'all'))").where("queue_name IS NOT NULL"))
 
 
 def with_reasons(cases: DataFrame) -> DataFrame:
@@ -72,6 +86,43 @@ def reason_outcomes(stored: DataFrame) -> DataFrame:
     )
 
 
+def rule_lift(stored: DataFrame) -> DataFrame:
+    """How well each rule alone tells fraud apart, over all labelled payments, flagged or not.
+
+    ``unflagged_fraud`` counts the fraud that the rule sees and the model let through.
+    """
+    fraud = "is_fraud = 1"
+    rules = ", ".join(
+        f"""struct(
+            '{reason.code}' AS reason_code,
+            count_if({reason.condition}) AS fired_count,
+            count_if({reason.condition} AND {fraud}) AS fraud_count,
+            count_if({reason.condition} AND {fraud} AND ({FLAGGED}) IS NOT TRUE) AS unflagged_fraud
+        )"""
+        for reason in REASONS
+    )
+    counts = stored.where(LABELLED).agg(*named(rules=f"array({rules})", base_rate="avg(is_fraud)"))
+    return derive(
+        counts.selectExpr("inline(rules)", "base_rate"),
+        fraud_share="try_divide(fraud_count, fired_count)",
+        lift="try_divide(fraud_count, fired_count * base_rate)",
+    ).drop("base_rate")
+
+
+def open_case_ages(stored: DataFrame, bands: Sequence[int] = (1, 4, 24, 72, 168)) -> DataFrame:
+    """Unsettled cases per action and age band, named by its least age in hours.
+
+    The last insertion counts as now.
+    """
+    now = stored.agg(F.max("inserted_at")).scalar()
+    waiting = stored.where(f"{FLAGGED} AND ({SETTLED}) IS NOT TRUE").withColumn("now", now)
+    age = seconds_between("inserted_at", "now")
+    band = " ".join(f"WHEN {age} >= {3600 * hours} THEN {hours}" for hours in sorted(bands, reverse=True))
+    return waiting.groupBy("action", *named(min_age_hours=f"CASE {band} ELSE 0 END")).agg(
+        *named(case_count="count(*)", amount_at_stake=total("amount_src"), oldest="min(inserted_at)")
+    )
+
+
 def daily_backlog(stored: DataFrame) -> DataFrame:
     """Cases opened and closed on each UTC date, and those still open at its end."""
     closes = f"if({SETTLED}, {utc_date('greatest(inserted_at, reviewed_at)')}, NULL)"

@@ -1,17 +1,22 @@
 """How far the features of live payments have moved from those of the training data."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillguard.functions.expressions import double, named
+from tillguard.functions.expressions import derive, named, total
 from tillguard.operators.ordered import exact_quantiles
 from tillguard.schemas import CATEGORIES, NUMERICS
+from tillguard.sources.scratch import stage
 
 _DECILES = {f"decile_{k}": (k, 10) for k in range(1, 10)}
 
 
-def _by_feature(rows: DataFrame, values: dict[str, str], *kept: str) -> DataFrame:
-    pairs = ", ".join(f"'{name}', {value}" for name, value in values.items())
-    return rows.selectExpr(f"stack({len(values)}, {pairs}) AS (feature, value)", *kept)
+def _value_counts(features: DataFrame) -> DataFrame:
+    """How often each compared feature has each value: a ``number`` or a ``category``."""
+    entries = [f"'{name}', {name}, string(NULL)" for name in NUMERICS]
+    entries += [f"'{name}', double(NULL), {name}" for name in CATEGORIES]
+    values = features.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (feature, number, category)")
+    return values.groupBy("feature", "number", "category").agg(*named(copies="count(*)"))
 
 
 def stability_indexes(training: DataFrame, live: DataFrame) -> DataFrame:
@@ -20,13 +25,15 @@ def stability_indexes(training: DataFrame, live: DataFrame) -> DataFrame:
     Both inputs come from ``with_features``. Numerics are binned at the exact training deciles and
     categories by value. Half a row is added to every bin so that an empty one stays finite.
     """
-    numerics = _by_feature(training, {name: name for name in NUMERICS})
-    bins = {name: name for name in CATEGORIES}
-    for feature, *cuts in exact_quantiles(numerics, ["feature"], "value", _DECILES).collect():
-        bins[feature] = "string({})".format(" + ".join(f"int({feature} > {double(cut)})" for cut in cuts))
-    sides = _by_feature(training, bins, "false AS is_live").unionAll(_by_feature(live, bins, "true"))
-    counts = sides.groupBy("feature", "value").agg(
-        *named(trained="count_if(NOT is_live)", seen="count_if(is_live)")
+    trained = stage(_value_counts(training))
+    # One row per numeric.
+    cuts = F.broadcast(exact_quantiles(trained, ["feature"], "number", _DECILES, copies="copies"))
+    cuts_below = " + ".join(f"int({cut} < number)" for cut in _DECILES)
+    sides = derive(trained, is_live="false").unionAll(derive(_value_counts(live), is_live="true"))
+    counts = (
+        sides.join(cuts, "feature", "left")
+        .groupBy("feature", "category", *named(bin=cuts_below))
+        .agg(*named(trained=total("copies", where="NOT is_live"), seen=total("copies", where="is_live")))
     )
     # Each side's shares add up to 1, so the totals drop out of the logarithm and one pass suffices.
     log_ratio = "ln((seen + 0.5D) / (trained + 0.5D))"

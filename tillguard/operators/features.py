@@ -34,7 +34,7 @@ def with_features(payments: DataFrame) -> DataFrame:
         typed,
         hour_of_day=f"coalesce({utc_hour('event_time')}, 0)",
         day_of_week=f"coalesce({utc_weekday('event_time')}, 0)",
-        **{name: finite(name, otherwise="0D") for name in NUMERICS},
+        **{name: f"coalesce({finite(name)}, 0D)" for name in NUMERICS},
     )
 
 

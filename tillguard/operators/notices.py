@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillguard.functions.display import fixed, heading, money
 from tillguard.functions.expressions import derive, named
 from tillguard.operators.decisions import audit_trail
-from tillguard.operators.search import top
+from tillguard.operators.search import newest
 from tillguard.schemas import OUTBOX
 
 NOTICE_ORDER = ("created_at", "notice_id")
@@ -64,7 +64,7 @@ def notices_for(stored: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def recent_notices(log: DataFrame, limit: int = 20) -> DataFrame:
     """The newest notices, with the action as the action log shows it."""
-    return derive(top(log, limit, by=NOTICE_ORDER), action_text=heading("action", missing="FLAGGED"))
+    return derive(newest(log, limit, by=NOTICE_ORDER), action_text=heading("action", missing="FLAGGED"))
 
 
 def notice_counts(log: DataFrame) -> DataFrame:

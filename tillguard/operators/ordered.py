@@ -254,10 +254,13 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, shares: dict[str, tuple[int, int]]
+    rows: DataFrame, keys: Sequence[str], value: str, shares: dict[str, tuple[int, int]], copies: str = "1L"
 ) -> DataFrame:
-    """Per group and named share ``(k, d)``, the non-null value at place ``ceil(n * k / d)`` of n."""
-    values = rows.selectExpr(*keys, f"{value} AS value", "1L AS copies").where("value IS NOT NULL")
+    """Per group and named share ``(k, d)``, the non-null value at place ``ceil(n * k / d)`` of n.
+
+    Each row stands for ``copies`` equal values.
+    """
+    values = rows.selectExpr(*keys, f"{value} AS value", f"{copies} AS copies").where("value IS NOT NULL")
     distinct = values.groupBy(*keys, "value").agg(*named(copies="sum(copies)"))
     placed = OrderedGroups(distinct, keys, ["value"], source=values).scan(
         below=sum_before("copies"), size=group_sum("copies")

@@ -1,7 +1,6 @@
 """Finding stored payments: by id, by filter, or the newest ones."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,15 +20,15 @@ def top(rows: DataFrame, limit: int, by: Sequence[str] = STORE_ORDER) -> DataFra
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("ordinal"), "*")
 
 
-def newest_lists(stored: DataFrame, name: str, lists: Mapping[str, tuple[str, int]]) -> DataFrame:
-    """Several lists of newest rows, each given as condition and length, told apart by ``name``."""
-    return reduce(
-        DataFrame.unionAll,
-        (
-            top(stored.where(condition), limit).select(F.lit(label).alias(name), "*")
-            for label, (condition, limit) in lists.items()
-        ),
-    )
+def newest(rows: DataFrame, limit: int, by: Sequence[str] = STORE_ORDER) -> DataFrame:
+    """``top`` of a large table whose first sort column is a time that is never null.
+
+    That column is read alone first, to learn how old the oldest wanted row is. The scan of the
+    other columns then skips every file that holds only older rows.
+    """
+    time = by[0]
+    oldest = rows.select(time).orderBy(F.desc(time)).limit(limit).agg(F.min(time)).scalar()
+    return top(rows.where(F.col(time) >= oldest), limit, by)
 
 
 def find(

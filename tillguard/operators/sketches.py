@@ -11,25 +11,36 @@ from tillguard.operators.quality import SCORED_AND_LABELLED
 from tillguard.policy import FLAGGED
 
 # A quantile is off by at most one part in this many of its group's rows.
-QUANTILE_ACCURACY = 20_000
+QUANTILE_ACCURACY = 4_000
 
 # Customers are hashed into disjoint sets with a sketch of 2 ** _THETA_BITS entries each. Together
 # they have a standard error of 0.55%, and the sketches of one day are merged by several tasks.
 _CUSTOMER_SETS = 8
 _THETA_BITS = 12
 
+CURVE_POINTS = 1_000
+_QUANTILES_PER_LABEL = 550
+_SPARE_FACTOR = 4
+
+_LEAST_TASK_BOUND = 2_000
+
 
 def _quantiles(value: str, shares: Sequence[float]) -> str:
     return f"percentile_approx({value}, array({', '.join(f'{share}D' for share in shares)}), {QUANTILE_ACCURACY})"
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Every task hands one sketch per group to a single merging task, so keep their number bounded."""
+    return rows.coalesce(max(2 * rows.sparkSession.sparkContext.defaultParallelism, _LEAST_TASK_BOUND))
+
+
 def distinct_customers(stored: DataFrame) -> DataFrame:
     """Distinct paying and flagged customers per UTC date and over the trailing week."""
     # The hash is sketched in place of the id because sketches pass over empty text.
     customer = "if(customer_id IS NULL, NULL, xxhash64(customer_id))"
     members = {"customers": customer, "flagged_customers": f"if({FLAGGED}, {customer}, NULL)"}
     sets = named(day=utc_date("inserted_at"), customer_set=f"pmod(hash(customer_id), {_CUSTOMER_SETS})")
-    daily = stored.groupBy(*sets).agg(
+    daily = _in_few_tasks(stored).groupBy(*sets).agg(
         *named(total="count(*)"),
         *named(**{name: f"theta_sketch_agg({value}, {_THETA_BITS})" for name, value in members.items()}),
     )
@@ -49,8 +60,8 @@ def distinct_customers(stored: DataFrame) -> DataFrame:
 
 def amount_quantiles(stored: DataFrame) -> DataFrame:
     """Typical and extreme amounts per channel, for flagged and other payments."""
-    groups = stored.where("amount_src IS NOT NULL").groupBy("channel", *named(flagged=f"({FLAGGED}) IS TRUE"))
-    spread = groups.agg(
+    amounts = _in_few_tasks(stored.where("amount_src IS NOT NULL"))
+    spread = amounts.groupBy("channel", *named(flagged=f"({FLAGGED}) IS TRUE")).agg(
         *named(row_count="count(*)", min_amount="min(amount_src)", max_amount="max(amount_src)"),
         *named(quantiles=_quantiles("amount_src", [0.5, 0.9, 0.99])),
     )
@@ -63,7 +74,7 @@ def message_lateness(messages: DataFrame) -> DataFrame:
     delays = messages.select(
         *named(report_date=utc_date("received_at"), delay=seconds_between(event_time(), "received_at"))
     )
-    spread = delays.groupBy("report_date").agg(
+    spread = _in_few_tasks(delays).groupBy("report_date").agg(
         *named(message_count="count(delay)", over_hour_count="count_if(delay > 3600)", max_seconds="max(delay)"),
         *named(quantiles=_quantiles("delay", [0.5, 0.95, 0.99])),
     )
@@ -83,7 +94,8 @@ def heavy_hitters(payments: DataFrame, columns: Sequence[str], share: float = 0.
         for name in columns
     )
     return (
-        payments.agg(*named(sketches=f"array({sketches})"))
+        _in_few_tasks(payments)
+        .agg(*named(sketches=f"array({sketches})"))
         .selectExpr("inline(sketches)")
         .selectExpr("id_kind", "size", "inline(top) AS (id_value, estimated_count)")
         .where(f"id_value IS NOT NULL AND estimated_count / size >= {double(0.9 * share)}")
@@ -91,18 +103,28 @@ def heavy_hitters(payments: DataFrame, columns: Sequence[str], share: float = 0.
     )
 
 
-def thinned_curves(scored: DataFrame, points_per_label: int = 550) -> DataFrame:
+def _choose_cutoffs(ladders: Sequence[Sequence[float]]) -> list[float]:
+    """Every label's main quantiles, topped up from the spare ones where ties left too few."""
+    chosen = {score for ladder in ladders for score in ladder[::_SPARE_FACTOR]}
+    spare = sorted({score for ladder in ladders for score in ladder} - chosen)
+    lacking = min(CURVE_POINTS - len(chosen), len(spare))
+    return sorted(chosen | {spare[step * len(spare) // lacking] for step in range(lacking)})
+
+
+def thinned_curves(scored: DataFrame) -> DataFrame:
     """Exact points of the ROC and precision-recall curves; no rows unless both labels occur.
 
     The cutoffs are quantiles of each label's scores. Apart from ties, which cost nothing, neither
-    rate then moves by more than about ``1 / points_per_label`` between two points, and that bounds
-    the error of the area under the thinned ROC curve.
+    rate then moves by more than one quantile between two points. That keeps the area under the
+    thinned ROC curve within 0.002 of the exact one, however rare fraud is.
     """
     taken = scored.where(SCORED_AND_LABELLED)
-    shares = [step / points_per_label for step in range(1, points_per_label + 1)]
-    chosen = f"array_append({_quantiles('fraud_probability', shares)}, min(fraud_probability))"
-    per_label = taken.groupBy("is_fraud").agg(*named(cutoffs=chosen)).collect()
-    values = sorted({cutoff for label in per_label for cutoff in label.cutoffs})
+    steps = _QUANTILES_PER_LABEL * _SPARE_FACTOR
+    shares = constant([step / steps for step in range(1, steps + 1)], "array<double>")
+    quantiles = F.percentile_approx("fraud_probability", shares, accuracy=10 * steps)
+    ladder = F.array_prepend(quantiles, F.min("fraud_probability"))
+    per_label = _in_few_tasks(taken).groupBy("is_fraud").agg(ladder.alias("ladder")).collect()
+    values = _choose_cutoffs([label.ladder for label in per_label])
     cutoffs = constant(values, "array<double>")
     reached = F.get(cutoffs, count_up_to(cutoffs, len(values), F.col("fraud_probability")) - 1)
     bins = (

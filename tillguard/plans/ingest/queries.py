@@ -51,3 +51,13 @@ def message_field_audit(spark: SparkSession, folder: str) -> DataFrame:
 def approx_message_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How late payments reach the topic each day, which tells how long a stream should wait."""
     return sketches.message_lateness(accepted_records(inputs.records(spark, folder), ["timestamp"]))
+
+
+def changed_resends(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments that were sent again with other content, which the store silently ignores."""
+    return audits.changed_resends(inputs.records(spark, folder))
+
+
+def dataset_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments that the labelled dataset holds in several versions, which training takes at face value."""
+    return audits.dataset_conflicts(inputs.dataset(spark, folder))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillguard.functions.expressions import derive
 from tillguard.jobs import reports
 from tillguard.operators import alerts, monitoring, search, sketches
 from tillguard.plans import inputs
@@ -54,8 +55,10 @@ def probability_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 newest payments and the 100 newest flagged ones."""
-    lists = {"all": ("true", 50), "fraud": (FLAGGED, 100)}
-    return search.newest_lists(inputs.stored(spark, folder), "list_name", lists).select(
+    stored = inputs.stored(spark, folder)
+    everything = derive(search.newest(stored, 50), list_name="'all'")
+    flagged = derive(search.newest(stored.where(FLAGGED), 100), list_name="'fraud'")
+    return everything.unionAll(flagged).select(
         "list_name",
         "ordinal",
         "record_id",

@@ -6,6 +6,7 @@ from tillguard.jobs import store
 from tillguard.operators import cases, decisions, notices
 from tillguard.plans import inputs
 from tillguard.policy import FLAGGED
+from tillguard.sources.scratch import stage
 
 
 def case_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,3 +126,19 @@ def case_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
 def reason_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """How often each reason ends in confirmed fraud or a false alarm."""
     return cases.reason_outcomes(inputs.stored(spark, folder))
+
+
+def reason_rule_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much likelier fraud is when a reason's rule fires, and how much of that the model missed."""
+    return cases.rule_lift(inputs.stored(spark, folder))
+
+
+def open_case_ages(spark: SparkSession, folder: str) -> DataFrame:
+    """How long unsettled cases have been waiting, and how much money waits with them."""
+    return cases.open_case_ages(inputs.stored(spark, folder))
+
+
+def unapplied_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The decisions that change nothing in the store, each with the reason."""
+    log = inputs.decisions(spark, folder)
+    return decisions.unapplied(log, stage(decisions.net_effects(inputs.stored(spark, folder), log)))

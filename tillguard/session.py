@@ -20,6 +20,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
         .getOrCreate()
     )

@@ -18,7 +18,6 @@ from tillguard.sources.folders import Folder, OwnFolder
 # Replaced output outlives this many full commits, for slow readers and replayed batches.
 KEPT_GENERATIONS = 10
 
-PART_COMMITS = "commit=*-part"
 _NAME = re.compile(r"commit=(\d+)-(part|full)")
 
 
@@ -68,11 +67,9 @@ class Commits:
         Without ``number``, the commit follows the last one. A caller that may repeat itself, such
         as a stream replaying a batch, names the number: then only its first attempt counts.
         """
-        commits = self.in_force()
-        if not commits and self.root.names():
+        if not self._made and not self.in_force() and self.root.names():
             raise StorageError(f"{self.root.location} already holds other files")
-        following = commits[-1].number + 1 if commits else 0
-        commit = Commit(following if number is None else number, full)
+        commit = Commit(self._next_number() if number is None else number, full)
         target = self.folder(commit)
         attempt = self.root.new_child("_writing")
         try:
@@ -88,6 +85,9 @@ class Commits:
         self._retire_own_commits()
         return target
 
+    def _next_number(self) -> int:
+        return max((commit.number + 1 for commit in self.in_force()), default=0)
+
     def _retire_own_commits(self) -> None:
         """Remove what this very object published long ago and has since replaced."""
         generations = [commit for commit in self._made if commit.full]

@@ -10,9 +10,8 @@ from tillguard.errors import InputError
 from tillguard.functions.expressions import derive, evaluated_once
 from tillguard.functions.parsing import finite, read_double, read_int
 from tillguard.schemas import DATASET
-from tillguard.sources.commits import Commits
 from tillguard.sources.folders import Folder
-from tillguard.sources.tables import require_columns
+from tillguard.sources.tables import read_as_written, require_columns
 
 # What training and scoring read. The other columns of the dataset may be absent.
 NEEDED_COLUMNS = tuple(name for name in DATASET if name not in ("customer_id", "device_id", "ip_address"))
@@ -81,14 +80,10 @@ def parse_files(spark: SparkSession, location: str, needed: Sequence[str]) -> Da
 
 def read_dataset(spark: SparkSession, location: str, needed: Sequence[str] = NEEDED_COLUMNS) -> DataFrame:
     """Read payments from Parquet, or from the accepted lines of files named ``*.csv``."""
-    commits = Commits(spark, location)
-    names = commits.root.names()
+    names = Folder(spark, location).names()
     if not names:
         raise InputError(f"there is no dataset at {location}")
     if any(".csv" in name.lower() for name in names):
         parsed = parse_files(spark, location, needed)
         return parsed.where("accepted").drop("line_id", "file_name", "line", "accepted")
-    folders = [commits.folder(commit) for commit in commits.in_force()] or [commits.root]
-    payments = spark.read.parquet(*(folder.pattern for folder in folders))
-    require_columns(payments.columns, needed, location)
-    return payments
+    return read_as_written(spark, location, needed)

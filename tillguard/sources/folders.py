@@ -16,7 +16,7 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
+        self._path = self._java("fs.Path")(self.location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -38,8 +38,15 @@ class Folder:
         """The entries that Spark does not hide, sorted. A file lists itself."""
         if not self.exists():
             return []
-        found = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        # A stream leaves thousands of entries, so they cross from the JVM as one text.
+        paths = self._java("fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        found = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in found if name and not name.startswith(("_", ".")))
+
+    def make(self) -> None:
+        if not self._system.mkdirs(self._path):
+            raise StorageError(f"cannot make the folder {self.location}")
 
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.location}/{name}")
@@ -47,10 +54,12 @@ class Folder:
     def new_child(self, label: str) -> OwnFolder:
         """Make a subfolder under a name that nobody else uses."""
         made = OwnFolder(self.spark, f"{self.location}/{label}-{uuid.uuid4().hex}")
-        if not self._system.mkdirs(made._path):
-            raise StorageError(f"cannot make a folder in {self.location}")
+        made.make()
         return made
 
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
+
 
 class OwnFolder(Folder):
     """A folder that this process made with ``new_child``, and so may move or remove."""

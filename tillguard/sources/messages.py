@@ -22,7 +22,12 @@ _STRICT_JSON = {
 
 # Spark stops reading at the brace that closes the first object and ignores any text behind it. A
 # member added before the value's last brace is therefore seen only if nothing trails the object.
-_MARKED_VALUE = r"""regexp_replace(message_value, r'\}[ \t\r\n]*+\z', ',"_whole":true}')"""
+# Nearly every value ends in that brace, and cutting off a byte is much cheaper than a search.
+_MARKED_VALUE = r"""if(
+    endswith(message_value, '}'),
+    concat(string(substr(binary(message_value), 1, octet_length(message_value) - 1)), ',"_whole":true}'),
+    regexp_replace(message_value, r'\}[ \t\r\n]++\z', ',"_whole":true}')
+)"""
 _EMPTY_OBJECT = r"message_value RLIKE r'\A[ \t\r\n]*+\{[ \t\r\n]*+\}[ \t\r\n]*+\z'"
 
 

@@ -8,6 +8,10 @@ from tillguard.errors import StorageError
 from tillguard.session import is_local
 from tillguard.sources.folders import Folder, OwnFolder
 
+# A staged table within both bounds is broadcast where that spares a far larger table a shuffle.
+BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 * 2**20
+
 
 def _shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
@@ -37,3 +41,10 @@ def stage(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder.location)
     return spark.read.schema(rows.schema).parquet(folder.pattern)
+
+
+def fits_broadcast(staged: DataFrame) -> bool:
+    """Whether a result of ``stage`` is small enough to send to every executor."""
+    files = staged.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    rows, size = files.groupBy().sum("count", "file_size").fillna(0).first()
+    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES

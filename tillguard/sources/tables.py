@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +39,25 @@ def require_columns(found: Sequence[str], needed: Sequence[str], location: str)
         raise InputError(f"{location} lacks the columns {', '.join(missing)}")
 
 
-def read_input(spark: SparkSession, location: str, columns: Columns) -> DataFrame:
-    """Read a table that must exist: plain Parquet, or the output of one of the jobs."""
+def read_as_written(spark: SparkSession, location: str, needed: Sequence[str]) -> DataFrame:
+    """Read plain Parquet or a job's output with the columns of its files, which must include ``needed``."""
+    commits = Commits(spark, location)
+    folders = [commits.folder(commit) for commit in commits.in_force()] or [commits.root]
+    try:
+        rows = spark.read.parquet(*(folder.pattern for folder in folders))
+    except AnalysisException as error:
+        raise InputError(f"there is no Parquet table at {location}") from error
+    require_columns(rows.columns, needed, location)
+    return rows
+
+
+def read_input(spark: SparkSession, location: str, columns: Columns, check: bool = False) -> DataFrame:
+    """Read plain Parquet or a job's output with declared columns. ``check`` also looks into a file."""
     table = Table(spark, location, columns)
     if not table.commits.root.exists():
         raise InputError(f"there is no table at {location}")
+    if check and table.exists():
+        read_as_written(spark, location, list(columns))
     return table.read()
 
 
@@ -87,7 +102,7 @@ class Table:
         return self.spark.read.schema(ddl(self.columns)).parquet(folder.pattern).drop("date")
 
     def append(self, rows: DataFrame, number: int | None = None) -> Folder | None:
-        """Add rows. Nothing is published for no rows, or for a ``number`` that is there already."""
+        """Add rows and return their folder. No rows publish nothing, nor does a repeated ``number``."""
         return self.commits.publish(
             lambda folder: self._write(rows, folder),
             full=False,
@@ -95,18 +110,21 @@ class Table:
             is_empty=lambda folder: self.read_commit(folder).isEmpty(),
         )
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> Folder:
-        """Make ``rows`` the table's whole content. They may be computed from the table itself."""
-        return self.commits.publish(lambda folder: self._write(rows, folder), number=number)
+    def replace(self, rows: DataFrame, number: int | None = None, *, regroup: bool = False) -> Folder:
+        """Make ``rows`` the table's whole content. They may be computed from the table itself.
+
+        ``regroup`` is for rows whose dates are scattered over all tasks. It costs a shuffle, which
+        gathers each date into large files and splits a date that is too big for one task.
+        """
+        return self.commits.publish(lambda folder: self._write(rows, folder, regroup), number=number)
 
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
+    def _write(self, rows: DataFrame, folder: Folder, regroup: bool = False) -> None:
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self.columns.items()))
         if self._dated_by is None:
             rows.write.parquet(folder.location)
         else:
-            # Rebalancing gathers a date's rows into large files, and splits a date that is too big.
-            dated = derive(rows, date=utc_date(self._dated_by)).hint("rebalance", "date")
-            dated.write.partitionBy("date").parquet(folder.location)
+            dated = derive(rows, date=utc_date(self._dated_by))
+            (dated.hint("rebalance", "date") if regroup else dated).write.partitionBy("date").parquet(folder.location)
 
 
 class KeyedTable:

@@ -67,10 +67,10 @@ class Ledger:
         self.quarantine = Table(spark, f"{location}/rejected_messages", REJECTED_MESSAGES)
         self._fields = tuple(fields)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """One row per payment."""
-        entries = self.entries.read(before)
-        if len(self.entries.commits.in_force(before)) > 1:
+        entries = self.entries.read()
+        if len(self.entries.commits.in_force()) > 1:
             withdrawn = stage(entries.where("weight < 0").select("record_id"))
             entries = entries.join(withdrawn, "record_id", "left_anti")
         return entries.drop("weight")
@@ -98,8 +98,12 @@ class Ledger:
         queries = [start_query(first_sightings(decode(records, self._fields)), handle, self.location, pace)]
         if pace.stops:
             await_all(queries)
-        changes = follow(self.spark, self.entries.location, self.entries.columns)
-        return queries + [view.start(changes, pace) for view in views]
+        return queries + [view.start(self.changes(), pace) for view in views]
+
+    def changes(self) -> DataFrame:
+        """The ledger's weighted entries as a stream."""
+        self.entries.commits.root.make()
+        return follow(self.spark, self.entries.location, self.entries.columns)
 
     def _write(self, batch: DataFrame, batch_id: int, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
         replaces = f"{ACCEPTED} AND inserted_at != processed_at"
@@ -107,10 +111,10 @@ class Ledger:
             *named(
                 accepted=f"count_if({ACCEPTED})",
                 rejected=f"count_if(NOT {ACCEPTED})",
-                replacing=f"count_if({replaces})",
+                oldest_replaced=f"unix_micros(min(if({replaces}, inserted_at, NULL)))",
             )
         ).first()
-        log.info("batch %d of %s: %s", batch_id, self.location, census.asDict())
+        log.info("batch %d brought %d payments and %d rejected messages", batch_id, census.accepted, census.rejected)
         if census.rejected:
             self.quarantine.append(batch.where(f"NOT {ACCEPTED}"), batch_id)
         if not census.accepted:
@@ -118,8 +122,9 @@ class Ledger:
 
         numbered = with_record_ids(enrich(batch.where(ACCEPTED)), above=self._highest_id(batch_id))
         entries = derive(numbered, weight="1").selectExpr(*(f"`{name}`" for name in self.entries.columns))
-        if census.replacing:
-            replaced = self.entries.read(batch_id).join(batch.where(replaces), "transaction_id", "left_semi")
+        if census.oldest_replaced is not None:
+            recent = self.entries.read(batch_id).where(f"inserted_at >= timestamp_micros({census.oldest_replaced}L)")
+            replaced = recent.join(batch.where(replaces), "transaction_id", "left_semi")
             standing = replaced.join(replaced.where("weight < 0"), "record_id", "left_anti")
             entries = entries.unionByName(derive(standing, weight="-1"))
         return self.entries.read_commit(self.entries.append(entries, batch_id))

@@ -25,7 +25,7 @@ def replay(rows: DataFrame, by: str, view: View, deliveries: int = 3) -> None:
     query = view.start(follow(spark, inbox.location, dict(rows.dtypes), files_per_batch=largest), Pace(0))
     try:
         for at, name in enumerate(names):
-            waiting.part(name).move_to(inbox.child(f"{at}.parquet"))
+            waiting.part(name).move_to(inbox.child(str(at)))
             # The first wait may be ended by a look at the folder that began before the move.
             query.processAllAvailable()
             query.processAllAvailable()

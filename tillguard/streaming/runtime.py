@@ -9,9 +9,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillguard.errors import InputError
 from tillguard.schemas import MESSAGES, Columns, ddl
 from tillguard.session import defaults, is_local
-from tillguard.sources.commits import PART_COMMITS
 from tillguard.sources.folders import Folder
 from tillguard.sources.kafka import Topic
 
@@ -59,10 +59,11 @@ class View(Protocol):
 def follow(spark: SparkSession, location: str, columns: Columns, files_per_batch: int | None = None) -> DataFrame:
     """Stream a Parquet file, the files that arrive in a folder, or the rows appended to a table."""
     folder = Folder(spark, location)
-    parent, _, name = folder.pattern.rpartition("/")
+    if not folder.exists():
+        raise InputError(f"there is nothing to follow at {location}")
+    parent, slash, name = folder.pattern.rpartition("/")
     # Spark streams a single file only if a wildcard selects it.
-    only_file = f"{parent or '.'}/{{{name}}}"
-    pattern = only_file if folder.is_file() else f"{folder.pattern}/{{*.parquet,{PART_COMMITS}}}"
+    pattern = f"{parent}{slash}{{{name}}}" if folder.is_file() else folder.pattern
     reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", "true")
     if files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)

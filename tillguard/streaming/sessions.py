@@ -50,21 +50,29 @@ class CustomerSessions:
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         live = self._live.read(before=batch_id)
         with cached(session_pieces(batch, self._idle_seconds, "weight")) as pieces:
-            times = pieces.select("first_seen", "last_seen").unionAll(live.select(F.lit(None), "last_seen"))
-            span = times.agg(*named(oldest="unix_micros(min(first_seen))", now="unix_micros(max(last_seen))")).first()
-            if span.oldest is None:
+            times = derive(pieces, is_new="true").unionByName(derive(live, is_new="false"))
+            oldest, now, previous_now = times.selectExpr(
+                "unix_micros(min(if(is_new, first_seen, NULL)))",
+                "unix_micros(max(last_seen))",
+                "unix_micros(max(if(is_new, NULL, last_seen)))",
+            ).first()
+            if oldest is None:
                 return
-            within_reach = f"last_seen >= timestamp_micros({span.oldest - self._idle_seconds * SECOND}L)"
-            archived = self._archive.read(before=batch_id).where(within_reach)
-            reopened = archived.join(pieces, "customer_id", "left_semi")
-            still_open = is_open(F.timestamp_micros(F.lit(span.now)), self._idle_seconds)
+            is_late = previous_now is not None and oldest < previous_now
+            reopened = self._within_reach(pieces, oldest, batch_id) if is_late else pieces.limit(0)
 
+            still_open = is_open(F.timestamp_micros(F.lit(now)), self._idle_seconds)
             continued = live.join(pieces, "customer_id", "left_semi")
             expired = live.where(~still_open).join(pieces, "customer_id", "left_anti")
             merged = merge_sessions(pieces.unionByName(continued).unionByName(reopened), self._idle_seconds)
             with cached(merged.unionByName(expired).withColumn("open", still_open)) as changed:
                 self._publish(changed, reopened, batch_id)
 
+    def _within_reach(self, pieces: DataFrame, oldest: int, batch_id: int) -> DataFrame:
+        """The archived sessions that late pieces, none older than ``oldest``, might extend."""
+        recent = f"last_seen >= timestamp_micros({oldest - self._idle_seconds * SECOND}L)"
+        return self._archive.read(before=batch_id).where(recent).join(pieces, "customer_id", "left_semi")
+
     def _publish(self, changed: DataFrame, reopened: DataFrame, batch_id: int) -> None:
         """Write both tables. A session whose payments were all withdrawn is kept in neither."""
         closed = derive(changed.where("NOT open AND transaction_count > 0").drop("open"), outdated="false")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillguard.functions.expressions import derive, evaluated_once, named, percent, total
-from tillguard.functions.times import event_time, plus_seconds, time_bucket
+from tillguard.functions.times import event_time, plus_seconds, seconds_between, time_bucket
 from tillguard.operators.alerts import RAISES_ALERT
 from tillguard.operators.search import top
 from tillguard.policy import ALERT_SECONDS, FLAGGED, HIGH_RISK
@@ -179,24 +179,31 @@ class VelocityBursts:
         self._max_lateness = max_lateness
 
     def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
+        # A window per period would give every payment twelve state entries. One window holds the
+        # twelve periods that start in the same hour instead, which leaves two.
+        timed = _by_payment_time(rows.where("customer_id IS NOT NULL"), self._max_lateness)
+        slotted = derive(
+            timed.withColumn("span", F.window("event_time", "115 minutes", "1 hour")),
+            slot=f"floor({seconds_between('span.start', 'event_time')} / 300)",
+        )
+        totals = ", ".join(
+            f"struct({total('weight', inside)} AS transaction_count, {total('weight * amount_src', inside)} AS total_amount)"
+            for inside in (f"slot BETWEEN {first} AND {first + 11}" for first in range(12))
+        )
+        spans = slotted.groupBy("customer_id", "span").agg(
+            *named(periods=f"array({totals})", withdrawn="count_if(weight < 0)")
+        )
+        # A period that may once have been a burst stays in the output, so that it can be removed.
         periods = (
-            _by_payment_time(rows.where("customer_id IS NOT NULL"), self._max_lateness)
-            .groupBy("customer_id", F.window("event_time", "1 hour", "5 minutes"))
-            .agg(
-                *named(
-                    transaction_count=total("weight"),
-                    total_amount=total("weight * amount_src"),
-                    ever_counted="count_if(weight > 0)",
-                )
-            )
+            spans.selectExpr("*", "posexplode(periods) AS (slot, period)")
+            .where(f"period.transaction_count + withdrawn >= {self._at_least}")
+            .selectExpr("customer_id", "timestamp_seconds(unix_seconds(span.start) + 300 * slot) AS period_start", "period.*")
         )
 
         def handle(changed: DataFrame, batch_id: int) -> None:
-            bursts = derive(changed, period_start="window.start")
-            self._table.upsert(bursts, batch_id, removed=f"transaction_count < {self._at_least}")
+            self._table.upsert(changed, batch_id, removed=f"transaction_count < {self._at_least}")
 
-        # A period that once was a burst stays in the output, so that a withdrawal can remove it.
-        return start_query(periods.where(f"ever_counted >= {self._at_least}"), handle, self._location, pace)
+        return start_query(periods, handle, self._location, pace)
 
     def read(self) -> DataFrame:
         return self._table.read()
