@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import evaluate, frame, only, settings, stored_frame, tuples
 from tillguard.functions.display import fixed, heading, money
-from tillguard.functions.expressions import constant, count_up_to, double
+from tillguard.functions.expressions import double, with_cuts_passed
 from tillguard.functions.parsing import finite, read_double, read_flag, read_int
 from tillguard.functions.scores import fraud_class_probability, probability_bucket
 from tillguard.functions.times import event_time, utc_date, utc_hour, utc_weekday
@@ -108,7 +108,7 @@ def test_histogram_buckets_include_their_lower_bound(spark):
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 8, 9])
 def test_binary_search_counts_entries_up_to_a_value(spark, size):
     entries = [2 * (at // 2) + 1 for at in range(size)]
-    found = spark.range(12).select("id", count_up_to(constant(entries, "array<bigint>"), size, F.col("id")).alias("n"))
+    found = with_cuts_passed(spark.range(12), "passed", "id", entries, "bigint")
     assert tuples(found) == [(value, sum(entry <= value for entry in entries)) for value in range(12)]
 
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import at, frame, stored_frame, tuples
@@ -76,6 +77,13 @@ def test_one_date_is_read_without_opening_the_others(spark, tmp_path):
     assert tuples(table.read_date("2025-03-07"), "record_id") == [(2,)]
 
 
+def test_times_are_written_with_statistics_and_the_session_is_left_alone(spark, tmp_path):
+    Table(spark, str(tmp_path), TRANSACTIONS).replace(stored_frame(spark, [{}]))
+    (file,) = tmp_path.glob("*/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(len(TRANSACTIONS) - 1).statistics.max == at(seconds=1)
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None
+
+
 def test_upserts_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "COMPACTION_INTERVAL", 3)
     table, expected = KeyedTable(spark, str(tmp_path), PAIRS, key=["name"]), {}

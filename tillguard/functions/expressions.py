@@ -1,6 +1,7 @@
 """Shorthand for naming and combining SQL expressions."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,15 +42,20 @@ def constant(value: object, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def count_up_to(ascending: Column, size: int, value: Column) -> Column:
-    """How many entries of a sorted array of known size are at most ``value``: a binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(size.bit_length(), 1)))])
+def with_cuts_passed(rows: DataFrame, name: str, column: str, cuts: Sequence, kind: str) -> DataFrame:
+    """Add how many of the ascending ``cuts`` are at most the row's ``column``; 0 if that is null.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with one projection per halving, so it stays in generated code. Each
+    step holds only the cuts that it can ask about, and so every cut is in the plan once.
+    """
+    passed, steps = "0", {}
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = constant(cuts[(1 << bit) - 1 :: 2 << bit], f"array<{kind}>")
+        beyond = F.get(middles, F.expr(passed)) <= F.col(column)
+        steps[f"{name}_{bit}"] = F.expr(f"2 * {passed}") + F.when(beyond, 1).otherwise(0)
+        passed = f"{name}_{bit}"
+    searched = rows.select("*", *(step.alias(label) for label, step in steps.items()), *named(**{name: passed}))
+    return searched.drop(*steps)
 
 
 def evaluated_once(value: Column) -> Column:

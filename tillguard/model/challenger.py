@@ -16,6 +16,9 @@ from tillguard.sources.commits import Commits
 from tillguard.sources.folders import Folder
 from tillguard.sources.tables import one_row
 
+_LEAST_PARTITIONS = 8
+_ROWS_PER_PARTITION = 1_000_000
+
 _LABEL_LISTS = dict.fromkeys(CATEGORIES, "array<string>")
 
 
@@ -29,7 +32,7 @@ class Forest:
         """Grow the forest. The same examples give the same trees, however they lie in files."""
         labels = learn_labels(examples)
         content = (*MODEL_INPUTS, "is_fraud")
-        partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(_LEAST_PARTITIONS, examples.count() // _ROWS_PER_PARTITION)
         # Bagging draws by position, so the rows are put in an order that only their content decides.
         # Equal rows become one weighted row, or very many of them would fill a single partition.
         weighted = with_indexes(examples, labels).groupBy(*content).count()

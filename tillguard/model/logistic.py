@@ -65,15 +65,12 @@ def assess(payments: DataFrame, model: Model) -> DataFrame:
 
 def rescore(stored: DataFrame, model: Model) -> DataFrame:
     """The store with new scores. Rows that an analyst has handled keep their action and status."""
-    assessed = assess(stored.selectExpr("*", "struct(*) AS was"), model)
-    reviewed = "was.reviewed_by IS NOT NULL OR was.reviewed_at IS NOT NULL"
-    renewed = {name: name for name in ("fraud_probability", "prediction")}
-    renewed |= {name: f"if({reviewed}, was.{name}, {name})" for name in TRIAGE}
-    return assessed.selectExpr(
-        *(f"{renewed.get(name, f'was.`{name}`')} AS `{name}`" for name in stored.columns),
-        "model_version",
-        "was.action AS old_action",
-    )
+    assessed = assess(derive(stored, **{f"old_{name}": f"`{name}`" for name in stored.columns}), model)
+    reviewed = "reviewed_by IS NOT NULL OR reviewed_at IS NOT NULL"
+    values = {name: f"old_{name}" for name in stored.columns}
+    values |= {name: name for name in ("fraud_probability", "prediction")}
+    values |= {name: f"if({reviewed}, old_{name}, {name})" for name in TRIAGE}
+    return assessed.select(*named(**values), "model_version", "old_action")
 
 
 def top_contributions(payments: DataFrame, model: Model, count: int = 3) -> DataFrame:

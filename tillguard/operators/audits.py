@@ -25,11 +25,8 @@ _FIELD_RULES = {
 
 def delivery_audit(records: DataFrame) -> DataFrame:
     """Per shard, the records that were lost, read twice or received out of order."""
-    reads = records.select("shard", "message_offset", "received_at")
-    offsets = reads.groupBy("shard", "message_offset").agg(
-        *named(received_at="max(received_at)", reads="count(*)")
-    )
-    walked = OrderedGroups(offsets, ["shard"], ["message_offset"], source=reads).scan(
+    reads = records.selectExpr("shard", "message_offset", "received_at", "1L AS reads")
+    walked = OrderedGroups(reads, ["shard"], ["message_offset"], merge_ties={"reads": "sum(reads)"}).scan(
         previous_offset=max_before("message_offset"), latest_before=max_before("received_at")
     )
     skipped = "coalesce(message_offset - previous_offset - 1, 0)"

@@ -16,7 +16,7 @@ from tillguard.functions.expressions import derive, named
 from tillguard.sources.scratch import stage
 
 # The most links that one task follows in memory. Anything larger is worked on with joins.
-TASK_LINKS = 500_000
+TASK_LINKS = 100_000
 
 # Breadth-first steps taken in large components before looking at what is left of them.
 _STEPS_BETWEEN_SPLITS = 4

@@ -12,15 +12,16 @@ decide only how the work is spread: results are exact whatever the sample.
 import json
 import math
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillguard.functions.expressions import constant, count_up_to, named
+from tillguard.functions.expressions import named, with_cuts_passed
 
 SLICE_ROWS_SETTING = "spark.tillguard.sliceRows"
 DEFAULT_SLICE_ROWS = 5_000_000
@@ -28,8 +29,8 @@ DEFAULT_SLICE_ROWS = 5_000_000
 # Bounds the sample, the cuts and the broadcast summaries, whatever the size of the input.
 MAX_SLICES = 50_000
 
-_SMALLEST_SLICE_ROWS = 500
-_SLICES_PER_CORE = 4
+_SMALLEST_SLICE_ROWS = 2_000
+_SLICES_PER_CORE = 12
 _SAMPLES_PER_SLICE = 20
 
 
@@ -116,11 +117,11 @@ def group_min(value: str) -> Measure:
 class OrderedGroups:
     """``rows`` grouped by the columns ``keys``, in ascending order of the expressions ``order``.
 
-    Null is a key like any other, and no keys means one group. ``order`` must tell the rows of a
-    group apart. Building this object counts and samples the rows, so stage costly input first.
+    Null is a key like any other, and no keys means one group. Building this object counts and
+    samples the rows, so costly input should be staged first.
 
-    If ``rows`` merely adds up the rows of another DataFrame that tie in keys and order, pass that
-    as ``source``. Cuts and summaries are then taken from it, and the aggregation runs only once.
+    Either ``order`` tells the rows of a group apart, or ``merge_ties`` gives the aggregates that
+    fold tied rows into one. A measure on such a column must aggregate it in the same way.
     """
 
     def __init__(
@@ -128,18 +129,18 @@ class OrderedGroups:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        source: DataFrame | None = None,
+        merge_ties: Mapping[str, str] | None = None,
     ):
         self._rows = rows
-        self._source = rows if source is None else source
         self._keys = list(keys)
         self._order = [F.expr(expression) for expression in order]
+        self._merge_ties = merge_ties
         self._group = f"xxhash64({', '.join(keys)})" if keys else "0L"
         fields = ", ".join(f"{expression} AS o{at}" for at, expression in enumerate(order))
         self._position = F.expr(f"struct({self._group} AS g, {fields})")
-        positions = self._source.select(self._position.alias("position"))
+        positions = rows.select(self._position.alias("position"))
         self._position_type = positions.dtypes[0][1]
-        self._cuts = _find_cuts(positions)
+        self._cuts, self._has_many_ties = _sample_cuts(positions)
 
     @property
     def is_large(self) -> Column:
@@ -149,38 +150,32 @@ class OrderedGroups:
 
     def scan(self, **measures: Measure) -> DataFrame:
         """The rows with one more column per measure."""
-        within = self._within_slice().orderBy(*self._order)
-        rows = self._sliced(self._rows).withColumns(
+        within = self._within_slice()
+        rows = self._arranged().withColumns(
             {name: each.over(F.expr(each.value), within) for name, each in measures.items()}
         )
         if self._cuts:
             summaries = self._per_slice(
-                self._sliced(self._source.where(self.is_large)),
-                *(
-                    each.summary(F.expr(each.value), self._position).alias(name)
-                    for name, each in measures.items()
-                ),
+                self._sliced(self._rows.where(self.is_large)),
+                *(each.summary(F.expr(each.value), self._position).alias(name) for name, each in measures.items()),
             )
             across = self._across_slices()
             carried = {name: each.over(F.col(name), across) for name, each in measures.items()}
             rows = self._with_carried(rows, summaries, carried).withColumns(
-                {
-                    name: each.merge(F.col(name), F.col(f"_carried_{name}"))
-                    for name, each in measures.items()
-                }
+                {name: each.merge(F.col(name), F.col(f"_carried_{name}")) for name, each in measures.items()}
             )
         return rows.selectExpr(*self._rows.columns, *measures)
 
     def upcoming(self, value: str, count: int, name: str) -> DataFrame:
         """The rows with an array of the next ``count`` rows' values, padded with nulls."""
-        within = self._within_slice().orderBy(*self._order)
+        within = self._within_slice()
         steps = range(1, count + 1)
         ahead = [F.lead(F.expr(value), step).over(within) for step in steps]
         rows = self._sliced(self._rows).withColumn(name, F.array(*ahead))
         if self._cuts:
             # Spark applies a limit on the row number before it shuffles.
             heads = (
-                self._sliced(self._source.where(self.is_large))
+                self._sliced(self._rows.where(self.is_large))
                 .withColumn("_place", F.row_number().over(within))
                 .where(f"_place <= {count}")
             )
@@ -200,14 +195,23 @@ class OrderedGroups:
         return rows.selectExpr(*self._rows.columns, name)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        cuts = constant(self._cuts, f"array<{self._position_type}>")
-        position = F.col("_position")
-        passed = F.when(position.isNotNull(), count_up_to(cuts, len(self._cuts), position))
         placed = rows.withColumn("_position", F.when(self.is_large, self._position))
-        return placed.withColumn("_slice", passed).drop("_position")
+        searched = with_cuts_passed(placed, "_passed", "_position", self._cuts, self._position_type)
+        # A whole group's hash stands in for the slice, so that sorting can start with a number.
+        return searched.selectExpr(*rows.columns, f"if(_position IS NULL, {self._group}, _passed) AS _slice")
+
+    def _arranged(self) -> DataFrame:
+        """The sliced rows with ties merged: before the shuffle if that pays for a shuffle of its own."""
+        if not self._merge_ties:
+            return self._sliced(self._rows)
+        tied = [name for name in self._rows.columns if name not in self._merge_ties]
+        merged = named(**self._merge_ties)
+        if self._has_many_ties or not self._cuts:
+            return self._sliced(self._rows.groupBy(*tied).agg(*merged))
+        return self._sliced(self._rows).repartition(*self._keys, "_slice").groupBy(*tied, "_slice").agg(*merged)
 
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys, "_slice")
+        return Window.partitionBy("_slice", *self._keys).orderBy(*self._order)
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self._keys).orderBy("_slice")
@@ -232,19 +236,20 @@ def _slice_count(rows: DataFrame, size: int) -> int:
     return min(max(to_fit, to_keep_busy), MAX_SLICES)
 
 
-def _find_cuts(positions: DataFrame) -> list[dict]:
-    """Evenly spaced positions, in order, within the groups that span more than one slice."""
+def _sample_cuts(positions: DataFrame) -> tuple[list[dict], bool]:
+    """Evenly spaced positions within the groups that span several slices, and whether ties abound."""
     size = positions.count()
     slices = _slice_count(positions, size)
     if slices < 3:
-        return []
+        return [], False
     wanted = min(size, slices * _SAMPLES_PER_SLICE)
-    step = wanted // slices
-    spaced = f"filter(sort_array(collect_list(position)), (cut, at) -> (at + 1) % {step} = 0)"
-    sample = positions.sample(wanted / size, seed=0)
-    cuts = json.loads(sample.agg(F.to_json(F.expr(spaced))).first()[0])
+    spaced = f"filter(sort_array(collect_list(position)), (cut, at) -> (at + 1) % {wanted // slices} = 0)"
+    mostly_distinct = "size(collect_set(xxhash64(position))) > 0.9 * count(*)"
+    sample = positions.sample(wanted / size, seed=0).selectExpr(f"to_json({spaced})", mostly_distinct).first()
+    cuts = json.loads(sample[0])
     per_group = Counter(cut["g"] for cut in cuts)
-    return [cut for cut in cuts if per_group[cut["g"]] > 1]
+    tie_fills_a_slice = any(cut == following_cut for cut, following_cut in pairwise(cuts))
+    return [cut for cut in cuts if per_group[cut["g"]] > 1], tie_fills_a_slice or not sample[1]
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -261,8 +266,7 @@ def exact_quantiles(
     Each row stands for ``copies`` equal values.
     """
     values = rows.selectExpr(*keys, f"{value} AS value", f"{copies} AS copies").where("value IS NOT NULL")
-    distinct = values.groupBy(*keys, "value").agg(*named(copies="sum(copies)"))
-    placed = OrderedGroups(distinct, keys, ["value"], source=values).scan(
+    placed = OrderedGroups(values, keys, ["value"], merge_ties={"copies": "sum(copies)"}).scan(
         below=sum_before("copies"), size=group_sum("copies")
     )
     reached = {

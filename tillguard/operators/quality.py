@@ -76,14 +76,13 @@ def ranking_areas(
     """Per group: positives, negatives and the exact ``auc_roc`` and ``auc_pr`` of a score.
 
     The areas are null unless both labels occur. Each condition in ``counts`` is counted in the same
-    pass. Tied scores are merged before the shuffle, and large groups are walked in slices.
+    pass. Tied scores are merged into one point, and large groups are walked in slices.
     """
     counts = {**_LABELS, **(counts or {})}
-    sums = named(**{name: total(name) for name in counts})
+    sums = {name: total(name) for name in counts}
     ones = {name: f"if({condition}, 1L, 0L)" for name, condition in counts.items()}
     rows = labelled.select(*keys, *named(score=score, **ones))
-    points = rows.groupBy(*keys, "score").agg(*sums)
-    curve = OrderedGroups(points, keys, ["-score"], source=rows).scan(
+    curve = OrderedGroups(rows, keys, ["-score"], merge_ties=sums).scan(
         hits=sum_before("positives"), false_alarms=sum_before("negatives")
     )
     precision = "(hits + positives) / (hits + positives + false_alarms + negatives)"
@@ -91,8 +90,8 @@ def ranking_areas(
     roc = "sum(negatives * (hits + positives / 2)) / sum(positives) / sum(negatives)"
     pr = f"sum(positives * ({precision} + {precision_before}) / 2) / sum(positives)"
     both = "sum(positives) > 0 AND sum(negatives) > 0"
-    areas = named(auc_roc=f"if({both}, {roc}, NULL)", auc_pr=f"if({both}, {pr}, NULL)")
-    return curve.groupBy(*keys).agg(*sums, *areas)
+    areas = {"auc_roc": f"if({both}, {roc}, NULL)", "auc_pr": f"if({both}, {pr}, NULL)"}
+    return curve.groupBy(*keys).agg(*named(**sums, **areas))
 
 
 def full_evaluation(labelled: DataFrame, score: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillguard.functions.expressions import constant, count_up_to, double, named
+from tillguard.functions.expressions import constant, double, named, with_cuts_passed
 from tillguard.functions.times import event_time, seconds_between, utc_date
 from tillguard.operators.quality import SCORED_AND_LABELLED
 from tillguard.policy import FLAGGED
@@ -124,13 +124,12 @@ def thinned_curves(scored: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx("fraud_probability", shares, accuracy=10 * steps)
     ladder = F.array_prepend(quantiles, F.min("fraud_probability"))
     per_label = _in_few_tasks(taken).groupBy("is_fraud").agg(ladder.alias("ladder")).collect()
-    values = _choose_cutoffs([label.ladder for label in per_label])
-    cutoffs = constant(values, "array<double>")
-    reached = F.get(cutoffs, count_up_to(cutoffs, len(values), F.col("fraud_probability")) - 1)
+    cutoffs = _choose_cutoffs([label.ladder for label in per_label])
     bins = (
-        taken.where(F.lit(len(per_label) == 2))
-        .groupBy(reached.alias("cutoff"))
+        with_cuts_passed(taken.where(F.lit(len(per_label) == 2)), "reached", "fraud_probability", cutoffs, "double")
+        .groupBy("reached")
         .agg(*named(positives="count_if(is_fraud = 1)", negatives="count_if(is_fraud = 0)"))
+        .withColumn("cutoff", F.element_at(constant(cutoffs, "array<double>"), F.col("reached")))
     )
     # The windows see one row per cutoff.
     hits, false_alarms = (f"sum({label}) OVER (ORDER BY cutoff DESC)" for label in ("positives", "negatives"))

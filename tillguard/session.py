@@ -1,8 +1,10 @@
 """Session set-up and small helpers for running Spark work."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,20 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # On small data most time goes into building plans and compiling them. These three cut that.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+_DEFAULTS_LOCK = Lock()
+_DEFAULTS_HELD: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, for development and tests. Clusters use ``spark-submit``."""
-    spark = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("tillguard")
-        .config("spark.driver.memory", "8g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("tillguard")
+    spark = builder.config(map={**_LOCAL_SETTINGS, **(settings or {})}).getOrCreate()
     if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
@@ -46,15 +53,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block, those settings that the session has not set itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply those settings that the session has not set itself, until the last such block ends."""
+    with _DEFAULTS_LOCK:
+        held = [key for key in settings if _DEFAULTS_HELD[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            spark.conf.set(key, settings[key])
+            _DEFAULTS_HELD[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _DEFAULTS_LOCK:
+            for key in held:
+                _DEFAULTS_HELD[spark, key] -= 1
+                if not _DEFAULTS_HELD[spark, key]:
+                    del _DEFAULTS_HELD[spark, key]
+                    spark.conf.unset(key)
 
 
 def side_by_side(

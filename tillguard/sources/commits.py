@@ -44,6 +44,11 @@ class Commits:
         commits = [commit for commit in commits if before is None or commit.number < before]
         return commits[max((at for at, commit in enumerate(commits) if commit.full), default=0) :]
 
+    def holds_other_files(self) -> bool:
+        """Whether the location is in use, but not for commits."""
+        names = [] if self._made else self.root.names()
+        return bool(names) and not any(map(_NAME.fullmatch, names))
+
     def folder(self, commit: Commit) -> Folder:
         return self.root.child(commit.name)
 
@@ -67,7 +72,7 @@ class Commits:
         Without ``number``, the commit follows the last one. A caller that may repeat itself, such
         as a stream replaying a batch, names the number: then only its first attempt counts.
         """
-        if not self._made and not self.in_force() and self.root.names():
+        if self.holds_other_files():
             raise StorageError(f"{self.root.location} already holds other files")
         commit = Commit(self._next_number() if number is None else number, full)
         target = self.folder(commit)

@@ -10,12 +10,16 @@ from tillguard.errors import InputError
 from tillguard.functions.expressions import constant, derive, named
 from tillguard.functions.times import utc_date
 from tillguard.schemas import Columns, ddl
-from tillguard.sources.commits import Commits
+from tillguard.session import defaults
+from tillguard.sources.commits import Commit, Commits
 from tillguard.sources.folders import Folder
 
 # A keyed table considers compacting itself whenever this many more changes have piled up.
 COMPACTION_INTERVAL = 20
 
+# Spark's default encoding of times has no statistics, so a filter on time could skip no file.
+_PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def literal_rows(spark: SparkSession, columns: Columns, rows: Sequence[Mapping[str, object]]) -> DataFrame:
     """A few rows, such as a model or a report, as a DataFrame. Columns without a value are null."""
@@ -64,6 +68,7 @@ def read_input(spark: SparkSession, location: str, columns: Columns, check: bool
 class Table:
     """A table made of commits. It is empty until something is written.
 
+    Plain Parquet files at the location can be read as a table too, but not written to.
     With ``dated_by``, files are kept in one folder per UTC date of that column.
     """
 
@@ -77,29 +82,28 @@ class Table:
     def exists(self) -> bool:
         return bool(self.commits.root.names())
 
-    def scan(self, before: int | None = None) -> DataFrame:
-        """The rows in force with their folder columns: ``commit`` and, if dated, ``date``."""
+    def scan(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows of those commits with their folder columns: ``commit`` and, if dated, ``date``."""
         columns = {**self.columns, "commit": "string", **({"date": "date"} if self._dated_by else {})}
+        if not commits:
+            return no_rows(self.spark, columns)
         root = self.commits.root
-        reader = self.spark.read.schema(ddl(columns))
-        folders = [f"{root.pattern}/{commit.name}" for commit in self.commits.in_force(before)]
-        if folders:
-            return reader.option("basePath", root.location).parquet(*folders)
-        if before is None and self.exists():
-            return reader.parquet(root.pattern)
-        return no_rows(self.spark, columns)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", root.location)
+        return reader.parquet(*(f"{root.pattern}/{commit.name}" for commit in commits))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or was before a commit. Later writes do not change the result."""
-        return self.scan(before).drop("commit", "date")
+        if self.commits.holds_other_files():
+            return self.read_folder(self.commits.root)
+        return self._declared(self.scan(self.commits.in_force(before)))
 
     def read_date(self, date: str) -> DataFrame:
         """The rows of one date, such as ``2025-02-14``. No other date's files are opened."""
-        return self.scan().where(F.col("date") == F.lit(date).cast("date")).drop("commit", "date")
+        return self._declared(self.scan(self.commits.in_force()).where(F.col("date") == F.lit(date).cast("date")))
 
-    def read_commit(self, folder: Folder) -> DataFrame:
-        """The rows of one commit, as returned by ``append`` or ``replace``."""
-        return self.spark.read.schema(ddl(self.columns)).parquet(folder.pattern).drop("date")
+    def read_folder(self, folder: Folder) -> DataFrame:
+        """The rows in one folder, such as the commit that ``append`` or ``replace`` returned."""
+        return self._declared(self.spark.read.schema(ddl(self.columns)).parquet(folder.pattern))
 
     def append(self, rows: DataFrame, number: int | None = None) -> Folder | None:
         """Add rows and return their folder. No rows publish nothing, nor does a repeated ``number``."""
@@ -107,7 +111,7 @@ class Table:
             lambda folder: self._write(rows, folder),
             full=False,
             number=number,
-            is_empty=lambda folder: self.read_commit(folder).isEmpty(),
+            is_empty=lambda folder: self.read_folder(folder).isEmpty(),
         )
 
     def replace(self, rows: DataFrame, number: int | None = None, *, regroup: bool = False) -> Folder:
@@ -118,13 +122,17 @@ class Table:
         """
         return self.commits.publish(lambda folder: self._write(rows, folder, regroup), number=number)
 
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(*(name for name in rows.columns if name not in self.columns))
+
     def _write(self, rows: DataFrame, folder: Folder, regroup: bool = False) -> None:
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self.columns.items()))
-        if self._dated_by is None:
-            rows.write.parquet(folder.location)
-        else:
+        writer = rows.write
+        if self._dated_by is not None:
             dated = derive(rows, date=utc_date(self._dated_by))
-            (dated.hint("rebalance", "date") if regroup else dated).write.partitionBy("date").parquet(folder.location)
+            writer = (dated.hint("rebalance", "date") if regroup else dated).write.partitionBy("date")
+        with defaults(rows.sparkSession, _PARQUET_SETTINGS):
+            writer.parquet(folder.location)
 
 
 class KeyedTable:
@@ -137,8 +145,9 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of every key, optionally as of an earlier commit."""
-        rows = self.changes.scan(before)
-        if len(self.changes.commits.in_force(before)) > 1:
+        commits = self.changes.commits.in_force(before)
+        rows = self.changes.scan(commits)
+        if len(commits) > 1:
             values = ", ".join(name for name in self.changes.columns if name not in self._key)
             newest = named(newest=f"max_by(struct({values}), struct(commit, NOT removed))")
             rows = rows.groupBy(*self._key).agg(*newest).select(*self._key, "newest.*")

@@ -127,10 +127,10 @@ class Ledger:
             replaced = recent.join(batch.where(replaces), "transaction_id", "left_semi")
             standing = replaced.join(replaced.where("weight < 0"), "record_id", "left_anti")
             entries = entries.unionByName(derive(standing, weight="-1"))
-        return self.entries.read_commit(self.entries.append(entries, batch_id))
+        return self.entries.read_folder(self.entries.append(entries, batch_id))
 
     def _highest_id(self, before: int) -> int:
         """Every commit holds ids above all earlier ones, so the last commit tells."""
         commits = self.entries.commits
         earlier = commits.in_force(before)
-        return highest_record_id(self.entries.read_commit(commits.folder(earlier[-1]))) if earlier else 0
+        return highest_record_id(self.entries.read_folder(commits.folder(earlier[-1]))) if earlier else 0
