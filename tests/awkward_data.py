@@ -12,7 +12,9 @@ from tests.support import at, write_table
 from tillguard.plans.inputs import TABLES
 from tillguard.schemas import DATASET, MESSAGE_FIELDS
 
-NAMES = ["Ana", "", " padded ", 'quote " comma,', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "Зоя 😀", "#1", "100%s"]
+NAMES = ["Ana", "", " padded ", 'quote " comma,', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "Зоя 😀", "#100%s"]
+ODD_AMOUNTS = [0.0, -25.5, 2.675, 0.125, 1000.0, 3000.0, 1234567.89]
+REMOTE_TIMES = ["1601-01-01T00:07:00", "9999-12-31T20:00:00"]
 BROKEN_TIMES = ["", "n/a", "2025-02-30T10:00:00", "0000-00-00 00:00:00", "17/01/2025 09:41", "2025", "now"]
 BROKEN_MESSAGES = [None, "", "null", "42", "[1, 2]", "{}", '{"transaction_id": ""}', '{"transaction_id": "t1"} x']
 
@@ -38,7 +40,7 @@ class Maker(random.Random):
         plain = instant.replace(tzinfo=None)
         shifted = instant.astimezone(timezone(timedelta(minutes=330)))
         readable = [plain.isoformat(), f" {plain} ", f"{plain.isoformat()}Z", shifted.isoformat()]
-        return self.one_of(*readable * 3, self.choice(BROKEN_TIMES))
+        return self.one_of(*readable * 3, self.choice(BROKEN_TIMES + REMOTE_TIMES))
 
     def payment(self):
         risk = self.random()
@@ -51,7 +53,7 @@ class Maker(random.Random):
             "channel": self.one_of("web", "web", "mobile", "atm", "WEB", "web ", "unknown"),
             "ip_country": self.one_of("us", "us", "de", " FR", "usa", "é", "😀", "Ａ"),
             "kyc_tier": self.one_of("standard", "basic", "Basic", ""),
-            "amount_src": self.one_of(0.0, -25.5, 2.675, 0.125, 1000.0, 3000.0, 1234567.89, *[round(90 * risk, 2)] * 30),
+            "amount_src": self.one_of(*ODD_AMOUNTS, *[round(90 * risk, 2)] * 30),
             "ip_risk_score": self.one_of(0.5, risk, risk),
             "account_age_days": self.maybe(self.randrange(900)),
             "device_trust_score": self.one_of(0.0, 0.3, -0.1, self.random()),
@@ -184,3 +186,13 @@ def write_awkward_folder(folder, seed=0):
         for part in range(3):
             write_table(folder / f"{name}.parquet" / f"{part}.parquet", TABLES[name], rows[part::3])
     return str(folder)
+
+
+def write_quarter_folder(folder):
+    """Write a dataset of equally odd payments that span three months."""
+    maker = Maker(1)
+    rows = [maker.dataset_row(number) for number in range(4000)]
+    for row in rows:
+        row["timestamp"] = maker.one_of(*[at(hours=maker.randrange(80 * 24)).isoformat()] * 9, "n/a")
+    write_table(folder / "training_transactions.parquet", TABLES["training_transactions"], rows + rows[:200])
+    return str(folder)

@@ -8,13 +8,10 @@ from tests.support import write_table
 from tillguard.plans.inputs import TABLES
 from tillguard.session import local_session
 
-# The tests run many tiny plans once each, which the optimizing compiler would only slow down.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(4, {"spark.driver.extraJavaOptions": QUICK_START_JVM})
+    session = local_session(8, {"spark.sql.shuffle.partitions": "3", "spark.default.parallelism": "3"})
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -120,7 +120,10 @@ def _close(one, other):
 def assert_same_rows(actual, expected):
     """The two lists of dicts hold the same rows in any order, floats up to rounding."""
     assert len(actual) == len(expected)
-    names = sorted(expected[0], key=lambda name: any(isinstance(row[name], float) for row in expected)) if expected else []
+    if not expected:
+        return
+    # Floats are compared last, so that rounding cannot change which rows are paired.
+    names = sorted(expected[0], key=lambda name: any(isinstance(row[name], float) for row in expected))
     ordered = [sorted(([row[name] for name in names] for row in rows), key=_sort_key) for rows in (actual, expected)]
     for got, wanted in zip(*ordered):
         assert all(map(_close, got, wanted)), f"{names}: {got} != {wanted}"

@@ -21,9 +21,8 @@ def tillguard(spark, capsys):
 
 
 def test_from_training_to_exports(spark, tillguard, sample_folder, tmp_path):
-    dataset, topic, decisions = (
-        inputs.location(sample_folder, name) for name in ("training_transactions", "wallet_messages", "review_decisions")
-    )
+    tables = ("training_transactions", "wallet_messages", "review_decisions")
+    dataset, topic, decisions = (inputs.location(sample_folder, name) for name in tables)
     live, store = tmp_path / "live", tmp_path / "store"
     size = len(stated(sample_folder, "message_features"))
 
@@ -39,12 +38,15 @@ def test_from_training_to_exports(spark, tillguard, sample_folder, tmp_path):
     assert "blocked" in tillguard("find", payments=store, where="case_status = 'confirmed'", limit=20)
 
     assert "pending_count" in tillguard("monitor", payments=live, output=tmp_path / "monitor", metrics=live / "metrics")
-    report = tillguard("report", payments=store, output=tmp_path / "report", metrics=live / "metrics", notices=store / "outbox")
+    report = tillguard(
+        "report", payments=store, output=tmp_path / "report", metrics=live / "metrics", notices=store / "outbox"
+    )
     assert "logistic_regression: auc roc" in report
 
     tillguard("export", payments=store, output=tmp_path / "exports", kind="blocked")
     blocked = Store(spark, str(store)).transactions.read().where("action = 'blocked'")
-    assert tuples(read_export(spark, f"{tmp_path}/exports/blocked", TRANSACTIONS), "record_id") == tuples(blocked, "record_id") != []
+    exported = read_export(spark, f"{tmp_path}/exports/blocked", TRANSACTIONS)
+    assert tuples(exported, "record_id") == tuples(blocked, "record_id") != []
 
 
 def test_scoring_a_table_and_running_a_query(spark, tillguard, awkward_folder, tmp_path):

@@ -61,6 +61,7 @@ def test_a_missing_dataset_or_column_is_named(spark, tmp_path):
     (tmp_path / "data.csv").write_text(HEADER.replace(",kyc_tier", ""))
     with pytest.raises(InputError, match="lacks the columns kyc_tier"):
         read_dataset(spark, str(tmp_path / "data.csv"))
-    table = write_table(tmp_path / "t.parquet", {name: kind for name, kind in DATASET.items() if name != "is_fraud"}, [])
+    without_label = {name: kind for name, kind in DATASET.items() if name != "is_fraud"}
+    table = write_table(tmp_path / "table.parquet", without_label, [])
     with pytest.raises(InputError, match="lacks the columns is_fraud"):
         read_dataset(spark, table)

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -29,7 +30,8 @@ def assert_near_quantile(ascending, share, estimate):
     assert first - slack <= share * len(ascending) <= last + slack
 
 
-def assert_faithful_curve(points, scores, labels, exact_area):
+def assert_faithful_curve(points, scored, exact_area):
+    scores, labels = scored["fraud_probability"].to_numpy(), scored["is_fraud"].to_numpy()
     points = sorted(points, key=lambda point: -point["cutoff"])
     for label, count in ((1, "true_positives"), (0, "false_positives")):
         ascending = np.sort(scores[labels == label])
@@ -92,7 +94,8 @@ def test_message_lateness(spark, folder):
     days = defaultdict(list)
     for row in stated(folder, "decode_messages"):
         if paid_at := times.get(row["timestamp"]):
-            days[row["received_at"].date()].append((row["received_at"] - paid_at).total_seconds())
+            microseconds = (row["received_at"] - paid_at) // timedelta(microseconds=1)
+            days[row["received_at"].date()].append(microseconds / 1e6)
     estimates = dicts(QUERIES["approx_message_lateness"](spark, folder))
     assert len(estimates) == len(days)
     for day in estimates:
@@ -120,7 +123,9 @@ def test_heavy_hitters(spark, folder):
 
 
 def test_heavy_hitters_among_many_values_and_mostly_nulls(spark):
-    value = "CASE WHEN id % 5 > 0 THEN NULL WHEN id % 1000 = 0 THEN 'heavy' WHEN id % 1300 = 5 THEN 'light' ELSE string(id) END"
+    value = """CASE
+        WHEN id % 5 > 0 THEN NULL WHEN id % 1000 = 0 THEN 'heavy' WHEN id % 1300 = 5 THEN 'light' ELSE string(id)
+    END"""
     payments = spark.range(1_000_000, numPartitions=12).selectExpr(f"{value} AS device_id")
     reported = dict(tuples(sketches.heavy_hitters(payments, ["device_id"]), "id_value", "estimated_count"))
     assert list(reported) == ["heavy"]
@@ -134,7 +139,7 @@ def test_thinned_curves(spark, folder):
         assert points == []
     else:
         taken = run_sql(folder, f"FROM scored_transactions WHERE {quality.SCORED_AND_LABELLED}")
-        assert_faithful_curve(points, taken["fraud_probability"].to_numpy(), taken["is_fraud"].to_numpy(), exact["auc_roc"])
+        assert_faithful_curve(points, taken, exact["auc_roc"])
 
 
 def test_thinned_curves_with_rare_fraud_and_a_large_tie(spark):
@@ -142,10 +147,10 @@ def test_thinned_curves_with_rare_fraud_and_a_large_tie(spark):
         "if(id % 3 = 0, 0.5D, id / 300000) AS fraud_probability", "double(id > 298000 OR id % 999 = 0) AS is_fraud"
     )
     points, rows = dicts(sketches.thinned_curves(scored)), scored.toArrow()
-    assert 700 <= len(points) <= 1200
+    assert 1000 <= len(points) <= 1200
     exact = only(quality.ranking_areas(scored, "fraud_probability"))["auc_roc"]
-    assert_faithful_curve(points, rows["fraud_probability"].to_numpy(), rows["is_fraud"].to_numpy(), exact)
+    assert_faithful_curve(points, rows, exact)
 
 
 def test_no_curve_without_both_labels(spark):
-    assert sketches.thinned_curves(stored_frame(spark, [{"is_fraud": 1, "fraud_probability": 0.5}])).isEmpty()
+    assert dicts(sketches.thinned_curves(stored_frame(spark, [{"is_fraud": 1, "fraud_probability": 0.5}]))) == []

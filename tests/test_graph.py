@@ -26,7 +26,8 @@ def groups():
 def search(groups, sources):
     found = {source: (0, source) for source in sources}
     for hops in range(1, sum(map(len, groups))):
-        offers = [(min(found[node] for node in group if node in found), group) for group in groups if found.keys() & group]
+        touched = [group for group in groups if found.keys() & group]
+        offers = [(min(found[node] for node in group if node in found), group) for group in touched]
         for (_, source), group in sorted(offers):
             for node in group:
                 found.setdefault(node, (hops, source))

@@ -13,6 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 
+from tests.awkward_data import write_quarter_folder
 from tests.support import amount_model, assert_same_rows, dicts, only, run_sql, stated, stored_frame, tuples
 from tillguard.errors import MissingLabelError, NoModelError
 from tillguard.functions.expressions import derive
@@ -63,7 +64,8 @@ class ExactModel:
 
     def objective(self, weights):
         margins = self.inputs @ weights
-        return np.mean(np.logaddexp(0, margins) - self.labels * margins) + self.l1 @ abs(weights) + self.l2 @ weights**2 / 2
+        loss = np.mean(np.logaddexp(0, margins) - self.labels * margins)
+        return loss + self.l1 @ abs(weights) + self.l2 @ weights**2 / 2
 
     def score(self, rows):
         return 1 / (1 + np.exp(-self._design(rows) @ self.weights))
@@ -75,8 +77,14 @@ def roc_area(scores, labels):
 
 
 @pytest.fixture(scope="module")
-def dataset(spark, sample_folder):
-    return inputs.dataset(spark, sample_folder)
+def quarter_folder(tmp_path_factory):
+    """A dataset of three months that is large enough to learn from."""
+    return write_quarter_folder(tmp_path_factory.mktemp("quarter"))
+
+
+@pytest.fixture(scope="module")
+def dataset(spark, quarter_folder):
+    return inputs.dataset(spark, quarter_folder)
 
 
 @pytest.fixture(scope="module")
@@ -85,8 +93,8 @@ def labelled(dataset):
 
 
 def test_metrics_of_a_known_confusion_matrix(spark):
-    counts = {(0, 0): 1814, (1, 0): 1, (0, 1): 42, (1, 1): 147}
-    rows = [{"prediction": verdict, "is_fraud": label} for (verdict, label), size in counts.items() for _ in range(size)]
+    outcomes = Counter({(0, 0): 1814, (1, 0): 1, (0, 1): 42, (1, 1): 147})
+    rows = [{"prediction": verdict, "is_fraud": label} for verdict, label in outcomes.elements()]
     metrics = only(quality.classification_metrics(stored_frame(spark, rows)))
     expected = [147, 1, 1814, 42, 0.9785, 0.9789, 0.9785, 0.9774, 0.9932, 0.7778, 0.8724]
     assert list(metrics.values()) == pytest.approx(expected, abs=5e-5)
@@ -106,8 +114,8 @@ def test_scores_and_metrics_equal_those_of_a_spark_ml_pipeline(dataset):
 
     metrics = only(quality.full_evaluation(scored, "fraud_probability"))
     for ours, name in (("auc_roc", "areaUnderROC"), ("auc_pr", "areaUnderPR")):
-        judge = BinaryClassificationEvaluator(rawPredictionCol="margin", labelCol="is_fraud", metricName=name, numBins=0)
-        assert metrics[ours] == pytest.approx(judge.evaluate(scored))
+        judge = BinaryClassificationEvaluator(rawPredictionCol="margin", labelCol="is_fraud", metricName=name)
+        assert metrics[ours] == pytest.approx(judge.setNumBins(0).evaluate(scored))
     for ours, name in (("weighted_precision", "weightedPrecision"), ("weighted_f1", "f1")):
         judge = MulticlassClassificationEvaluator(labelCol="is_fraud", metricName=name)
         assert metrics[ours] == pytest.approx(judge.evaluate(scored))
@@ -128,8 +136,8 @@ def test_a_constant_input_gets_no_weight(dataset):
     assert (model.weights[1], model.scaling.stds[1]) == (0, 0)
 
 
-def test_the_split_depends_on_the_id_alone(spark, dataset, sample_folder):
-    split = queries.train_test_split(spark, sample_folder)
+def test_the_split_depends_on_the_id_alone(spark, dataset, quarter_folder):
+    split = queries.train_test_split(spark, quarter_folder)
     sides = set(tuples(split, "transaction_id", "side"))
     assert split.count() == dataset.count()
     assert len(sides) == len(dict(sides))
@@ -139,9 +147,10 @@ def test_the_split_depends_on_the_id_alone(spark, dataset, sample_folder):
         assert list(ids.values()).count("test") / len(ids) == pytest.approx(0.2, abs=2 / math.sqrt(len(ids)))
 
 
-def test_training_records_each_run_and_a_reloaded_model_reproduces_it(spark, sample_folder, labelled, tmp_path):
-    table, files = inputs.location(sample_folder, "training_transactions"), str(tmp_path / "dataset.csv")
-    run_sql(sample_folder, "FROM training_transactions").to_pandas(integer_object_nulls=True).to_csv(files, index=False)
+def test_training_records_each_run_and_a_reloaded_model_reproduces_it(spark, quarter_folder, labelled, tmp_path):
+    table, files = inputs.location(quarter_folder, "training_transactions"), str(tmp_path / "dataset.csv")
+    rows = run_sql(quarter_folder, "FROM training_transactions")
+    rows.to_pandas(integer_object_nulls=True).to_csv(files, index=False)
     models, metrics = str(tmp_path / "models"), str(tmp_path / "metrics")
     first, second = (only(training.train_and_save(spark, source, models, metrics)) for source in (table, files))
 
@@ -150,7 +159,6 @@ def test_training_records_each_run_and_a_reloaded_model_reproduces_it(spark, sam
     train, test = labelled.query("side == 'train'"), labelled.query("side == 'test'")
     assert (first["train_size"], first["test_size"]) == (len(train), len(test))
     assert first["auc_roc"] == pytest.approx(roc_area(ExactModel(train).score(test), test["is_fraud"]), abs=1e-4)
-    assert first["auc_roc"] > 0.85
 
     evaluation = only(training.evaluate_saved(spark, table, models))
     assert evaluation["version"] == 2
@@ -159,6 +167,16 @@ def test_training_records_each_run_and_a_reloaded_model_reproduces_it(spark, sam
     assert tuples(history, "version", "accuracy") == [(1, first["accuracy"]), (2, second["accuracy"])]
 
 
+def test_the_sample_dataset_gives_a_good_model_and_its_unlabelled_rows_are_set_aside(spark, sample_folder, tmp_path):
+    locations = [str(tmp_path / name) for name in ("models", "metrics", "unlabelled")]
+    run = only(training.train_and_save(spark, inputs.location(sample_folder, "training_transactions"), *locations))
+    assert run["auc_roc"] > 0.85
+    assert run["weighted_recall"] == run["accuracy"] > 0.92
+    unlabelled = run_sql(sample_folder, "FROM training_transactions WHERE coalesce(is_fraud, -1) NOT IN (0, 1)")
+    assert run["unlabelled_count"] == unlabelled.num_rows > 0
+    assert_same_rows(dicts(spark.read.parquet(locations[-1])), unlabelled.to_pylist())
+
+
 def test_a_new_version_follows_the_highest_in_the_history(spark, awkward_folder):
     assert only(queries.train_and_save_model(spark, awkward_folder))["version"] == 4
 
@@ -170,7 +188,8 @@ def test_evaluation_counts_the_held_out_rows(spark, awkward_folder):
     outcomes = Counter((row["prediction"], row["is_fraud"]) for row in scored if (row["transaction_id"],) in held_out)
     evaluation = only(queries.evaluate_saved_model(spark, awkward_folder))
     assert (evaluation["version"], evaluation["total_count"]) == (9, len(scored))
-    assert [evaluation[name] for name in quality.CONFUSION] == [outcomes[pair] for pair in ((1, 1), (1, 0), (0, 0), (0, 1))]
+    matrix = [outcomes[pair] for pair in ((1, 1), (1, 0), (0, 0), (0, 1))]
+    assert [evaluation[name] for name in quality.CONFUSION] == matrix
 
 
 def test_training_needs_both_labels_and_scoring_needs_a_model(spark, dataset, tmp_path):
@@ -232,15 +251,16 @@ def test_tuning_marks_and_saves_the_best_setting(spark, dataset, labelled, tmp_p
             assert registry.current().weights == pytest.approx(exact.weights[1:], abs=1e-3)
 
 
-def test_the_backtest_learns_from_earlier_months_only(spark, sample_folder, labelled):
+def test_the_backtest_learns_from_earlier_months_only(spark, quarter_folder, labelled):
     dated = labelled.dropna(subset="event_time")
     months = dated["event_time"].dt.strftime("%Y-%m-01")
-    results = {str(row["month_start"]): row for row in dicts(queries.backtest_by_month(spark, sample_folder))}
-    assert sorted(results) == [month for month in sorted(set(months)) if dated[months < month]["is_fraud"].nunique() == 2]
+    results = {str(row["month_start"]): row for row in dicts(queries.backtest_by_month(spark, quarter_folder))}
+    assert len(results) > 1
+    assert results.keys() == {month for month in set(months) if dated[months < month]["is_fraud"].nunique() == 2}
     for month, row in results.items():
         past, present = dated[months < month], dated[months == month]
-        scores = ExactModel(past).score(present)
-        expected = (len(past), len(present), present["is_fraud"].sum(), roc_area(scores, present["is_fraud"]), scores.mean())
+        scores, labels = ExactModel(past).score(present), present["is_fraud"]
+        expected = (len(past), len(present), labels.sum(), roc_area(scores, labels), scores.mean())
         assert list(row.values())[1:] == pytest.approx(expected, abs=1e-3)
 
 
@@ -265,13 +285,14 @@ def test_the_challenger_keeps_up_and_never_sees_test_labels(spark, dataset, labe
     test, train = rows.query("side == 'test'"), rows.query("side == 'train'")
     assert len(rows) == len(labelled)
     assert train[["baseline_probability", "challenger_probability"]].isna().all(axis=None)
-    baseline, challenger = (roc_area(test[f"{name}_probability"], test["is_fraud"]) for name in ("baseline", "challenger"))
-    assert challenger > baseline - 0.03
+    baseline_area = roc_area(test["baseline_probability"], test["is_fraud"])
+    assert roc_area(test["challenger_probability"], test["is_fraud"]) > baseline_area - 0.03
     assert "ROC areas" in caplog.text
 
     scores = tuples(scored.where("side = 'test'"), "transaction_id", "challenger_probability")
     held_out = examples(dataset).where("side = 'test'")
-    assert tuples(Forest.load(spark, str(tmp_path / "forest")).score(held_out, "score"), "transaction_id", "score") == scores
+    reloaded = Forest.load(spark, str(tmp_path / "forest"))
+    assert tuples(reloaded.score(held_out, "score"), "transaction_id", "score") == scores
     flipped = derive(with_side(dataset), is_fraud="if(side = 'test', 1 - is_fraud, is_fraud)").repartition(3)
     again = training.train_challenger(flipped, str(tmp_path / "again"))
     assert tuples(again.where("side = 'test'"), "transaction_id", "challenger_probability") == scores
@@ -287,7 +308,8 @@ def test_calibration_is_the_isotonic_fit(spark, request, folder):
         while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
             pools[-2:] = [tuple(earlier + later for earlier, later in zip(*pools[-2:]))]
     rates = {score: frauds / size for scores, frauds, size in pools for score in scores}
-    expected = taken[["record_id", "fraud_probability"]].assign(calibrated_probability=taken["fraud_probability"].map(rates))
+    taken["calibrated_probability"] = taken["fraud_probability"].map(rates)
+    expected = taken[["record_id", "fraud_probability", "calibrated_probability"]]
     assert_same_rows(dicts(queries.calibrate_scores(spark, folder)), expected.to_dict("records"))
 
 

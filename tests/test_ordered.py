@@ -80,7 +80,8 @@ def test_upcoming_values_cross_several_slices(spark, rows):
 
 @pytest.mark.usefixtures("slicing")
 def test_exact_quantiles_take_the_value_at_the_rounded_up_place(spark, rows):
-    found = ordered.exact_quantiles(frame(spark, COLUMNS, rows), ["owner"], "id % 97", {"half": (1, 2), "most": (9, 10)})
+    shares = {"half": (1, 2), "most": (9, 10)}
+    found = ordered.exact_quantiles(frame(spark, COLUMNS, rows), ["owner"], "id % 97", shares)
     expected = {}
     for group in in_groups(rows, ["owner"]):
         values = sorted(row["id"] % 97 for row in group)
@@ -90,7 +91,9 @@ def test_exact_quantiles_take_the_value_at_the_rounded_up_place(spark, rows):
 
 def test_no_window_holds_much_of_a_large_group(spark):
     """Half of the rows share one owner and one instant."""
-    rows = spark.range(40_000).selectExpr("if(id % 2 = 0, -1, id % 5000) AS owner", "if(id % 2 = 0, 0, id) AS time", "id")
+    rows = spark.range(40_000).selectExpr(
+        "if(id % 2 = 0, -1, id % 5000) AS owner", "if(id % 2 = 0, 0, id) AS time", "id"
+    )
     own_slice = ordered.Measure("1", ordered.group_sum("1").over, ordered.group_sum("1").summary, lambda own, _: own)
     with settings(spark, {SLICE_ROWS_SETTING: "500"}):
         sizes = OrderedGroups(rows, ["owner"], ["time", "id"]).scan(window_size=own_slice)

@@ -5,8 +5,8 @@ import re
 import pytest
 
 from tests.support import settings
-from tillguard.operators.ordered import SLICE_ROWS_SETTING
 from tillguard.operators.links import sharing_groups
+from tillguard.operators.ordered import SLICE_ROWS_SETTING
 from tillguard.plans import inputs
 from tillguard.plans.catalog import all_queries
 
@@ -25,7 +25,14 @@ def plan(spark, awkward_folder, capsys):
 
 @pytest.mark.parametrize(
     "name",
-    ["transaction_features", "score_dataset", "train_test_split", "transaction_view", "flag_reasons", "feature_contributions"],
+    [
+        "transaction_features",
+        "score_dataset",
+        "train_test_split",
+        "transaction_view",
+        "flag_reasons",
+        "feature_contributions",
+    ],
 )
 def test_row_by_row_queries_neither_shuffle_nor_leave_the_jvm(plan, name):
     assert not re.search("Exchange|Python|UDF", plan(name))

@@ -66,8 +66,9 @@ def test_the_monitor_replaces_all_its_panels_together(spark, awkward_folder, sto
     assert panel("transactions", "ordinal", "record_id") == list(enumerate(newest_first(stored)[:30], 1))
     live = sorted((row["ordinal"], row["transaction_id"]) for row in stated(awkward_folder, "recent_alerts"))
     assert panel("alerts", "ordinal", "transaction_id") == live[:20]
-    channels = {(row["channel"], row["total"], row["fraud_count"]) for row in stated(awkward_folder, "fraud_by_channel")}
-    assert set(panel("channels", "channel", "total", "fraud_count")) == channels
+    shown = ("channel", "total", "fraud_count")
+    channels = {tuple(map(row.get, shown)) for row in stated(awkward_folder, "fraud_by_channel")}
+    assert set(panel("channels", *shown)) == channels
 
 
 def test_the_report_lists_sections_in_order_and_the_most_flagged_channel_first(spark, awkward_folder, stored, tmp_path):
@@ -96,7 +97,11 @@ def test_an_alert_expires_after_exactly_an_hour_unless_it_is_renewed(spark):
 
 
 def test_customer_totals_restart_only_after_more_than_a_day(spark):
-    times = {"steady": [at(), at(hours=24), at(hours=48)], "paused": [at(microseconds=-1), at(hours=24)], "gone": [at()]}
+    times = {
+        "steady": [at(), at(hours=24), at(hours=48)],
+        "paused": [at(microseconds=-1), at(hours=24)],
+        "gone": [at()],
+    }
     rows = [{"customer_id": name, "inserted_at": time} for name, each in times.items() for time in each]
     active = customers.active_customers(stored_frame(spark, rows))
     assert tuples(active, "customer_id", "transaction_count") == [("paused", 1), ("steady", 3)]

@@ -35,7 +35,7 @@ from tillguard.streaming import views
 from tillguard.streaming.cases import LiveCases
 from tillguard.streaming.ledger import Ledger
 from tillguard.streaming.replay import replay
-from tillguard.streaming.runtime import CATCH_UP, Pace, await_all, follow
+from tillguard.streaming.runtime import CATCH_UP, Pace, await_all, follow, stop_all
 from tillguard.streaming.scoring import ScoringStream, score_stream, train_then_score
 from tillguard.streaming.sessions import CustomerSessions
 
@@ -80,7 +80,9 @@ def crash_once(monkeypatch):
         (CustomerSessions, "stream_customer_stats"),
     ],
 )
-def test_views_survive_a_crash_in_every_batch(spark, awkward_folder, tmp_path, crash_once, monkeypatch, view_type, statement):
+def test_views_survive_a_crash_in_every_batch(
+    spark, awkward_folder, tmp_path, crash_once, monkeypatch, view_type, statement
+):
     monkeypatch.setattr(tables, "COMPACTION_INTERVAL", 2)
 
     def view():
@@ -96,8 +98,8 @@ def test_views_survive_a_crash_in_every_batch(spark, awkward_folder, tmp_path, c
 def test_a_late_row_joins_archived_sessions_and_can_revive_them(spark, tmp_path):
     sessions = CustomerSessions(spark, str(tmp_path / "sessions"))
 
-    def deliver(name, **hours_by_customer):
-        rows = [{"customer_id": who, "inserted_at": at(hours=h)} for who, hours in hours_by_customer.items() for h in hours]
+    def deliver(name, **hours):
+        rows = [{"customer_id": who, "inserted_at": at(hours=hour)} for who in hours for hour in hours[who]]
         write_table(tmp_path / "inbox" / name, TRANSACTIONS, stored_rows(rows))
         await_all([sessions.start(follow(spark, str(tmp_path / "inbox"), TRANSACTIONS), CATCH_UP)])
         return [tuples(part, "customer_id", "transaction_count") for part in (sessions.read(), sessions.read_archive())]
@@ -148,7 +150,8 @@ def test_a_batch_of_resent_messages_writes_nothing(spark, tmp_path):
     resent = [message(0, {"transaction_id": "a"}), message(1, {"transaction_id": "a", "amount_src": 900}, days=400)]
     for name, records in (("first", resent[:1]), ("again", resent), ("empty", [])):
         write_table(tmp_path / "topic" / name, MESSAGES, records)
-        stream = score_stream(spark, f"{tmp_path}/topic", f"{tmp_path}/models", f"{tmp_path}/out", CATCH_UP, live_views=False)
+        locations = (str(tmp_path / part) for part in ("topic", "models", "output"))
+        stream = score_stream(spark, *locations, CATCH_UP, live_views=False)
     assert tuples(stream.payments.read(), "transaction_id", "amount_src", "action") == [("a", 0, "allowed")]
     assert len(stream.payments.entries.commits.in_force()) == stream.batches.read().count() == 1
 
@@ -175,8 +178,7 @@ def test_a_running_stream_picks_up_a_new_model(spark, tmp_path):
         for query in queries:
             query.processAllAvailable()
     finally:
-        for query in queries:
-            query.stop()
+        stop_all(queries)
     assert tuples(stream.payments.read(), "model_version", "action") == [(1, "pending_block"), (2, "allowed")]
 
 
@@ -219,7 +221,8 @@ def test_a_withdrawn_payment_ends_a_burst_and_a_watermark_ignores_old_ones(spark
 def test_decisions_may_come_before_between_or_after_their_payments(spark, awkward_folder, tmp_path, crash_once):
     cases, model = LiveCases(spark, str(tmp_path / "cases")), inputs.registry(spark, awkward_folder).current()
     topic, log = tmp_path / "topic", tmp_path / "log"
-    records, decisions = deliveries(awkward_folder, "wallet_messages", topic), deliveries(awkward_folder, "review_decisions", log)
+    records = deliveries(awkward_folder, "wallet_messages", topic)
+    decisions = deliveries(awkward_folder, "review_decisions", log)
 
     def catch_up():
         sources = (follow(spark, str(topic), MESSAGES), follow(spark, str(log), DECISIONS))

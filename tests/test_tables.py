@@ -47,7 +47,7 @@ def test_a_repeated_number_and_an_empty_append_write_nothing(spark, tmp_path):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path), PAIRS)
     table.replace(pairs(spark, a=1))
-    failing = spark.range(100, numPartitions=4).selectExpr("if(id = 99, raise_error('lost'), 'x') AS name", "id AS size")
+    failing = spark.range(100).selectExpr("if(id = 99, raise_error('lost'), 'x') AS name", "id AS size")
     with pytest.raises(Exception, match="lost"):
         table.replace(failing)
     assert tuples(table.read()) == [("a", 1)]

@@ -59,9 +59,9 @@ def load_dataset(spark: SparkSession, files: str, dataset: str, quarantine: str)
     return lines.groupBy("accepted").count()
 
 
-def train(spark: SparkSession, dataset: str, models: str, metrics: str) -> DataFrame:
+def train(spark: SparkSession, dataset: str, models: str, metrics: str, unlabelled: str | None = None) -> DataFrame:
     """Train and test a model, make it the current one, and record its metrics."""
-    return training.train_and_save(spark, dataset, models, metrics)
+    return training.train_and_save(spark, dataset, models, metrics, unlabelled)
 
 
 def evaluate(spark: SparkSession, dataset: str, models: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tillguard.model.validation import cross_validate
 from tillguard.operators.cases import SETTLED
 from tillguard.operators.features import TEST_SIDE, TRAIN_SIDE, examples, with_features
 from tillguard.operators.quality import CONFUSION, class_balance, full_evaluation, ranking_areas
-from tillguard.policy import PENDING_CASE
+from tillguard.policy import LABELLED, PENDING_CASE
 from tillguard.schemas import METRICS
 from tillguard.session import cached, side_by_side
 from tillguard.sources.datasets import read_dataset
@@ -28,7 +28,7 @@ ALGORITHM = "logistic_regression"
 
 RUN_REPORT = {
     **METRICS,
-    **dict.fromkeys(CONFUSION, "bigint"),
+    **dict.fromkeys(("unlabelled_count", *CONFUSION), "bigint"),
     **dict.fromkeys(("fraud_percent", "auc_pr", "fraud_precision", "fraud_recall", "fraud_f1"), "double"),
 }
 TUNING_REPORT = {
@@ -55,34 +55,41 @@ def _test(model: Model, labelled: DataFrame) -> DataFrame:
     return derive(full_evaluation(verdicts, "margin"), test_size="positives + negatives")
 
 
-def train_and_save(spark: SparkSession, dataset: str, models: str, metrics: str) -> DataFrame:
+def _next_ids(history: Table) -> Row:
+    following = {name: f"coalesce(max({name}), 0) + 1" for name in ("run_id", "version")}
+    return history.read().agg(*named(**following)).first()
+
+
+def train_and_save(
+    spark: SparkSession, dataset: str, models: str, metrics: str, unlabelled: str | None = None
+) -> DataFrame:
     """Train on 80% of the labelled payments, test on the rest, and save the model and its record.
 
-    Returns one row with the columns of ``RUN_REPORT``. Unlabelled payments are left out.
+    Payments without a 0 or 1 label are counted and left out, and written to ``unlabelled`` if that
+    is given. Returns one row with the columns of ``RUN_REPORT``.
     """
-    labelled = examples(read_dataset(spark, dataset))
-    balance = _balance(labelled.where(TRAIN_SIDE), f"the training side of {dataset}")
-    model = fit(labelled.where(TRAIN_SIDE))
-    test = _test(model, labelled).first()
+    payments, history = read_dataset(spark, dataset), Table(spark, metrics, METRICS)
+    labelled = examples(payments)
+    train = labelled.where(TRAIN_SIDE)
+    steps = [
+        partial(_balance, train, f"the training side of {dataset}"),
+        class_balance(payments).first,
+        partial(_next_ids, history),
+    ]
+    if unlabelled is not None:
+        set_aside = payments.where(f"({LABELLED}) IS NOT TRUE")
+        steps.append(partial(Table(spark, unlabelled, dict(payments.dtypes)).replace, set_aside))
+    train_balance, balance, ids, *_ = side_by_side(spark, steps)
 
-    history = Table(spark, metrics, METRICS)
-    ids = history.read().agg(*named(**{name: f"coalesce(max({name}), 0) + 1" for name in ("run_id", "version")})).first()
+    model = fit(train)
+    test = _test(model, labelled).first()
     model = Registry(spark, models).save(model, at_least_version=ids.version)
-    frauds, size = balance.fraud_count + test.positives, balance.total_count + test.test_size
-    values = test.asDict() | {
-        "run_id": ids.run_id,
-        "version": model.version,
-        "algorithm": ALGORITHM,
-        "train_size": balance.total_count,
-        "total_count": size,
-        "fraud_count": frauds,
-        "legit_count": size - frauds,
-        "fraud_percent": 100 * frauds / size,
-    }
+
+    run = {"run_id": ids.run_id, "version": model.version, "algorithm": ALGORITHM}
+    values = run | balance.asDict() | test.asDict() | {"train_size": train_balance.total_count}
     report = one_row(spark, RUN_REPORT, values).drop("saved_at")
     history.append(derive(report, saved_at="now()"))
-    shown = (*CONFUSION, "fraud_precision", "fraud_recall", "fraud_f1")
-    log.info("saved model %d; on the test side: %s", model.version, {name: test[name] for name in shown})
+    log.info("saved model %d: %s", model.version, {name: values[name] for name in report.columns})
     return report
 
 

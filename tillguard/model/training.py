@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from tillguard.model.encoding import input_array, learn_labels, learn_scaling, with_indexes
 from tillguard.model.logistic import Model
-from tillguard.schemas import MODEL_INPUTS
 from tillguard.session import cached, side_by_side
 
 MAX_ITERATIONS = 100

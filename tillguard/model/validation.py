@@ -43,7 +43,8 @@ def compare_models(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
         ]
         verdicts = stage(reduce(DataFrame.unionAll, verdicts))
     counts = {**CONFUSION, "disagreements": "prediction != current"}
-    versions = literal_rows(examples.sparkSession, {"version": "bigint"}, [{"version": each.version} for each in models])
+    listed = [{"version": model.version} for model in models]
+    versions = literal_rows(examples.sparkSession, {"version": "bigint"}, listed)
     quality = versions.join(ranking_areas(verdicts, "margin", ["version"], counts), "version", "left")
     return with_ratios(quality.fillna(0, subset=list(counts)))
 

@@ -51,7 +51,8 @@ def queues(stored: DataFrame, limit: int = 50) -> DataFrame:
     def heads(cases: DataFrame) -> DataFrame:
         return cases.withColumn("ordinal", place).where(F.col("ordinal") <= limit)
 
-    by_status = heads(derive(stored.where(FLAGGED), queue_name=f"if(case_status IN {CASE_STATUSES}, case_status, NULL)"))
+    declared_status = f"if(case_status IN {CASE_STATUSES}, case_status, NULL)"
+    by_status = heads(derive(stored.where(FLAGGED), queue_name=declared_status))
     return heads(derive(by_status, queue_name="explode(array(queue_name, 'all'))").where("queue_name IS NOT NULL"))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillguard.functions.expressions import derive, named
+from tillguard.functions.expressions import named
 from tillguard.functions.times import DAY, HOUR, event_time
 from tillguard.operators.features import with_features
 from tillguard.operators.ordered import OrderedGroups, last_before, sum_before
@@ -119,7 +119,8 @@ def amount_outliers(stored: DataFrame, factor: float = 5, least_history: int = 5
         "try_divide(amount_src, earlier_mean) AS ratio",
         "prediction",
     )
-    return compared.where((F.col("earlier_count") >= least_history) & (F.col("ratio") > factor))
+    far_above = F.col("amount_src") > factor * F.col("earlier_mean")
+    return compared.where((F.col("earlier_count") >= least_history) & far_above)
 
 
 def activity_after_block(stored: DataFrame, within_micros: int = DAY) -> DataFrame:

@@ -129,7 +129,7 @@ def thinned_curves(scored: DataFrame) -> DataFrame:
         with_cuts_passed(taken.where(F.lit(len(per_label) == 2)), "reached", "fraud_probability", cutoffs, "double")
         .groupBy("reached")
         .agg(*named(positives="count_if(is_fraud = 1)", negatives="count_if(is_fraud = 0)"))
-        .withColumn("cutoff", F.element_at(constant(cutoffs, "array<double>"), F.col("reached")))
+        .withColumn("cutoff", F.get(constant(cutoffs, "array<double>"), F.col("reached") - 1))
     )
     # The windows see one row per cutoff.
     hits, false_alarms = (f"sum({label}) OVER (ORDER BY cutoff DESC)" for label in ("positives", "negatives"))

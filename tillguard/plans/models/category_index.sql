@@ -1,5 +1,8 @@
 WITH uses AS (
-    SELECT unnest(['channel', 'ip_country', 'kyc_tier']) AS feature, unnest([channel, ip_country, kyc_tier]) AS category, 1 AS n
+    SELECT
+        unnest(['channel', 'ip_country', 'kyc_tier']) AS feature,
+        unnest([channel, ip_country, kyc_tier]) AS category,
+        1 AS n
     FROM training_transactions
     WHERE is_fraud IN (0, 1)
     UNION ALL

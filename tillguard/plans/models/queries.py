@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillguard.errors import MissingLabelError
 from tillguard.functions.expressions import derive
 from tillguard.jobs import training
-from tillguard.jobs.store import Store
 from tillguard.model import encoding, logistic, validation
 from tillguard.model.anomalies import anomaly_scores
 from tillguard.model.calibration import Calibration
@@ -14,9 +13,9 @@ from tillguard.operators.features import examples, with_side
 from tillguard.operators.quality import CONFUSION, PROBABLE_AND_LABELLED, class_balance
 from tillguard.plans import inputs
 from tillguard.policy import FLAGGED
-from tillguard.schemas import HEADLINE_METRICS, MODEL_INPUTS
+from tillguard.schemas import HEADLINE_METRICS, METRICS, MODEL_INPUTS
 from tillguard.session import cached
-from tillguard.sources.tables import literal_rows, no_rows
+from tillguard.sources.tables import Table, literal_rows, no_rows
 
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,10 +53,11 @@ def fit_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_and_save_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train, test and save a model, and show the record that this adds to the metrics history."""
-    target = Store(spark, inputs.workspace(spark))
-    target.metrics.replace(inputs.metrics(spark, folder))
+    output = inputs.workspace(spark)
+    models, metrics, unlabelled = (f"{output}/{name}" for name in ("models", "metrics", "unlabelled"))
+    Table(spark, metrics, METRICS).replace(inputs.metrics(spark, folder))
     dataset = inputs.location(folder, "training_transactions")
-    return training.train_and_save(spark, dataset, inputs.workspace(spark), target.metrics.location).select(
+    return training.train_and_save(spark, dataset, models, metrics, unlabelled).select(
         "version",
         "algorithm",
         "total_count",

@@ -86,4 +86,5 @@ def read_dataset(spark: SparkSession, location: str, needed: Sequence[str] = NEE
     if any(".csv" in name.lower() for name in names):
         parsed = parse_files(spark, location, needed)
         return parsed.where("accepted").drop("line_id", "file_name", "line", "accepted")
-    return read_as_written(spark, location, needed)
+    payments = read_as_written(spark, location, needed)
+    return derive(payments, is_fraud=read_double("is_fraud")) if ("is_fraud", "string") in payments.dtypes else payments

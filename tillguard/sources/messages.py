@@ -25,15 +25,15 @@ _STRICT_JSON = {
 # Nearly every value ends in that brace, and cutting off a byte is much cheaper than a search.
 _MARKED_VALUE = r"""if(
     endswith(message_value, '}'),
-    concat(string(substr(binary(message_value), 1, octet_length(message_value) - 1)), ',"_whole":true}'),
-    regexp_replace(message_value, r'\}[ \t\r\n]++\z', ',"_whole":true}')
+    concat(string(substr(binary(message_value), 1, octet_length(message_value) - 1)), ',"_whole":""}'),
+    regexp_replace(message_value, r'\}[ \t\r\n]++\z', ',"_whole":""}')
 )"""
 _EMPTY_OBJECT = r"message_value RLIKE r'\A[ \t\r\n]*+\{[ \t\r\n]*+\}[ \t\r\n]*+\z'"
 
 
 def parse_fields(fields: Columns) -> Column:
     """A struct of the given fields of ``message_value``. A value of the wrong type is null."""
-    schema = ddl({**fields, "_whole": "boolean", "_trouble": "string"})
+    schema = ddl({**fields, "_whole": "string", "_trouble": "string"})
     return F.from_json(F.expr(_MARKED_VALUE), schema, _STRICT_JSON)
 
 
@@ -51,7 +51,7 @@ def decode(records: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataFr
     sound = F.expr("parsed._trouble IS NULL") | parse_fields({})["_trouble"].isNull()
     reason = (
         F.when(
-            F.col("parsed._whole") & sound,
+            F.col("parsed._whole").isNotNull() & sound,
             F.expr("if(parsed.transaction_id != '', NULL, 'missing_id')"),
         )
         .when(F.expr(_EMPTY_OBJECT), "missing_id")

@@ -25,6 +25,12 @@ CASES = {
 }
 
 
+def _once_each(decisions: DataFrame) -> DataFrame:
+    """Drop repeats per input task first. Spark would send all copies of a decision to one task."""
+    per_task = derive(decisions, task="spark_partition_id()").dropDuplicates(["decision_id", "task"])
+    return per_task.drop("task").dropDuplicates(["decision_id"])
+
+
 class LiveCases:
     """One row per payment that is flagged or has been decided on."""
 
@@ -37,9 +43,8 @@ class LiveCases:
             "transaction_id",
             f"struct({', '.join(ARRIVAL_ORDER)}, fraud_probability, prediction, action, case_status) AS payment",
         )
-        distinct_decisions = valid_decisions(decisions).dropDuplicates(["decision_id"])
         states = (
-            payments.unionByName(distinct_decisions, allowMissingColumns=True)
+            payments.unionByName(_once_each(valid_decisions(decisions)), allowMissingColumns=True)
             .groupBy("transaction_id")
             .agg(
                 *named(

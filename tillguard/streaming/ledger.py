@@ -22,7 +22,7 @@ from tillguard.session import cached
 from tillguard.sources.messages import ACCEPTED, ARRIVAL_ORDER, decode, without_accepted_text
 from tillguard.sources.scratch import stage
 from tillguard.sources.tables import Table
-from tillguard.streaming.runtime import Pace, View, await_all, follow, start_query
+from tillguard.streaming.runtime import Pace, View, await_all, follow, start_query, stop_all
 
 log = logging.getLogger(__name__)
 
@@ -98,7 +98,13 @@ class Ledger:
         queries = [start_query(first_sightings(decode(records, self._fields)), handle, self.location, pace)]
         if pace.stops:
             await_all(queries)
-        return queries + [view.start(self.changes(), pace) for view in views]
+        try:
+            for view in views:
+                queries.append(view.start(self.changes(), pace))
+        except BaseException:
+            stop_all(queries)
+            raise
+        return queries
 
     def changes(self) -> DataFrame:
         """The ledger's weighted entries as a stream."""

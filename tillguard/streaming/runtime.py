@@ -92,6 +92,11 @@ def start_query(
         return writer.start(checkpointLocation=f"{location}/checkpoint")
 
 
+def stop_all(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        query.stop()
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails or the wait is interrupted, stop the others."""
     try:
@@ -99,5 +104,4 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        for query in queries:
-            query.stop()
+        stop_all(queries)

@@ -48,7 +48,7 @@ class ScoringStream:
                 return derive(assess_as_released(messages, registry.releases()), **NOT_REVIEWED)
             return derive(assess(messages, model), **NOT_REVIEWED)
 
-        views = [self.counters, self.customers, self.alerts, self.feed] if live_views else []
+        views = [self.customers, self.alerts, self.feed, self.counters] if live_views else []
         return self.payments.start(records, pace, score, views, report=self.batches.record)
 
 
@@ -74,7 +74,7 @@ def train_then_score(
     """Run the whole system in one folder: train a model unless there is one, then score the topic."""
     models = f"{workspace}/models"
     if retrain or Registry(spark, models).highest_version() is None:
-        train_and_save(spark, dataset, models, f"{workspace}/metrics")
+        train_and_save(spark, dataset, models, f"{workspace}/metrics", f"{workspace}/unlabelled")
     else:
         read_dataset(spark, dataset)
     return score_stream(spark, source, models, workspace, pace, **options)

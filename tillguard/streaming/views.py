@@ -187,17 +187,21 @@ class VelocityBursts:
             slot=f"floor({seconds_between('span.start', 'event_time')} / 300)",
         )
         totals = ", ".join(
-            f"struct({total('weight', inside)} AS transaction_count, {total('weight * amount_src', inside)} AS total_amount)"
+            f"""struct(
+                {total("weight", where=inside)} AS transaction_count,
+                {total("weight * amount_src", where=inside)} AS total_amount
+            )"""
             for inside in (f"slot BETWEEN {first} AND {first + 11}" for first in range(12))
         )
         spans = slotted.groupBy("customer_id", "span").agg(
             *named(periods=f"array({totals})", withdrawn="count_if(weight < 0)")
         )
+        start = "timestamp_seconds(unix_seconds(span.start) + 300 * slot)"
         # A period that may once have been a burst stays in the output, so that it can be removed.
         periods = (
             spans.selectExpr("*", "posexplode(periods) AS (slot, period)")
             .where(f"period.transaction_count + withdrawn >= {self._at_least}")
-            .selectExpr("customer_id", "timestamp_seconds(unix_seconds(span.start) + 300 * slot) AS period_start", "period.*")
+            .selectExpr("customer_id", f"{start} AS period_start", "period.*")
         )
 
         def handle(changed: DataFrame, batch_id: int) -> None:
