@@ -56,6 +56,11 @@ def test_nearest_sources(spark, groups, task_links):
     assert tuples(found, "node", "hops", "source") == expected
 
 
+def test_a_large_component_without_a_source_ends_the_search(spark, groups):
+    found = nearest_sources(as_frame(spark, groups), frame(spark, {"node": "string"}, [("é1",)]), task_links=150)
+    assert tuples(found, "node", "hops", "source") == [("é1", 0, "é1"), ("😀1", 1, "é1")]
+
+
 def test_only_handles_of_at_most_fifty_customers_link(spark):
     uses = [(f"c{number}", "fifty", None) for number in range(50)] * 2
     uses += [(f"c{number}", "fifty-one", "") for number in range(51)]

@@ -1,6 +1,7 @@
 """Streams end with the result of a batch run, whatever the order, the restarts and the failures."""
 
 import json
+import os
 import shutil
 import time
 from pathlib import Path
@@ -22,7 +23,7 @@ from tests.support import (
     tuples,
     write_table,
 )
-from tillguard.errors import InputError, NoModelError
+from tillguard.errors import InputError, NoModelError, StorageError
 from tillguard.model.registry import Registry
 from tillguard.operators.customers import active_customers
 from tillguard.operators.search import top
@@ -111,6 +112,23 @@ def test_a_late_row_joins_archived_sessions_and_can_revive_them(spark, tmp_path)
     assert deliver("revival", ana=[56]) == [[("ana", 4), ("bo", 1)], []]
 
 
+def test_an_old_file_counts_and_a_lost_checkpoint_is_noticed(spark, tmp_path):
+    counters = views.Counters(spark, str(tmp_path / "view"))
+
+    def catch_up():
+        await_all([counters.start(follow(spark, str(tmp_path / "inbox"), TRANSACTIONS), CATCH_UP)])
+
+    for name, age in (("new", 0), ("old", 400 * 86400)):
+        os.utime(write_table(tmp_path / "inbox" / name, TRANSACTIONS, stored_rows([{}])), (0, time.time() - age))
+        catch_up()
+    assert only(counters.read())["total_transactions"] == 2
+
+    shutil.copytree(tmp_path / "view", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    counters = views.Counters(spark, str(tmp_path / "copy"))
+    with pytest.raises(StorageError, match="no checkpoint"):
+        catch_up()
+
+
 def test_an_alert_carries_its_winning_row(spark, awkward_folder, tmp_path):
     alerts = views.Alerts(spark, str(tmp_path))
     await_all([alerts.start(inputs.stream(spark, awkward_folder, "scored_transactions"), CATCH_UP)])

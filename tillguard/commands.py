@@ -20,6 +20,7 @@ from tillguard.operators import search
 from tillguard.plans.catalog import all_queries
 from tillguard.sources.commits import Commits
 from tillguard.sources.datasets import NEEDED_COLUMNS, parse_files, read_dataset
+from tillguard.sources.messages import read_records
 from tillguard.sources.tables import Table, no_rows, read_input
 from tillguard.streaming import scoring, views
 from tillguard.streaming.cases import LiveCases
@@ -166,8 +167,7 @@ def sync_store(spark: SparkSession, output: str, store: str) -> DataFrame:
 def backfill(spark: SparkSession, records: str, models: str, store: str) -> DataFrame:
     """Score a backlog of topic records and add the new payments to the store."""
     target = Store(spark, store)
-    backlog = read_input(spark, records, schemas.MESSAGES, check=True)
-    store_jobs.backfill(backlog, Registry(spark, models).current(), target)
+    store_jobs.backfill(read_records(spark, records, check=True), Registry(spark, models).current(), target)
     return target.sizes()
 
 

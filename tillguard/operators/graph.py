@@ -123,7 +123,7 @@ def nearest_sources(groups: DataFrame, sources: DataFrame, task_links: int = TAS
         entries = derive(groups, node="members[0]").unionByName(frontier, allowMissingColumns=True)
         placed = entries.join(components(groups, task_links), "node")
         pieces = stage(derive(placed, node="if(members IS NULL, node, NULL)"))
-        sizes = pieces.groupBy("component").agg(*named(links="sum(array_size(members))"))
+        sizes = pieces.groupBy("component").agg(*named(links="sum(array_size(members))", starts="count(node)"))
         links, largest = sizes.agg(F.sum("links"), F.max("links")).first()
         tasks = max(cores, math.ceil((links or 0) / task_links))
         if (largest or 0) <= task_links:
@@ -131,7 +131,7 @@ def nearest_sources(groups: DataFrame, sources: DataFrame, task_links: int = TAS
 
         large = stage(sizes.where(F.col("links") > task_links))
         found.append(_search_in_tasks(pieces.join(large, "component", "left_anti"), level, tasks))
-        rest = pieces.join(large, "component", "left_semi")
+        rest = pieces.join(large.where("starts > 0"), "component", "left_semi")
         groups = rest.where("members IS NOT NULL").select("members")
         frontier = rest.where("members IS NULL").select("node", "source")
         for _ in range(_STEPS_BETWEEN_SPLITS):

@@ -40,7 +40,7 @@ def transaction_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Lost, re-read and out-of-order records in each shard of the topic."""
-    return audits.delivery_audit(inputs.records(spark, folder))
+    return audits.delivery_audit(inputs.table(spark, folder, "wallet_messages"))
 
 
 def message_field_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillguard import schemas
 from tillguard.model.registry import Registry
+from tillguard.sources.messages import read_records
 from tillguard.sources.scratch import scratch_folder
-from tillguard.sources.tables import read_input
-from tillguard.streaming.runtime import follow
+from tillguard.sources.tables import read_input, spread
+from tillguard.streaming.runtime import follow, follow_topic
 
 TABLES = {
     "training_transactions": {**schemas.DATASET, "amount_src": "string"},
@@ -19,6 +20,8 @@ TABLES = {
     "model_metrics": schemas.METRICS,
 }
 
+_BYTES_PER_WRITING_TASK = 2**22
+
 
 def location(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -33,16 +36,25 @@ def stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return follow(spark, location(folder, name), TABLES[name])
 
 
+def topic(spark: SparkSession, folder: str) -> DataFrame:
+    return follow_topic(spark, location(folder, "wallet_messages"))
+
+
 def stored(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "scored_transactions")
 
 
+def stored_to_rewrite(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored payments, in enough tasks for writing all their columns."""
+    return spread(stored(spark, folder), location(folder, "scored_transactions"), _BYTES_PER_WRITING_TASK)
+
+
 def dataset(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "training_transactions")
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "wallet_messages")
+    return read_records(spark, location(folder, "wallet_messages"))
 
 
 def decisions(spark: SparkSession, folder: str) -> DataFrame:

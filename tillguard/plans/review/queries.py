@@ -68,7 +68,7 @@ def case_customer_history(spark: SparkSession, folder: str) -> DataFrame:
 def apply_review_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the decisions into the store, and show every payment's review state afterwards."""
     updated = store.Store(spark, inputs.workspace(spark))
-    store.apply_decisions(inputs.stored(spark, folder), inputs.decisions(spark, folder), updated)
+    store.apply_decisions(inputs.stored_to_rewrite(spark, folder), inputs.decisions(spark, folder), updated)
     return updated.transactions.read().select(
         "record_id", "transaction_id", "action", "case_status", "reviewed_by", "reviewed_at"
     )

@@ -25,7 +25,7 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
 def append_new_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the topic into a copy of the store, and list the payments that were new to it."""
     copy = store.Store(spark, inputs.workspace(spark))
-    copy.transactions.replace(inputs.stored(spark, folder))
+    copy.transactions.replace(inputs.stored_to_rewrite(spark, folder))
     added = store.backfill(inputs.records(spark, folder), inputs.registry(spark, folder).current(), copy)
     return added.select(
         "transaction_id",
@@ -42,8 +42,8 @@ def append_new_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def rescore_store(spark: SparkSession, folder: str) -> DataFrame:
     """Rescore every stored payment with the current model, without undoing any review."""
     model = inputs.registry(spark, folder).current()
-    rescored = store.rescore(inputs.stored(spark, folder), model, store.Store(spark, inputs.workspace(spark)))
-    return rescored.select(
+    updated = store.Store(spark, inputs.workspace(spark))
+    return store.rescore(inputs.stored_to_rewrite(spark, folder), model, updated).select(
         "record_id", "model_version", "fraud_probability", "prediction", "action", "case_status", "old_action"
     )
 

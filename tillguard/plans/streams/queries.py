@@ -57,7 +57,7 @@ def train_then_score_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_case_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Live case states from the payment and decision streams, whichever of the two comes first."""
     cases = LiveCases(spark, inputs.workspace(spark))
-    records, decisions = (inputs.stream(spark, folder, name) for name in ("wallet_messages", "review_decisions"))
+    records, decisions = inputs.topic(spark, folder), inputs.stream(spark, folder, "review_decisions")
     await_all([cases.start(records, decisions, inputs.registry(spark, folder).current(), CATCH_UP)])
     return cases.read()
 
@@ -66,7 +66,7 @@ def stream_velocity_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Customers who make five or more payments within a sliding hour of the topic."""
     bursts = views.VelocityBursts(spark, inputs.workspace(spark))
     payments = Ledger(spark, inputs.workspace(spark), bursts.FIELDS, fields=bursts.FIELDS)
-    await_all(payments.start(inputs.stream(spark, folder, "wallet_messages"), CATCH_UP, views=[bursts]))
+    await_all(payments.start(inputs.topic(spark, folder), CATCH_UP, views=[bursts]))
     return bursts.read()
 
 

@@ -31,12 +31,15 @@ class Topic(NamedTuple):
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Follow the topic from its oldest record. Records that have expired are passed over."""
+        cores = spark.sparkContext.defaultParallelism
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
-            "maxOffsetsPerTrigger": RECORDS_PER_CORE * spark.sparkContext.defaultParallelism,
+            "maxOffsetsPerTrigger": RECORDS_PER_CORE * cores,
+            # Lets several tasks share a busy shard.
+            "minPartitions": cores,
         }
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 

@@ -2,17 +2,20 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillguard.functions.expressions import derive, evaluated_once, named
 from tillguard.functions.parsing import as_double, finite
 from tillguard.functions.times import SECOND
 from tillguard.schemas import MESSAGE_FIELDS, MESSAGES, REJECTED_MESSAGES, Columns, ddl, pick
+from tillguard.sources.tables import read_input, spread
 
 ACCEPTED = "reject_reason IS NULL"
 ARRIVAL_ORDER = ("received_at", "shard", "message_offset")
 
+BYTES_PER_DECODING_TASK = 2**19
+
 _RAW_COLUMNS = ("message_key", "message_value", "reject_reason")
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -31,6 +34,11 @@ _MARKED_VALUE = r"""if(
 _EMPTY_OBJECT = r"message_value RLIKE r'\A[ \t\r\n]*+\{[ \t\r\n]*+\}[ \t\r\n]*+\z'"
 
 
+def read_records(spark: SparkSession, location: str, check: bool = False) -> DataFrame:
+    """A table of topic records, in enough tasks for decoding."""
+    return spread(read_input(spark, location, MESSAGES, check), location, BYTES_PER_DECODING_TASK)
+
+
 def parse_fields(fields: Columns) -> Column:
     """A struct of the given fields of ``message_value``. A value of the wrong type is null."""
     schema = ddl({**fields, "_whole": "string", "_trouble": "string"})

@@ -17,6 +17,9 @@ from tillguard.sources.folders import Folder
 # A keyed table considers compacting itself whenever this many more changes have piled up.
 COMPACTION_INTERVAL = 20
 
+# A Parquet file of this size has enough row groups for Spark to split it by itself.
+_SPLITTABLE_BYTES = 2**30
+
 # Spark's default encoding of times has no statistics, so a filter on time could skip no file.
 _PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -43,6 +46,17 @@ def require_columns(found: Sequence[str], needed: Sequence[str], location: str)
         raise InputError(f"{location} lacks the columns {', '.join(missing)}")
 
 
+def spread(rows: DataFrame, location: str, bytes_per_task: int) -> DataFrame:
+    """Deal the rows of a table that is one modest file out to several tasks, ahead of costly work.
+
+    Such a file is often a single row group or compressed block, which only one task can read.
+    """
+    source = Folder(rows.sparkSession, location)
+    size = source.size() if source.is_file() else 0
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
+    return rows.repartition(tasks) if tasks > 1 and size < _SPLITTABLE_BYTES else rows
+
+
 def read_as_written(spark: SparkSession, location: str, needed: Sequence[str]) -> DataFrame:
     """Read plain Parquet or a job's output with the columns of its files, which must include ``needed``."""
     commits = Commits(spark, location)

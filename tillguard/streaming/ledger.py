@@ -10,6 +10,7 @@ ledger and multiplies by the weight ends up with the same totals as a run over t
 """
 
 import logging
+import math
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from tillguard.streaming.runtime import Pace, View, await_all, follow, start_que
 
 log = logging.getLogger(__name__)
 
+_LEAST_ROWS_PER_FILE = 10_000
+
 _BOOKKEEPING = {
     **pick(TRANSACTIONS, "record_id", "transaction_id", "processed_at", "inserted_at"),
     **pick(MESSAGES, *ARRIVAL_ORDER),
@@ -38,6 +41,11 @@ def weighted(rows: DataFrame) -> DataFrame:
     return rows if "weight" in rows.columns else derive(rows, weight="1")
 
 
+def _in_few_files(rows: DataFrame, count: int) -> DataFrame:
+    """A quiet batch should not leave one tiny file for every partition of the state."""
+    return rows.coalesce(math.ceil(count / _LEAST_ROWS_PER_FILE))
+
+
 def first_sightings(decoded: DataFrame) -> DataFrame:
     """Stream the messages that become their payment's first, and each rejected record once.
 
@@ -122,11 +130,12 @@ class Ledger:
         ).first()
         log.info("batch %d brought %d payments and %d rejected messages", batch_id, census.accepted, census.rejected)
         if census.rejected:
-            self.quarantine.append(batch.where(f"NOT {ACCEPTED}"), batch_id)
+            self.quarantine.append(_in_few_files(batch.where(f"NOT {ACCEPTED}"), census.rejected), batch_id)
         if not census.accepted:
             return None
 
-        numbered = with_record_ids(enrich(batch.where(ACCEPTED)), above=self._highest_id(batch_id))
+        payments = enrich(_in_few_files(batch.where(ACCEPTED), census.accepted))
+        numbered = with_record_ids(payments, above=self._highest_id(batch_id))
         entries = derive(numbered, weight="1").selectExpr(*(f"`{name}`" for name in self.entries.columns))
         if census.oldest_replaced is not None:
             recent = self.entries.read(batch_id).where(f"inserted_at >= timestamp_micros({census.oldest_replaced}L)")

@@ -9,11 +9,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillguard.errors import InputError
+from tillguard.errors import InputError, StorageError
 from tillguard.schemas import MESSAGES, Columns, ddl
 from tillguard.session import defaults, is_local
 from tillguard.sources.folders import Folder
 from tillguard.sources.kafka import Topic
+from tillguard.sources.messages import BYTES_PER_DECODING_TASK
+from tillguard.sources.tables import spread
 
 # A batch from files takes at most this much input for each core of the cluster.
 BYTES_PER_CORE = 128 * 2**20
@@ -64,7 +66,8 @@ def follow(spark: SparkSession, location: str, columns: Columns, files_per_batch
     parent, slash, name = folder.pattern.rpartition("/")
     # Spark streams a single file only if a wildcard selects it.
     pattern = f"{parent}{slash}{{{name}}}" if folder.is_file() else folder.pattern
-    reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", "true")
+    # By default Spark passes over a file that arrives with a modification time of over a week ago.
+    reader = spark.readStream.schema(ddl(columns)).options(recursiveFileLookup="true", maxFileAge="36500d")
     if files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     else:
@@ -74,8 +77,16 @@ def follow(spark: SparkSession, location: str, columns: Columns, files_per_batch
 
 def follow_topic(spark: SparkSession, source: str) -> DataFrame:
     """Stream the records of a folder topic or a ``kafka://`` topic."""
-    topic = Topic.parse(source)
-    return topic.read_stream(spark) if topic else follow(spark, source, MESSAGES)
+    if topic := Topic.parse(source):
+        return topic.read_stream(spark)
+    return spread(follow(spark, source, MESSAGES), source, BYTES_PER_DECODING_TASK)
+
+
+def _refuse_output_without_checkpoint(folder: Folder) -> None:
+    """Batch ids would start over, and the new batches would be taken for replays of the old."""
+    names = folder.names()
+    if "checkpoint" not in names and any(folder.child(name).names() for name in names):
+        raise StorageError(f"{folder.location} holds output but no checkpoint; start in a new location")
 
 
 def start_query(
@@ -83,6 +94,7 @@ def start_query(
 ) -> StreamingQuery:
     """Pass each batch of ``rows`` to ``handle``, with the checkpoint kept under ``location``."""
     spark = rows.sparkSession
+    _refuse_output_without_checkpoint(Folder(spark, location))
     settings = dict(_STATE_SETTINGS)
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
