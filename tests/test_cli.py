@@ -5,8 +5,10 @@ import pytest
 from tests.support import stated, tuples
 from tillguard.cli import main
 from tillguard.jobs.store import Store
+from tillguard.model.calibration import Calibration
+from tillguard.model.registry import Registry
 from tillguard.plans import inputs
-from tillguard.schemas import TRANSACTIONS
+from tillguard.schemas import DATASET, NOTIFICATIONS, TRANSACTIONS
 from tillguard.sources.exports import read_export
 
 
@@ -38,15 +40,17 @@ def test_from_training_to_exports(spark, tillguard, sample_folder, tmp_path):
     assert "blocked" in tillguard("find", payments=store, where="case_status = 'confirmed'", limit=20)
 
     assert "pending_count" in tillguard("monitor", payments=live, output=tmp_path / "monitor", metrics=live / "metrics")
-    report = tillguard(
-        "report", payments=store, output=tmp_path / "report", metrics=live / "metrics", notices=store / "outbox"
-    )
+    report = tillguard("report", payments=store, output=tmp_path / "report", metrics=live / "metrics", notices=store)
     assert "logistic_regression: auc roc" in report
 
     tillguard("export", payments=store, output=tmp_path / "exports", kind="blocked")
     blocked = Store(spark, str(store)).transactions.read().where("action = 'blocked'")
     exported = read_export(spark, f"{tmp_path}/exports/blocked", TRANSACTIONS)
     assert tuples(exported, "record_id") == tuples(blocked, "record_id") != []
+    tillguard("export-notices", notices=store, output=tmp_path / "exports")
+    exported = read_export(spark, f"{tmp_path}/exports/notifications", NOTIFICATIONS)
+    outbox = Store(spark, str(store)).outbox.read()
+    assert tuples(exported, "notice_id", "body") == tuples(outbox, "decision_id", "body")
 
 
 def test_scoring_a_table_and_running_a_query(spark, tillguard, awkward_folder, tmp_path):
@@ -58,6 +62,33 @@ def test_scoring_a_table_and_running_a_query(spark, tillguard, awkward_folder, t
     assert "under_review" in tillguard("query", name="case_stats", data=awkward_folder)
 
 
+def test_from_a_csv_delivery_to_live_cases(spark, tillguard, awkward_folder, tmp_path):
+    lines = [line for (line,) in tuples(inputs.table(spark, awkward_folder, "dataset_lines"), "line")]
+    (tmp_path / "delivery.csv").write_text("\n".join([",".join(DATASET), *lines]), encoding="utf-8")
+    dataset, topic = tmp_path / "dataset", tmp_path / "topic"
+    accepted = sum(row["accepted"] for row in stated(awkward_folder, "load_dataset_files"))
+    loaded = tillguard("load-dataset", files=tmp_path / "delivery.csv", dataset=dataset, quarantine=tmp_path / "broken")
+    assert f"|{accepted} " in loaded
+
+    tillguard("publish", dataset=dataset, topic=topic)
+    decisions, models = (inputs.location(awkward_folder, name) for name in ("review_decisions", "saved_models"))
+    output = tmp_path / "cases"
+    cases = tillguard("stream-cases", "--once", topic=topic, decisions=decisions, models=models, output=output)
+    assert "|hot " in cases
+
+
+def test_a_store_from_a_plain_table_feeds_retraining_and_calibration(spark, tillguard, awkward_folder, tmp_path):
+    tables = ("scored_transactions", "model_metrics", "training_transactions")
+    payments, metrics, dataset = (inputs.location(awkward_folder, name) for name in tables)
+    store = tmp_path / "store"
+    (sizes,) = stated(awkward_folder, "initialize_store")
+    assert str(sizes["duplicates_removed"]) in tillguard("init-store", payments=payments, metrics=metrics, store=store)
+    tillguard("retrain", dataset=dataset, payments=store, models=tmp_path / "models")
+    assert Registry(spark, str(tmp_path / "models")).highest_version() == 1
+    tillguard("calibrate", payments=store, output=tmp_path / "calibration")
+    assert len(Calibration.load(spark, str(tmp_path / "calibration")).steps.boundaries) > 0
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_mistake_is_reported_in_one_line(tmp_path, capsys):
     assert main(["evaluate", "--dataset", str(tmp_path), "--models", str(tmp_path)]) == 1

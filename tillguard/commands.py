@@ -1,7 +1,7 @@
 """The commands of the command line. A function's parameters are its command's options.
 
 ``payments`` may be a store, the scoring stream's output, or a plain Parquet table of scored rows.
-A DataFrame that a command returns is printed.
+``notices`` may be a store or a plain notification log. A DataFrame that a command returns is printed.
 """
 
 from typing import Literal
@@ -50,6 +50,12 @@ def _optional(spark: SparkSession, location: str | None, columns: schemas.Column
     return no_rows(spark, columns) if location is None else read_input(spark, location, columns, check=True)
 
 
+def _notices(spark: SparkSession, location: str | None) -> DataFrame:
+    if location is not None and (store := Store(spark, location)).transactions.exists():
+        return store.notification_log()
+    return _optional(spark, location, schemas.NOTIFICATIONS)
+
+
 def _pace(interval: float, once: bool) -> Pace:
     return Pace(None if once else interval)
 
@@ -200,9 +206,9 @@ def monitor(spark: SparkSession, payments: str, output: str, metrics: str | None
 def report(
     spark: SparkSession, payments: str, output: str, metrics: str | None = None, notices: str | None = None
 ) -> DataFrame:
-    """Write the summary report. The notices may be a notification log or a store's outbox."""
-    history, log = _optional(spark, metrics, schemas.METRICS), _optional(spark, notices, {"kind": "string"})
-    reports.write_summary(_payments(spark, payments), history, log, output)
+    """Write the summary report."""
+    history = _optional(spark, metrics, schemas.METRICS)
+    reports.write_summary(_payments(spark, payments), history, _notices(spark, notices), output)
     return spark.read.text(Commits(spark, output).latest().pattern)
 
 
@@ -212,8 +218,8 @@ def export(spark: SparkSession, payments: str, output: str, kind: str = "all", l
 
 
 def export_notices(spark: SparkSession, notices: str, output: str) -> None:
-    """Export a notification log as CSV files, newest first."""
-    reports.export_notifications(read_input(spark, notices, schemas.NOTIFICATIONS, check=True), output)
+    """Export the notices as CSV files, newest first."""
+    reports.export_notifications(_notices(spark, notices), output)
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame | None:

@@ -16,7 +16,7 @@ from tillguard.operators import decisions as review
 from tillguard.operators import uniqueness
 from tillguard.operators.monitoring import FLAGGED_COUNT
 from tillguard.operators.notices import notices_for
-from tillguard.schemas import DECISIONS, METRICS, OUTBOX, REJECTED_MESSAGES, TRANSACTIONS
+from tillguard.schemas import DECISIONS, METRICS, NOTIFICATIONS, OUTBOX, REJECTED_MESSAGES, TRANSACTIONS
 from tillguard.session import side_by_side
 from tillguard.sources import messages
 from tillguard.sources.scratch import fits_broadcast, stage
@@ -39,6 +39,10 @@ class Store:
             spark, f"{location}/rejected_decisions", {**DECISIONS, "reject_reason": "string"}
         )
 
+    def notification_log(self) -> DataFrame:
+        """The outbox in the form of a notification log. A decision has at most one notice."""
+        return self.outbox.read().withColumnRenamed("decision_id", "notice_id").selectExpr(*NOTIFICATIONS)
+
     def sizes(self) -> DataFrame:
         """One row of counts, taken from the written tables."""
         counts = self.transactions.read().agg(

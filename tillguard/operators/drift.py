@@ -4,26 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.functions.expressions import derive, named, total
+from tillguard.operators.features import with_numerics
 from tillguard.operators.ordered import exact_quantiles
 from tillguard.schemas import CATEGORIES, NUMERICS
 from tillguard.sources.scratch import stage
 
+COMPARED = (*NUMERICS, *CATEGORIES)
+
 _DECILES = {f"decile_{k}": (k, 10) for k in range(1, 10)}
 
 
-def _value_counts(features: DataFrame) -> DataFrame:
+def _value_counts(payments: DataFrame) -> DataFrame:
     """How often each compared feature has each value: a ``number`` or a ``category``."""
     entries = [f"'{name}', {name}, string(NULL)" for name in NUMERICS]
     entries += [f"'{name}', double(NULL), {name}" for name in CATEGORIES]
-    values = features.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (feature, number, category)")
+    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (feature, number, category)"
+    values = with_numerics(payments).selectExpr(stacked)
     return values.groupBy("feature", "number", "category").agg(*named(copies="count(*)"))
 
 
 def stability_indexes(training: DataFrame, live: DataFrame) -> DataFrame:
     """The population stability index of every numeric and category; no rows if a side is empty.
 
-    Both inputs come from ``with_features``. Numerics are binned at the exact training deciles and
-    categories by value. Half a row is added to every bin so that an empty one stays finite.
+    Numerics are cleaned as for scoring and binned at the exact training deciles. Categories are
+    binned by value. Half a row is added to every bin so that an empty one stays finite.
     """
     trained = stage(_value_counts(training))
     # One row per numeric.

@@ -14,27 +14,27 @@ TRAIN_SIDE = "side = 'train'"
 TEST_SIDE = "side = 'test'"
 
 
+def with_numerics(payments: DataFrame) -> DataFrame:
+    """Make the nine numerics finite doubles. A missing or unreadable value gives 0."""
+    kinds = dict(payments.dtypes)
+    parsed = derive(payments, **{name: as_double(name, kinds[name]) for name in NUMERICS})
+    return derive(parsed, **{name: f"coalesce({finite(name)}, 0D)" for name in NUMERICS})
+
+
 def with_features(payments: DataFrame) -> DataFrame:
-    """Add ``event_time``, hour, weekday and 0/1 flags, and make the numerics finite doubles.
+    """Add ``event_time``, hour, weekday and 0/1 flags, and clean the numerics.
 
     A missing or unreadable input gives 0, so that every payment can be scored. Categories and the
     label keep their nulls. Each row depends on itself alone, so this also runs on streams.
     """
     kinds = dict(payments.dtypes)
-    typed = derive(
-        payments,
-        event_time=event_time() if kinds["timestamp"] != "timestamp" else "`timestamp`",
-        **{name: as_double(name, kinds[name]) for name in (*NUMERICS, "is_fraud") if name in kinds},
-        **{
-            flag: f"coalesce({flag}, 0)" if flag in kinds else read_flag(flag.removesuffix("_flag"))
-            for flag in FLAGS
-        },
-    )
+    flags = {flag: f"coalesce({flag}, 0)" if flag in kinds else read_flag(flag.removesuffix("_flag")) for flag in FLAGS}
+    label = {"is_fraud": as_double("is_fraud", kinds["is_fraud"])} if "is_fraud" in kinds else {}
+    time = "`timestamp`" if kinds["timestamp"] == "timestamp" else event_time("string(`timestamp`)")
     return derive(
-        typed,
+        derive(with_numerics(payments), event_time=time, **flags, **label),
         hour_of_day=f"coalesce({utc_hour('event_time')}, 0)",
         day_of_week=f"coalesce({utc_weekday('event_time')}, 0)",
-        **{name: f"coalesce({finite(name)}, 0D)" for name in NUMERICS},
     )
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillguard.operators import drift, quality, sketches
-from tillguard.operators.features import with_features
 from tillguard.plans import inputs
 from tillguard.sources.messages import decode, first_messages
 
@@ -59,5 +58,5 @@ def daily_model_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each feature of the live payments has moved from the training data."""
-    live = first_messages(decode(inputs.records(spark, folder)))
-    return drift.stability_indexes(with_features(inputs.dataset(spark, folder)), with_features(live))
+    live = first_messages(decode(inputs.records(spark, folder), drift.COMPARED))
+    return drift.stability_indexes(inputs.dataset(spark, folder), live)

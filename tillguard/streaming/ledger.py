@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillguard.functions.expressions import derive, named
 from tillguard.operators.uniqueness import highest_record_id, with_record_ids
 from tillguard.schemas import MESSAGE_FIELDS, MESSAGES, REJECTED_MESSAGES, TRANSACTIONS, Columns, pick
-from tillguard.session import cached
+from tillguard.session import cached, side_by_side
 from tillguard.sources.messages import ACCEPTED, ARRIVAL_ORDER, decode, without_accepted_text
 from tillguard.sources.scratch import stage
 from tillguard.sources.tables import Table
@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 _LEAST_ROWS_PER_FILE = 10_000
 
+_REPLACES = f"{ACCEPTED} AND inserted_at != processed_at"
+
 _BOOKKEEPING = {
     **pick(TRANSACTIONS, "record_id", "transaction_id", "processed_at", "inserted_at"),
     **pick(MESSAGES, *ARRIVAL_ORDER),
@@ -120,29 +122,37 @@ class Ledger:
         return follow(self.spark, self.entries.location, self.entries.columns)
 
     def _write(self, batch: DataFrame, batch_id: int, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-        replaces = f"{ACCEPTED} AND inserted_at != processed_at"
+        """Publish a batch's rejected messages and its entries, and return the entries if any."""
         census = batch.agg(
             *named(
                 accepted=f"count_if({ACCEPTED})",
                 rejected=f"count_if(NOT {ACCEPTED})",
-                oldest_replaced=f"unix_micros(min(if({replaces}, inserted_at, NULL)))",
+                oldest_replaced=f"unix_micros(min(if({_REPLACES}, inserted_at, NULL)))",
             )
         ).first()
         log.info("batch %d brought %d payments and %d rejected messages", batch_id, census.accepted, census.rejected)
-        if census.rejected:
-            self.quarantine.append(_in_few_files(batch.where(f"NOT {ACCEPTED}"), census.rejected), batch_id)
-        if not census.accepted:
-            return None
-
-        payments = enrich(_in_few_files(batch.where(ACCEPTED), census.accepted))
-        numbered = with_record_ids(payments, above=self._highest_id(batch_id))
-        entries = derive(numbered, weight="1").selectExpr(*(f"`{name}`" for name in self.entries.columns))
-        if census.oldest_replaced is not None:
-            recent = self.entries.read(batch_id).where(f"inserted_at >= timestamp_micros({census.oldest_replaced}L)")
-            replaced = recent.join(batch.where(replaces), "transaction_id", "left_semi")
-            standing = replaced.join(replaced.where("weight < 0"), "record_id", "left_anti")
-            entries = entries.unionByName(derive(standing, weight="-1"))
-        return self.entries.read_folder(self.entries.append(entries, batch_id))
+
+        def quarantine() -> None:
+            if census.rejected:
+                self.quarantine.append(_in_few_files(batch.where(f"NOT {ACCEPTED}"), census.rejected), batch_id)
+
+        def enter() -> DataFrame | None:
+            if not census.accepted:
+                return None
+            payments = enrich(_in_few_files(batch.where(ACCEPTED), census.accepted))
+            numbered = with_record_ids(payments, above=self._highest_id(batch_id))
+            entries = derive(numbered, weight="1").selectExpr(*(f"`{name}`" for name in self.entries.columns))
+            if census.oldest_replaced is not None:
+                entries = entries.unionByName(self._withdrawals(batch, batch_id, census.oldest_replaced))
+            return self.entries.read_folder(self.entries.append(entries, batch_id))
+
+        return side_by_side(self.spark, [enter, quarantine])[0]
+
+    def _withdrawals(self, batch: DataFrame, batch_id: int, since: int) -> DataFrame:
+        """The entries that the batch replaces, with weight -1. Files older than ``since`` are skipped."""
+        recent = self.entries.read(batch_id).where(f"inserted_at >= timestamp_micros({since}L)")
+        replaced = recent.join(batch.where(_REPLACES), "transaction_id", "left_semi")
+        return derive(replaced.join(replaced.where("weight < 0"), "record_id", "left_anti"), weight="-1")
 
     def _highest_id(self, before: int) -> int:
         """Every commit holds ids above all earlier ones, so the last commit tells."""
