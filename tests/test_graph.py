@@ -48,7 +48,7 @@ def test_components(spark, groups, task_links):
         assert set(nodes) == search(groups, nodes[:1]).keys()
 
 
-@pytest.mark.parametrize("task_links", [150, 100_000])
+@pytest.mark.parametrize("task_links", [25, 150, 100_000])
 def test_nearest_sources(spark, groups, task_links):
     sources = ["spoke7", "spoke12", "knot3", "knot40", "knot41", groups[84][0], "😀1", "alone"]
     found = nearest_sources(as_frame(spark, groups), frame(spark, {"node": "string"}, zip(sources)), task_links)

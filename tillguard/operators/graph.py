@@ -1,12 +1,14 @@
 """Connected components and distances in a graph given as small groups of linked nodes.
 
 ``groups`` has one array column, ``members``, of bounded length. All members of a group are one link
-apart, but the pairs are never spelt out.
+apart, but the pairs are never spelt out. The sides of every join on nodes are staged tables or
+freshly keyed, which lets adaptive execution split the partition of a node with very many links.
 """
 
 import math
 from collections import defaultdict
 from functools import reduce
+from itertools import chain, repeat
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,9 +17,12 @@ from pyspark.sql import functions as F
 from tillguard.functions.expressions import derive, named
 from tillguard.sources.scratch import stage
 
-# The most links that one task follows in memory. Anything larger is worked on with joins.
+# The links that one task follows in memory. Anything larger is worked on with joins.
 TASK_LINKS = 100_000
 
+# A long chain hardly shrinks by steps. What they fail to break up gets this many times the room.
+_ROOM_FACTORS = (1, 4, 16)
+
 # Breadth-first steps taken in large components before looking at what is left of them.
 _STEPS_BETWEEN_SPLITS = 4
 
@@ -119,17 +124,19 @@ def nearest_sources(groups: DataFrame, sources: DataFrame, task_links: int = TAS
     cores = groups.sparkSession.sparkContext.defaultParallelism
     frontier, level = sources.selectExpr("node", "node AS source"), 0
     found = [derive(frontier, hops="0")]
-    while True:
+    for factor in chain(_ROOM_FACTORS, repeat(_ROOM_FACTORS[-1])):
+        room = factor * task_links
         entries = derive(groups, node="members[0]").unionByName(frontier, allowMissingColumns=True)
         placed = entries.join(components(groups, task_links), "node")
         pieces = stage(derive(placed, node="if(members IS NULL, node, NULL)"))
         sizes = pieces.groupBy("component").agg(*named(links="sum(array_size(members))", starts="count(node)"))
         links, largest = sizes.agg(F.sum("links"), F.max("links")).first()
         tasks = max(cores, math.ceil((links or 0) / task_links))
-        if (largest or 0) <= task_links:
-            return reduce(DataFrame.unionByName, found, _search_in_tasks(pieces, level, tasks))
+        if (largest or 0) <= room:
+            found.append(_search_in_tasks(pieces, level, tasks))
+            break
 
-        large = stage(sizes.where(F.col("links") > task_links))
+        large = stage(sizes.where(F.col("links") > room))
         found.append(_search_in_tasks(pieces.join(large, "component", "left_anti"), level, tasks))
         rest = pieces.join(large.where("starts > 0"), "component", "left_semi")
         groups = rest.where("members IS NOT NULL").select("members")
@@ -137,3 +144,4 @@ def nearest_sources(groups: DataFrame, sources: DataFrame, task_links: int = TAS
         for _ in range(_STEPS_BETWEEN_SPLITS):
             (groups, frontier), level = _advance(groups, frontier), level + 1
             found.append(derive(frontier, hops=str(level)))
+    return reduce(DataFrame.unionByName, found)
