@@ -1,4 +1,4 @@
-"""Reading the dataset from CSV files and tables."""
+"""Reading the dataset from CSV files and tables. The broken lines are made up for the tests."""
 
 import gzip
 

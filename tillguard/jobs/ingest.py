@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillguard.schemas import DATASET, DATASET_LINES, MESSAGES, REJECTED_MESSAGES
+from tillguard.schemas import DATASET, DATASET_LINES, MESSAGES, ORIGIN, REJECTED_MESSAGES
 from tillguard.session import side_by_side
 from tillguard.sources import messages
 from tillguard.sources.datasets import read_dataset
@@ -16,18 +16,16 @@ from tillguard.sources.tables import Table
 def load_delivery(parsed: DataFrame, dataset: str, quarantine: str) -> DataFrame:
     """Publish parsed CSV lines as a typed dataset, with the broken lines set aside.
 
-    Both outputs replace those of an earlier run. Returns all lines, accepted or not.
+    Rows keep the file and line that they came from. Both outputs replace those of an earlier run.
+    Returns all lines, accepted or not.
     """
     spark = parsed.sparkSession
-    lines = stage(parsed.selectExpr("* EXCEPT (line)", "if(accepted, NULL, line) AS line"))
+    typed, broken = Table(spark, dataset, {**ORIGIN, **DATASET}), Table(spark, quarantine, DATASET_LINES)
     side_by_side(
-        spark,
-        [
-            partial(Table(spark, dataset, DATASET).replace, lines.where("accepted")),
-            partial(Table(spark, quarantine, DATASET_LINES).replace, lines.where("NOT accepted")),
-        ],
+        spark, [partial(typed.replace, parsed.where("accepted")), partial(broken.replace, parsed.where("NOT accepted"))]
     )
-    return lines.drop("line")
+    accepted = typed.read().selectExpr(*ORIGIN, "true AS accepted", f"* EXCEPT ({', '.join(ORIGIN)})")
+    return accepted.unionByName(broken.read().selectExpr(*ORIGIN, "false AS accepted"), allowMissingColumns=True)
 
 
 def quarantine_rejected(decoded: DataFrame, quarantine: Table) -> None:

@@ -57,7 +57,9 @@ DATASET = {
     "is_fraud": "int",
 }
 
-DATASET_LINES = {"line_id": "bigint", "file_name": "string", "line": "string"}
+# A line of a delivered CSV file, and where it came from.
+ORIGIN = {"line_id": "bigint", "file_name": "string"}
+DATASET_LINES = {**ORIGIN, "line": "string"}
 
 # A record of the payment topic.
 MESSAGES = {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillguard.errors import InputError
 from tillguard.functions.expressions import derive, evaluated_once
 from tillguard.functions.parsing import finite, read_double, read_int
-from tillguard.schemas import DATASET
+from tillguard.schemas import DATASET, ORIGIN
 from tillguard.sources.folders import Folder
 from tillguard.sources.tables import read_as_written, require_columns
 
@@ -85,6 +85,6 @@ def read_dataset(spark: SparkSession, location: str, needed: Sequence[str] = NEE
         raise InputError(f"there is no dataset at {location}")
     if any(".csv" in name.lower() for name in names):
         parsed = parse_files(spark, location, needed)
-        return parsed.where("accepted").drop("line_id", "file_name", "line", "accepted")
-    payments = read_as_written(spark, location, needed)
+        return parsed.where("accepted").drop(*ORIGIN, "line", "accepted")
+    payments = read_as_written(spark, location, needed).drop(*ORIGIN)
     return derive(payments, is_fraud=read_double("is_fraud")) if ("is_fraud", "string") in payments.dtypes else payments
