@@ -18,6 +18,11 @@ REMOTE_TIMES = ["1601-01-01T00:07:00", "9999-12-31T20:00:00"]
 BROKEN_TIMES = ["", "n/a", "2025-02-30T10:00:00", "0000-00-00 00:00:00", "17/01/2025 09:41", "2025", "now"]
 BROKEN_MESSAGES = [None, "", "null", "42", "[1, 2]", "{}", '{"transaction_id": ""}', '{"transaction_id": "t1"} x']
 
+NEVER_NULL = {
+    *("line_id", "file_name", "line", "message_offset", "shard", "received_at", "record_id", "inserted_at"),
+    *("decision_id", "decided_at", "notice_id", "created_at", "run_id", "version", "saved_at"),
+}
+
 
 class Maker(random.Random):
     def maybe(self, value):
@@ -188,6 +193,14 @@ def write_awkward_folder(folder, seed=0):
     return str(folder)
 
 
+def write_blank_folder(folder, length):
+    """Write the models, and that many rows of every other table with only their keys and clocks."""
+    for name, rows in awkward_tables().items():
+        blank = [{column: row[column] for column in row.keys() & NEVER_NULL} for row in rows[:length]]
+        write_table(folder / f"{name}.parquet", TABLES[name], rows if name == "saved_models" else blank)
+    return str(folder)
+
+
 def write_quarter_folder(folder):
     """Write a dataset of equally odd payments that span three months."""
     maker = Maker(1)

@@ -3,9 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.awkward_data import write_awkward_folder
-from tests.support import write_table
-from tillguard.plans.inputs import TABLES
+from tests.awkward_data import write_awkward_folder, write_blank_folder
 from tillguard.session import local_session
 
 
@@ -31,10 +29,12 @@ def awkward_folder(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_folder(tmp_path_factory, awkward_folder):
+def blank_folder(tmp_path_factory):
+    """Saved models, and a few rows in which everything is null that can be."""
+    return write_blank_folder(tmp_path_factory.mktemp("blank"), length=20)
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
     """Saved models, and no other rows at all."""
-    folder = tmp_path_factory.mktemp("empty")
-    for name in TABLES.keys() - {"saved_models"}:
-        write_table(folder / f"{name}.parquet", TABLES[name], [])
-    (folder / "saved_models.parquet").symlink_to(Path(awkward_folder) / "saved_models.parquet")
-    return str(folder)
+    return write_blank_folder(tmp_path_factory.mktemp("empty"), length=0)

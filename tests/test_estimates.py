@@ -14,7 +14,7 @@ from tillguard.plans.catalog import all_queries
 QUERIES = all_queries()
 
 
-@pytest.fixture(params=["sample_folder", "awkward_folder", "empty_folder"])
+@pytest.fixture(params=["sample_folder", "awkward_folder", "blank_folder", "empty_folder"])
 def folder(request):
     return request.getfixturevalue(request.param)
 

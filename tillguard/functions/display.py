@@ -4,7 +4,10 @@ from tillguard.functions.expressions import double
 
 
 def fixed(number: str, places: int, grouped: bool = False) -> str:
-    """The number to that many decimals, ties to even on its binary value. Null shows as zero."""
+    """The number to that many decimals, ties to even on its binary value. Null shows as zero.
+
+    Digits beyond a double's precision, which matters from about 10^13 upwards, show as zeros.
+    """
     pattern = ("#,##0" if grouped else "0") + ("." + "0" * places if places else "")
     # The JVM takes the double nearest to half of the last place for an exact tie, which it is not.
     half = float(f"5e-{places + 1}")

@@ -98,7 +98,7 @@ def heavy_hitters(payments: DataFrame, columns: Sequence[str], share: float = 0.
         .agg(*named(sketches=f"array({sketches})"))
         .selectExpr("inline(sketches)")
         .selectExpr("id_kind", "size", "inline(top) AS (id_value, estimated_count)")
-        .where(f"id_value IS NOT NULL AND estimated_count / size >= {double(0.9 * share)}")
+        .where(f"id_value IS NOT NULL AND estimated_count >= {double(0.9 * share)} * size")
         .drop("size")
     )
 
