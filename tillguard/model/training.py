@@ -47,8 +47,10 @@ def fit_each(examples: DataFrame, penalties: Sequence[Penalty]) -> list[Model]:
         for penalty in penalties
     ]
     with cached(with_vector(with_indexes(examples, labels)).select("features", "is_fraud")) as vectors:
-        scaling = learn_scaling(vectors, vector_to_array("features"))
-        fits = side_by_side(examples.sparkSession, [partial(estimator.fit, vectors) for estimator in estimators])
+        measure = partial(learn_scaling, vectors, vector_to_array("features"))
+        scaling, *fits = side_by_side(
+            examples.sparkSession, [measure, *(partial(estimator.fit, vectors) for estimator in estimators)]
+        )
     # Spark ML penalizes weights on the standardized scale but returns them on the original one.
     return [
         Model(
