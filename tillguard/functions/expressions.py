@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A row's number within its task, from 0. Spark keeps the task's number in the bits above the 33rd.
+PLACE_IN_TASK = "(monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33))"
+
 
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for ``select``, ``groupBy`` or ``agg``."""

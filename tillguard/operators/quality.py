@@ -38,14 +38,17 @@ def with_ratios(confusion: DataFrame) -> DataFrame:
     legit = _class_ratios("true_negatives", "false_negatives", "false_positives")
     frauds, legits = "(true_positives + false_negatives)", "(true_negatives + false_positives)"
     everyone = f"{frauds} + {legits}"
+    accuracy = ratio("true_positives + true_negatives", everyone)
+
+    def weighted(name: str) -> str:
+        return ratio(f"{frauds} * {fraud[name]} + {legits} * {legit[name]}", everyone)
+
     return derive(
         confusion,
-        accuracy=ratio("true_positives + true_negatives", everyone),
-        **{
-            f"weighted_{name}": ratio(f"{frauds} * {fraud[name]} + {legits} * {legit[name]}", everyone)
-            for name in fraud
-        }
-        | {"weighted_recall": ratio("true_positives + true_negatives", everyone)},
+        accuracy=accuracy,
+        weighted_precision=weighted("precision"),
+        weighted_recall=accuracy,
+        weighted_f1=weighted("f1"),
         **{f"fraud_{name}": value for name, value in fraud.items()},
     )
 

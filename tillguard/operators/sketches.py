@@ -13,10 +13,8 @@ from tillguard.policy import FLAGGED
 # A quantile is off by at most one part in this many of its group's rows.
 QUANTILE_ACCURACY = 4_000
 
-# Customers are hashed into disjoint sets with a sketch of 2 ** _THETA_BITS entries each. Together
-# they have a standard error of 0.55%, and the sketches of one day are merged by several tasks.
-_CUSTOMER_SETS = 8
-_THETA_BITS = 12
+# A distinct count keeps 2 ** _THETA_BITS hashes. It is exact below that, and off by about 0.8% above.
+_THETA_BITS = 14
 
 CURVE_POINTS = 1_000
 _QUANTILES_PER_LABEL = 550
@@ -39,23 +37,20 @@ def distinct_customers(stored: DataFrame) -> DataFrame:
     # The hash is sketched in place of the id because sketches pass over empty text.
     customer = "if(customer_id IS NULL, NULL, xxhash64(customer_id))"
     members = {"customers": customer, "flagged_customers": f"if({FLAGGED}, {customer}, NULL)"}
-    sets = named(day=utc_date("inserted_at"), customer_set=f"pmod(hash(customer_id), {_CUSTOMER_SETS})")
-    daily = _in_few_tasks(stored).groupBy(*sets).agg(
-        *named(total="count(*)"),
-        *named(**{name: f"theta_sketch_agg({value}, {_THETA_BITS})" for name, value in members.items()}),
-    )
-    reach = {name: f"if(age = 0, {name}, NULL)" for name in members} | {f"{name}_7d": name for name in members}
+    sketched = {name: f"theta_sketch_agg({value}, {_THETA_BITS})" for name, value in members.items()}
+    days = _in_few_tasks(stored).groupBy(*named(day=utc_date("inserted_at"))).agg(*named(total="count(*)", **sketched))
+
+    same_day = {name: f"if(age = 0, {name}, NULL)" for name in members}
     estimates = {
         name: f"theta_sketch_estimate(theta_union_agg({sketch}, {_THETA_BITS}))"
-        for name, sketch in reach.items()
+        for name, sketch in (same_day | {f"{name}_7d": name for name in members}).items()
     }
-    per_set = (
-        daily.selectExpr("*", "explode(sequence(0, 6)) AS age")
-        .groupBy("customer_set", *named(report_date="date_add(day, age)"))
+    return (
+        days.selectExpr("*", "explode(sequence(0, 6)) AS age")
+        .groupBy(*named(report_date="date_add(day, age)"))
         .agg(*named(total="sum(if(age = 0, total, 0))", **estimates))
+        .where("total > 0")
     )
-    summed = named(**{name: f"sum({name})" for name in ("total", *estimates)})
-    return per_set.groupBy("report_date").agg(*summed).where("total > 0")
 
 
 def amount_quantiles(stored: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from tillguard.functions.expressions import derive, named
+from tillguard.functions.expressions import PLACE_IN_TASK, derive, named
 
+# Leaves room for four million tasks.
 _MAX_TASKS_BITS = 22
 
 
@@ -32,6 +33,5 @@ def with_record_ids(payments: DataFrame, above: int) -> DataFrame:
 
     Tasks take turns through the numbers, so the ids stay unique if a task is run again.
     """
-    place_in_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
-    turn = f"shiftleft({place_in_task}, {_MAX_TASKS_BITS}) + spark_partition_id()"
+    turn = f"shiftleft({PLACE_IN_TASK}, {_MAX_TASKS_BITS}) + spark_partition_id()"
     return derive(payments, record_id=f"{above + 1}L + {turn}")

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillguard.functions.expressions import derive, evaluated_once, named
+from tillguard.functions.expressions import PLACE_IN_TASK, derive, evaluated_once, named
 from tillguard.functions.parsing import as_double, finite
 from tillguard.functions.times import SECOND
 from tillguard.schemas import MESSAGE_FIELDS, MESSAGES, REJECTED_MESSAGES, Columns, ddl, pick
@@ -82,9 +82,7 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
 
 def without_accepted_text(decoded: DataFrame) -> DataFrame:
     """Blank the raw text of accepted messages, so that a shuffle carries their fields only."""
-    return derive(
-        decoded, **{raw: f"if({ACCEPTED}, NULL, {raw})" for raw in ("message_key", "message_value")}
-    )
+    return derive(decoded, **{raw: f"if({ACCEPTED}, NULL, {raw})" for raw in ("message_key", "message_value")})
 
 
 def first_messages(decoded: DataFrame) -> DataFrame:
@@ -103,17 +101,12 @@ def encode(payments: DataFrame, restamp: bool = False) -> DataFrame:
     """
     kinds = dict(payments.dtypes)
     doubles = [name for name, kind in kinds.items() if "double" in (kind, MESSAGE_FIELDS.get(name))]
-    payments = derive(
-        payments,
-        **{name: finite(as_double(f"`{name}`", kinds[name])) for name in doubles}
-        | {"ingestion_time": f"unix_micros(current_timestamp()) / {SECOND}D"},
-    )
+    payments = derive(payments, **{name: finite(as_double(f"`{name}`", kinds[name])) for name in doubles})
+    payments = derive(payments, ingestion_time=f"unix_micros(current_timestamp()) / {SECOND}D")
     if restamp:
         now = "string(convert_timezone('UTC', localtimestamp()))"
         payments = derive(payments, transaction_id="uuid()", timestamp=now)
-    return payments.select(
-        *named(message_key="nullif(transaction_id, '')", message_value="to_json(struct(*))")
-    )
+    return payments.select(*named(message_key="nullif(transaction_id, '')", message_value="to_json(struct(*))"))
 
 
 def as_records(messages: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -124,7 +117,7 @@ def as_records(messages: DataFrame, earlier: DataFrame) -> DataFrame:
     placed = derive(
         messages,
         shard="bigint(spark_partition_id())",
-        place="monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)",
+        place=PLACE_IN_TASK,
         received_at="current_timestamp()",
     )
     # One row per task of the earlier runs.
