@@ -60,6 +60,7 @@ def test_scoring_a_table_and_running_a_query(spark, tillguard, awkward_folder, t
     scored, queried = (spark.read.parquet(str(tmp_path / name)) for name in ("scored", "query"))
     assert tuples(scored, *queried.columns) == tuples(queried)
     assert "under_review" in tillguard("query", name="case_stats", data=awkward_folder)
+    assert "The number of cases in each status." in tillguard("list-queries")
 
 
 def test_from_a_csv_delivery_to_live_cases(spark, tillguard, awkward_folder, tmp_path):

@@ -21,7 +21,7 @@ from tillguard.plans.catalog import all_queries
 from tillguard.sources.commits import Commits
 from tillguard.sources.datasets import NEEDED_COLUMNS, parse_files, read_dataset
 from tillguard.sources.messages import read_records
-from tillguard.sources.tables import Table, no_rows, read_input
+from tillguard.sources.tables import Table, literal_rows, no_rows, read_input
 from tillguard.streaming import scoring, views
 from tillguard.streaming.cases import LiveCases
 from tillguard.streaming.runtime import Pace, await_all, follow, follow_topic
@@ -222,11 +222,17 @@ def export_notices(spark: SparkSession, notices: str, output: str) -> None:
     reports.export_notifications(_notices(spark, notices), output)
 
 
+def list_queries(spark: SparkSession) -> DataFrame:
+    """List the ready-made queries and what each is for."""
+    listed = [{"name": name, "purpose": function.__doc__} for name, function in all_queries().items()]
+    return literal_rows(spark, {"name": "string", "purpose": "string"}, listed)
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame | None:
     """Run a ready-made query over a data folder, and print its result or write it as a table."""
     queries = all_queries()
     if name not in queries:
-        raise InputError(f"there is no query {name}; choose from {', '.join(sorted(queries))}")
+        raise InputError(f"there is no query {name}; list-queries shows them all")
     result = queries[name](spark, data)
     if output is None:
         return result
@@ -238,5 +244,5 @@ COMMANDS = (
     *(load_dataset, train, evaluate, tune, retrain, challenge, calibrate, score),
     *(publish, stream, run, stream_cases, stream_view, show_view),
     *(init_store, sync_store, backfill, review, rescore),
-    *(find, monitor, report, export, export_notices, query),
+    *(find, monitor, report, export, export_notices, list_queries, query),
 )
