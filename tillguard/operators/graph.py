@@ -57,7 +57,8 @@ def _label_remainder(edges: DataFrame) -> DataFrame:
             parent[root(a)] = root(b)
         return pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "component"])
 
-    return edges.groupBy().applyInPandas(label, "node string, component string")
+    kind = dict(edges.dtypes)["a"]
+    return edges.groupBy().applyInPandas(label, f"node {kind}, component {kind}")
 
 
 def components(groups: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:

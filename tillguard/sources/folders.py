@@ -24,6 +24,11 @@ class Folder:
         """The location for Spark's readers, which would take some characters for wildcards."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.location)
 
+    @property
+    def address(self) -> str:
+        """The location with its scheme and from the root, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -68,6 +73,15 @@ class OwnFolder(Folder):
         """A subfolder that was written into this one."""
         return OwnFolder(self.spark, f"{self.location}/{name}")
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write a small file into the folder and return its full address."""
+        stream = self._system.create(self.child(name)._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.address}/{name}"
+
     def move_to(self, target: Folder) -> OwnFolder:
         """Rename the folder in one step, to a name that must be free."""
         self._system.mkdirs(target._path.getParent())
@@ -77,6 +91,7 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)

@@ -1,6 +1,7 @@
 """Intermediate results in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,10 +38,34 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. It also shows Spark the
     real size of the rows, so that a later join broadcasts them only if they are in fact small.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     rows.write.mode("append").parquet(folder.location)
-    return spark.read.schema(rows.schema).parquet(folder.pattern)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
+
+
+class Scratch(AbstractContextManager):
+    """Staged tables that are needed only for a while. What is left is removed when the block ends."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession)
+        staged = _written(rows, folder)
+        self._folders[staged] = folder
+        return staged
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove those of the tables that were staged here."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove()
+
+    def __exit__(self, *failure) -> None:
+        self.release(*self._folders)
 
 
 def fits_broadcast(staged: DataFrame) -> bool:
@@ -48,3 +73,8 @@ def fits_broadcast(staged: DataFrame) -> bool:
     files = staged.groupBy("_metadata.file_path", "_metadata.file_size").count()
     rows, size = files.groupBy().sum("count", "file_size").fillna(0).first()
     return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
+
+
+def broadcast_if_small(staged: DataFrame) -> DataFrame:
+    """A staged table as the side of a join: broadcast if it fits, and shuffled otherwise."""
+    return staged.hint("broadcast") if fits_broadcast(staged) else staged
