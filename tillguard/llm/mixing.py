@@ -75,23 +75,32 @@ def fit_mixture(
         if not supply.any():
             return mixture
         total = supply.sum() if total_tokens is None else total_tokens
-        mixture = Mixture(classifier, total / supply.sum())
-        expected = earlier = supply * mixture.first_rate
-        targets = total * shares / shares.sum() if shares.any() else expected
-
-        streak = 0
-        while np.abs(expected - targets).max() > tolerance * total:
-            has_settled = streak and np.abs(expected - earlier).max() <= tolerance * total / 100
-            if has_settled or len(mixture.steps) == max_steps:
-                _LOG.warning("the mix misses its targets: %s", dict(zip(classifier.domains, expected / total)))
-                break
-            momentum = streak / (streak + 3)
-            residuals = (expected + momentum * (expected - earlier) - targets) / np.maximum(supply, 1)
-            mixture = replace(mixture, steps=(*mixture.steps, (momentum, residuals)))
-            expected, earlier = _expected_tokens(memberships, mixture), expected
-            misfit, earlier_misfit = (np.sum((each - targets) ** 2 / np.maximum(supply, 1)) for each in (expected, earlier))
-            # Momentum only helps slow progress. It is dropped after an overshoot and after a long stride.
-            streak = streak + 1 if earlier_misfit / 4 < misfit <= earlier_misfit else 0
+        uniform = Mixture(classifier, total / supply.sum())
+        if not shares.any():
+            return uniform
+        return _descend(memberships, uniform, supply, total * shares / shares.sum(), tolerance * total, max_steps)
+
+
+def _descend(
+    memberships: DataFrame, mixture: Mixture, supply: np.ndarray, targets: np.ndarray, slack: float, max_steps: int
+) -> Mixture:
+    """Add steps until every domain is within ``slack`` tokens of its target, or a plain step moves nothing."""
+    scale, streak, has_settled = np.maximum(supply, 1), 0, False
+    expected = earlier = supply * mixture.first_rate
+    while np.abs(expected - targets).max() > slack:
+        if has_settled or len(mixture.steps) == max_steps:
+            _LOG.warning("the mix misses its targets: %s", dict(zip(mixture.classifier.domains, expected.tolist())))
+            break
+        momentum = streak / (streak + 3)
+        residuals = (expected + momentum * (expected - earlier) - targets) / scale
+        mixture = replace(mixture, steps=(*mixture.steps, (momentum, residuals)))
+        expected, earlier = _expected_tokens(memberships, mixture), expected
+
+        misfit, earlier_misfit = (np.sum((each - targets) ** 2 / scale) for each in (expected, earlier))
+        is_still = np.abs(expected - earlier).max() <= slack / 100
+        has_settled = is_still and not momentum
+        # Momentum only helps slow progress. It is dropped after an overshoot, a halt or a long stride.
+        streak = streak + 1 if earlier_misfit / 4 < misfit <= earlier_misfit and not is_still else 0
     return mixture
 
 
