@@ -67,7 +67,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     tokens = urls.withColumn("token", F.explode(F.array_append(own_tokens, _ANY)))
     key = F.xxhash64("page_id", "url").alias("key")
     with Scratch() as scratch:
-        candidates = tokens.join(broadcast_if_small(_index(rules, tokens, scratch)), "token")
+        candidates = tokens.join(broadcast_if_small(rule_index(rules, tokens, scratch)), "token")
         fitting = candidates.where(F.regexp_like("url", F.col("regex")))
         winners = stage(fitting.groupBy(key).agg(*named(won="max(struct(is_site, length(name) AS size, verdict, name))")))
     return urls.select("*", key).join(broadcast_if_small(winners), "key", "left").select(
@@ -80,7 +80,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     )
 
 
-def _index(rules: DataFrame, url_tokens: DataFrame, scratch: Scratch) -> DataFrame:
+def rule_index(rules: DataFrame, url_tokens: DataFrame, scratch: Scratch) -> DataFrame:
     """Each rule with the ``token`` of its own that the fewest URLs hold."""
     choices = scratch.stage(rules.withColumn("token", F.explode_outer("tokens")).drop("tokens").fillna({"token": _ANY}))
     wanted = scratch.stage(choices.select("token").distinct())
