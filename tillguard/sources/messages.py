@@ -1,5 +1,6 @@
 """Payment messages: JSON objects in the records of a sharded topic."""
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,15 +22,21 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_trouble",
+    # By default the parser refuses long numbers and deep nesting, even under keys that are ignored.
+    **dict.fromkeys(("maxNumLen", "maxNestingDepth", "maxStringLen"), str(2**31 - 1)),
 }
 
 # Spark stops reading at the brace that closes the first object and ignores any text behind it. A
 # member added before the value's last brace is therefore seen only if nothing trails the object.
+# Its value is drawn anew in every process, so that no sender can supply it.
+_MARK = secrets.token_hex(12)
+_MARKED_END = f',"_whole":"{_MARK}"}}'
+
 # Nearly every value ends in that brace, and cutting off a byte is much cheaper than a search.
-_MARKED_VALUE = r"""if(
-    endswith(message_value, '}'),
-    concat(string(substr(binary(message_value), 1, octet_length(message_value) - 1)), ',"_whole":""}'),
-    regexp_replace(message_value, r'\}[ \t\r\n]++\z', ',"_whole":""}')
+_MARKED_VALUE = rf"""if(
+    endswith(message_value, '}}'),
+    concat(string(substr(binary(message_value), 1, octet_length(message_value) - 1)), '{_MARKED_END}'),
+    regexp_replace(message_value, r'[}}][ \t\r\n]++\z', '{_MARKED_END}')
 )"""
 _EMPTY_OBJECT = r"message_value RLIKE r'\A[ \t\r\n]*+\{[ \t\r\n]*+\}[ \t\r\n]*+\z'"
 
@@ -59,7 +66,7 @@ def decode(records: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataFr
     sound = F.expr("parsed._trouble IS NULL") | parse_fields({})["_trouble"].isNull()
     reason = (
         F.when(
-            F.col("parsed._whole").isNotNull() & sound,
+            (F.col("parsed._whole") == _MARK) & sound,
             F.expr("if(parsed.transaction_id != '', NULL, 'missing_id')"),
         )
         .when(F.expr(_EMPTY_OBJECT), "missing_id")
