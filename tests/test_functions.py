@@ -1,5 +1,6 @@
 """Per-row rules at their boundaries."""
 
+import sys
 from datetime import UTC, datetime
 
 import pytest
@@ -90,11 +91,18 @@ def test_apparent_ties_round_by_their_binary_value(spark, places):
 
 
 @hypothesis_settings(max_examples=5, deadline=None, database=None)
-@given(strategies.lists(strategies.floats(-1e13, 1e13), min_size=100, max_size=100))
+@given(strategies.lists(strategies.floats(-1e17, 1e17) | strategies.floats(-1e308, 1e308), min_size=100, max_size=100))
 def test_money_agrees_with_python(spark, amounts):
     assert evaluate(spark, money("x"), "double", amounts) == [f"${amount:,.2f}" for amount in amounts]
 
 
+@pytest.mark.parametrize("places", [0, 2, 4])
+def test_huge_numbers_show_their_exact_digits(spark, places):
+    numbers = [1e15 + 0.125, 1e15 + 1.5, -(2.0**62), 2.0**63, 99_999_999_999.99999, 1e10, 1e23, -sys.float_info.max]
+    check(spark, fixed("x", places, grouped=True), "double", {number: f"{number:,.{places}f}" for number in numbers})
+    check(spark, fixed("x", places), "double", {number: f"{number:.{places}f}" for number in numbers})
+
+
 def test_double_literals_are_exact(spark):
     values = [0.1 + 0.2, -1e-300, 5e-324, 1e22, float("inf")]
     assert list(spark.range(1).selectExpr(*map(double, values)).first()) == values

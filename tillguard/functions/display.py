@@ -2,18 +2,38 @@
 
 from tillguard.functions.expressions import double
 
+# The JVM prints only as many digits as tell a double apart. From this size on, that may be too few.
+_LARGE = "1e10D"
+
+# The largest double has this many groups of three digits.
+_DIGIT_GROUPS = 103
 
-def fixed(number: str, places: int, grouped: bool = False) -> str:
-    """The number to that many decimals, ties to even on its binary value. Null shows as zero.
 
-    Digits beyond a double's precision, which matters from about 10^13 upwards, show as zeros.
-    """
-    pattern = ("#,##0" if grouped else "0") + ("." + "0" * places if places else "")
+def fixed(number: str, places: int, grouped: bool = False) -> str:
+    """The number to at most four decimals, ties to even on its exact binary value. Null shows as zero."""
+    decimals = "." + "0" * places if places else ""
     # The JVM takes the double nearest to half of the last place for an exact tie, which it is not.
     half = float(f"5e-{places + 1}")
     settled = f"signum({number}) * {double(round(half, places))}"
     value = f"if(abs({number}) = {double(half)}, {settled}, coalesce(double({number}), 0D))"
-    return f"format_number({value}, '{pattern}')"
+    usual = f"format_number({value}, '{'#,##0' if grouped else '0'}{decimals}')"
+
+    size = f"abs(double({number}))" if places else f"abs(rint({number}))"
+    fraction = f"format_number({size} % 1, '0{decimals}')"
+    whole = _exact_digits(f"({size} - {size} % 1 + int(left({fraction}, 1)))", "," if grouped else "")
+    large = f"concat(if({number} < 0, '-', ''), {whole}, substr({fraction}, 2))"
+    return f"if({size} >= {_LARGE} AND {size} < double('inf'), {large}, {usual})"
+
+
+def _exact_digits(whole: str, separator: str) -> str:
+    """Every digit of a whole double: its leading 60 bits in groups of three digits, doubled back up to size."""
+    doublings = f"greatest(int(log2({whole})) - 60, 0)"
+    leading = f"bigint({whole} / pow(2, {doublings}))"
+    groups = f"transform(sequence(0, {_DIGIT_GROUPS}), at -> if(at < 7, {leading} DIV bigint(pow(1000, at)) % 1000, 0))"
+    doubled = "transform(low, (digits, at) -> 2 * digits % 1000 + if(get(low, at - 1) >= 500, 1, 0))"
+    full = f"aggregate(array_repeat(0, {doublings}), {groups}, (low, step) -> {doubled})"
+    written = f"array_join(reverse(transform({full}, digits -> lpad(digits, 3, '0'))), '{separator}')"
+    return f"trim(LEADING '0,' FROM {written})"
 
 
 def money(amount: str) -> str:
