@@ -41,6 +41,15 @@ def test_a_folder_of_files_is_loaded_with_broken_lines_set_aside(spark, tmp_path
     assert tuples(quarantined, "file_name", "line") == sorted(("one.csv", text) for text in broken)
 
 
+def test_reading_files_directly_counts_and_keeps_the_broken_lines(spark, tmp_path, caplog):
+    (tmp_path / "data.csv").write_text("\n".join([HEADER, line(transaction_id="a"), "short", '"open']))
+    for quarantine in (f"{tmp_path}/broken", None):
+        assert read_dataset(spark, f"{tmp_path}/data.csv", quarantine=quarantine).count() == 1
+        assert caplog.messages[-1].startswith("2 of the 3 lines")
+        named = caplog.messages[-1].rpartition(" in ")[2]
+        assert tuples(Table(spark, quarantine or named, DATASET_LINES).read(), "line") == [('"open',), ("short",)]
+
+
 def test_columns_are_matched_by_the_header(spark, tmp_path):
     order = ["username", *reversed(DATASET)]
     (tmp_path / "data.csv").write_text(f"{','.join(order)}\n{line(order, username='Ana', is_fraud='1')}\n")

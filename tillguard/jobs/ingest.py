@@ -42,10 +42,15 @@ def decode_topic(records: DataFrame, quarantine: str) -> DataFrame:
 
 
 def publish(
-    spark: SparkSession, dataset: str, destination: str, limit: int | None = None, restamp: bool = False
+    spark: SparkSession,
+    dataset: str,
+    destination: str,
+    limit: int | None = None,
+    restamp: bool = False,
+    quarantine: str | None = None,
 ) -> None:
     """Send a dataset's payments to a folder or a ``kafka://`` topic that the scoring stream reads."""
-    payments = read_dataset(spark, dataset, needed=["transaction_id"])
+    payments = read_dataset(spark, dataset, ["transaction_id"], quarantine)
     encoded = messages.encode(payments if limit is None else payments.limit(limit), restamp)
     if topic := Topic.parse(destination):
         topic.write(encoded)

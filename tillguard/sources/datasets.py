@@ -1,6 +1,7 @@
 """The labelled dataset, delivered as a Parquet table or as headed CSV files."""
 
 import csv
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 from tillguard.errors import InputError
 from tillguard.functions.expressions import derive, evaluated_once
 from tillguard.functions.parsing import finite, read_double, read_int
-from tillguard.schemas import DATASET, ORIGIN
+from tillguard.schemas import DATASET, DATASET_LINES, ORIGIN
 from tillguard.sources.folders import Folder
-from tillguard.sources.tables import read_as_written, require_columns
+from tillguard.sources.scratch import lasting_folder, stage
+from tillguard.sources.tables import Table, read_as_written, require_columns
+
+log = logging.getLogger(__name__)
 
 # What training and scoring read. The other columns of the dataset may be absent.
 NEEDED_COLUMNS = tuple(name for name in DATASET if name not in ("customer_id", "device_id", "ip_address"))
@@ -78,13 +82,36 @@ def parse_files(spark: SparkSession, location: str, needed: Sequence[str]) -> Da
     return parse_lines(lines, header)
 
 
-def read_dataset(spark: SparkSession, location: str, needed: Sequence[str] = NEEDED_COLUMNS) -> DataFrame:
-    """Read payments from Parquet, or from the accepted lines of files named ``*.csv``."""
+def _is_csv(spark: SparkSession, location: str) -> bool:
     names = Folder(spark, location).names()
     if not names:
         raise InputError(f"there is no dataset at {location}")
-    if any(".csv" in name.lower() for name in names):
-        parsed = parse_files(spark, location, needed)
-        return parsed.where("accepted").drop(*ORIGIN, "line", "accepted")
-    payments = read_as_written(spark, location, needed).drop(*ORIGIN)
-    return derive(payments, is_fraud=read_double("is_fraud")) if ("is_fraud", "string") in payments.dtypes else payments
+    return any(".csv" in name.lower() for name in names)
+
+
+def require_dataset(spark: SparkSession, location: str, needed: Sequence[str] = NEEDED_COLUMNS) -> None:
+    """Fail unless there is a dataset with the columns needed. No rows are read."""
+    (parse_files if _is_csv(spark, location) else read_as_written)(spark, location, needed)
+
+
+def read_dataset(
+    spark: SparkSession, location: str, needed: Sequence[str] = NEEDED_COLUMNS, quarantine: str | None = None
+) -> DataFrame:
+    """Read payments from Parquet, or from files named ``*.csv``, which are parsed once.
+
+    Broken CSV lines are counted in a warning and written to ``quarantine``, in place of those of an
+    earlier run. Without that location they go to a new folder in ``spark.checkpoint.dir``, which the warning names.
+    """
+    if not _is_csv(spark, location):
+        payments = read_as_written(spark, location, needed).drop(*ORIGIN)
+        has_text_label = ("is_fraud", "string") in payments.dtypes
+        return derive(payments, is_fraud=read_double("is_fraud")) if has_text_label else payments
+
+    lines = stage(derive(parse_files(spark, location, needed), line="if(accepted, NULL, line)"))
+    total, broken = lines.selectExpr("count(*)", "count_if(NOT accepted)").first()
+    if broken or quarantine:
+        quarantine = quarantine or lasting_folder(spark, "broken-lines").location
+        Table(spark, quarantine, DATASET_LINES).replace(lines.where("NOT accepted"))
+    if broken:
+        log.warning("%d of the %d lines of %s are broken and were set aside in %s", broken, total, location, quarantine)
+    return lines.where("accepted").drop(*ORIGIN, "line", "accepted")

@@ -25,9 +25,14 @@ def _shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, location)
 
 
+def lasting_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new, empty folder that stays, for output that must not be lost although no place was named for it."""
+    return _shared_folder(spark).new_child(label)
+
+
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new, empty folder that lasts until the application ends."""
-    folder = _shared_folder(spark).new_child("tillguard")
+    folder = lasting_folder(spark, "tillguard")
     folder.remove_at_exit()
     return folder
 
