@@ -55,6 +55,14 @@ def test_scans_read_only_the_columns_needed(plan):
     assert "email" not in plan("rescore_store")
 
 
+def test_a_lookup_filters_the_store_before_it_shuffles(spark, plan):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines = plan("transaction_lookup").splitlines()
+    scan = next(place for place, line in enumerate(lines) if "scored_transactions" in line)
+    exchange = max(place for place in range(scan) if "Exchange hashpartitioning" in lines[place])
+    assert any(re.search("BroadcastHashJoin .* LeftSemi", line) for line in lines[exchange:scan])
+
+
 def test_heads_of_groups_are_taken_before_the_shuffle(spark, awkward_folder, plan):
     for query in ("case_queues", sharing_groups(inputs.dataset(spark, awkward_folder))):
         assert re.search(r"WindowGroupLimit .* Partial", plan(query))

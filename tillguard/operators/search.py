@@ -9,6 +9,9 @@ from tillguard.functions.expressions import derive, named
 
 STORE_ORDER = ("inserted_at", "record_id")
 
+# Bounds the broadcast filter of wanted ids. A fuller one only lets more rows through to the exact join.
+_FILTER_CELLS = 2**22
+
 
 def top(rows: DataFrame, limit: int, by: Sequence[str] = STORE_ORDER) -> DataFrame:
     """The ``limit`` greatest rows, nulls last, numbered from 1 in ``ordinal``.
@@ -42,14 +45,26 @@ def find(
     return top(matching, limit, by=(sort_by, "record_id"))
 
 
+def possibly_among(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose transaction id is in ``wanted``, and a few others, found without shuffling the store.
+
+    The ids are summed up in a Bloom filter: a table of 64-bit cells, in one of which each id sets four bits.
+    """
+    code = "xxhash64(transaction_id)"
+    cell = f"{code} & {_FILTER_CELLS - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({code}, {shift}) & 63))" for shift in (40, 46, 52, 58))
+    cells = wanted.groupBy(*named(_cell=cell)).agg(*named(_bits=f"bit_or({bits})"))
+    return stored.join(F.broadcast(cells), F.expr(f"({cell}) = _cell AND ({bits}) & ~_bits = 0"), "left_semi")
+
+
 def first_stored(stored: DataFrame, wanted: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """For each transaction id in ``wanted``, the row stored first and the number of ``matches``.
 
-    Copies are merged before the join, so an id with very many of them burdens no single task.
-    Spark moves the join ahead of the merge when ``wanted`` is small enough to broadcast.
+    Only likely matches are shuffled. Their copies are merged before the exact join, so an id with very
+    many of them burdens no single task.
     """
     values = {name: f"min_by({name}, record_id)" for name in columns}
-    firsts = stored.groupBy("transaction_id").agg(
+    firsts = possibly_among(stored, wanted).groupBy("transaction_id").agg(
         *named(matches="count(*)", record_id="min(record_id)", **values)
     )
     return firsts.join(wanted, "transaction_id", "left_semi")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillguard.functions.expressions import PLACE_IN_TASK, derive, named
+from tillguard.operators.search import possibly_among
 
 # Leaves room for four million tasks.
 _MAX_TASKS_BITS = 22
@@ -20,7 +21,8 @@ def repeated_records(stored: DataFrame) -> DataFrame:
 
 def not_yet_stored(payments: DataFrame, stored: DataFrame) -> DataFrame:
     """The payments whose transaction id the store does not hold."""
-    return payments.join(stored.select("transaction_id").distinct(), "transaction_id", "left_anti")
+    held = possibly_among(stored, payments).select("transaction_id").distinct()
+    return payments.join(held, "transaction_id", "left_anti")
 
 
 def highest_record_id(stored: DataFrame) -> int:
