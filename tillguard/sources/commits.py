@@ -2,12 +2,14 @@
 
 Output is written into a hidden folder and renamed when it is complete, so readers never see a
 half-written result and a failed job leaves the previous one in place. A *part* commit adds to the
-commits before it, and a *full* commit replaces them. Like Spark's streaming checkpoints, this needs
-a file system with atomic renames and one writer per location.
+commits before it, a *full* commit replaces them, and a *dates* commit replaces only the dates that it
+holds. Like Spark's streaming checkpoints, this needs atomic renames and one writer per location.
 """
 
 import re
+from bisect import insort
 from collections.abc import Callable
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -18,16 +20,23 @@ from tillguard.sources.folders import Folder, OwnFolder
 # Replaced output outlives this many full commits, for slow readers and replayed batches.
 KEPT_GENERATIONS = 10
 
-_NAME = re.compile(r"commit=(\d+)-(part|full)")
+PART, DATES, FULL = "part", "dates", "full"
+
+_NAME = re.compile(rf"commit=(\d+)-({PART}|{DATES}|{FULL})")
 
 
 class Commit(NamedTuple):
     number: int
-    full: bool
+    kind: str
 
     @property
     def name(self) -> str:
-        return f"commit={self.number:012d}-{'full' if self.full else 'part'}"
+        return f"commit={self.number:012d}-{self.kind}"
+
+    @property
+    def place(self) -> tuple[int, bool]:
+        """A full commit follows the part with its number, which it may have folded in."""
+        return self.number, self.kind == FULL
 
 
 class Commits:
@@ -36,13 +45,20 @@ class Commits:
     def __init__(self, spark: SparkSession, location: str):
         self.root = Folder(spark, location)
         self._made: dict[Commit, OwnFolder] = {}
+        self._known: list[Commit] = []
+        self._known_at: int | None = None
 
-    def in_force(self, before: int | None = None) -> list[Commit]:
-        """The last full commit and the parts after it, optionally as of an earlier number."""
+    def published(self) -> list[Commit]:
+        """All commits in order. A writer does not list the folder again while it is as the writer left it."""
+        if self._known_at is not None and self._known_at == self.root.modified_at():
+            return list(self._known)
         matches = filter(None, map(_NAME.fullmatch, self.root.names()))
-        commits = sorted(Commit(int(match[1]), match[2] == "full") for match in matches)
-        commits = [commit for commit in commits if before is None or commit.number < before]
-        return commits[max((at for at, commit in enumerate(commits) if commit.full), default=0) :]
+        return sorted((Commit(int(match[1]), match[2]) for match in matches), key=attrgetter("place"))
+
+    def in_force(self, before: int | None = None) -> list[Commit]:
+        """The last full commit and those after it, optionally as of an earlier number."""
+        commits = [commit for commit in self.published() if before is None or commit.number < before]
+        return commits[max((at for at, commit in enumerate(commits) if commit.kind == FULL), default=0) :]
 
     def holds_other_files(self) -> bool:
         """Whether the location is in use, but not for commits."""
@@ -63,7 +79,7 @@ class Commits:
         self,
         write: Callable[[Folder], object],
         *,
-        full: bool = True,
+        kind: str = FULL,
         number: int | None = None,
         is_empty: Callable[[Folder], bool] | None = None,
     ) -> Folder | None:
@@ -74,28 +90,29 @@ class Commits:
         """
         if self.holds_other_files():
             raise StorageError(f"{self.root.location} already holds other files")
-        commit = Commit(self._next_number() if number is None else number, full)
+        known = self.published()
+        following = known[-1].number + 1 if known else 0
+        commit = Commit(following if number is None else number, kind)
         target = self.folder(commit)
         attempt = self.root.new_child("_writing")
         try:
             draft = attempt.part("draft")
             write(draft)
-            if number is not None and target.exists():
-                return target
-            if is_empty is not None and is_empty(draft):
-                return None
-            self._made[commit] = draft.move_to(target)
+            if commit not in known and not (is_empty is not None and is_empty(draft)):
+                self._made[commit] = draft.move_to(target)
+                insort(known, commit, key=attrgetter("place"))
         finally:
             attempt.remove()
-        self._retire_own_commits()
-        return target
-
-    def _next_number(self) -> int:
-        return max((commit.number + 1 for commit in self.in_force()), default=0)
+        retired = self._retire_own_commits()
+        self._known, self._known_at = [each for each in known if each not in retired], self.root.modified_at()
+        return target if commit in known else None
 
-    def _retire_own_commits(self) -> None:
+    def _retire_own_commits(self) -> set[Commit]:
         """Remove what this very object published long ago and has since replaced."""
-        generations = [commit for commit in self._made if commit.full]
-        if len(generations) > KEPT_GENERATIONS:
-            for commit in [old for old in self._made if old < generations[-KEPT_GENERATIONS]]:
-                self._made.pop(commit).remove()
+        generations = [commit for commit in self._made if commit.kind == FULL]
+        if len(generations) <= KEPT_GENERATIONS:
+            return set()
+        retired = {commit for commit in self._made if commit.place < generations[-KEPT_GENERATIONS].place}
+        for commit in retired:
+            self._made.pop(commit).remove()
+        return retired

@@ -35,6 +35,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def modified_at(self) -> int | None:
+        """When an entry last came or went, in milliseconds since the epoch."""
+        return self._system.getFileStatus(self._path).getModificationTime() if self.exists() else None
+
     def size(self) -> int:
         """Bytes in all files below."""
         return self._system.getContentSummary(self._path).getLength()

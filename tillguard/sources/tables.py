@@ -1,9 +1,12 @@
 """Parquet tables with declared columns that jobs append to, replace or upsert."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillguard.errors import InputError
@@ -11,7 +14,7 @@ from tillguard.functions.expressions import constant, derive, named
 from tillguard.functions.times import utc_date
 from tillguard.schemas import Columns, ddl
 from tillguard.session import defaults
-from tillguard.sources.commits import Commit, Commits
+from tillguard.sources.commits import DATES, PART, Commit, Commits
 from tillguard.sources.folders import Folder
 
 # A keyed table considers compacting itself whenever this many more changes have piled up.
@@ -20,6 +23,9 @@ COMPACTION_INTERVAL = 20
 # A Parquet file of this size has enough row groups for Spark to split it by itself.
 _SPLITTABLE_BYTES = 2**30
 
+# Marks a commit whose dates ``Table.lay_out`` has merged.
+_LAID_OUT = "_laid_out"
+
 # Spark's default encoding of times has no statistics, so a filter on time could skip no file.
 _PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -39,6 +45,10 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     return literal_rows(spark, columns, []).limit(0)
 
 
+def _in_utc(time: datetime) -> datetime:
+    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def require_columns(found: Sequence[str], needed: Sequence[str], location: str) -> None:
     """Fail unless the input at ``location`` has all the columns needed."""
     missing = [name for name in needed if name not in found]
@@ -83,15 +93,23 @@ class Table:
     """A table made of commits. It is empty until something is written.
 
     Plain Parquet files at the location can be read as a table too, but not written to.
-    With ``dated_by``, files are kept in one folder per UTC date of that column.
+    With ``dated_by``, files are kept in one folder per UTC date of that column, each sorted by ``sorted_by``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, columns: Columns, dated_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        columns: Columns,
+        dated_by: str | None = None,
+        sorted_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.columns = columns
         self.location = location
         self.commits = Commits(spark, location)
         self._dated_by = dated_by
+        self._sorted_by = sorted_by
 
     def exists(self) -> bool:
         return bool(self.commits.root.names())
@@ -103,7 +121,7 @@ class Table:
             return no_rows(self.spark, columns)
         root = self.commits.root
         reader = self.spark.read.schema(ddl(columns)).option("basePath", root.location)
-        return reader.parquet(*(f"{root.pattern}/{commit.name}" for commit in commits))
+        return reader.parquet(*(f"{root.pattern}/{path}" for path in self._live_paths(commits)))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or was before a commit. Later writes do not change the result."""
@@ -111,9 +129,21 @@ class Table:
             return self.read_folder(self.commits.root)
         return self._declared(self.scan(self.commits.in_force(before)))
 
-    def read_date(self, date: str) -> DataFrame:
-        """The rows of one date, such as ``2025-02-14``. No other date's files are opened."""
-        return self._declared(self.scan(self.commits.in_force()).where(F.col("date") == F.lit(date).cast("date")))
+    def read_dates(self, *dates: str) -> DataFrame:
+        """The rows of some dates, such as ``2025-02-14``. No other date's files are opened."""
+        return self._read_where(F.col("date").cast("string").isin(*dates))
+
+    def read_period(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """The rows dated from ``since`` to just before ``until``, in UTC unless those name a zone.
+
+        Only the files of the period's dates are opened.
+        """
+        time, inside = F.col(self._dated_by), F.lit(True)
+        if since is not None:
+            inside &= (time >= _in_utc(since)) & (F.col("date") >= _in_utc(since).date())
+        if until is not None:
+            inside &= (time < _in_utc(until)) & (F.col("date") <= (_in_utc(until) - datetime.resolution).date())
+        return self._read_where(inside)
 
     def read_folder(self, folder: Folder) -> DataFrame:
         """The rows in one folder, such as the commit that ``append`` or ``replace`` returned."""
@@ -122,8 +152,8 @@ class Table:
     def append(self, rows: DataFrame, number: int | None = None) -> Folder | None:
         """Add rows and return their folder. No rows publish nothing, nor does a repeated ``number``."""
         return self.commits.publish(
-            lambda folder: self._write(rows, folder),
-            full=False,
+            lambda folder: self.write(rows, folder),
+            kind=PART,
             number=number,
             is_empty=lambda folder: self.read_folder(folder).isEmpty(),
         )
@@ -134,36 +164,95 @@ class Table:
         ``regroup`` is for rows whose dates are scattered over all tasks. It costs a shuffle, which
         gathers each date into large files and splits a date that is too big for one task.
         """
-        return self.commits.publish(lambda folder: self._write(rows, folder, regroup), number=number)
+        return self.commits.publish(lambda folder: self.write(rows, folder, regroup), number=number)
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(*(name for name in rows.columns if name not in self.columns))
+    def replace_dates(self, rows: DataFrame, *, regroup: bool = False) -> Folder:
+        """Make ``rows`` the whole content of the dates that they hold. No other date is touched."""
+        return self.commits.publish(lambda folder: self.write(rows, folder, regroup), kind=DATES)
 
-    def _write(self, rows: DataFrame, folder: Folder, regroup: bool = False) -> None:
+    def lay_out(self, file_bytes: int) -> list[str]:
+        """Merge each date's files into files of about that size, and return the dates that were rewritten.
+
+        A date that has not changed since it was last laid out stays as it is.
+        """
+        sizes, untidy, replaced = Counter(), set(), set()
+        for commit in reversed(self.commits.in_force()):
+            folder = self.commits.folder(commit)
+            live = set(folder.names()) - replaced
+            sizes.update({name: folder.child(name).size() for name in live})
+            untidy |= set() if folder.child(_LAID_OUT).exists() else live
+            replaced |= live if commit.kind == DATES else set()
+        files = {name.removeprefix("date="): math.ceil(sizes[name] / file_bytes) for name in sorted(untidy)}
+
+        def write(folder: Folder) -> None:
+            date = F.expr(f"string({utc_date(self._dated_by)})")
+            file = F.pmod(F.xxhash64(*self.columns), constant(files, "map<string, long>")[date])
+            # Spare tasks make it rare that two files of a date fall to one task, which would merge them.
+            self.write(self.read_dates(*files).repartition(4 * sum(files.values()), date, file), folder)
+            folder.child(_LAID_OUT).make()
+
+        if files:
+            self.commits.publish(write, kind=DATES)
+        return list(files)
+
+    def write(self, rows: DataFrame, folder: Folder, regroup: bool = False) -> None:
+        """Fill the folder of a commit that is being published."""
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self.columns.items()))
         writer = rows.write
         if self._dated_by is not None:
             dated = derive(rows, date=utc_date(self._dated_by))
-            writer = (dated.hint("rebalance", "date") if regroup else dated).write.partitionBy("date")
+            grouped = dated.hint("rebalance", "date") if regroup else dated
+            writer = grouped.sortWithinPartitions("date", *self._sorted_by).write.partitionBy("date")
         with defaults(rows.sparkSession, _PARQUET_SETTINGS):
             writer.parquet(folder.location)
 
+    def _live_paths(self, commits: Sequence[Commit]) -> list[str]:
+        """The folders to read. A commit is taken apart only if a later one has replaced some of its dates."""
+        paths, replaced = [], set()
+        for commit in reversed(commits):
+            dates = set(self.commits.folder(commit).names()) if replaced or commit.kind == DATES else set()
+            paths += [f"{commit.name}/{date}" for date in dates - replaced] if dates & replaced else [commit.name]
+            replaced |= dates if commit.kind == DATES else set()
+        return sorted(paths)
+
+    def _read_where(self, condition: Column) -> DataFrame:
+        return self._declared(self.scan(self.commits.in_force()).where(condition))
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(*(name for name in rows.columns if name not in self.columns))
+
 
 class KeyedTable:
-    """A table with one row per key. A change costs only its own rows: readers pick the newest."""
+    """A table with one row per key. A change costs only its own rows: readers pick the newest.
 
-    def __init__(self, spark: SparkSession, location: str, columns: Columns, key: Sequence[str]):
+    That is the row written last, unless ``newest_by`` lists other expressions to compare.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        columns: Columns,
+        key: Sequence[str],
+        newest_by: str = "commit, NOT removed",
+    ):
         self.columns = columns
         self.changes = Table(spark, location, {**columns, "removed": "boolean"})
         self._key = list(key)
+        self._newest_by = newest_by
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current row of every key, optionally as of an earlier commit."""
+    def read(self, before: int | None = None, keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current row of every key, optionally as of an earlier commit.
+
+        ``keys`` is shown all versions of all rows and returns the keys wanted. Only those are merged.
+        """
         commits = self.changes.commits.in_force(before)
         rows = self.changes.scan(commits)
+        if keys is not None:
+            rows = rows.join(keys(rows), self._key, "left_semi")
         if len(commits) > 1:
             values = ", ".join(name for name in self.changes.columns if name not in self._key)
-            newest = named(newest=f"max_by(struct({values}), struct(commit, NOT removed))")
+            newest = named(newest=f"max_by(struct({values}), struct({self._newest_by}))")
             rows = rows.groupBy(*self._key).agg(*newest).select(*self._key, "newest.*")
         return rows.where("NOT removed").selectExpr(*self.columns)
 
