@@ -10,11 +10,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillguard.model.encoding import Scaling
+from tillguard.model.encoding import Labels, Scaling
 from tillguard.model.logistic import Model
 from tillguard.plans.inputs import TABLES
 from tillguard.plans.statements import statement
 from tillguard.schemas import CATEGORIES, TRANSACTIONS
+from tillguard.sources.folders import Folder
 
 START = datetime(2025, 3, 7, tzinfo=UTC)
 
@@ -60,6 +61,15 @@ def write_table(path, columns, rows):
     return str(path)
 
 
+def files(folder):
+    return sorted(file for file in Path(folder).rglob("*") if file.is_file())
+
+
+def scratch_folders(spark):
+    """The names of the folders that staged tables now take up."""
+    return set(Folder(spark, spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).names())
+
+
 def message(offset, value, shard=0, **received):
     """A topic record. A dict becomes its JSON text."""
     text = json.dumps(value) if isinstance(value, dict) else value
@@ -69,7 +79,8 @@ def message(offset, value, shard=0, **received):
 def amount_model(midpoint=100.0, **settings):
     """A model whose margin is the amount minus ``midpoint``."""
     scaling = Scaling(means=[midpoint] + [0.0] * 15, stds=[1.0] * 16)
-    return Model(dict.fromkeys(CATEGORIES, []), scaling, weights=[1.0] + [0.0] * 15, intercept=0.0, **settings)
+    labels = Labels(dict.fromkeys(CATEGORIES, []))
+    return Model(labels, scaling, weights=[1.0] + [0.0] * 15, intercept=0.0, **settings)
 
 
 def dicts(rows):

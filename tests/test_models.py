@@ -14,7 +14,17 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 
 from tests.awkward_data import write_quarter_folder
-from tests.support import amount_model, assert_same_rows, dicts, only, run_sql, stated, stored_frame, tuples
+from tests.support import (
+    amount_model,
+    assert_same_rows,
+    dicts,
+    only,
+    run_sql,
+    scratch_folders,
+    stated,
+    stored_frame,
+    tuples,
+)
 from tillguard.errors import MissingLabelError, NoModelError
 from tillguard.functions.expressions import derive
 from tillguard.functions.scores import fraud_class_probability
@@ -25,6 +35,7 @@ from tillguard.model.calibration import Calibration
 from tillguard.model.challenger import Forest
 from tillguard.model.registry import Registry
 from tillguard.model.training import fit
+from tillguard.model.validation import backtest
 from tillguard.operators import quality
 from tillguard.operators.features import examples, with_features, with_side
 from tillguard.plans import inputs
@@ -216,7 +227,7 @@ def test_nothing_to_learn_from_gives_no_rows(spark, empty_folder, query):
 
 
 def test_a_saved_model_comes_back_unchanged(spark, tmp_path):
-    labels = {"channel": ["", " 😀", 'a"\\', "null"], "ip_country": [], "kyc_tier": ["\n"]}
+    labels = encoding.Labels({"channel": ["", " 😀", 'a"\\', "null"], "ip_country": [], "kyc_tier": ["\n"]})
     model = replace(amount_model(0.1 + 0.2, threshold=0.5), labels=labels, intercept=-1e-300)
     registry = Registry(spark, str(tmp_path))
     assert registry.save(model, at_least_version=7) == registry.current() == replace(model, version=7)
@@ -236,6 +247,60 @@ def test_long_label_lists_are_joined_with_the_same_result(spark, awkward_folder,
     assert_same_rows(dicts(query(spark, awkward_folder)), stated(awkward_folder, query.__name__))
 
 
+def test_a_model_of_over_a_million_labels_is_saved_reloaded_and_applied_without_scratch(spark, tmp_path):
+    size = 1_000_050
+    rows = spark.range(size + 2).selectExpr(
+        f"if(id < {size}, lpad(id, 7, '0'), 'web') AS channel", "'de' AS ip_country", "string(NULL) AS kyc_tier"
+    )
+    registry = Registry(spark, str(tmp_path))
+    registry.save(replace(amount_model(), labels=encoding.learn_labels(rows)))
+    model, before = registry.current(), scratch_folders(spark)
+    assert len(model.labels.frequent["channel"]) == encoding.INLINE_LABELS
+
+    expected = {"web": 0, "0000998": 999, "0000999": 1000, "1000049": size, "unseen": size + 1, None: size + 1}
+    scored = model.score(with_features(stored_frame(spark, [{"channel": name} for name in expected])))
+    assert dict(tuples(scored, "channel", "channel_index")) == expected
+    assert scratch_folders(spark) == before
+
+
+def test_rare_labels_change_neither_the_fit_nor_the_reloaded_scores(spark, dataset, tmp_path, monkeypatch):
+    rows, registry = examples(dataset), Registry(spark, str(tmp_path))
+    expected = dicts(fit(rows).score(rows).select("transaction_id", "margin"))
+    monkeypatch.setattr(encoding, "INLINE_LABELS", 2)
+    registry.save(fit(rows))
+    assert registry.current().labels.rare_counts
+    assert_same_rows(dicts(registry.current().score(rows)), expected)
+
+
+def test_only_the_models_in_force_are_loaded(spark, tmp_path):
+    registry = Registry(spark, str(tmp_path))
+    for _ in range(3):
+        registry.save(amount_model())
+    first, second, third = registry.in_force(0, 2**62)
+    periods = {(0, 0): [1], (first, second - 1): [1], (second, third - 1): [2], (third - 1, third): [2, 3]}
+    assert {span: [model.version for model in registry.in_force(*span).values()] for span in periods} == periods
+
+
+def test_training_reads_the_dataset_once(spark, dataset, tmp_path, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(training, "read_dataset", lambda *_, **__: dataset.mapInArrow(counted, dataset.schema))
+    training.train_and_save(spark, "counted", f"{tmp_path}/models", f"{tmp_path}/metrics")
+    assert rows_read.value == dataset.count()
+
+
+def test_the_backtest_takes_months_beyond_the_reach_of_python_dates(spark):
+    times = ["0001-01-01T00:00:00+02:00"] * 2 + ["9999-12-31T23:59:59-05:00"]
+    rows = [{"timestamp": time, "is_fraud": place % 2} for place, time in enumerate(times)]
+    months = backtest(examples(stored_frame(spark, rows))).selectExpr("string(month_start)", "train_size", "test_size")
+    assert tuples(months) == [("+10000-01-01", 2, 1)]
+
+
 def test_tuning_marks_and_saves_the_best_setting(spark, dataset, labelled, tmp_path):
     registry = Registry(spark, str(tmp_path))
     results = dicts(training.tune_and_save(dataset, registry))

@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, frame, stored_frame, tuples
+from tests.support import at, frame, scratch_folders, stored_frame, tuples
 from tillguard.errors import InputError, StorageError
 from tillguard.schemas import TRANSACTIONS
 from tillguard.sources import commits, scratch, tables
@@ -65,7 +65,7 @@ def test_a_run_retires_only_its_own_old_commits(spark, tmp_path):
     later_run = Commits(spark, str(tmp_path))
     for _ in range(commits.KEPT_GENERATIONS + 5):
         later_run.publish(make_folder)
-    kept = [commits.Commit(number, True).name for number in (0, *range(6, commits.KEPT_GENERATIONS + 6))]
+    kept = [commits.Commit(number, commits.FULL).name for number in (0, *range(6, commits.KEPT_GENERATIONS + 6))]
     assert sorted(folder.name for folder in tmp_path.iterdir()) == kept
 
 
@@ -74,7 +74,36 @@ def test_one_date_is_read_without_opening_the_others(spark, tmp_path):
     table.replace(stored_frame(spark, [{"inserted_at": at(microseconds=-1)}, {"inserted_at": at()}]), regroup=True)
     for other_date in tmp_path.glob("*/date=2025-03-06/*.parquet"):
         other_date.write_bytes(b"made unreadable for the test")
-    assert tuples(table.read_date("2025-03-07"), "record_id") == [(2,)]
+    assert tuples(table.read_dates("2025-03-07"), "record_id") == [(2,)]
+    assert tuples(table.read_period(since=at()), "record_id") == [(2,)]
+    assert tuples(table.read_period(at(days=-5), until=at(days=-1))) == []
+
+
+def test_replaced_dates_leave_the_other_dates_and_later_rows_alone(spark, tmp_path):
+    table = Table(spark, str(tmp_path), TRANSACTIONS, dated_by="inserted_at")
+
+    def rows(name, *days):
+        return stored_frame(spark, [{"username": name, "inserted_at": at(days=day)} for day in days])
+
+    table.replace(rows("first", 0, 1))
+    table.append(rows("added", 1, 2))
+    table.replace_dates(rows("replaced", 1))
+    table.append(rows("later", 1))
+    assert tuples(table.read(), "inserted_at", "username") == [
+        (at(), "first"), (at(days=1), "later"), (at(days=1), "replaced"), (at(days=2), "added")
+    ]
+
+
+def test_a_writer_lists_its_folder_again_only_after_somebody_else_wrote(spark, tmp_path, monkeypatch):
+    writer, listings = Commits(spark, str(tmp_path)), []
+    writer.publish(make_folder)
+    names = writer.root.names
+    monkeypatch.setattr(writer.root, "names", lambda: listings.append(1) or names())
+    for _ in range(3):
+        writer.publish(make_folder, kind=commits.PART)
+    assert (len(writer.in_force()), len(listings)) == (4, 0)
+    Commits(spark, str(tmp_path)).publish(make_folder, kind=commits.PART)
+    assert (len(writer.in_force()), len(listings)) == (5, 1)
 
 
 def test_times_are_written_with_statistics_and_the_session_is_left_alone(spark, tmp_path):
@@ -118,3 +147,12 @@ def test_only_small_staged_rows_are_broadcast(spark, monkeypatch):
         with monkeypatch.context() as patch:
             patch.setattr(scratch, bound, 99)
             assert not scratch.fits_broadcast(staged)
+
+
+def test_scratch_is_freed_on_release_and_at_the_end_of_its_block(spark):
+    before = scratch_folders(spark)
+    with scratch.Scratch() as passing:
+        first, _ = passing.stage(spark.range(1)), passing.stage(spark.range(2))
+        passing.release(first, spark.range(3))
+        assert len(scratch_folders(spark) - before) == 1
+    assert scratch_folders(spark) == before

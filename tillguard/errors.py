@@ -13,8 +13,8 @@ class MissingLabelError(InputError):
     """The training rows do not hold both fraudulent and legitimate payments."""
 
 
-class TooManyCategoriesError(InputError):
-    """The category columns hold more distinct values than a saved model can list."""
+class LostRecordsError(InputError):
+    """A topic lacks offsets that the stream has not read, and it was told not to go on without them."""
 
 
 class NoModelError(TillguardError):

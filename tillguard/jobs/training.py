@@ -4,6 +4,7 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tillguard.errors import MissingLabelError
 from tillguard.functions.expressions import derive, named
@@ -13,8 +14,8 @@ from tillguard.model.registry import Registry
 from tillguard.model.training import fit
 from tillguard.model.validation import cross_validate
 from tillguard.operators.cases import SETTLED
-from tillguard.operators.features import TEST_SIDE, TRAIN_SIDE, examples, with_features
-from tillguard.operators.quality import CONFUSION, class_balance, full_evaluation, ranking_areas
+from tillguard.operators.features import TEST_SIDE, TRAIN_SIDE, examples, feature_rows, with_features
+from tillguard.operators.quality import CONFUSION, class_balance, full_evaluation, label_counts, ranking_areas
 from tillguard.policy import LABELLED, PENDING_CASE
 from tillguard.schemas import METRICS
 from tillguard.session import cached, side_by_side
@@ -41,7 +42,10 @@ TUNING_REPORT = {
 
 
 def _balance(labelled: DataFrame, what: str = "the dataset") -> Row:
-    balance = class_balance(labelled).first()
+    return _with_both_labels(class_balance(labelled).first(), what)
+
+
+def _with_both_labels(balance: Row, what: str) -> Row:
     if not balance.fraud_count or not balance.legit_count:
         raise MissingLabelError(
             f"{what} holds {balance.fraud_count} fraudulent and {balance.legit_count} legitimate "
@@ -61,28 +65,31 @@ def _next_ids(history: Table) -> Row:
 
 
 def train_and_save(
-    spark: SparkSession, dataset: str, models: str, metrics: str, unlabelled: str | None = None
+    spark: SparkSession,
+    dataset: str,
+    models: str,
+    metrics: str,
+    unlabelled: str | None = None,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Train on 80% of the labelled payments, test on the rest, and save the model and its record.
 
-    Payments without a 0 or 1 label are counted and left out, and written to ``unlabelled`` if that
-    is given. Returns one row with the columns of ``RUN_REPORT``.
+    The dataset is read once. Payments without a 0 or 1 label are counted and left out, and if ``unlabelled``
+    is given, a second read writes them there. Broken CSV lines go to ``quarantine``, as in ``read_dataset``.
+    Returns one row with the columns of ``RUN_REPORT``.
     """
-    payments, history = read_dataset(spark, dataset), Table(spark, metrics, METRICS)
-    labelled = examples(payments)
-    train = labelled.where(TRAIN_SIDE)
-    steps = [
-        partial(_balance, train, f"the training side of {dataset}"),
-        class_balance(payments).first,
-        partial(_next_ids, history),
-    ]
-    if unlabelled is not None:
-        set_aside = payments.where(f"({LABELLED}) IS NOT TRUE")
-        steps.append(partial(Table(spark, unlabelled, dict(payments.dtypes)).replace, set_aside))
-    train_balance, balance, ids, *_ = side_by_side(spark, steps)
-
-    model = fit(train)
-    test = _test(model, labelled).first()
+    payments, history = read_dataset(spark, dataset, quarantine=quarantine), Table(spark, metrics, METRICS)
+    with cached(feature_rows(payments).drop("transaction_id", "event_time")) as rows:
+        balances = rows.agg(*(F.struct(*named(**label_counts(among))) for among in (TRAIN_SIDE, "true")))
+        steps = [balances.first, partial(_next_ids, history)]
+        if unlabelled is not None:
+            set_aside = payments.where(f"({LABELLED}) IS NOT TRUE")
+            steps.append(partial(Table(spark, unlabelled, dict(payments.dtypes)).replace, set_aside))
+        (train_balance, balance), ids, *_ = side_by_side(spark, steps)
+        _with_both_labels(train_balance, f"the training side of {dataset}")
+
+        model = fit(rows.where(LABELLED).where(TRAIN_SIDE))
+        test = _test(model, rows.where(LABELLED)).first()
     model = Registry(spark, models).save(model, at_least_version=ids.version)
 
     run = {"run_id": ids.run_id, "version": model.version, "algorithm": ALGORITHM}
@@ -93,10 +100,10 @@ def train_and_save(
     return report
 
 
-def evaluate_saved(spark: SparkSession, dataset: str, models: str) -> DataFrame:
-    """One row: the current model's quality on the held-out side of the dataset. Nothing is changed."""
+def evaluate_saved(spark: SparkSession, dataset: str, models: str, quarantine: str | None = None) -> DataFrame:
+    """One row: the current model's quality on the held-out side of the dataset. The model stays as it is."""
     model = Registry(spark, models).current()
-    labelled = examples(read_dataset(spark, dataset))
+    labelled = examples(read_dataset(spark, dataset, quarantine=quarantine))
     quality = derive(_test(model, labelled), version=f"{model.version}L")
     return quality.withColumn("total_count", labelled.groupBy().count().scalar())
 

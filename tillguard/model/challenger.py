@@ -10,17 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillguard.functions.scores import fraud_class_probability
 from tillguard.model.encoding import Labels, learn_labels, with_indexes
 from tillguard.model.training import with_vector
-from tillguard.schemas import CATEGORIES, MODEL_INPUTS
+from tillguard.schemas import MODEL_INPUTS
 from tillguard.session import cached
 from tillguard.sources.commits import Commits
 from tillguard.sources.folders import Folder
-from tillguard.sources.tables import one_row
 
 _LEAST_PARTITIONS = 8
 _ROWS_PER_PARTITION = 1_000_000
 
-_LABEL_LISTS = dict.fromkeys(CATEGORIES, "array<string>")
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -58,12 +55,12 @@ class Forest:
     def save(self, spark: SparkSession, location: str) -> None:
         def write(folder: Folder) -> None:
             self.trees.save(folder.child("trees").location)
-            one_row(spark, _LABEL_LISTS, self.labels).write.parquet(folder.child("labels").location)
+            self.labels.as_table(spark).write.parquet(folder.child("labels").location)
 
         Commits(spark, location).publish(write)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Forest:
         folder = Commits(spark, location).latest()
-        labels = spark.read.parquet(folder.child("labels").pattern).first().asDict()
+        labels = Labels.of(spark.read.parquet(folder.child("labels").pattern))
         return cls(labels, RandomForestClassificationModel.load(folder.child("trees").location))

@@ -1,25 +1,59 @@
 """Turning features into the model's 16 standardized inputs."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillguard.errors import TooManyCategoriesError
 from tillguard.functions.expressions import constant, derive, double, named
 from tillguard.operators.ordered import number_rows
-from tillguard.schemas import CATEGORIES, MODEL_INPUTS
+from tillguard.schemas import CATEGORIES, CATEGORY_INDEXES, MODEL_INPUTS
 from tillguard.sources.scratch import stage
+from tillguard.sources.tables import literal_rows
 
-# Per category, its values in index order. Null and unseen values take the next index.
-Labels = Mapping[str, Sequence[str]]
+# This many labels of a category, the most frequent ones, are searched inside an expression.
+INLINE_LABELS = 1_000
 
-# A saved model lists its labels in one row, which limits how many there can be.
-MAX_LABELS = 1_000_000
 
-# Up to this many labels are searched inside an expression. Longer lists are joined.
-INLINE_LABELS = 1_000
+class Labels(NamedTuple):
+    """Per category, its values in index order. Null and unseen values take the index after the last.
+
+    Only the ``frequent`` values are held here. If there are more, however many, they stay in ``table``,
+    which has the form of ``category_indexes``, and ``rare_counts`` says how many each category has.
+    """
+
+    frequent: Mapping[str, Sequence[str]]
+    rare_counts: Mapping[str, int] = {}
+    table: DataFrame | None = None
+
+    @classmethod
+    def of(cls, indexes: DataFrame) -> Labels:
+        """The labels in a written table of ``category_indexes``."""
+        rows = indexes.where(f"category_index < {INLINE_LABELS} OR category IS NULL").collect()
+        frequent, rare_counts = {name: [] for name in CATEGORIES}, {}
+        for row in sorted(rows, key=lambda row: row.category_index):
+            if row.category is not None:
+                frequent[row.feature].append(row.category)
+            elif row.category_index > INLINE_LABELS:
+                rare_counts[row.feature] = row.category_index - INLINE_LABELS
+        return cls(frequent, rare_counts, indexes if rare_counts else None)
+
+    def size(self, name: str) -> int:
+        return len(self.frequent[name]) + self.rare_counts.get(name, 0)
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """All labels in the form that ``of`` reads."""
+        if self.table is not None:
+            return self.table.select(*CATEGORY_INDEXES)
+        rows = [
+            dict(zip(CATEGORY_INDEXES, (name, value, index)))
+            for name, values in self.frequent.items()
+            for index, value in enumerate([*values, None])
+        ]
+        return literal_rows(spark, CATEGORY_INDEXES, rows)
 
 
 class Scaling(NamedTuple):
@@ -51,46 +85,36 @@ def category_indexes(features: DataFrame) -> DataFrame:
     return derive(numbered, category_index="int(category_index - 1)")
 
 
-def learn_labels(features: DataFrame, limit: int = MAX_LABELS) -> Labels:
-    """The order of ``category_indexes`` as lists, for a model to carry."""
+def learn_labels(features: DataFrame) -> Labels:
+    """The order of ``category_indexes``, for a model to carry."""
     counts = _category_counts(features).where("category IS NOT NULL")
-    ordered = counts.orderBy(F.desc("row_count"), "category").limit(limit + 1).collect()
-    if len(ordered) > limit:
-        raise TooManyCategoriesError(f"{', '.join(CATEGORIES)} hold more than {limit} distinct values")
-    return {name: [row.category for row in ordered if row.feature == name] for name in CATEGORIES}
-
-
-def _join_index(features: DataFrame, name: str, indexes: DataFrame) -> DataFrame:
-    """Look a category up in a table of its ``category_index`` that ends with the null category."""
-    known = indexes.selectExpr(f"category AS {name}", "category_index")
-    unseen = indexes.agg(F.max("category_index")).scalar()
-    joined = features.join(known, name, "left")
-    return joined.withColumn(f"{name}_index", F.coalesce("category_index", unseen)).drop("category_index")
+    commonest = counts.orderBy(F.desc("row_count"), "category").limit(INLINE_LABELS + 1).collect()
+    if len(commonest) > INLINE_LABELS:
+        return Labels.of(stage(category_indexes(features)))
+    return Labels({name: [row.category for row in commonest if row.feature == name] for name in CATEGORIES})
 
 
 def with_indexes(features: DataFrame, labels: Labels) -> DataFrame:
-    """Add the three index inputs."""
-    for name, values in labels.items():
-        if len(values) <= INLINE_LABELS:
-            place = F.array_position(constant(list(values), "array<string>"), F.col(name))
-            index = F.coalesce(F.pmod(place - 1, F.lit(len(values) + 1)), F.lit(len(values)))
-            features = features.withColumn(f"{name}_index", index)
-        else:
-            listed = F.posexplode(constant([*values, None], "array<string>"))
-            indexes = features.sparkSession.range(1).select(listed.alias("category_index", "category"))
-            features = _join_index(features, name, stage(indexes))
-    return features
-
-
-def with_own_indexes(features: DataFrame) -> DataFrame:
-    """Add the index inputs as learned from these very rows, however many categories they hold."""
-    try:
-        return with_indexes(features, learn_labels(features, INLINE_LABELS))
-    except TooManyCategoriesError:
-        indexes = stage(category_indexes(features))
-    for name in CATEGORIES:
-        features = _join_index(features, name, indexes.where(F.col("feature") == name))
-    return features
+    """Add the three index inputs. Only rows that hold a rare value are shuffled to look it up."""
+    indexes = {}
+    for name, values in labels.frequent.items():
+        place = F.nullif(F.array_position(constant(list(values), "array<string>"), F.col(name)), F.lit(0))
+        cannot_be_rare = F.col(name).isNull() | F.lit(name not in labels.rare_counts)
+        indexes[f"{name}_index"] = F.coalesce(place - 1, F.when(cannot_be_rare, labels.size(name)))
+    indexed = features.withColumns(indexes)
+    if labels.table is None:
+        return indexed
+
+    is_open = F.expr(" OR ".join(f"{name}_index IS NULL" for name in labels.rare_counts))
+    rows = indexed.where(is_open)
+    for name in labels.rare_counts:
+        # A value that has its index already joins under a made-up key, or a frequent one would crowd a task.
+        key = f"if({name}_index IS NULL, {name}, concat_ws(' ', {', '.join(CATEGORIES)}))"
+        rare = labels.table.where(F.col("feature") == name).selectExpr("category AS _key", "category_index AS _found")
+        joined = derive(rows, _key=key).join(rare, "_key", "left")
+        rows = derive(joined, **{f"{name}_index": f"coalesce({name}_index, _found, {labels.size(name)})"})
+        rows = rows.drop("_key", "_found")
+    return indexed.where(~is_open).unionByName(rows)
 
 
 def input_array(inputs: Sequence[str] = MODEL_INPUTS) -> Column:
@@ -111,5 +135,5 @@ def learn_scaling(rows: DataFrame, inputs: Column, width: int = len(MODEL_INPUTS
 
 def standardize(features: DataFrame) -> DataFrame:
     """Replace the 16 inputs by their standard scores over these rows."""
-    inputs = with_own_indexes(features)
+    inputs = with_indexes(features, learn_labels(features))
     return derive(inputs, **learn_scaling(inputs, input_array()).standardized())

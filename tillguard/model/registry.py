@@ -1,42 +1,30 @@
 """The table of saved models. The highest version is the current one.
 
 Saving adds a row in one atomic commit, so a reader finds either the old model or the complete new
-one, and earlier versions stay available for comparison and rollback.
+one, and earlier versions stay available for comparison and rollback. A model with more labels than
+are searched inline lists only those in its row, and keeps all of them in a table inside its commit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillguard.errors import NoModelError
 from tillguard.functions.expressions import derive, named
-from tillguard.model.encoding import Scaling
+from tillguard.model import encoding
+from tillguard.model.encoding import Labels, Scaling
 from tillguard.model.logistic import Model, triage
 from tillguard.operators.features import with_features
 from tillguard.schemas import CATEGORIES, MODELS
+from tillguard.sources.commits import PART, Commit
+from tillguard.sources.folders import Folder
 from tillguard.sources.tables import Table, one_row
 
-
-class Release(NamedTuple):
-    """A model and when it came into force, in microseconds since the epoch."""
-
-    since: int
-    model: Model
-
-
-def _model(row: Row) -> Model:
-    return Model(
-        labels={name: row[f"{name}_labels"] for name in CATEGORIES},
-        scaling=Scaling(row.means, row.stds),
-        weights=row.weights,
-        intercept=row.intercept,
-        threshold=row.threshold,
-        version=row.version,
-    )
+# The underscore hides the table from readers of the models.
+_LABEL_TABLE = "_attached/labels"
 
 
 class Registry:
@@ -52,15 +40,29 @@ class Registry:
 
     def current(self) -> Model:
         """The model with the highest version."""
-        return _model(self._load(self._table.read().orderBy(F.desc("version")).limit(1))[0])
+        return self._load(self._table.read().orderBy(F.desc("version")).limit(1))
+
+    def model(self, version: int) -> Model:
+        return self._load(self._table.read().where(F.col("version") == version))
+
+    def models(self) -> Iterator[Model]:
+        """Every model, by rising version."""
+        versions = self._table.read().select("version").sort("version").toLocalIterator()
+        return (self.model(version) for (version,) in versions)
 
-    def releases(self) -> list[Release]:
-        """All models, one per training run, in the order in which they came into force."""
-        rows = self._load(derive(self._table.read(), since="unix_micros(saved_at)").drop("saved_at"))
-        return [Release(row.since, _model(row)) for row in sorted(rows, key=lambda row: (row.since, row.version))]
+    def in_force(self, earliest: int, latest: int) -> dict[int, Model]:
+        """The models in force between two times, by when each came into force, in microseconds since the epoch.
+
+        The first model to be released also counts as in force before that. No other model is loaded.
+        """
+        releases = self._table.read().groupBy(*named(since="unix_micros(saved_at)")).agg(F.max("version"))
+        opening = releases.agg(F.expr(f"coalesce(max(if(since <= {earliest}L, since, NULL)), min(since))")).scalar()
+        needed = releases.where((F.col("since") == opening) | F.col("since").between(earliest, latest))
+        return {since: self.model(version) for since, version in sorted(needed.collect())}
 
     def save(self, model: Model, at_least_version: int = 1) -> Model:
         """Make ``model`` the current one, and return it with the version that it was given."""
+        spark = self._table.spark
         model = replace(model, version=max((self.highest_version() or 0) + 1, at_least_version))
         values = {
             "version": model.version,
@@ -69,33 +71,54 @@ class Registry:
             "means": model.scaling.means,
             "stds": model.scaling.stds,
             "weights": model.weights,
-            **{f"{name}_labels": labels for name, labels in model.labels.items()},
+            **{f"{name}_labels": labels for name, labels in model.labels.frequent.items()},
         }
-        self._table.append(derive(one_row(self._table.spark, MODELS, values), saved_at="now()"))
-        return model
 
-    def _load(self, models: DataFrame) -> list[Row]:
-        rows = models.collect()
-        if not rows or any(row.weights is None for row in rows):
-            raise NoModelError(f"no model is saved at {self._table.location}; train one first")
-        return rows
+        def write(folder: Folder) -> None:
+            self._table.write(derive(one_row(spark, MODELS, values), saved_at="now()"), folder)
+            if model.labels.rare_counts:
+                model.labels.as_table(spark).write.parquet(folder.child(_LABEL_TABLE).location)
 
+        self._table.commits.publish(write, kind=PART, number=model.version)
+        return model
 
-def assess_as_released(messages: DataFrame, releases: Sequence[Release]) -> DataFrame:
+    def _load(self, chosen: DataFrame) -> Model:
+        """The model in a table of one row. Label lists are fetched only far enough to see whether they are long."""
+        heads = {f"{name}_labels": f"slice({name}_labels, 1, {encoding.INLINE_LABELS + 1})" for name in CATEGORIES}
+        row = derive(chosen.drop("saved_at"), **heads).first()
+        if row is None or row.weights is None:
+            raise NoModelError(f"no model is saved at {self._table.location}; train one first")
+        labels = Labels({name: row[f"{name}_labels"] for name in CATEGORIES})
+        if any(len(listed) >= encoding.INLINE_LABELS for listed in labels.frequent.values()):
+            labels = Labels.of(self._all_labels(row.version))
+        return Model(labels, Scaling(row.means, row.stds), row.weights, row.intercept, row.threshold, row.version)
+
+    def _all_labels(self, version: int) -> DataFrame:
+        """The table saved with a model, or else the lists in its row."""
+        commits = self._table.commits
+        attached = commits.folder(Commit(version, PART)).child(_LABEL_TABLE)
+        if not commits.holds_other_files() and attached.exists():
+            return self._table.spark.read.parquet(attached.pattern)
+        lists = ", ".join(f"'{name}', array_append({name}_labels, string(NULL))" for name in CATEGORIES)
+        return (
+            self._table.read()
+            .where(F.col("version") == version)
+            .selectExpr(f"stack({len(CATEGORIES)}, {lists}) AS (feature, labels)")
+            .selectExpr("feature", "posexplode(labels) AS (category_index, category)")
+        )
+
+
+def assess_as_released(messages: DataFrame, registry: Registry) -> DataFrame:
     """Score and triage each message with the model in force at its ``received_at``.
 
     Messages older than every model get the first one to be released. Only the models that these
-    messages need enter the plan, which for a streaming batch is nearly always one.
+    messages need are loaded, which for a streaming batch is nearly always one.
     """
-    in_force = dict(releases)
-    starts = sorted(in_force)
-    arrival = f"greatest(unix_micros(received_at), {starts[0]}L)"
-    span = messages.agg(*named(earliest=f"min({arrival})", latest=f"max({arrival})")).first()
-    earliest, latest = (starts[0], starts[0]) if span.earliest is None else span
+    arrival = "unix_micros(received_at)"
+    span = messages.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").first()
+    models = registry.in_force(*span)
+    changes = list(models)[1:]
+    turn = " + ".join(["0", *(f"int({arrival} >= {since}L)" for since in changes)])
     features = with_features(messages)
-    scored = [
-        in_force[start].score(features.where(f"{arrival} >= {start}L AND {arrival} < {end}L"))
-        for start, end in zip(starts, [*starts[1:], latest + 1])
-        if start <= latest and end > earliest
-    ]
+    scored = [model.score(features.where(f"{turn} = {place}")) for place, model in enumerate(models.values())]
     return triage(reduce(DataFrame.unionByName, scored))

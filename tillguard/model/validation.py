@@ -6,12 +6,13 @@ from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillguard.errors import MissingLabelError
 from tillguard.functions.expressions import derive, named
 from tillguard.functions.times import utc_date
 from tillguard.model.encoding import with_indexes
-from tillguard.model.logistic import Model
+from tillguard.model.registry import Registry
 from tillguard.model.training import Penalty, fit, fit_each
 from tillguard.operators.features import draw
 from tillguard.operators.quality import CONFUSION, ranking_areas, with_ratios
@@ -33,9 +34,9 @@ BACKTEST = {
 }
 
 
-def compare_models(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
+def compare_models(examples: DataFrame, registry: Registry) -> DataFrame:
     """Per ``version``: its quality, and its ``disagreements`` with the highest version."""
-    current = max(models, key=lambda model: model.version)
+    current, models = registry.current(), list(registry.models())
     with cached(current.score(examples).selectExpr(*FEATURES, "is_fraud", "prediction AS current")) as judged:
         verdicts = [
             model.score(judged).selectExpr("model_version AS version", "margin", "prediction", "current", "is_fraud")
@@ -85,7 +86,8 @@ def cross_validate(
 def backtest(examples: DataFrame) -> DataFrame:
     """Score each UTC month with a model of all earlier months. Cache ``examples`` first."""
     dated = derive(examples.where("event_time IS NOT NULL"), month_start=f"trunc({utc_date('event_time')}, 'month')")
-    calendar = dated.groupBy("month_start").agg(*named(size="count(*)", frauds="count_if(is_fraud = 1)"))
+    # Months travel as day numbers, because Python's dates do not reach the years 0 and 10000.
+    calendar = dated.groupBy(F.unix_date("month_start")).agg(*named(size="count(*)", frauds="count_if(is_fraud = 1)"))
 
     def score_month(start: str, train_size: int) -> DataFrame:
         model = fit(dated.where(f"month_start < {start}"))
@@ -96,7 +98,7 @@ def backtest(examples: DataFrame) -> DataFrame:
     trials, size, frauds = [], 0, 0
     for month in sorted(calendar.collect()):
         if 0 < frauds < size:
-            trials.append(partial(score_month, f"DATE'{month.month_start}'", size))
+            trials.append(partial(score_month, f"date_from_unix_date({month[0]})", size))
         size, frauds = size + month.size, frauds + month.frauds
     if not trials:
         return no_rows(examples.sparkSession, BACKTEST)

@@ -53,7 +53,11 @@ def with_side(payments: DataFrame, test_share: float = TEST_SHARE, seed: int = S
     return derive(payments, side=f"if({draw(lots, seed)} < {round(test_share * lots)}, 'test', 'train')")
 
 
+def feature_rows(dataset: DataFrame) -> DataFrame:
+    """The features, label and side of every payment, without its other columns."""
+    return with_side(with_features(dataset)).selectExpr("transaction_id", "event_time", "side", *FEATURES, "is_fraud")
+
+
 def examples(dataset: DataFrame) -> DataFrame:
-    """The features, label and side of the payments that are labelled 0 or 1."""
-    labelled = with_side(with_features(dataset)).where(LABELLED)
-    return labelled.selectExpr("transaction_id", "event_time", "side", *FEATURES, "is_fraud")
+    """The ``feature_rows`` of the payments that are labelled 0 or 1."""
+    return feature_rows(dataset).where(LABELLED)

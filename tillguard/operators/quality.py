@@ -58,18 +58,21 @@ def classification_metrics(scored: DataFrame) -> DataFrame:
     return with_ratios(scored.agg(*named(**_CONFUSION_COUNTS)))
 
 
+def label_counts(among: str = "true") -> dict[str, str]:
+    """Aggregates: how many of the matching payments are labelled fraud, labelled legitimate, or lack a usable label."""
+    fraud, legit = (f"count_if({among} AND {condition})" for condition in _LABELS.values())
+    return {
+        "total_count": f"{fraud} + {legit}",
+        "fraud_count": fraud,
+        "legit_count": legit,
+        "fraud_percent": percent(fraud, f"{fraud} + {legit}"),
+        "unlabelled_count": f"count_if({among}) - {fraud} - {legit}",
+    }
+
+
 def class_balance(payments: DataFrame) -> DataFrame:
-    """One row: how many payments are labelled fraud, labelled legitimate, or lack a usable label."""
-    fraud, legit = (f"count_if({condition})" for condition in _LABELS.values())
-    return payments.agg(
-        *named(
-            total_count=f"{fraud} + {legit}",
-            fraud_count=fraud,
-            legit_count=legit,
-            fraud_percent=percent(fraud, f"{fraud} + {legit}"),
-            unlabelled_count=f"count(*) - {fraud} - {legit}",
-        )
-    )
+    """One row with the ``label_counts`` of all payments."""
+    return payments.agg(*named(**label_counts()))
 
 
 def ranking_areas(

@@ -103,8 +103,8 @@ def feature_contributions(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved model on all labelled payments, and where it disagrees with the current one."""
-    models = [release.model for release in inputs.registry(spark, folder).releases()]
-    compared = validation.compare_models(examples(inputs.dataset(spark, folder)), models)
+    registry = inputs.registry(spark, folder)
+    compared = validation.compare_models(examples(inputs.dataset(spark, folder)), registry)
     return compared.select("version", *CONFUSION, "fraud_precision", "fraud_recall", "auc_roc", "disagreements")
 
 

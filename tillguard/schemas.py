@@ -157,6 +157,9 @@ MODELS = {
     **{f"{name}_labels": "array<string>" for name in CATEGORIES},
 }
 
+# The index of each value of each category. A category's null comes last.
+CATEGORY_INDEXES = {"feature": "string", "category": "string", "category_index": "int"}
+
 HEADLINE_METRICS = ("auc_roc", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
 
 METRICS = {
