@@ -4,8 +4,10 @@ import random
 
 import pytest
 
-from tests.support import frame, tuples
-from tillguard.operators.graph import components, nearest_sources
+from tests.support import frame, scratch_folders, tuples
+from tillguard.operators import distances
+from tillguard.operators.distances import nearest_sources
+from tillguard.operators.graph import components
 from tillguard.operators.links import sharing_groups
 
 
@@ -48,7 +50,7 @@ def test_components(spark, groups, task_links):
         assert set(nodes) == search(groups, nodes[:1]).keys()
 
 
-@pytest.mark.parametrize("task_links", [25, 150, 100_000])
+@pytest.mark.parametrize("task_links", [0, 25, 150, 100_000])
 def test_nearest_sources(spark, groups, task_links):
     sources = ["spoke7", "spoke12", "knot3", "knot40", "knot41", groups[84][0], "😀1", "alone"]
     found = nearest_sources(as_frame(spark, groups), frame(spark, {"node": "string"}, zip(sources)), task_links)
@@ -56,6 +58,16 @@ def test_nearest_sources(spark, groups, task_links):
     assert tuples(found, "node", "hops", "source") == expected
 
 
+def test_a_long_chain_takes_few_passes_and_frees_their_scratch(spark, monkeypatch):
+    chain = spark.range(9_999).selectExpr("array(string(id), string(id + 1)) AS members")
+    passes, removable, before = [], distances._removable, scratch_folders(spark)
+    monkeypatch.setattr(distances, "_removable", lambda steps, seed: passes.append(seed) or removable(steps, seed))
+    found = nearest_sources(chain, frame(spark, {"node": "string"}, [("0",)]), task_links=0)
+    assert tuples(found, "hops", "node", "source") == [(hops, str(hops), "0") for hops in range(10_000)]
+    assert len(passes) < 30
+    assert len(scratch_folders(spark) - before) <= 3
+
+
 def test_a_large_component_without_a_source_ends_the_search(spark, groups):
     found = nearest_sources(as_frame(spark, groups), frame(spark, {"node": "string"}, [("é1",)]), task_links=150)
     assert tuples(found, "node", "hops", "source") == [("é1", 0, "é1"), ("😀1", 1, "é1")]

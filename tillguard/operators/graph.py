@@ -1,31 +1,19 @@
-"""Connected components and distances in a graph given as small groups of linked nodes.
+"""Connected components of a graph that is given as small groups of linked nodes.
 
 ``groups`` has one array column, ``members``, of bounded length. All members of a group are one link
 apart, but the pairs are never spelt out. The sides of every join on nodes are staged tables or
 freshly keyed, which lets adaptive execution split the partition of a node with very many links.
 """
 
-import math
-from collections import defaultdict
-from functools import reduce
-from itertools import chain, repeat
-
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillguard.functions.expressions import derive, named
-from tillguard.sources.scratch import stage
+from tillguard.functions.expressions import named
+from tillguard.sources.scratch import Scratch, stage
 
 # The links that one task follows in memory. Anything larger is worked on with joins.
 TASK_LINKS = 100_000
 
-# A long chain hardly shrinks by steps. What they fail to break up gets this many times the room.
-_ROOM_FACTORS = (1, 4, 16)
-
-# Breadth-first steps taken in large components before looking at what is left of them.
-_STEPS_BETWEEN_SPLITS = 4
-
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's leader: whichever of itself and its neighbours draws the lowest lot."""
@@ -68,81 +56,14 @@ def components(groups: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     of passes grows with the logarithm of the graph's size and not with its diameter.
     """
     edges = groups.selectExpr("members[0] AS a", "explode(members) AS b").where("a != b")
-    passes = []
+    passes, scratch = [], Scratch()
     while not passes or edges.count() > task_links:
         passes.append(stage(_leaders(edges, seed=len(passes))))
-        edges = stage(_contract(edges, passes[-1]))
+        contracted = scratch.stage(_contract(edges, passes[-1]))
+        scratch.release(edges)
+        edges = contracted
     labels = _label_remainder(edges)
     for leaders in reversed(passes):
         known = labels.withColumnRenamed("node", "leader")
         labels = leaders.join(known, "leader", "left").select("node", *named(component="coalesce(component, leader)"))
     return labels
-
-
-def _search_in_tasks(pieces: DataFrame, level: int, tasks: int) -> DataFrame:
-    """Breadth-first search within components that fit a task. Rows hold a group or a start node."""
-
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        groups_of = defaultdict(list)
-        for members in rows["members"].dropna():
-            for node in members:
-                groups_of[node].append(members)
-        starts = rows.dropna(subset="node")
-        frontier = dict(zip(starts["node"], starts["source"]))
-        seen, found, hops = set(frontier), [], level
-        while frontier:
-            offers = {}
-            for node, source in frontier.items():
-                for other in (other for members in groups_of[node] for other in members):
-                    if other not in seen:
-                        offers[other] = min(offers.get(other, source), source)
-            frontier, hops = offers, hops + 1
-            seen.update(frontier)
-            found += [(node, source, hops) for node, source in frontier.items()]
-        return pd.DataFrame(found, columns=["node", "source", "hops"])
-
-    shares = derive(pieces, task=f"pmod(xxhash64(component), {tasks})").drop("component")
-    return shares.groupBy("task").applyInPandas(search, "node string, source string, hops int")
-
-
-def _advance(groups: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One breadth-first step with joins: the groups still unreached, and the new frontier."""
-    memberships = groups.selectExpr("members", "explode(members) AS node")
-    nearest = named(source="min(source)")
-    offers = stage(memberships.join(frontier, "node", "left").groupBy("members").agg(*nearest))
-    offered = offers.where("source IS NOT NULL").selectExpr("explode(members) AS node", "source")
-    reached = offered.groupBy("node").agg(*nearest).join(frontier, "node", "left_anti")
-    return offers.where("source IS NULL").select("members"), stage(reached)
-
-
-def nearest_sources(groups: DataFrame, sources: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
-    """For every node that can reach a ``node`` of ``sources``: the ``hops`` to the nearest ``source``.
-
-    Of equally near sources the least is named. Searching step by step would take one Spark job per
-    hop of the longest chain. So components that fit a task are searched there, all side by side.
-    Larger ones take a few steps with joins, which breaks them up, and the rest is sorted out anew.
-    """
-    cores = groups.sparkSession.sparkContext.defaultParallelism
-    frontier, level = sources.selectExpr("node", "node AS source"), 0
-    found = [derive(frontier, hops="0")]
-    for factor in chain(_ROOM_FACTORS, repeat(_ROOM_FACTORS[-1])):
-        room = factor * task_links
-        entries = derive(groups, node="members[0]").unionByName(frontier, allowMissingColumns=True)
-        placed = entries.join(components(groups, task_links), "node")
-        pieces = stage(derive(placed, node="if(members IS NULL, node, NULL)"))
-        sizes = pieces.groupBy("component").agg(*named(links="sum(array_size(members))", starts="count(node)"))
-        links, largest = sizes.agg(F.sum("links"), F.max("links")).first()
-        tasks = max(cores, math.ceil((links or 0) / task_links))
-        if (largest or 0) <= room:
-            found.append(_search_in_tasks(pieces, level, tasks))
-            break
-
-        large = stage(sizes.where(F.col("links") > room))
-        found.append(_search_in_tasks(pieces.join(large, "component", "left_anti"), level, tasks))
-        rest = pieces.join(large.where("starts > 0"), "component", "left_semi")
-        groups = rest.where("members IS NOT NULL").select("members")
-        frontier = rest.where("members IS NULL").select("node", "source")
-        for _ in range(_STEPS_BETWEEN_SPLITS):
-            (groups, frontier), level = _advance(groups, frontier), level + 1
-            found.append(derive(frontier, hops=str(level)))
-    return reduce(DataFrame.unionByName, found)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillguard.functions.expressions import named
-from tillguard.operators.graph import components, nearest_sources
+from tillguard.operators.distances import nearest_sources
+from tillguard.operators.graph import components
 from tillguard.operators.ordered import OrderedGroups, group_min, group_sum
 from tillguard.sources.scratch import stage
 
