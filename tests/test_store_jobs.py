@@ -1,12 +1,17 @@
 """The jobs that maintain the store write what they promise, and a rerun does no harm."""
 
+from itertools import groupby
+
 import pytest
 
-from tests.support import assert_same_rows, dicts, only, stated, tuples
+from tests.support import assert_same_rows, at, dicts, files, frame, only, stated, stored_frame, tuples
+from tillguard.errors import InputError
 from tillguard.jobs import store as jobs
 from tillguard.jobs.store import Store
+from tillguard.operators import cases
 from tillguard.plans import inputs
-from tillguard.schemas import TRANSACTIONS
+from tillguard.plans.store.queries import lay_out_store
+from tillguard.schemas import DECISIONS, TRANSACTIONS
 from tillguard.sources import scratch
 
 REVIEW_STATE = ("action", "case_status", "reviewed_by", "reviewed_at")
@@ -22,10 +27,6 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path))
 
 
-def files(folder):
-    return sorted(file for file in folder.rglob("*") if file.is_file())
-
-
 def test_initializing_splits_the_rows_and_is_done_once(spark, awkward_folder, stored, store, tmp_path):
     metrics = inputs.metrics(spark, awkward_folder)
     sizes = only(jobs.initialize(stored, metrics, str(tmp_path)))
@@ -91,3 +92,70 @@ def test_a_backfill_adds_new_payments_once(spark, awkward_folder, stored, store,
     written = files(tmp_path)
     assert jobs.backfill(records, model, store).isEmpty()
     assert files(tmp_path) == written
+
+
+def pending_cases(spark, **days):
+    case = {"prediction": 1, "action": "pending_review", "case_status": "pending"}
+    return stored_frame(spark, [case | {"transaction_id": name, "inserted_at": at(days=day)} for name, day in days.items()])
+
+
+def test_a_review_rewrites_only_the_dates_that_it_changes(spark, store, tmp_path):
+    store.transactions.replace(pending_cases(spark, a=0, b=1, c=1))
+    log, before = frame(spark, DECISIONS, [(1, "b", "dismiss", None, "kim", at(days=2))]), files(tmp_path)
+    jobs.review_log(log.limit(0), store)
+    assert files(tmp_path) == before
+
+    jobs.review_log(log, store)
+    written = files(tmp_path)
+    assert {file.parent.name for file in set(written) - set(before) if file.suffix == ".parquet"} == {"date=2025-03-08"}
+    assert tuples(store.payments(), "transaction_id", "action", "case_status") == [
+        ("a", "pending_review", "pending"), ("b", "dismissed", "false_positive"), ("c", "pending_review", "pending")
+    ]
+    jobs.review_log(log, store)
+    assert files(tmp_path) == written
+
+
+def test_one_case_is_decided_without_a_log(spark, store):
+    store.transactions.replace(pending_cases(spark, a=0, b=1))
+    jobs.decide(store, "a", "block", reviewer="kim")
+    jobs.decide(store, "a", "set_status", "under_review")
+    decided = only(store.payments().where("reviewed_at IS NOT NULL"))
+    assert [decided[name] for name in ("transaction_id", *REVIEW_STATE[:3])] == ["a", "blocked", "under_review", "analyst"]
+    assert tuples(store.outbox.read(), "transaction_id", "kind") == [("a", "block")]
+    with pytest.raises(InputError, match="unknown transaction"):
+        jobs.decide(store, "absent", "block")
+
+
+def test_laying_out_merges_small_files_and_redoes_only_changed_dates(spark, store):
+    table = store.transactions
+    for _ in range(3):
+        table.append(pending_cases(spark, a=0, b=1, c=1))
+    rows = tuples(table.read())
+    assert table.lay_out(2**20) == ["2025-03-07", "2025-03-08"]
+    assert (tuples(table.read()), len(table.read().inputFiles())) == (rows, 2)
+    assert table.lay_out(2**20) == []
+
+    table.append(pending_cases(spark, **{f"late{n}": 1 for n in range(40)}))
+    assert table.lay_out(5000) == ["2025-03-08"]
+    assert table.read().count() == 49
+    assert len(table.read().inputFiles()) > 2
+
+
+def test_laid_out_files_keep_every_row_in_order_of_prediction(spark, awkward_folder, empty_folder, stored):
+    placed = lay_out_store(spark, awkward_folder)
+    kept = [name for name in placed.columns if name in TRANSACTIONS]
+    assert tuples(placed, *kept) == tuples(stored, *kept)
+    rows = tuples(placed, "insert_date", "file_number", "row_in_file", "prediction", "inserted_at")
+    for (date, number), own in groupby(rows, key=lambda row: row[:2]):
+        _, _, places, predictions, times = zip(*own)
+        assert (number, places, {time.date() for time in times}) == (1, tuple(range(1, len(places) + 1)), {date})
+        assert list(predictions) == sorted(predictions, key=lambda value: (value is not None, value))
+    assert lay_out_store(spark, empty_folder).isEmpty()
+
+
+@pytest.mark.parametrize("limit", [1200, None])
+def test_queues_of_any_length(spark, limit):
+    rows = [{"prediction": 1, "case_status": "pending" if n % 6 else None} for n in range(1, 1501)]
+    listed = tuples(cases.queues(stored_frame(spark, rows), limit), "queue_name", "ordinal", "record_id")
+    newest = {"all": range(1500, 0, -1), "pending": [n for n in range(1500, 0, -1) if n % 6]}
+    assert listed == [(name, *entry) for name, ids in newest.items() for entry in enumerate(ids[:limit], 1)]

@@ -4,23 +4,30 @@ A job takes the rows that it starts from as a DataFrame, usually ``store.transac
 publishes its result in a single commit. A job that stops halfway leaves the store as it was.
 """
 
+import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillguard.errors import InputError
 from tillguard.functions.expressions import derive, named
+from tillguard.functions.times import utc_date
 from tillguard.jobs.ingest import quarantine_rejected
 from tillguard.model import logistic
 from tillguard.operators import decisions as review
 from tillguard.operators import uniqueness
 from tillguard.operators.monitoring import FLAGGED_COUNT
 from tillguard.operators.notices import notices_for
+from tillguard.operators.search import possibly_among
 from tillguard.schemas import DECISIONS, METRICS, NOTIFICATIONS, OUTBOX, REJECTED_MESSAGES, TRANSACTIONS
 from tillguard.session import side_by_side
 from tillguard.sources import messages
-from tillguard.sources.scratch import fits_broadcast, stage
-from tillguard.sources.tables import Table
+from tillguard.sources.scratch import Scratch, broadcast_if_small, fits_broadcast, stage
+from tillguard.sources.tables import Table, one_row
+
+# The size at which the files of a laid-out store are aimed.
+FILE_BYTES = 256 * 2**20
 
 NOT_REVIEWED = {"reviewed_by": "string(NULL)", "reviewed_at": "timestamp(NULL)"}
 
@@ -30,7 +37,10 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.transactions = Table(spark, f"{location}/transactions", TRANSACTIONS, dated_by="inserted_at")
+        self.location = location
+        self.transactions = Table(
+            spark, f"{location}/transactions", TRANSACTIONS, dated_by="inserted_at", sorted_by=["prediction"]
+        )
         self.metrics = Table(spark, f"{location}/metrics", METRICS)
         self.outbox = Table(spark, f"{location}/outbox", OUTBOX)
         self.duplicates = Table(spark, f"{location}/duplicates", TRANSACTIONS)
@@ -39,6 +49,16 @@ class Store:
             spark, f"{location}/rejected_decisions", {**DECISIONS, "reject_reason": "string"}
         )
 
+    def payments(self) -> DataFrame:
+        """The stored payments. Fails if the location holds no store."""
+        if not self.transactions.exists():
+            raise InputError(f"there is no store at {self.location}")
+        return self.transactions.read()
+
+    def highest_record_id(self) -> int:
+        """The greatest record id in use, also among the duplicates that were set aside."""
+        return uniqueness.highest_record_id(self.transactions.read().unionByName(self.duplicates.read()))
+
     def notification_log(self) -> DataFrame:
         """The outbox in the form of a notification log. A decision has at most one notice."""
         return self.outbox.read().withColumnRenamed("decision_id", "notice_id").selectExpr(*NOTIFICATIONS)
@@ -62,32 +82,48 @@ def initialize(stored: DataFrame, metrics: DataFrame, location: str) -> DataFram
     Tables that are there already stay as they are, so a second run only finishes the first.
     """
     store = Store(stored.sparkSession, location)
+    fill(store, stored, metrics)
+    return store.sizes()
+
+
+def fill(store: Store, stored: DataFrame, metrics: DataFrame) -> None:
+    """Write those of the tables of ``initialize`` that the store lacks."""
     contents = {store.metrics: metrics}
     if not (store.transactions.exists() and store.duplicates.exists()):
-        repeats = stage(uniqueness.repeated_records(stored))
+        repeats = broadcast_if_small(stage(uniqueness.repeated_records(stored)))
         contents[store.transactions] = stored.join(repeats, "record_id", "left_anti")
         contents[store.duplicates] = stored.join(repeats, "record_id", "left_semi")
     missing = [partial(table.replace, rows, regroup=True) for table, rows in contents.items() if not table.exists()]
     side_by_side(store.spark, missing)
-    return store.sizes()
 
 
 def apply_decisions(stored: DataFrame, decisions: DataFrame, store: Store) -> None:
-    """Publish ``stored`` with the decisions merged in, and set aside those that do not apply."""
-    effects = stage(review.net_effects(stored, decisions))
-    # Few effects are sent to every task, and the store's files are rewritten as they lie. Many take
-    # a shuffle on the record id, after which the dates have to be gathered again.
-    few = fits_broadcast(effects)
-    updated = review.apply_effects(stored, F.broadcast(effects) if few else effects)
-    unapplied = review.unapplied(decisions, effects)
-    newly_unapplied = unapplied.join(store.rejected_decisions.read(), "decision_id", "left_anti")
-    side_by_side(
-        store.spark,
-        [
-            partial(store.transactions.replace, updated, regroup=not few),
-            partial(store.rejected_decisions.append, newly_unapplied),
-        ],
-    )
+    """Merge the decisions into the store, and set aside those that do not apply.
+
+    ``stored`` is the store's content, or for a new store the rows that it starts from. A store that exists
+    is rewritten only on the insertion dates where something changes, so an empty or repeated log writes nothing.
+    """
+    with Scratch() as scratch:
+        effects = scratch.stage(review.net_effects(stored, decisions))
+        # Few effects are sent to every task, and the store's files are rewritten as they lie. Many take
+        # a shuffle on the record id, after which the dates have to be gathered again.
+        few = fits_broadcast(effects)
+        sent = F.broadcast(effects) if few else effects
+
+        def publish() -> None:
+            table = store.transactions
+            if not table.exists():
+                table.replace(review.apply_effects(stored, sent), regroup=not few)
+            elif dates := _insertion_dates(review.changed_by(stored, sent)):
+                table.replace_dates(review.apply_effects(table.read_dates(*dates), sent), regroup=not few)
+
+        unapplied = review.unapplied(decisions, effects)
+        newly_unapplied = unapplied.join(store.rejected_decisions.read(), "decision_id", "left_anti")
+        side_by_side(store.spark, [publish, partial(store.rejected_decisions.append, newly_unapplied)])
+
+
+def _insertion_dates(payments: DataFrame) -> list[str]:
+    return [date for (date,) in payments.selectExpr(f"string({utc_date('inserted_at')})").distinct().collect()]
 
 
 def queue_notices(stored: DataFrame, decisions: DataFrame, store: Store) -> None:
@@ -98,6 +134,25 @@ def queue_notices(stored: DataFrame, decisions: DataFrame, store: Store) -> None
     store.outbox.append(notices_for(stored, decisions).join(store.outbox.read(), "decision_id", "left_anti"))
 
 
+def review_log(decisions: DataFrame, store: Store) -> None:
+    """Queue the customer notices for a log of decisions, and then apply it to the store."""
+    stored = store.payments()
+    queue_notices(stored, decisions, store)
+    apply_decisions(stored, decisions, store)
+
+
+def decide(
+    store: Store, transaction_id: str, decision: str, new_status: str | None = None, reviewer: str | None = None
+) -> None:
+    """Decide one case now. The decision's id is its time in microseconds. Fails if it cannot apply."""
+    now = time.time_ns() // 1000
+    values = dict(zip(DECISIONS, (now, transaction_id, decision, new_status, reviewer)))
+    log = derive(one_row(store.spark, DECISIONS, values), decided_at=f"timestamp_micros({now}L)")
+    if refused := review.unapplied(log, review.net_effects(store.payments(), log)).first():
+        raise InputError(f"cannot {decision} {transaction_id}: {refused.reject_reason.replace('_', ' ')}")
+    review_log(log, store)
+
+
 def rescore(stored: DataFrame, model: logistic.Model, store: Store) -> DataFrame:
     """Publish ``stored`` with new scores. The rows returned also hold ``old_action``."""
     rescored = logistic.rescore(stored, model)
@@ -105,16 +160,40 @@ def rescore(stored: DataFrame, model: logistic.Model, store: Store) -> DataFrame
     return rescored
 
 
+def _new_rows(scored: DataFrame, store: Store) -> DataFrame:
+    unseen = uniqueness.not_yet_stored(scored, store.transactions.read())
+    return uniqueness.with_record_ids(unseen, above=store.highest_record_id())
+
+
 def append_new(scored: DataFrame, store: Store) -> DataFrame:
     """Add those of the scored payments, one per id, that the store lacks, and return them."""
-    stored = store.transactions.read()
-    unseen = uniqueness.not_yet_stored(scored, stored)
-    numbered = uniqueness.with_record_ids(unseen, above=uniqueness.highest_record_id(stored))
-    added = stage(derive(numbered, inserted_at="now()"))
+    added = stage(derive(_new_rows(scored, store), inserted_at="now()"))
     store.transactions.append(added)
     return added
 
 
+def take_entries(entries: DataFrame, store: Store) -> None:
+    """Bring some of a ledger's weighted entries into the store. Taking the same ones again changes nothing.
+
+    A payment that the store lacks is added with the ledger's ``inserted_at``, by which it is known later.
+    If the ledger then withdraws it for an earlier message, the row is corrected unless it has been reviewed.
+    Rows that came from anywhere else always stay as they are.
+    """
+    table, withdrawn = store.transactions, entries.where("weight < 0")
+    standing = entries.join(withdrawn, "record_id", "left_anti").selectExpr(*TRANSACTIONS)
+    if dates := _insertion_dates(withdrawn):
+        stored = table.read_dates(*dates)
+        unreviewed = possibly_among(stored, withdrawn).where("reviewed_by IS NULL AND reviewed_at IS NULL")
+        outdated = unreviewed.selectExpr("record_id", "transaction_id", "inserted_at", "processed_at AS taken_at")
+        newer = standing.drop("record_id").join(outdated, ["transaction_id", "inserted_at"])
+        with Scratch() as scratch:
+            corrected = scratch.stage(newer.where("processed_at != taken_at").drop("taken_at"))
+            if not corrected.isEmpty():
+                others = stored.join(broadcast_if_small(corrected), "record_id", "left_anti")
+                table.replace_dates(others.unionByName(corrected))
+    table.append(_new_rows(standing, store))
+
+
 def backfill(records: DataFrame, model: logistic.Model, store: Store) -> DataFrame:
     """Score a backlog of topic records and add the payments that are new. Returns those."""
     decoded = stage(messages.without_accepted_text(messages.decode(records)))

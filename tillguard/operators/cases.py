@@ -10,11 +10,13 @@ from tillguard.functions.expressions import derive, named, total
 from tillguard.functions.reasons import REASONS, SHOWN_REASONS, fired_codes, reason_codes, reason_text
 from tillguard.functions.times import seconds_between, utc_date
 from tillguard.operators.monitoring import with_display_text
-from tillguard.operators.ordered import OrderedGroups, exact_quantiles
+from tillguard.operators.ordered import OrderedGroups, exact_quantiles, number_rows
 from tillguard.operators.search import STORE_ORDER, newest
 from tillguard.policy import CASE_STATUSES, FLAGGED, LABELLED, PENDING_CASE
 
-MAX_QUEUE_LENGTH = 1000
+# Up to this length, Spark cuts a queue in every task before it shuffles. A longer one is numbered in slices.
+_SHORT_QUEUE = 1000
+_NEWEST_FIRST = ("~unix_micros(inserted_at)", "~record_id")
 
 SETTLED = "case_status IN ('confirmed', 'false_positive')"
 STATUS_OR_PENDING = "coalesce(case_status, 'pending')"
@@ -32,28 +34,34 @@ def status_counts(stored: DataFrame) -> DataFrame:
     return cases.unionAll(declared).groupBy("case_status").agg(*named(case_count="sum(cases)"))
 
 
-def queue(stored: DataFrame, status: str | None = None, limit: int = 50) -> DataFrame:
-    """The newest cases with the given status. None or ``all`` means any status."""
+def queue(stored: DataFrame, status: str | None = None, limit: int | None = 50) -> DataFrame:
+    """The newest cases with the given status, numbered in ``ordinal``. None or ``all`` means any status."""
     cases = stored.where(FLAGGED)
-    return newest(cases if status in (None, "", "all") else cases.where(F.col("case_status") == status), limit)
+    if status not in (None, "", "all"):
+        cases = cases.where(F.col("case_status") == status)
+    if limit is not None and limit <= _SHORT_QUEUE:
+        return newest(cases, limit)
+    return _heads(cases, [], limit).select("ordinal", *stored.columns)
 
 
-def queues(stored: DataFrame, limit: int = 50) -> DataFrame:
+def queues(stored: DataFrame, limit: int | None = 50) -> DataFrame:
     """The queue of every declared status and the overall one, told apart by ``queue_name``.
 
-    The store is read once, because the newest cases overall are among the newest of some status.
-    Spark applies a limit on the row number before it shuffles, up to a length of 1,000.
+    The newest cases overall are among the newest of some status, so they are taken from those.
     """
-    if limit > MAX_QUEUE_LENGTH:
-        raise ValueError(f"ask for queues longer than {MAX_QUEUE_LENGTH} one at a time")
-    place = F.row_number().over(Window.partitionBy("queue_name").orderBy(*map(F.desc, STORE_ORDER)))
+    declared_status = f"if(case_status IN {CASE_STATUSES}, case_status, NULL)"
+    by_status = _heads(derive(stored.where(FLAGGED), queue_name=declared_status), ["queue_name"], limit)
+    entries = derive(by_status.drop("ordinal"), queue_name="explode(array(queue_name, 'all'))")
+    return _heads(entries.where("queue_name IS NOT NULL"), ["queue_name"], limit)
 
-    def heads(cases: DataFrame) -> DataFrame:
-        return cases.withColumn("ordinal", place).where(F.col("ordinal") <= limit)
 
-    declared_status = f"if(case_status IN {CASE_STATUSES}, case_status, NULL)"
-    by_status = heads(derive(stored.where(FLAGGED), queue_name=declared_status))
-    return heads(derive(by_status, queue_name="explode(array(queue_name, 'all'))").where("queue_name IS NOT NULL"))
+def _heads(cases: DataFrame, keys: Sequence[str], limit: int | None) -> DataFrame:
+    if limit is not None and limit <= _SHORT_QUEUE:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, STORE_ORDER)))
+        numbered = cases.withColumn("ordinal", place)
+    else:
+        numbered = number_rows(cases, keys, _NEWEST_FIRST, "ordinal")
+    return numbered if limit is None else numbered.where(F.col("ordinal") <= limit)
 
 
 def with_reasons(cases: DataFrame) -> DataFrame:
@@ -74,6 +82,30 @@ def with_details(cases: DataFrame) -> DataFrame:
     return derive(shown, case_label="concat_ws(' | ', transaction_id, username, amount_text)")
 
 
+def worklist(stored: DataFrame, status: str | None = "pending", limit: int | None = 30) -> DataFrame:
+    """A queue as analysts see it: each case with its reasons and details."""
+    return with_details(queue(stored, status, limit)).selectExpr(
+        "ordinal",
+        "record_id",
+        "transaction_id",
+        "username",
+        "email",
+        "channel",
+        "country",
+        "amount_text",
+        "probability_text",
+        "action_text",
+        "reason_codes",
+        "risk_text",
+        "ip_risk_text",
+        "device_trust_text",
+        "txn_velocity_1h",
+        "txn_velocity_24h",
+        "chargeback_history_count",
+        "case_label",
+    )
+
+
 def reason_outcomes(stored: DataFrame) -> DataFrame:
     """Per reason, how often it fires, is shown, and ends in confirmed fraud or a false alarm."""
     fired = stored.where(FLAGGED).selectExpr(

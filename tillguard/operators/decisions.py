@@ -73,6 +73,13 @@ def apply_effects(stored: DataFrame, effects: DataFrame) -> DataFrame:
     return with_review_state(stored.join(effects.drop("transaction_id"), "record_id", "left"))
 
 
+def changed_by(stored: DataFrame, effects: DataFrame) -> DataFrame:
+    """The stored rows whose review state the ``net_effects`` would alter."""
+    state = "struct(action, case_status, reviewed_by, reviewed_at)"
+    affected = derive(stored.join(effects.drop("transaction_id"), "record_id"), earlier=state)
+    return with_review_state(affected).where(f"NOT earlier <=> {state}").drop("earlier")
+
+
 def unapplied(decisions: DataFrame, effects: DataFrame) -> DataFrame:
     """The distinct decisions that changed nothing, each with its ``reject_reason``."""
     checked = derive(decisions, reject_reason=_FLAW)

@@ -32,25 +32,33 @@ def case_queues(spark: SparkSession, folder: str) -> DataFrame:
 
 def case_review_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """The 30 newest pending cases with their reasons and details."""
-    return cases.with_details(cases.queue(inputs.stored(spark, folder), "pending", 30)).selectExpr(
-        "ordinal",
+    return cases.worklist(inputs.stored(spark, folder))
+
+
+def work_review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Set up a store, apply all decisions to it, and compare its queue of pending cases before and after."""
+    worked = store.Store(spark, inputs.workspace(spark))
+    store.fill(worked, inputs.stored(spark, folder), inputs.metrics(spark, folder))
+
+    def places(name: str) -> DataFrame:
+        return cases.queue(worked.payments(), "pending", limit=None).selectExpr("record_id", f"ordinal AS {name}")
+
+    before = places("ordinal_before")
+    store.apply_decisions(worked.payments(), inputs.decisions(spark, folder), worked)
+    queued = before.join(places("ordinal_after"), "record_id", "full")
+    return cases.with_reasons(worked.payments().where(FLAGGED).join(queued, "record_id")).select(
         "record_id",
         "transaction_id",
+        "ordinal_before",
+        "ordinal_after",
         "username",
-        "email",
-        "channel",
-        "country",
-        "amount_text",
-        "probability_text",
-        "action_text",
+        "amount_src",
+        "fraud_probability",
         "reason_codes",
-        "risk_text",
-        "ip_risk_text",
-        "device_trust_text",
-        "txn_velocity_1h",
-        "txn_velocity_24h",
-        "chargeback_history_count",
-        "case_label",
+        "action",
+        "case_status",
+        "reviewed_by",
+        "reviewed_at",
     )
 
 

@@ -2,7 +2,8 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillguard.jobs import reports, store
 from tillguard.operators import monitoring, search
@@ -17,6 +18,32 @@ def initialize_store(spark: SparkSession, folder: str) -> DataFrame:
     return store.initialize(inputs.stored(spark, folder), inputs.metrics(spark, folder), inputs.workspace(spark))
 
 
+def lay_out_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge a copy of the store into few files per insertion date, sorted by prediction, and show where each row lies."""
+    table = store.Store(spark, inputs.workspace(spark)).transactions
+    table.replace(inputs.stored_to_rewrite(spark, folder))
+    table.lay_out(store.FILE_BYTES)
+    rows = table.scan(table.commits.in_force()).selectExpr(
+        "*", "_metadata.file_path AS file", "_metadata.row_index + 1 AS row_in_file"
+    )
+    numbered = F.row_number().over(Window.partitionBy("date").orderBy("file")).cast("long")
+    files = rows.select("date", "file").distinct().select("file", numbered.alias("file_number"))
+    return rows.join(files, "file").selectExpr(
+        "record_id",
+        "date AS insert_date",
+        "file_number",
+        "row_in_file",
+        "transaction_id",
+        "customer_id",
+        "channel",
+        "prediction",
+        "fraud_probability",
+        "action",
+        "case_status",
+        "inserted_at",
+    )
+
+
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of stored payments and of recorded training runs."""
     return monitoring.table_sizes(inputs.stored(spark, folder), inputs.metrics(spark, folder))
