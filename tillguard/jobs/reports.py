@@ -1,10 +1,10 @@
-"""Jobs that publish the monitor, the summary report and the CSV exports."""
+"""Jobs that publish the monitor, the summary report, customer features and the CSV exports."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillguard.operators import monitoring, summary
+from tillguard.operators import cases, customers, monitoring, summary
 from tillguard.operators.alerts import recent_alerts
 from tillguard.operators.notices import NOTICE_ORDER
 from tillguard.operators.ordered import number_rows
@@ -15,6 +15,7 @@ from tillguard.sources.commits import Commits
 from tillguard.sources.exports import write_export
 from tillguard.sources.folders import Folder
 from tillguard.sources.scratch import stage
+from tillguard.sources.tables import Table
 
 EXPORT_TYPES = {"all": "true", "fraud": FLAGGED, "blocked": "action = 'blocked'"}
 
@@ -38,6 +39,7 @@ def refresh_monitor(stored: DataFrame, metrics: DataFrame, location: str) -> Non
         "transactions": monitoring.with_display_text(newest(stored, 30)).select("ordinal", *DISPLAY_COLUMNS),
         "alerts": recent_alerts(stored, 20),
         "channels": monitoring.channel_counts(stored),
+        "cases": cases.status_counts(stored),
     }
 
     def write(folder: Folder) -> None:
@@ -48,7 +50,7 @@ def refresh_monitor(stored: DataFrame, metrics: DataFrame, location: str) -> Non
 
 
 def read_panel(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """A panel of the current snapshot: ``figures``, ``transactions``, ``alerts`` or ``channels``."""
+    """A panel of the current snapshot: ``figures``, ``transactions``, ``alerts``, ``channels`` or ``cases``."""
     return spark.read.parquet(Commits(spark, location).latest().child(name).pattern)
 
 
@@ -60,6 +62,13 @@ def write_summary(stored: DataFrame, metrics: DataFrame, notices: DataFrame, loc
     return figures.drop("place")
 
 
+def write_customer_features(stored: DataFrame, location: str) -> DataFrame:
+    """Publish every payment's customer features as they stood just before it, in place of those of an earlier run."""
+    features = Table(stored.sparkSession, location, customers.CUSTOMER_FEATURES)
+    features.replace(customers.point_in_time_features(stored))
+    return features.read()
+
+
 def export_transactions(stored: DataFrame, export_type: str, destination: str, limit: int | None = None) -> str:
     """Export ``all``, ``fraud`` or ``blocked`` payments, and return the export's location.
 

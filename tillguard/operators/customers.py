@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillguard.functions.expressions import derive, named, total
+from tillguard.functions.expressions import derive, named, ratio, total
 from tillguard.functions.times import SECOND, period, plus_seconds
 from tillguard.operators.monitoring import OUTCOMES
+from tillguard.operators.ordered import OrderedGroups, max_before, sum_before
 from tillguard.policy import FLAGGED, IDLE_SECONDS
+from tillguard.schemas import TRANSACTIONS, pick
+from tillguard.sources.scratch import stage
 
 SESSIONS = {
     "customer_id": "string",
@@ -17,6 +20,16 @@ SESSIONS = {
     "total_amount": "double",
 }
 
+CUSTOMER_FEATURES = {
+    **pick(TRANSACTIONS, "record_id", "customer_id", "inserted_at", "is_fraud"),
+    "earlier_count": "bigint",
+    "earlier_flagged": "bigint",
+    "earlier_amount": "double",
+    "earlier_avg_amount": "double",
+    "known_confirmed": "bigint",
+    "known_false_positive": "bigint",
+}
+
 _CUSTOMER = "coalesce(customer_id, 'unknown')"
 
 
@@ -35,11 +48,14 @@ def risk_profiles(stored: DataFrame) -> DataFrame:
     )
 
 
-def session_pieces(stored: DataFrame, idle_seconds: int = IDLE_SECONDS, weight: str = "1") -> DataFrame:
+def session_pieces(
+    stored: DataFrame, idle_seconds: int = IDLE_SECONDS, weight: str = "1", amount: str = total("amount_src")
+) -> DataFrame:
     """Each customer's totals per fixed period of the idle time's length.
 
     No idle gap fits inside such a period, so a piece lies within one session. However busy a
     customer is, this leaves one row per period, and the tasks add them up before the shuffle.
+    ``amount`` is the aggregate that sums the money.
     """
     periods = named(customer_id=_CUSTOMER, period=period("inserted_at", idle_seconds * SECOND))
     pieces = stored.groupBy(*periods).agg(
@@ -48,13 +64,13 @@ def session_pieces(stored: DataFrame, idle_seconds: int = IDLE_SECONDS, weight:
             last_seen="max(inserted_at)",
             transaction_count=total(weight),
             fraud_count=total(weight, where=FLAGGED),
-            total_amount=total(f"{weight} * amount_src"),
+            total_amount=amount,
         )
     )
     return pieces.drop("period")
 
 
-def merge_sessions(pieces: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+def merge_sessions(pieces: DataFrame, idle_seconds: int = IDLE_SECONDS, amount: str = "sum(total_amount)") -> DataFrame:
     """Join pieces, which may overlap, into sessions. A gap of exactly the idle time is bridged."""
     timeline = Window.partitionBy("customer_id").orderBy("first_seen", "last_seen")
     reach = F.max(F.expr(plus_seconds("last_seen", idle_seconds)))
@@ -62,7 +78,7 @@ def merge_sessions(pieces: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataF
     numbered = pieces.withColumn("starts", starts).withColumn("session", F.count_if("starts").over(timeline))
     merged = numbered.groupBy("customer_id", "session").agg(
         *named(first_seen="min(first_seen)", last_seen="max(last_seen)"),
-        *named(**{name: f"sum({name})" for name in ("transaction_count", "fraud_count", "total_amount")}),
+        *named(transaction_count="sum(transaction_count)", fraud_count="sum(fraud_count)", total_amount=amount),
     )
     return merged.drop("session")
 
@@ -82,3 +98,40 @@ def active_customers(stored: DataFrame, idle_seconds: int = IDLE_SECONDS) -> Dat
     sessions = merge_sessions(session_pieces(stored, idle_seconds), idle_seconds)
     now = stored.agg(F.max("inserted_at")).scalar()
     return with_mean_amount(sessions.where(is_open(now, idle_seconds)))
+
+
+def point_in_time_features(stored: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """For every payment, its customer's session totals and known verdicts as they stood just before it.
+
+    Payments share a timeline with the starts of sessions and with the moments at which verdicts became
+    known, so nothing is joined on the customer and no payment is paired with the earlier ones.
+    """
+    payments = stored.selectExpr(
+        "record_id", f"{_CUSTOMER} AS customer_id", "inserted_at", "is_fraud", "prediction", "amount_src"
+    )
+    sessions = merge_sessions(session_pieces(stored, idle_seconds), idle_seconds)
+    settled = stored.where(f"{FLAGGED} AND reviewed_at IS NOT NULL AND case_status IN ('confirmed', 'false_positive')")
+    # Within an instant a session starts first, and a verdict comes last because it must lie strictly in the past.
+    marks = sessions.selectExpr("customer_id", "first_seen AS moment", "0 AS turn").unionByName(
+        settled.selectExpr(
+            f"{_CUSTOMER} AS customer_id",
+            "greatest(inserted_at, reviewed_at) AS moment",
+            "2 AS turn",
+            "record_id",
+            "case_status",
+        ),
+        allowMissingColumns=True,
+    )
+    events = derive(payments, moment="inserted_at", turn="1").unionByName(stage(marks), allowMissingColumns=True)
+    informed = OrderedGroups(events, ["customer_id"], ["unix_micros(moment)", "turn", "record_id"]).scan(
+        session=max_before("if(turn = 0, moment, NULL)"),
+        known_confirmed=sum_before("int(case_status <=> 'confirmed')"),
+        known_false_positive=sum_before("int(case_status <=> 'false_positive')"),
+    )
+    in_sessions = stage(informed.where("turn = 1").drop("moment", "turn", "case_status"))
+    totals = OrderedGroups(in_sessions, ["customer_id", "session"], ["unix_micros(inserted_at)", "record_id"]).scan(
+        earlier_count=sum_before("1"),
+        earlier_flagged=sum_before(f"if({FLAGGED}, 1, 0)"),
+        earlier_amount=sum_before("amount_src"),
+    )
+    return derive(totals, earlier_avg_amount=ratio("earlier_amount", "earlier_count")).selectExpr(*CUSTOMER_FEATURES)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillguard.jobs import reports
 from tillguard.operators import customers, links, signals, sketches
 from tillguard.plans import inputs
 
@@ -18,6 +19,11 @@ def customer_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
     return customers.risk_profiles(inputs.stored(spark, folder))
 
 
+def backfill_customer_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each payment's customer totals and known verdicts as they stood just before it, free of hindsight."""
+    return reports.write_customer_features(inputs.stored(spark, folder), inputs.workspace(spark))
+
+
 def recompute_velocities(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment's true one-hour and 24-hour velocity, beside those that its sender supplied."""
     return signals.velocities(inputs.stored(spark, folder))
