@@ -21,6 +21,9 @@ VERDICTS = {
     '{"transaction_id": "a"}': None,
     ' \n{ "transaction\\u005fid" : " " }\r\n ': None,
     '{"transaction_id": 7, "amount_src": {"a": [1]}}': None,
+    '{"transaction_id": "a", "_whole": 1, "_trouble": "x"}': None,
+    f'{{"transaction_id": "a", "long": {"9" * 1200}, "deep": {"[" * 1100}{"]" * 1100}}}': None,
+    '{"transaction_id":"a","_whole":1} junk': "malformed",
     "{}": "missing_id",
     " { } ": "missing_id",
     '{"transaction_id": null}': "missing_id",
@@ -125,3 +128,12 @@ def test_kafka_locations():
     assert kafka.Topic.parse("/data/topic") is None
     with pytest.raises(InputError):
         kafka.Topic.parse("kafka://a.example:9092")
+
+
+def test_kafka_streams_fail_on_lost_records_unless_told_otherwise():
+    def policy(**chosen):
+        options = kafka.Topic("a.example:9092", "pay").stream_options(cores=4, **chosen)
+        return options["startingOffsets"], options["failOnDataLoss"]
+
+    assert policy() == ("earliest", "true")
+    assert policy(start="newest", on_loss="skip") == ("latest", "false")

@@ -14,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     at,
     dicts,
+    files,
     message,
     only,
     run_sql,
@@ -23,7 +24,8 @@ from tests.support import (
     tuples,
     write_table,
 )
-from tillguard.errors import InputError, NoModelError, StorageError
+from tillguard.errors import InputError, LostRecordsError, NoModelError, StorageError
+from tillguard.jobs.store import Store, decide
 from tillguard.model.registry import Registry
 from tillguard.operators.customers import active_customers
 from tillguard.operators.search import top
@@ -34,11 +36,13 @@ from tillguard.sources import tables
 from tillguard.sources.commits import Commits
 from tillguard.streaming import views
 from tillguard.streaming.cases import LiveCases
-from tillguard.streaming.ledger import Ledger
+from tillguard.streaming.ledger import Follower, Ledger
+from tillguard.streaming.operation import operate, sync_store
 from tillguard.streaming.replay import replay
-from tillguard.streaming.runtime import CATCH_UP, Pace, await_all, follow, stop_all
+from tillguard.streaming.runtime import CATCH_UP, BatchView, Pace, await_all, follow, stop_all
 from tillguard.streaming.scoring import ScoringStream, score_stream, train_then_score
 from tillguard.streaming.sessions import CustomerSessions
+from tillguard.streaming.topics import Joining, account_for_records
 
 
 def deliveries(folder, table, inbox):
@@ -298,3 +302,98 @@ def test_missing_inputs_fail_before_anything_starts(spark, awkward_folder, tmp_p
     with pytest.raises(InputError, match="nothing to follow"):
         score_stream(spark, absent, inputs.location(awkward_folder, "saved_models"), str(tmp_path))
     assert list(tmp_path.iterdir()) == []
+
+
+def payment(offset, name, amount, **received):
+    fields = {"transaction_id": name, "customer_id": "ana", "timestamp": str(at()), "amount_src": amount}
+    return message(offset, fields, **received)
+
+
+@pytest.fixture
+def locations(spark, tmp_path):
+    """A topic, a saved model that flags amounts above 100, and an output folder."""
+    Registry(spark, f"{tmp_path}/models").save(amount_model())
+    return tuple(f"{tmp_path}/{part}" for part in ("topic", "models", "output"))
+
+
+def test_a_withdrawn_absurd_amount_leaves_no_trace_and_the_state_no_content(spark, locations):
+    topic, _, output = locations
+    bursts, buckets = views.VelocityBursts(spark, f"{output}/bursts"), views.TimeBuckets(spark, f"{output}/buckets")
+    first = [*(payment(n, str(n), 10.25) for n in range(1, 5)), payment(9, "0", 1e18, days=1)]
+    for name, records in (("first", first), ("earlier", [payment(0, "0", 10.25)])):
+        write_table(f"{topic}/{name}", MESSAGES, records)
+        stream = score_stream(spark, *locations, CATCH_UP, more_views=[bursts, buckets])
+    assert tuples(bursts.read(), "total_amount") == [(51.25,)] * 12
+    assert (only(buckets.read())["avg_amount"], only(stream.customers.read())["total_amount"]) == (10.25, 51.25)
+    state = spark.read.format("statestore").load(f"{stream.payments.location}/checkpoint")
+    assert "string" not in state.schema["value"].dataType.simpleString()
+
+
+def test_a_follower_reads_only_new_commits_and_repeats_an_unfinished_batch_as_it_was(spark, tmp_path):
+    entries, batches = tables.Table(spark, f"{tmp_path}/entries", {"id": "bigint"}), []
+
+    class Recorder(BatchView):
+        def update(self, batch, batch_id):
+            batches.append((batch_id, [row for (row,) in tuples(batch)]))
+
+        def read(self):
+            return entries.read()
+
+    def add(*numbers):
+        for number in numbers:
+            entries.append(spark.range(number, number + 1), number)
+
+    follower = Follower(entries, Recorder(f"{tmp_path}/view"))
+    for numbers in ([], [0, 2], [], [3, 4]):
+        add(*numbers)
+        follower.catch_up()
+    add(7)
+    Follower(entries, Recorder(f"{tmp_path}/view")).catch_up()
+    assert batches == [(2, [0, 2]), (4, [3, 4]), (4, [3, 4]), (7, [7])]
+
+
+def test_syncing_corrects_withdrawn_payments_but_no_review_and_no_older_row(spark, locations, tmp_path):
+    topic, _, output = locations
+    store = Store(spark, f"{tmp_path}/store")
+    store.transactions.replace(stored_frame(spark, [{"transaction_id": "old", "amount_src": 1, "action": "allowed"}]))
+
+    def deliver(day, amount):
+        records = [payment(10 * day + n, name, amount, days=day) for n, name in enumerate(("new", "old", "reviewed"))]
+        write_table(f"{topic}/{day}", MESSAGES, records)
+        score_stream(spark, *locations, CATCH_UP, live_views=False)
+        sync_store(output, store)
+
+    deliver(day=2, amount=5)
+    decide(store, "reviewed", "dismiss")
+    ids = tuples(store.payments(), "record_id", "transaction_id")
+    deliver(day=1, amount=900)
+    assert tuples(store.payments(), "transaction_id", "amount_src", "action") == [
+        ("new", 900, "pending_block"), ("old", 1, "allowed"), ("reviewed", 5, "dismissed")
+    ]
+    assert tuples(store.payments(), "record_id", "transaction_id") == ids
+    written = files(store.location)
+    sync_store(output, store)
+    assert files(store.location) == written
+
+
+def test_a_shared_store_survives_a_crash_and_a_rerun(spark, locations, tmp_path, crash_once):
+    topic, models, _ = locations
+    store = Store(spark, f"{tmp_path}/store")
+    store.transactions.replace(stored_frame(spark, [{"transaction_id": "old"}]))
+    write_table(f"{topic}/only", MESSAGES, [payment(0, "new", 900)])
+    log = write_table(tmp_path / "log", DECISIONS, [(1, "new", "alert", None, None, at())])
+    crash_once(lambda: operate(spark, store.location, topic, models, log, CATCH_UP), after=3)
+    operate(spark, store.location, topic, models, log, CATCH_UP)
+    assert tuples(store.payments(), "transaction_id", "action") == [("new", "alerted"), ("old", None)]
+    assert tuples(store.outbox.read(), "transaction_id", "action") == [("new", "pending_block")]
+
+
+def test_joining_at_the_newest_offsets_happens_once_and_lost_ones_can_stop_the_stream(spark, locations):
+    topic = locations[0]
+    for name, offsets in (("before", [0, 2]), ("after", [3, 4])):
+        write_table(f"{topic}/{name}", MESSAGES, [payment(offset, "same", 900) for offset in offsets])
+        stream = score_stream(spark, *locations, CATCH_UP, Joining("newest", "stop"), live_views=False)
+    assert tuples(account_for_records(spark, topic, stream.payments)) == [(0, 2, 4, 2, 0, 1, 1, 1, 0)]
+    write_table(f"{topic}/gap", MESSAGES, [payment(7, "other", 1)])
+    with pytest.raises(LostRecordsError, match="lacks 2 offsets"):
+        score_stream(spark, *locations, CATCH_UP, Joining("newest", "stop"), live_views=False)

@@ -7,7 +7,8 @@ from tillguard.model.registry import Registry
 from tillguard.sources.messages import read_records
 from tillguard.sources.scratch import scratch_folder
 from tillguard.sources.tables import read_input, spread
-from tillguard.streaming.runtime import follow, follow_topic
+from tillguard.streaming.runtime import follow
+from tillguard.streaming.topics import follow_topic
 
 TABLES = {
     "training_transactions": {**schemas.DATASET, "amount_src": "string"},

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillguard.functions.expressions import named
+from tillguard.jobs import store
 from tillguard.plans import inputs
 from tillguard.schemas import CATEGORIES, FLAGS, NUMERICS
-from tillguard.streaming import scoring, views
+from tillguard.streaming import operation, scoring, topics, views
 from tillguard.streaming.cases import LiveCases
 from tillguard.streaming.ledger import Ledger
 from tillguard.streaming.replay import replay
@@ -54,6 +56,38 @@ def train_then_score_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream.payments.read().select("transaction_id", "customer_id", "amount_src", "is_fraud", *_VERDICT)
 
 
+def stream_join_running_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Join the topic at its newest offsets as of the current model's release, and account for every record."""
+    source, models = (inputs.location(folder, name) for name in ("wallet_messages", "saved_models"))
+    (released,) = inputs.table(spark, folder, "saved_models").selectExpr("unix_micros(max_by(saved_at, version))").first()
+    joining = topics.Joining("newest", on_loss="skip", at=released)
+    stream = scoring.score_stream(spark, source, models, inputs.workspace(spark), CATCH_UP, joining, live_views=False)
+    return topics.account_for_records(spark, source, stream.payments)
+
+
+def operate_shared_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Set up a store, stream the topic into it, apply the decisions, and show every payment with its notices."""
+    shared = store.Store(spark, inputs.workspace(spark))
+    store.fill(shared, inputs.stored(spark, folder), inputs.metrics(spark, folder))
+    highest_old_id = shared.highest_record_id()
+    tables = (inputs.location(folder, name) for name in ("wallet_messages", "saved_models", "review_decisions"))
+    operation.operate(spark, shared.location, *tables, CATCH_UP)
+    notices = shared.outbox.read().groupBy("transaction_id").count()
+    payments = shared.payments()
+    counted = payments.where("transaction_id IS NOT NULL").join(notices, "transaction_id", "left")
+    return counted.unionByName(payments.where("transaction_id IS NULL"), allowMissingColumns=True).select(
+        "transaction_id",
+        *named(old_record_id=f"if(record_id <= {highest_old_id}L, record_id, NULL)"),
+        "customer_id",
+        "amount_src",
+        *_VERDICT,
+        "case_status",
+        "reviewed_by",
+        "reviewed_at",
+        *named(notice_count="coalesce(count, 0)"),
+    )
+
+
 def stream_case_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Live case states from the payment and decision streams, whichever of the two comes first."""
     cases = LiveCases(spark, inputs.workspace(spark))

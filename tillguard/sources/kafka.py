@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,10 @@ SCHEME = "kafka://"
 # A batch takes at most this many records for each core of the cluster.
 RECORDS_PER_CORE = 250_000
 
+# Where a stream without a checkpoint begins, and what it does about offsets that are gone.
+Start = Literal["earliest", "newest"]
+OnLoss = Literal["stop", "skip"]
+
 
 class Topic(NamedTuple):
     servers: str
@@ -29,18 +33,21 @@ class Topic(NamedTuple):
             raise InputError(f"{location} should look like {SCHEME}host:9092/topic")
         return cls(servers, name)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """Follow the topic from its oldest record. Records that have expired are passed over."""
-        cores = spark.sparkContext.defaultParallelism
-        options = {
+    def stream_options(self, cores: int, start: Start = "earliest", on_loss: OnLoss = "stop") -> dict[str, str]:
+        """The reader's options. A restart resumes from the checkpoint, whatever ``start`` says."""
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": "earliest",
-            "failOnDataLoss": "false",
-            "maxOffsetsPerTrigger": RECORDS_PER_CORE * cores,
+            "startingOffsets": {"earliest": "earliest", "newest": "latest"}[start],
+            "failOnDataLoss": {"stop": "true", "skip": "false"}[on_loss],
+            "maxOffsetsPerTrigger": str(RECORDS_PER_CORE * cores),
             # Lets several tasks share a busy shard.
-            "minPartitions": cores,
+            "minPartitions": str(cores),
         }
+
+    def read_stream(self, spark: SparkSession, start: Start = "earliest", on_loss: OnLoss = "stop") -> DataFrame:
+        """Follow the topic. By default the stream fails if records expire before it has read them."""
+        options = self.stream_options(spark.sparkContext.defaultParallelism, start, on_loss)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def write(self, messages: DataFrame) -> None:

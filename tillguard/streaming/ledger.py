@@ -1,8 +1,8 @@
 """Turning topic records into exactly one row per payment.
 
-A payment is given by its first message in arrival order. Spark's state store remembers that message
-for every id, without a time limit, because a payment can be resent any number of days later. A batch
-therefore costs only its own records, however long the history is.
+A payment is given by its first message in arrival order. Spark's state store remembers where and
+when that message arrived for every id, and nothing of its content. It has no time limit, because a
+payment can be resent any number of days later. A batch costs only its own records, however long the history is.
 
 Shards are not read in step, so an earlier message can turn up after a later one was written. The
 ledger then appends the old row again with ``weight`` -1 beside its replacement. Whoever follows the
@@ -12,6 +12,7 @@ ledger and multiplies by the weight ends up with the same totals as a run over t
 import logging
 import math
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,10 +21,12 @@ from tillguard.functions.expressions import derive, named
 from tillguard.operators.uniqueness import highest_record_id, with_record_ids
 from tillguard.schemas import MESSAGE_FIELDS, MESSAGES, REJECTED_MESSAGES, TRANSACTIONS, Columns, pick
 from tillguard.session import cached, side_by_side
+from tillguard.sources.commits import Commit, Commits
+from tillguard.sources.folders import Folder
 from tillguard.sources.messages import ACCEPTED, ARRIVAL_ORDER, decode, without_accepted_text
 from tillguard.sources.scratch import stage
 from tillguard.sources.tables import Table
-from tillguard.streaming.runtime import Pace, View, await_all, follow, start_query, stop_all
+from tillguard.streaming.runtime import BatchView, Pace, View, await_all, follow, start_query, stop_all
 
 log = logging.getLogger(__name__)
 
@@ -38,33 +41,62 @@ _BOOKKEEPING = {
 }
 
 
-def weighted(rows: DataFrame) -> DataFrame:
-    """Rows with a ``weight``, which is 1 unless they come from a ledger."""
-    return rows if "weight" in rows.columns else derive(rows, weight="1")
-
-
 def _in_few_files(rows: DataFrame, count: int) -> DataFrame:
     """A quiet batch should not leave one tiny file for every partition of the state."""
     return rows.coalesce(math.ceil(count / _LEAST_ROWS_PER_FILE))
 
 
-def first_sightings(decoded: DataFrame) -> DataFrame:
-    """Stream the messages that become their payment's first, and each rejected record once.
+def with_sightings(records: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Stream all decoded records, and a *sighting* of each that is rejected for the first time or leads its payment.
 
-    ``inserted_at`` is the time of the batch that first saw the id, and ``processed_at`` that of the
-    batch that brought this message. They differ exactly if the message replaces another.
+    Only the sightings pass through the state. Their ``inserted_at`` is the time of the batch that first saw
+    the id, and ``processed_at`` that of this batch. The two differ exactly if the message replaces another.
     """
-    stamped = derive(without_accepted_text(decoded), processed_at="current_timestamp()")
     arrival = ", ".join(ARRIVAL_ORDER)
-    values = ", ".join(f"`{name}`" for name in stamped.columns if name != "transaction_id")
+    stamped = derive(decode(records, fields=()), processed_at="current_timestamp()")
     seen = stamped.groupBy("transaction_id", *named(rejected=f"if({ACCEPTED}, NULL, struct({arrival}))")).agg(
         *named(
-            first=f"min_by(struct({values}), struct({arrival}, processed_at))",
-            inserted_at="min(processed_at)",
-            last_seen="max(processed_at)",
+            first=f"min(struct({arrival}, processed_at))", inserted_at="min(processed_at)", last_seen="max(processed_at)"
         )
     )
-    return seen.where("first.processed_at = last_seen").select("transaction_id", "first.*", "inserted_at")
+    sightings = seen.where("first.processed_at = last_seen").select("transaction_id", "first.*", "inserted_at")
+    return without_accepted_text(decode(records, fields)).unionByName(sightings, allowMissingColumns=True)
+
+
+def _sighted(batch: DataFrame) -> DataFrame:
+    """The records of a batch that have a sighting, each once and with its two times."""
+    identity = ("transaction_id", *ARRIVAL_ORDER)
+    times = {name: f"max({name})" for name in ("processed_at", "inserted_at")}
+    content = ", ".join(f"`{name}`" for name in batch.columns if name not in (*identity, *times))
+    merged = batch.groupBy(*identity).agg(*named(record=f"max_by(struct({content}), inserted_at IS NULL)", **times))
+    return merged.where("inserted_at IS NOT NULL").select(*identity, "record.*", *times)
+
+
+class Follower:
+    """Hands a view the ledger's commits after its cursor, so it reads no older ones.
+
+    The cursor is a folder per batch, named by the batch's last commit and made before the view is updated.
+    After a restart the last batch is given again, exactly as it was, in case it was not finished.
+    """
+
+    def __init__(self, entries: Table, view: BatchView):
+        self._entries, self._view = entries, view
+        self._cursor = Commits(entries.spark, f"{view.location}/cursor")
+        self._done, self._begun = [-1, -1, *(commit.number for commit in self._cursor.published())][-2:]
+
+    def catch_up(self) -> None:
+        commits = self._entries.commits.in_force()
+        self._finish(commits)
+        if commits and commits[-1].number > self._begun:
+            self._cursor.publish(Folder.make, number=commits[-1].number)
+            self._begun = commits[-1].number
+            self._finish(commits)
+
+    def _finish(self, commits: Sequence[Commit]) -> None:
+        if self._done < self._begun:
+            batch = self._entries.scan([commit for commit in commits if self._done < commit.number <= self._begun])
+            self._view.update(batch.drop("commit"), self._begun)
+            self._done = self._begun
 
 
 class Ledger:
@@ -96,28 +128,32 @@ class Ledger:
         """Write the payments of ``records`` and keep the ``views`` of them up to date.
 
         ``enrich`` turns a batch of decoded messages into the ledger's columns, and ``report`` is
-        shown what each batch wrote. Views run as queries of their own, so none holds up the ledger.
+        shown what each batch wrote. A ``BatchView`` is updated as part of each batch. Any other view
+        keeps its state in Spark, and so runs as a query of its own on the ledger's ``changes``.
         """
+        followers = [Follower(self.entries, view).catch_up for view in views if isinstance(view, BatchView)]
+        side_by_side(self.spark, followers)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                written = self._write(batch, batch_id, enrich)
-            if report and written is not None:
-                report(written, batch_id)
+            with cached(_sighted(batch)) as sighted:
+                written = self._write(sighted, batch_id, enrich)
+            reports = [partial(report, written, batch_id)] if report and written is not None else []
+            side_by_side(self.spark, [*followers, *reports], at_once=len(followers) + 1)
 
-        queries = [start_query(first_sightings(decode(records, self._fields)), handle, self.location, pace)]
+        queries = [start_query(with_sightings(records, self._fields), handle, self.location, pace)]
         if pace.stops:
             await_all(queries)
         try:
             for view in views:
-                queries.append(view.start(self.changes(), pace))
+                if not isinstance(view, BatchView):
+                    queries.append(view.start(self.changes(), pace))
         except BaseException:
             stop_all(queries)
             raise
         return queries
 
     def changes(self) -> DataFrame:
-        """The ledger's weighted entries as a stream."""
+        """The ledger's weighted entries as a stream. Spark's file source lists all commits for each of its batches."""
         self.entries.commits.root.make()
         return follow(self.spark, self.entries.location, self.entries.columns)
 
@@ -149,11 +185,17 @@ class Ledger:
         return side_by_side(self.spark, [enter, quarantine])[0]
 
     def _withdrawals(self, batch: DataFrame, batch_id: int, since: int) -> DataFrame:
-        """The entries that the batch replaces, with weight -1. Files older than ``since`` are skipped."""
-        recent = self.entries.read(batch_id).where(f"inserted_at >= timestamp_micros({since}L)")
+        """The entries that the batch replaces, with weight -1. None of them was inserted before ``since``."""
+        earlier, reach = self.entries.commits.in_force(batch_id), 1
+        while reach < len(earlier) and self._written_at(earlier[-reach]) > since:
+            reach *= 2
+        recent = self.entries.scan(earlier[-reach:]).drop("commit").where(f"inserted_at >= timestamp_micros({since}L)")
         replaced = recent.join(batch.where(_REPLACES), "transaction_id", "left_semi")
         return derive(replaced.join(replaced.where("weight < 0"), "record_id", "left_anti"), weight="-1")
 
+    def _written_at(self, commit: Commit) -> int:
+        return self.entries.scan([commit]).where("weight > 0").selectExpr("unix_micros(processed_at)").first()[0]
+
     def _highest_id(self, before: int) -> int:
         """Every commit holds ids above all earlier ones, so the last commit tells."""
         commits = self.entries.commits

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -10,12 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillguard.errors import InputError, StorageError
-from tillguard.schemas import MESSAGES, Columns, ddl
+from tillguard.functions.expressions import derive
+from tillguard.schemas import Columns, ddl
 from tillguard.session import defaults, is_local
 from tillguard.sources.folders import Folder
-from tillguard.sources.kafka import Topic
-from tillguard.sources.messages import BYTES_PER_DECODING_TASK
-from tillguard.sources.tables import spread
 
 # A batch from files takes at most this much input for each core of the cluster.
 BYTES_PER_CORE = 128 * 2**20
@@ -58,6 +57,32 @@ class View(Protocol):
     def read(self) -> DataFrame: ...
 
 
+class BatchView(ABC):
+    """A view whose state lies in its own tables, so that it can be handed batches by a stream or by a ledger.
+
+    Spark cannot see which columns of a stream's batch are used, so ``needs`` names them unless it is all.
+    """
+
+    def __init__(self, location: str, needs: Sequence[str] | None = None):
+        self.location = location
+        self._needed = ["*"] if needs is None else [*needs, "weight"]
+
+    @abstractmethod
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in weighted rows. Ids rise, and a batch that is given again under its id counts once."""
+
+    @abstractmethod
+    def read(self) -> DataFrame: ...
+
+    def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
+        return start_query(weighted(rows).select(*self._needed), self.update, self.location, pace)
+
+
+def weighted(rows: DataFrame) -> DataFrame:
+    """Rows with a ``weight``, which is 1 unless they come from a ledger."""
+    return rows if "weight" in rows.columns else derive(rows, weight="1")
+
+
 def follow(spark: SparkSession, location: str, columns: Columns, files_per_batch: int | None = None) -> DataFrame:
     """Stream a Parquet file, the files that arrive in a folder, or the rows appended to a table."""
     folder = Folder(spark, location)
@@ -75,13 +100,6 @@ def follow(spark: SparkSession, location: str, columns: Columns, files_per_batch
     return reader.parquet(pattern)
 
 
-def follow_topic(spark: SparkSession, source: str) -> DataFrame:
-    """Stream the records of a folder topic or a ``kafka://`` topic."""
-    if topic := Topic.parse(source):
-        return topic.read_stream(spark)
-    return spread(follow(spark, source, MESSAGES), source, BYTES_PER_DECODING_TASK)
-
-
 def _refuse_output_without_checkpoint(folder: Folder) -> None:
     """Batch ids would start over, and the new batches would be taken for replays of the old."""
     names = folder.names()

@@ -1,5 +1,7 @@
 """The scoring stream: from topic records to stored, triaged payments and their live views."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,10 +11,11 @@ from tillguard.jobs.training import train_and_save
 from tillguard.model.logistic import assess
 from tillguard.model.registry import Registry, assess_as_released
 from tillguard.schemas import TRANSACTIONS
-from tillguard.sources.datasets import read_dataset
+from tillguard.sources.datasets import require_dataset
 from tillguard.streaming.ledger import Ledger
-from tillguard.streaming.runtime import LIVE, Pace, await_all, follow_topic
+from tillguard.streaming.runtime import LIVE, Pace, View, await_all
 from tillguard.streaming.sessions import CustomerSessions
+from tillguard.streaming.topics import Joining, follow_topic
 from tillguard.streaming.views import Alerts, BatchSummaries, Counters, RecentFeed
 
 
@@ -35,6 +38,7 @@ class ScoringStream:
         *,
         follow_releases: bool = False,
         live_views: bool = True,
+        more_views: Sequence[View] = (),
     ) -> list[StreamingQuery]:
         """Score ``records`` with the model that is current now.
 
@@ -45,19 +49,25 @@ class ScoringStream:
 
         def score(messages: DataFrame) -> DataFrame:
             if follow_releases:
-                return derive(assess_as_released(messages, registry.releases()), **NOT_REVIEWED)
+                return derive(assess_as_released(messages, registry), **NOT_REVIEWED)
             return derive(assess(messages, model), **NOT_REVIEWED)
 
         views = [self.customers, self.alerts, self.feed, self.counters] if live_views else []
-        return self.payments.start(records, pace, score, views, report=self.batches.record)
+        return self.payments.start(records, pace, score, [*views, *more_views], report=self.batches.update)
 
 
 def score_stream(
-    spark: SparkSession, source: str, models: str, output: str, pace: Pace = LIVE, **options: bool
+    spark: SparkSession,
+    source: str,
+    models: str,
+    output: str,
+    pace: Pace = LIVE,
+    joining: Joining = Joining(),
+    **options,
 ) -> ScoringStream:
     """Run the scoring stream until it is stopped or, at a catching-up pace, has read everything."""
     stream = ScoringStream(spark, output)
-    await_all(stream.start(follow_topic(spark, source), Registry(spark, models), pace, **options))
+    await_all(stream.start(follow_topic(spark, source, stream.payments.location, joining), Registry(spark, models), pace, **options))
     return stream
 
 
@@ -69,12 +79,13 @@ def train_then_score(
     pace: Pace = LIVE,
     *,
     retrain: bool = False,
-    **options: bool,
+    **options,
 ) -> ScoringStream:
     """Run the whole system in one folder: train a model unless there is one, then score the topic."""
     models = f"{workspace}/models"
     if retrain or Registry(spark, models).highest_version() is None:
-        train_and_save(spark, dataset, models, f"{workspace}/metrics", f"{workspace}/unlabelled")
+        outputs = (f"{workspace}/{name}" for name in ("metrics", "unlabelled", "broken_lines"))
+        train_and_save(spark, dataset, models, *outputs)
     else:
-        read_dataset(spark, dataset)
+        require_dataset(spark, dataset)
     return score_stream(spark, source, models, workspace, pace, **options)

@@ -10,71 +10,74 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillguard.functions.expressions import derive
+from tillguard.functions.sums import REVERSIBLE_SUM, merged_sums, reversible_sum, sum_value, summand
 from tillguard.functions.times import SECOND
 from tillguard.operators.customers import SESSIONS, is_open, merge_sessions, session_pieces, with_mean_amount
 from tillguard.policy import IDLE_SECONDS
 from tillguard.session import cached, side_by_side
-from tillguard.sources.tables import KeyedTable
-from tillguard.streaming.ledger import weighted
-from tillguard.streaming.runtime import Pace, start_query
+from tillguard.sources.tables import KeyedTable, Table, one_row
+from tillguard.streaming.runtime import BatchView
 
+_KEPT = {**SESSIONS, "total_amount": REVERSIBLE_SUM}
 
-class CustomerSessions:
+
+class CustomerSessions(BatchView):
     """Each customer's spells of activity. The latest ``inserted_at`` so far counts as now."""
 
     def __init__(self, spark: SparkSession, location: str, idle_seconds: int = IDLE_SECONDS):
+        super().__init__(location, needs=["customer_id", "inserted_at", "prediction", "amount_src"])
         self._spark = spark
-        self._location = location
         self._idle_seconds = idle_seconds
-        self._live = KeyedTable(spark, f"{location}/live", SESSIONS, key=["customer_id"])
+        self._clock = Table(spark, f"{location}/clock", {"now": "bigint"})
+        self._live = KeyedTable(spark, f"{location}/live", _KEPT, key=["customer_id"])
         # With last_seen in the key, a filter on it reaches the files and skips the old ones.
-        self._archive = KeyedTable(
-            spark, f"{location}/archive", SESSIONS, key=["customer_id", "first_seen", "last_seen"]
-        )
-
-    def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
-        needed = weighted(rows).select("customer_id", "inserted_at", "prediction", "amount_src", "weight")
-        return start_query(needed, self._update, self._location, pace)
+        self._archive = KeyedTable(spark, f"{location}/archive", _KEPT, key=["customer_id", "first_seen", "last_seen"])
 
     def read(self) -> DataFrame:
         """The totals of the customers who have not been idle for too long."""
-        return with_mean_amount(self._live.read())
+        return with_mean_amount(derive(self._live.read(), total_amount=sum_value("total_amount")))
 
     def read_archive(self) -> DataFrame:
         """The sessions that have ended."""
-        return self._archive.read()
+        return derive(self._archive.read(), total_amount=sum_value("total_amount"))
 
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        live = self._live.read(before=batch_id)
-        with cached(session_pieces(batch, self._idle_seconds, "weight")) as pieces:
-            times = derive(pieces, is_new="true").unionByName(derive(live, is_new="false"))
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        priced = derive(batch, amount=summand("amount_src", "weight"))
+        with cached(session_pieces(priced, self._idle_seconds, "weight", reversible_sum("amount"))) as pieces:
+            times = pieces.unionByName(self._clock.read(before=batch_id), allowMissingColumns=True)
             oldest, now, previous_now = times.selectExpr(
-                "unix_micros(min(if(is_new, first_seen, NULL)))",
-                "unix_micros(max(last_seen))",
-                "unix_micros(max(if(is_new, NULL, last_seen)))",
+                "unix_micros(min(first_seen))", "greatest(unix_micros(max(last_seen)), max(now))", "max(now)"
             ).first()
             if oldest is None:
                 return
             is_late = previous_now is not None and oldest < previous_now
             reopened = self._within_reach(pieces, oldest, batch_id) if is_late else pieces.limit(0)
+            live = self._touched_or_expiring(pieces, now if previous_now is None else previous_now, now, batch_id)
+
+            sessions = pieces.unionByName(live).unionByName(reopened)
+            merged = merge_sessions(sessions, self._idle_seconds, merged_sums("total_amount"))
+            with cached(merged.withColumn("open", is_open(F.timestamp_micros(F.lit(now)), self._idle_seconds))) as changed:
+                self._publish(changed, reopened, now, batch_id)
+
+    def _touched_or_expiring(self, pieces: DataFrame, previous_now: int, now: int, batch_id: int) -> DataFrame:
+        """The live sessions of the batch's customers, and those whose idle time ran out since the last batch."""
+        first, last = (f"timestamp_micros({time - self._idle_seconds * SECOND}L)" for time in (previous_now, now))
+
+        def customers(versions: DataFrame) -> DataFrame:
+            expiring = versions.where(f"last_seen >= {first} AND last_seen < {last}")
+            return pieces.select("customer_id").unionByName(expiring.select("customer_id"))
 
-            still_open = is_open(F.timestamp_micros(F.lit(now)), self._idle_seconds)
-            continued = live.join(pieces, "customer_id", "left_semi")
-            expired = live.where(~still_open).join(pieces, "customer_id", "left_anti")
-            merged = merge_sessions(pieces.unionByName(continued).unionByName(reopened), self._idle_seconds)
-            with cached(merged.unionByName(expired).withColumn("open", still_open)) as changed:
-                self._publish(changed, reopened, batch_id)
+        return self._live.read(batch_id, customers)
 
     def _within_reach(self, pieces: DataFrame, oldest: int, batch_id: int) -> DataFrame:
         """The archived sessions that late pieces, none older than ``oldest``, might extend."""
         recent = f"last_seen >= timestamp_micros({oldest - self._idle_seconds * SECOND}L)"
         return self._archive.read(before=batch_id).where(recent).join(pieces, "customer_id", "left_semi")
 
-    def _publish(self, changed: DataFrame, reopened: DataFrame, batch_id: int) -> None:
-        """Write both tables. A session whose payments were all withdrawn is kept in neither."""
+    def _publish(self, changed: DataFrame, reopened: DataFrame, now: int, batch_id: int) -> None:
+        """Write both tables and the clock. A session whose payments were all withdrawn is kept in neither."""
         closed = derive(changed.where("NOT open AND transaction_count > 0").drop("open"), outdated="false")
         archive_changes = closed.unionByName(derive(reopened, outdated="true"))
         side_by_side(
@@ -82,5 +85,6 @@ class CustomerSessions:
             [
                 partial(self._live.upsert, changed, batch_id, removed="NOT open OR transaction_count = 0"),
                 partial(self._archive.upsert, archive_changes, batch_id, removed="outdated"),
+                partial(self._clock.replace, one_row(self._spark, self._clock.columns, {"now": now}), batch_id),
             ],
         )

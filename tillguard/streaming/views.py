@@ -9,40 +9,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillguard.functions.expressions import derive, evaluated_once, named, percent, total
+from tillguard.functions.sums import reversible_sum, sum_value, summand
 from tillguard.functions.times import event_time, plus_seconds, seconds_between, time_bucket
 from tillguard.operators.alerts import RAISES_ALERT
 from tillguard.operators.search import top
 from tillguard.policy import ALERT_SECONDS, FLAGGED, HIGH_RISK
 from tillguard.schemas import TRANSACTIONS, pick
 from tillguard.sources.tables import KeyedTable, Table
-from tillguard.streaming.ledger import weighted
-from tillguard.streaming.runtime import Pace, start_query
+from tillguard.streaming.runtime import BatchView, Pace, start_query, weighted
 
 
 def _by_payment_time(rows: DataFrame, max_lateness: str | None) -> DataFrame:
-    timed = weighted(rows).select("*", evaluated_once(F.expr(event_time())).alias("event_time"))
+    timed = weighted(rows).select(
+        "*", evaluated_once(F.expr(event_time())).alias("event_time"), *named(amount=summand("amount_src", "weight"))
+    )
     return timed if max_lateness is None else timed.withWatermark("event_time", max_lateness)
 
 
-class Counters:
+class Counters(BatchView):
     """Running totals of all and of flagged payments."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._location = location
+        super().__init__(location, needs=["prediction"])
         self._table = Table(spark, f"{location}/counters", {"total_transactions": "bigint", "total_frauds": "bigint"})
+        self._totals = named(**{name: total(name) for name in self._table.columns})
 
-    def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
-        totals = weighted(rows).agg(
-            *named(total_transactions=total("weight"), total_frauds=total("weight", where=FLAGGED))
-        )
-        return start_query(totals, self._table.replace, self._location, pace, mode="complete")
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        added = batch.select(*named(total_transactions="weight", total_frauds=f"if({FLAGGED}, weight, 0)"))
+        self._table.replace(self._table.read(before=batch_id).unionByName(added).agg(*self._totals), batch_id)
 
     def read(self) -> DataFrame:
-        totals = self._table.read().agg(*named(**{name: total(name) for name in self._table.columns}))
+        totals = self._table.read().agg(*self._totals)
         return derive(totals, fraud_rate=percent("total_frauds", "total_transactions"))
 
 
-class Alerts:
+class Alerts(BatchView):
     """One expiring alert per flagged transaction id, given by its newest flagged row.
 
     Rows that raise no alert are gathered under the null id. That entry is no alert, but it keeps the
@@ -51,27 +52,24 @@ class Alerts:
 
     def __init__(self, spark: SparkSession, location: str, seconds: int = ALERT_SECONDS):
         columns = {"transaction_id": "string", "record_id": "bigint", "alerted_at": "timestamp", "payload": "string"}
-        self._location = location
-        self._table = KeyedTable(spark, f"{location}/alerts", columns, key=["transaction_id"])
+        super().__init__(location)
+        self._table = KeyedTable(
+            spark, f"{location}/alerts", columns, key=["transaction_id"], newest_by="alerted_at, record_id, removed"
+        )
         self._seconds = seconds
 
-    def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
-        fields = ", ".join(f"`{name}`" for name in rows.columns if name != "weight")
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        fields = ", ".join(f"`{name}`" for name in batch.columns if name != "weight")
         options = """map('timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", 'timeZone', 'UTC')"""
         payload = f"if({RAISES_ALERT}, to_json(struct({fields}), {options}), NULL)"
         entry = f"struct(inserted_at AS alerted_at, record_id, weight < 0 AS withdrawn, {payload} AS payload)"
         alerts = (
-            weighted(rows)
-            .select(*named(transaction_id=f"if({RAISES_ALERT}, transaction_id, NULL)", entry=entry))
+            batch.select(*named(transaction_id=f"if({RAISES_ALERT}, transaction_id, NULL)", entry=entry))
             .groupBy("transaction_id")
             .agg(*named(newest="max(entry)"))
             .select("transaction_id", "newest.*")
         )
-
-        def handle(changed: DataFrame, batch_id: int) -> None:
-            self._table.upsert(changed, batch_id, removed="withdrawn AND transaction_id IS NOT NULL")
-
-        return start_query(alerts, handle, self._location, pace)
+        self._table.upsert(alerts, batch_id, removed="withdrawn AND transaction_id IS NOT NULL")
 
     def read(self) -> DataFrame:
         entries = derive(self._table.read(), expires_at=plus_seconds("alerted_at", self._seconds))
@@ -82,30 +80,25 @@ class Alerts:
         )
 
 
-class RecentFeed:
+class RecentFeed(BatchView):
     """The newest payments. A batch is ranked against the previous feed, not against the history."""
 
     def __init__(self, spark: SparkSession, location: str, length: int = 200):
         shown = ("transaction_id", "username", "channel", "amount_src", "fraud_probability", "action")
-        self._location = location
         self._table = Table(spark, f"{location}/feed", pick(TRANSACTIONS, "record_id", *shown, "inserted_at"))
+        super().__init__(location, needs=list(self._table.columns))
         self._length = length
 
-    def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            candidates = self._table.read(before=batch_id).unionByName(batch.select(*self._table.columns))
-            if "weight" in batch.columns:
-                candidates = candidates.join(batch.where("weight < 0"), "record_id", "left_anti")
-            self._table.replace(top(candidates, self._length), batch_id)
-
-        needed = [name for name in rows.columns if name in (*self._table.columns, "weight")]
-        return start_query(rows.select(*needed), handle, self._location, pace)
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        candidates = self._table.read(before=batch_id).unionByName(batch.select(*self._table.columns))
+        standing = candidates.join(batch.where("weight < 0"), "record_id", "left_anti")
+        self._table.replace(top(standing, self._length), batch_id)
 
     def read(self, limit: int | None = None) -> DataFrame:
         return top(self._table.read(), self._length if limit is None else limit)
 
 
-class BatchSummaries:
+class BatchSummaries(BatchView):
     """The total, flagged and high-risk payments of every batch that holds any."""
 
     _MEASURES = {
@@ -117,17 +110,13 @@ class BatchSummaries:
     }
 
     def __init__(self, spark: SparkSession, location: str):
-        self._location = location
+        super().__init__(location, needs=["record_id", "prediction", "fraud_probability"])
         self._table = Table(spark, f"{location}/batches", dict.fromkeys(("batch_id", *self._MEASURES), "bigint"))
 
-    def record(self, batch: DataFrame, batch_id: int) -> None:
-        summary = weighted(batch).where("weight > 0").agg(*named(batch_id=f"{batch_id}L", **self._MEASURES))
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        summary = batch.where("weight > 0").agg(*named(batch_id=f"{batch_id}L", **self._MEASURES))
         self._table.append(summary.where("total > 0"), batch_id)
 
-    def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
-        needed = weighted(rows).select("record_id", "prediction", "fraud_probability", "weight")
-        return start_query(needed, self.record, self._location, pace)
-
     def read(self) -> DataFrame:
         return self._table.read()
 
@@ -146,15 +135,18 @@ class TimeBuckets:
         self._max_lateness = max_lateness
 
     def start(self, rows: DataFrame, pace: Pace) -> StreamingQuery:
-        mean = f"try_divide(sum(weight * amount_src), {total('weight', where='amount_src IS NOT NULL')})"
-        buckets = (
-            _by_payment_time(rows, self._max_lateness)
-            .groupBy(time_bucket("event_time", self._minutes))
-            .agg(*named(total=total("weight"), fraud_count=total("weight", where=FLAGGED), avg_amount=mean))
+        totals = named(
+            total=total("weight"),
+            fraud_count=total("weight", where=FLAGGED),
+            priced=total("weight", where="amount_src IS NOT NULL"),
+            amounts=reversible_sum("amount"),
         )
+        timed = _by_payment_time(rows, self._max_lateness)
+        buckets = timed.groupBy(time_bucket("event_time", self._minutes)).agg(*totals)
 
         def handle(changed: DataFrame, batch_id: int) -> None:
-            self._table.upsert(derive(changed, bucket_start="window.start"), batch_id, removed="total = 0")
+            shown = derive(changed, bucket_start="window.start", avg_amount=f"try_divide({sum_value('amounts')}, priced)")
+            self._table.upsert(shown, batch_id, removed="total = 0")
 
         return start_query(buckets, handle, self._location, pace)
 
@@ -189,7 +181,7 @@ class VelocityBursts:
         totals = ", ".join(
             f"""struct(
                 {total("weight", where=inside)} AS transaction_count,
-                {total("weight * amount_src", where=inside)} AS total_amount
+                {reversible_sum("amount", where=inside)} AS amounts
             )"""
             for inside in (f"slot BETWEEN {first} AND {first + 11}" for first in range(12))
         )
@@ -202,6 +194,7 @@ class VelocityBursts:
             spans.selectExpr("*", "posexplode(periods) AS (slot, period)")
             .where(f"period.transaction_count + withdrawn >= {self._at_least}")
             .selectExpr("customer_id", f"{start} AS period_start", "period.*")
+            .withColumn("total_amount", F.expr(sum_value("amounts")))
         )
 
         def handle(changed: DataFrame, batch_id: int) -> None:
