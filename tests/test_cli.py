@@ -1,14 +1,16 @@
 """A day's work from the command line."""
 
+import re
+
 import pytest
 
-from tests.support import stated, tuples
+from tests.support import at, stated, stored_rows, tuples, write_table
 from tillguard.cli import main
 from tillguard.jobs.store import Store
 from tillguard.model.calibration import Calibration
 from tillguard.model.registry import Registry
 from tillguard.plans import inputs
-from tillguard.schemas import DATASET, NOTIFICATIONS, TRANSACTIONS
+from tillguard.schemas import DATASET, DECISIONS, NOTIFICATIONS, TRANSACTIONS
 from tillguard.sources.exports import read_export
 
 
@@ -90,6 +92,25 @@ def test_a_store_from_a_plain_table_feeds_retraining_and_calibration(spark, till
     assert len(Calibration.load(spark, str(tmp_path / "calibration")).steps.boundaries) > 0
 
 
+def test_working_the_queue_of_a_store(tillguard, tmp_path):
+    case = {"prediction": 1, "case_status": "pending", "amount_src": 5000}
+    rows = [case | {"transaction_id": f"case-{day}", "inserted_at": at(days=day)} for day in range(3)]
+    payments, store = write_table(tmp_path / "payments", TRANSACTIONS, stored_rows(rows)), tmp_path / "store"
+    log = write_table(tmp_path / "log", DECISIONS, [(1, "case-1", "block", None, "kim", at(days=5))])
+
+    def listed(command, **options):
+        return list(dict.fromkeys(re.findall(r"case-\d", tillguard(command, payments=store, **options))))
+
+    tillguard("init-store", payments=payments, store=store)
+    assert listed("worklist") == ["case-2", "case-1", "case-0"]
+    tillguard("review", decisions=log, store=store)
+    tillguard("decide", store=store, transaction="case-2", decision="dismiss")
+    assert "2025-03-09" in tillguard("lay-out", store=store)
+    assert listed("worklist") == ["case-0"]
+    assert "amount_very_high" in tillguard("worklist", payments=store, status="confirmed", limit=5000)
+    assert listed("find", since="2025-03-08", until="2025-03-09") == ["case-1"]
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_mistake_is_reported_in_one_line(tmp_path, capsys):
     assert main(["evaluate", "--dataset", str(tmp_path), "--models", str(tmp_path)]) == 1

@@ -5,6 +5,8 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import datetime
+from types import NoneType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +17,14 @@ from tillguard.errors import TillguardError
 
 def _option(parameter: inspect.Parameter) -> dict:
     kind = parameter.annotation
+    if NoneType in get_args(kind):
+        kind = get_args(kind)[0]
     if kind is bool:
         return {"action": "store_true"}
-    option = {"choices": get_args(kind)} if get_origin(kind) is Literal else {"type": (*get_args(kind), kind)[0]}
+    if get_origin(kind) is Literal:
+        option = {"choices": get_args(kind)}
+    else:
+        option = {"type": datetime.fromisoformat if kind is datetime else kind}
     if parameter.default is parameter.empty:
         return option | {"required": True}
     return option | {"default": parameter.default, "help": "default: %(default)s"}

@@ -2,8 +2,10 @@
 
 ``payments`` may be a store, the scoring stream's output, or a plain Parquet table of scored rows.
 ``notices`` may be a store or a plain notification log. A DataFrame that a command returns is printed.
+Broken lines of a CSV ``dataset`` are counted in the log and written to ``quarantine``.
 """
 
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +18,18 @@ from tillguard.jobs.store import Store
 from tillguard.model.calibration import Calibration
 from tillguard.model.logistic import assess
 from tillguard.model.registry import Registry
-from tillguard.operators import search
+from tillguard.operators import cases, search
 from tillguard.plans.catalog import all_queries
 from tillguard.sources.commits import Commits
 from tillguard.sources.datasets import NEEDED_COLUMNS, parse_files, read_dataset
+from tillguard.sources.kafka import OnLoss, Start
 from tillguard.sources.messages import read_records
 from tillguard.sources.tables import Table, literal_rows, no_rows, read_input
-from tillguard.streaming import scoring, views
+from tillguard.streaming import operation, scoring, views
 from tillguard.streaming.cases import LiveCases
-from tillguard.streaming.runtime import Pace, await_all, follow, follow_topic
+from tillguard.streaming.runtime import Pace, await_all, follow
 from tillguard.streaming.sessions import CustomerSessions
+from tillguard.streaming.topics import Joining, follow_topic
 
 VIEWS = {
     "counters": views.Counters,
@@ -66,30 +70,42 @@ def load_dataset(spark: SparkSession, files: str, dataset: str, quarantine: str)
     return lines.groupBy("accepted").count()
 
 
-def train(spark: SparkSession, dataset: str, models: str, metrics: str, unlabelled: str | None = None) -> DataFrame:
+def train(
+    spark: SparkSession,
+    dataset: str,
+    models: str,
+    metrics: str,
+    unlabelled: str | None = None,
+    quarantine: str | None = None,
+) -> DataFrame:
     """Train and test a model, make it the current one, and record its metrics."""
-    return training.train_and_save(spark, dataset, models, metrics, unlabelled)
+    return training.train_and_save(spark, dataset, models, metrics, unlabelled, quarantine)
 
 
-def evaluate(spark: SparkSession, dataset: str, models: str) -> DataFrame:
+def evaluate(spark: SparkSession, dataset: str, models: str, quarantine: str | None = None) -> DataFrame:
     """Measure the current model on the dataset's held-out side."""
-    return training.evaluate_saved(spark, dataset, models)
+    return training.evaluate_saved(spark, dataset, models, quarantine)
 
 
-def tune(spark: SparkSession, dataset: str, models: str) -> DataFrame:
+def tune(spark: SparkSession, dataset: str, models: str, quarantine: str | None = None) -> DataFrame:
     """Cross-validate the penalty and make the best model the current one."""
-    return training.tune_and_save(read_dataset(spark, dataset), Registry(spark, models))
+    return training.tune_and_save(read_dataset(spark, dataset, quarantine=quarantine), Registry(spark, models))
 
 
-def retrain(spark: SparkSession, dataset: str, payments: str, models: str) -> DataFrame:
+def retrain(spark: SparkSession, dataset: str, payments: str, models: str, quarantine: str | None = None) -> DataFrame:
     """Train with the settled cases as extra labels, and show what becomes of the pending ones."""
-    tables = (read_dataset(spark, dataset), _payments(spark, payments))
+    tables = (read_dataset(spark, dataset, quarantine=quarantine), _payments(spark, payments))
     return training.retrain_with_verdicts(*tables, Registry(spark, models)).groupBy("prediction").count()
 
 
-def challenge(spark: SparkSession, dataset: str, output: str) -> None:
+def challenge(spark: SparkSession, dataset: str, output: str, quarantine: str | None = None) -> None:
     """Train and save a random forest, and log its ROC area beside the logistic model's."""
-    training.train_challenger(read_dataset(spark, dataset), output)
+    training.train_challenger(read_dataset(spark, dataset, quarantine=quarantine), output)
+
+
+def customer_features(spark: SparkSession, payments: str, output: str) -> None:
+    """Write each payment's customer totals and known verdicts as they stood just before it."""
+    reports.write_customer_features(_payments(spark, payments), output)
 
 
 def calibrate(spark: SparkSession, payments: str, output: str) -> None:
@@ -97,16 +113,23 @@ def calibrate(spark: SparkSession, payments: str, output: str) -> None:
     Calibration.fit(_payments(spark, payments)).save(spark, output)
 
 
-def score(spark: SparkSession, dataset: str, models: str, output: str) -> None:
+def score(spark: SparkSession, dataset: str, models: str, output: str, quarantine: str | None = None) -> None:
     """Score and triage a table of payments, labelled or not, with the current model."""
-    payments = read_dataset(spark, dataset, [name for name in NEEDED_COLUMNS if name != "is_fraud"])
+    payments = read_dataset(spark, dataset, [name for name in NEEDED_COLUMNS if name != "is_fraud"], quarantine)
     scored = assess(payments, Registry(spark, models).current())
     Table(spark, output, dict(scored.dtypes)).replace(scored)
 
 
-def publish(spark: SparkSession, dataset: str, topic: str, limit: int | None = None, restamp: bool = False) -> None:
+def publish(
+    spark: SparkSession,
+    dataset: str,
+    topic: str,
+    limit: int | None = None,
+    restamp: bool = False,
+    quarantine: str | None = None,
+) -> None:
     """Send a dataset's payments to a folder or kafka:// topic."""
-    ingest.publish(spark, dataset, topic, limit, restamp)
+    ingest.publish(spark, dataset, topic, limit, restamp, quarantine)
 
 
 def stream(
@@ -117,9 +140,12 @@ def stream(
     interval: float = 5,
     once: bool = False,
     follow_releases: bool = False,
+    start: Start = "earliest",
+    on_loss: OnLoss | None = None,
 ) -> DataFrame:
     """Score a topic, and keep the counters, customer totals, alerts and feed up to date."""
-    running = scoring.score_stream(spark, topic, models, output, _pace(interval, once), follow_releases=follow_releases)
+    pace, joining = _pace(interval, once), Joining(start, on_loss)
+    running = scoring.score_stream(spark, topic, models, output, pace, joining, follow_releases=follow_releases)
     return running.counters.read()
 
 
@@ -131,28 +157,49 @@ def run(
     retrain: bool = False,
     interval: float = 5,
     once: bool = False,
+    start: Start = "earliest",
+    on_loss: OnLoss | None = None,
 ) -> DataFrame:
     """Train a model unless the output folder has one, then score the topic with it."""
-    running = scoring.train_then_score(spark, dataset, topic, output, _pace(interval, once), retrain=retrain)
+    pace, joining = _pace(interval, once), Joining(start, on_loss)
+    running = scoring.train_then_score(spark, dataset, topic, output, pace, retrain=retrain, joining=joining)
     return running.counters.read()
 
 
 def stream_cases(
-    spark: SparkSession, topic: str, decisions: str, models: str, output: str, interval: float = 5, once: bool = False
+    spark: SparkSession,
+    topic: str,
+    decisions: str,
+    models: str,
+    output: str,
+    interval: float = 5,
+    once: bool = False,
+    start: Start = "earliest",
+    on_loss: OnLoss | None = None,
 ) -> DataFrame:
     """Keep live case states from a topic and a folder in which decisions arrive."""
-    cases, model = LiveCases(spark, output), Registry(spark, models).current()
-    sources = (follow_topic(spark, topic), follow(spark, decisions, schemas.DECISIONS))
-    await_all([cases.start(*sources, model, _pace(interval, once))])
-    return cases.read()
+    live, model = LiveCases(spark, output), Registry(spark, models).current()
+    records = follow_topic(spark, topic, output, Joining(start, on_loss))
+    await_all([live.start(records, follow(spark, decisions, schemas.DECISIONS), model, _pace(interval, once))])
+    return live.read()
 
 
-def stream_view(spark: SparkSession, view: ViewName, output: str, interval: float = 5, once: bool = False) -> None:
-    """Keep a further live view of the scoring stream that writes to the output folder."""
+def stream_view(
+    spark: SparkSession, view: Literal["buckets", "bursts"], output: str, interval: float = 5, once: bool = False
+) -> None:
+    """Keep a windowed view of the scoring stream that writes to the output folder."""
     changes = scoring.ScoringStream(spark, output).payments.changes()
     await_all([VIEWS[view](spark, f"{output}/{view}").start(changes, _pace(interval, once))])
 
 
+def operate(
+    spark: SparkSession, store: str, topic: str, models: str, decisions: str, interval: float = 5, once: bool = False
+) -> DataFrame:
+    """Score a topic into a store, apply the decisions as they arrive, queue notices and refresh the monitor."""
+    operation.operate(spark, store, topic, models, decisions, _pace(interval, once))
+    return reports.read_panel(spark, f"{store}/monitor", "figures")
+
+
 def show_view(spark: SparkSession, view: ViewName, output: str) -> DataFrame:
     """Show a live view of the scoring stream as it stands."""
     return VIEWS[view](spark, f"{output}/{view}").read()
@@ -164,12 +211,18 @@ def init_store(spark: SparkSession, payments: str, store: str, metrics: str | No
 
 
 def sync_store(spark: SparkSession, output: str, store: str) -> DataFrame:
-    """Add the payments that the scoring stream has written and the store lacks."""
+    """Add the scoring stream's new payments to the store, and correct unreviewed ones that it withdrew."""
     target = Store(spark, store)
-    store_jobs.append_new(scoring.ScoringStream(spark, output).payments.read(), target)
+    operation.sync_store(output, target)
     return target.sizes()
 
 
+def lay_out(spark: SparkSession, store: str, file_bytes: int = store_jobs.FILE_BYTES) -> DataFrame:
+    """Merge the small files of each date that has changed, and list those dates."""
+    dates = Store(spark, store).transactions.lay_out(file_bytes)
+    return literal_rows(spark, {"date": "string"}, [{"date": date} for date in dates])
+
+
 def backfill(spark: SparkSession, records: str, models: str, store: str) -> DataFrame:
     """Score a backlog of topic records and add the new payments to the store."""
     target = Store(spark, store)
@@ -177,12 +230,26 @@ def backfill(spark: SparkSession, records: str, models: str, store: str) -> Data
     return target.sizes()
 
 
+def worklist(spark: SparkSession, payments: str, status: str = "pending", limit: int = 30) -> DataFrame:
+    """List the newest cases of a status, or of all, with their reasons and details."""
+    return cases.worklist(_payments(spark, payments), status, limit)
+
+
+def decide(
+    spark: SparkSession,
+    store: str,
+    transaction: str,
+    decision: Literal["block", "alert", "dismiss", "set_status"],
+    new_status: str | None = None,
+    reviewer: str | None = None,
+) -> None:
+    """Decide one case, and queue its customer notice if it calls for one."""
+    store_jobs.decide(Store(spark, store), transaction, decision, new_status, reviewer)
+
+
 def review(spark: SparkSession, decisions: str, store: str) -> None:
     """Queue customer notices for a log of decisions, and merge the decisions into the store."""
-    target, log = Store(spark, store), read_input(spark, decisions, schemas.DECISIONS, check=True)
-    stored = _payments(spark, store)
-    store_jobs.queue_notices(stored, log, target)
-    store_jobs.apply_decisions(stored, log, target)
+    store_jobs.review_log(read_input(spark, decisions, schemas.DECISIONS, check=True), Store(spark, store))
 
 
 def rescore(spark: SparkSession, models: str, store: str) -> None:
@@ -191,10 +258,20 @@ def rescore(spark: SparkSession, models: str, store: str) -> None:
 
 
 def find(
-    spark: SparkSession, payments: str, where: str | None = None, sort_by: str = "inserted_at", limit: int = 100
+    spark: SparkSession,
+    payments: str,
+    where: str | None = None,
+    sort_by: str = "inserted_at",
+    limit: int = 100,
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
-    """Search payments with a SQL condition, sorted descending by one column."""
-    return search.find(_payments(spark, payments), where, sort_by, limit)
+    """Search payments with a SQL condition, sorted descending by one column. In a store, also by insertion period."""
+    if since is None and until is None:
+        return search.find(_payments(spark, payments), where, sort_by, limit)
+    if not (stored := Store(spark, payments).transactions).exists():
+        raise InputError(f"only a store can be searched by period, and there is none at {payments}")
+    return search.find(stored.read_period(since, until), where, sort_by, limit)
 
 
 def monitor(spark: SparkSession, payments: str, output: str, metrics: str | None = None) -> DataFrame:
@@ -241,8 +318,8 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 
 COMMANDS = (
-    *(load_dataset, train, evaluate, tune, retrain, challenge, calibrate, score),
-    *(publish, stream, run, stream_cases, stream_view, show_view),
-    *(init_store, sync_store, backfill, review, rescore),
+    *(load_dataset, train, evaluate, tune, retrain, challenge, customer_features, calibrate, score),
+    *(publish, stream, run, stream_cases, stream_view, show_view, operate),
+    *(init_store, sync_store, lay_out, backfill, worklist, decide, review, rescore),
     *(find, monitor, report, export, export_notices, list_queries, query),
 )
