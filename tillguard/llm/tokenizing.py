@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -19,13 +20,17 @@ _COMMA_AFTER_LETTER = re.compile(rb",(?<=[a-z],)")
 # A tokenizer that encodes this text the same whole and word by word is taken to ignore white space.
 _PROBE = " It's one,  two.\n\nOf the\tnaïve été (e.g., 3.14)... ΟΔΟΣ 東京 x.y,z\r\n end. "
 
+# Latin and Cyrillic letters, of which no two ever combine into one.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x400, 0x460)])))
+
 
 class Encoder(dict):
     """Encodes texts to little-endian ids, without special tokens around them.
 
     The library spends most of its time on normalising and splitting text. If the tokenizer drops white
     space, a text's ids are those of its words in turn, so each distinct word is encoded once and remembered
-    here. Any other tokenizer is given whole texts.
+    here. If it also normalises letter by letter and never splits a run of them, such a word goes straight to its
+    model. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, id_type: str):
@@ -33,7 +38,8 @@ class Encoder(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._id_type = np.dtype(id_type)
+        self._model, self._id_code = self._tokenizer.model, np.dtype(id_type).char
+        self._spellings = self._letter_spellings()
         added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.goes_by_word = all(self._by_word(text) == self._whole(text) for text in (_PROBE.encode(), *added))
 
@@ -41,14 +47,36 @@ class Encoder(dict):
         return self._by_word(text) if self.goes_by_word else self._whole(text)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._whole(word)
+        try:
+            ids = self._spelled("".join(map(self._spellings.__getitem__, word.decode(errors="replace"))))
+        except KeyError:
+            ids = self._whole(word)
         if len(self) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
             self[word] = ids
         return ids
 
+    def _letter_spellings(self) -> dict[str, str]:
+        """What each letter becomes on its way to the model, or nothing unless words are spelled like their letters."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return {}
+        pieces = {letter: splitter.pre_tokenize_str(normalizer.normalize_str(letter)) for letter in _LETTERS}
+        spellings = {letter: found[0][0] for letter, found in pieces.items() if len(found) == 1}
+        trials = (f"a{letter}{letter}Z{letter}" for letter in spellings)
+        holds = spellings.keys() >= set("aZ") and all(
+            self._spelled("".join(map(spellings.get, word))) == self._whole(word.encode()) for word in trials
+        )
+        return spellings if holds else {}
+
+    def _spelled(self, spelling: str) -> bytes:
+        return self._packed([token.id for token in self._model.tokenize(spelling)])
+
     def _whole(self, text: bytes) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoding.ids, self._id_type).tobytes()
+        return self._packed(encoding.ids)
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self._id_code}", *ids)
 
     def _by_word(self, text: bytes) -> bytes:
         spaced = _COMMA_AFTER_LETTER.sub(b" ,", _PERIOD_AFTER_LETTER.sub(b" .", text))
