@@ -335,6 +335,8 @@ def test_a_follower_reads_only_new_commits_and_repeats_an_unfinished_batch_as_it
     class Recorder(BatchView):
         def update(self, batch, batch_id):
             batches.append((batch_id, [row for (row,) in tuples(batch)]))
+            if len(batches) == 2:
+                raise OSError("crash staged by the test")
 
         def read(self):
             return entries.read()
@@ -343,12 +345,17 @@ def test_a_follower_reads_only_new_commits_and_repeats_an_unfinished_batch_as_it
         for number in numbers:
             entries.append(spark.range(number, number + 1), number)
 
-    follower = Follower(entries, Recorder(f"{tmp_path}/view"))
-    for numbers in ([], [0, 2], [], [3, 4]):
+    def catch_up():
+        Follower(entries, Recorder(f"{tmp_path}/view")).catch_up()
+
+    for numbers in ([], [0, 2], []):
         add(*numbers)
-        follower.catch_up()
+        catch_up()
+    add(3, 4)
+    with pytest.raises(OSError, match="crash staged"):
+        catch_up()
     add(7)
-    Follower(entries, Recorder(f"{tmp_path}/view")).catch_up()
+    catch_up()
     assert batches == [(2, [0, 2]), (4, [3, 4]), (4, [3, 4]), (7, [7])]
 
 

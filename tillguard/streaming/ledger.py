@@ -21,7 +21,7 @@ from tillguard.functions.expressions import derive, named
 from tillguard.operators.uniqueness import highest_record_id, with_record_ids
 from tillguard.schemas import MESSAGE_FIELDS, MESSAGES, REJECTED_MESSAGES, TRANSACTIONS, Columns, pick
 from tillguard.session import cached, side_by_side
-from tillguard.sources.commits import Commit, Commits
+from tillguard.sources.commits import FULL, Commit, Commits
 from tillguard.sources.folders import Folder
 from tillguard.sources.messages import ACCEPTED, ARRIVAL_ORDER, decode, without_accepted_text
 from tillguard.sources.scratch import stage
@@ -75,14 +75,16 @@ def _sighted(batch: DataFrame) -> DataFrame:
 class Follower:
     """Hands a view the ledger's commits after its cursor, so it reads no older ones.
 
-    The cursor is a folder per batch, named by the batch's last commit and made before the view is updated.
-    After a restart the last batch is given again, exactly as it was, in case it was not finished.
+    The cursor is a folder per batch, named by the batch's last commit. It is made before the view is updated
+    and marked afterwards, so a restart gives an unfinished batch again exactly as it was.
     """
 
     def __init__(self, entries: Table, view: BatchView):
         self._entries, self._view = entries, view
         self._cursor = Commits(entries.spark, f"{view.location}/cursor")
         self._done, self._begun = [-1, -1, *(commit.number for commit in self._cursor.published())][-2:]
+        if self._finish_mark().exists():
+            self._done = self._begun
 
     def catch_up(self) -> None:
         commits = self._entries.commits.in_force()
@@ -96,8 +98,12 @@ class Follower:
         if self._done < self._begun:
             batch = self._entries.scan([commit for commit in commits if self._done < commit.number <= self._begun])
             self._view.update(batch.drop("commit"), self._begun)
+            self._finish_mark().make()
             self._done = self._begun
 
+    def _finish_mark(self) -> Folder:
+        return self._cursor.folder(Commit(self._begun, FULL)).child("finished")
+
 
 class Ledger:
     """The payments of a topic, kept under one location with the rejected messages beside them."""
