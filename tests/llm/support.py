@@ -34,7 +34,8 @@ def corpus(spark, rows):
     """Documents in three partitions, from texts or from ``(doc_id, text[, lang])``, with clashing columns added."""
     rows = [row if isinstance(row, tuple) else (place, row) for place, row in enumerate(rows)]
     columns = DOCUMENTS | dict.fromkeys(CLASHING, "string")
-    return frame(spark, columns, [dict(zip(DOCUMENTS, row)) | dict(zip(CLASHING, CLASHING)) for row in rows]).repartition(3)
+    filled = [dict(zip(DOCUMENTS, row)) | dict(zip(CLASHING, CLASHING)) for row in rows]
+    return frame(spark, columns, filled).repartition(3)
 
 
 def odd_rows(long_text):

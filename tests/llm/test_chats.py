@@ -56,7 +56,9 @@ def test_any_mix_of_control_strings_and_backslashes_comes_back(spark):
 
 def test_odd_rows(spark):
     long_text = "<\\" * 200_000
-    rows = [(1, None, "user", "first"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
+    rows = [
+        (1, None, "user", "first"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")
+    ]
     assert read_back(format_conversations(turns(spark, [*rows, (None, 0, "assistant", long_text)]))) == {
         1: ([("user", "first"), ("", ""), ("user", "a"), ("user", "a"), ("user", "b")], ""),
         None: ([("assistant", long_text)], long_text),

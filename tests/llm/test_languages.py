@@ -42,7 +42,9 @@ def test_only_letters_are_spelled():
 def model(spark):
     sizes = {"en": 80, "de": 20, "ru": 2}
     examples = [(n, prose(50, n, lang), lang) for lang, size in sizes.items() for n in range(size)]
-    return fit_languages(corpus(spark, [*examples, *odd_rows("."), (1, "123", "xx")]), known_bytes=8000, sample_texts=40)
+    return fit_languages(
+        corpus(spark, [*examples, *odd_rows("."), (1, "123", "xx")]), known_bytes=8000, sample_texts=40
+    )
 
 
 def test_the_known_text_is_bounded_and_small_languages_still_win_their_own(spark, model):

@@ -52,11 +52,15 @@ def test_a_full_cache_and_short_stretches_change_nothing(tokenizer, encoder, mon
     assert len(encoder) == remembered
 
 
-@pytest.mark.parametrize(("name", "end_id", "width"), [(queries.TOKENIZER_FILE, 2, 2), ("byte_bpe_50k.json", 70_000, 4)])
+@pytest.mark.parametrize(
+    ("name", "end_id", "width"), [(queries.TOKENIZER_FILE, 2, 2), ("byte_bpe_50k.json", 70_000, 4)]
+)
 def test_odd_rows_come_back_from_flat_files(spark, tmp_path, name, end_id, width):
     rows = [*odd_rows(prose(40_000, 1)), *((-n, prose(n, n)) for n in range(40))]
     folder, tokenizer = tmp_path / "odd name", Tokenizer.from_file(vocabulary(name))
-    manifest = dicts(write_token_files(corpus(spark, rows), str(folder), vocabulary(name), end_id, shards=4).sort("shard"))
+    manifest = dicts(
+        write_token_files(corpus(spark, rows), str(folder), vocabulary(name), end_id, shards=4).sort("shard")
+    )
     (folder / "shard-000001-lost.bin").write_bytes(b"left by a lost task, as made up for the test")
 
     read = tuples(read_token_files(spark, str(folder)), "start", "doc_id", "n_tokens", "ids")

@@ -82,6 +82,8 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, sample_folder):
     truth = dict(tuples(queries.table(spark, sample_folder, "labels"), "doc_id", "toxic"))
     assert len(scored) == queries.table(spark, sample_folder, "documents").count()
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in scored)
-    outcomes = [(truth[row["doc_id"]], row["predicted"]) for row in scored if row["held_out"] and row["doc_id"] in truth]
+    outcomes = [
+        (truth[row["doc_id"]], row["predicted"]) for row in scored if row["held_out"] and row["doc_id"] in truth
+    ]
     assert np.mean([predicted for label, predicted in outcomes if label]) > 0.8
     assert np.mean([predicted for label, predicted in outcomes if not label]) < 0.03

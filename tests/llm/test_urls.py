@@ -40,7 +40,8 @@ def test_the_longest_site_rule_decides_and_patterns_judge_the_rest(spark):
         "http://a.org/cart/7/checkout": ("a.org", "/cart/7/checkout", None, "block", "/cart/*^checkout^"),
         "Casino.com/en/": ("", "", None, "block", "^casino^"),
     }
-    rules = sites(spark, queries.SITE_RULES).union(patterns(spark, [(each, "block") for each in queries.BLOCKED_PATTERNS]))
+    blocked = patterns(spark, [(each, "block") for each in queries.BLOCKED_PATTERNS])
+    rules = sites(spark, queries.SITE_RULES).union(blocked)
     found = tuples(urls.judge_urls(pages(spark, enumerate(expected)), rules))
     assert dict(zip(expected, (row[1:] for row in found), strict=True)) == expected
 
@@ -62,7 +63,8 @@ def test_a_rule_is_indexed_under_its_rarest_token(spark):
     held = frame(spark, {"token": "string"}, zip(["com"] * 9 + ["en"] * 2 + ["example"] * 5))
     rules = sites(spark, [("example.com", "/en/x", "block")]).union(patterns(spark, [("com*en", "block")]))
     with scratch.Scratch() as tables:
-        assert tuples(urls.rule_index(rules, held, tables), "name", "token") == [("com*en", ""), ("example.com/en/x", "en")]
+        indexed = tuples(urls.rule_index(rules, held, tables), "name", "token")
+        assert indexed == [("com*en", ""), ("example.com/en/x", "en")]
 
 
 def test_odd_pages_and_rules(spark):

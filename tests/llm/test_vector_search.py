@@ -53,7 +53,8 @@ def test_the_dual_walk_is_exact_and_skips_most_pairs():
     points, asked = clustered(3000), np.arange(0, 3000, 10)
     trees = CoverTree(asked, points[asked], 8), CoverTree(np.arange(3000), points, 16)
     search = DualTreeSearch(*trees, k=5, floors=np.full(len(asked), -np.inf))
-    assert sorted(zip(*search.results())) == sorted((q, other, score) for q, _, other, score in every_pair(points, asked, 5))
+    expected = [(query, other, score) for query, _, other, score in every_pair(points, asked, 5)]
+    assert sorted(zip(*search.results())) == sorted(expected)
     assert search.scored_pairs < len(asked) * len(points) / 3
 
 

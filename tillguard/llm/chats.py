@@ -59,10 +59,12 @@ class ChatTemplate:
         return f"([{firsts}])(?={rests})"
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), piece_turns: int = 512) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``piece``, ``text`` and ``loss_spans``.
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), piece_turns: int = 512
+) -> DataFrame:
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into a formatted ``text`` with ``loss_spans``.
 
-    A conversation is one row, with piece 0. One of more than ``piece_turns`` turns continues in further
+    A conversation is one row, with ``piece`` 0. One of more than ``piece_turns`` turns continues in further
     pieces, so no task ever holds a huge conversation whole. ``loss_spans`` gives the ``start``, from 0, and
     ``length`` in code points of each of the learned role's texts.
 
@@ -70,7 +72,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     Null turn numbers come first, and tied ones are ordered by role and text. Repeated rows are all kept.
     An empty table gives no rows.
     """
-    plain = turns.selectExpr("conv_id", "turn", "coalesce(string(role), '') AS role", "coalesce(string(text), '') AS text")
+    plain = turns.selectExpr(
+        "conv_id", "turn", "coalesce(string(role), '') AS role", "coalesce(string(text), '') AS text"
+    )
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     pieces = _with_pieces(plain, piece_turns).groupBy("conv_id", "piece").agg(ordered.alias("turns"))
     segments = F.flatten(F.transform(_merged(F.col("turns")), lambda message: _segments(message, template)))
@@ -139,9 +143,11 @@ def _segments(message: Column, template: ChatTemplate) -> Column:
     def with_marker(text: Column, place: Column) -> Column:
         heading = F.concat(F.lit(template.before_role), template.escape(message.role), F.lit(template.before_text))
         marker = F.when(place == 0, heading).otherwise(template.between_texts)
-        return F.array(segment(marker, F.lit(False)), segment(template.escape(text), message.role == template.learned_role))
+        is_learned = message.role == template.learned_role
+        return F.array(segment(marker, F.lit(False)), segment(template.escape(text), is_learned))
 
-    return F.array_append(F.flatten(F.transform(message.texts, with_marker)), segment(F.lit(template.ending), F.lit(False)))
+    ending = segment(F.lit(template.ending), F.lit(False))
+    return F.array_append(F.flatten(F.transform(message.texts, with_marker)), ending)
 
 
 def _learned_spans(segments: Column) -> Column:

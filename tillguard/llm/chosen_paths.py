@@ -140,7 +140,8 @@ def _brute_force(members: DataFrame, least_agreement: int) -> DataFrame:
             for distance in range(1, np.diff(offsets).max()):
                 paired = paired[paired + distance < ends[paired]]
                 apart = paired[roots[paired] != roots[paired + distance]]
-                alike = apart[(sketches[apart] == sketches[apart + distance]).sum(axis=1, dtype=np.uint8) >= least_agreement]
+                agreement = (sketches[apart] == sketches[apart + distance]).sum(axis=1, dtype=np.uint8)
+                alike = apart[agreement >= least_agreement]
                 if len(alike):
                     roots = least_connected(len(ids), roots[alike], roots[alike + distance])[roots]
             joined = ids[roots] != ids

@@ -27,7 +27,7 @@ from tillguard.sources.scratch import Scratch, broadcast_if_small, stage
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The settings of a join. A block holds about ``block_sets`` sets or ``block_shingles`` shingles, if that is less."""
+    """The settings of a join. A block holds up to about ``block_sets`` sets and ``block_shingles`` shingles."""
 
     shingle_words: int = 5
     search: PathSearch = PathSearch()
@@ -127,7 +127,9 @@ def _tiles(keyed: DataFrame, clustered: DataFrame, join: JaccardJoin, scratch: S
         block="pmod(set_id, coalesce(blocks, 1))",
         other="explode(sequence(0, coalesce(blocks, 1) - 1))",
     )
-    tile = named(tile="xxhash64(component, least(block, other), greatest(block, other))", side="int(sign(block - other))")
+    tile = named(
+        tile="xxhash64(component, least(block, other), greatest(block, other))", side="int(sign(block - other))"
+    )
     return placed.select(*tile, "set_id", "copies", "shingles")
 
 

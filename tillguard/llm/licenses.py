@@ -98,7 +98,8 @@ def _phrase_places(words: Column, phrases: Labelled) -> Column:
 
     def places(label: str, phrase: list[str]) -> Column:
         everywhere = F.sequence(F.lit(0), F.size(words) - 1)
-        starts = F.filter(everywhere, lambda at: (words[at] == phrase[0]) & (F.slice(words, at + 1, len(phrase)) == F.lit(phrase)))
+        openings = F.filter(everywhere, lambda at: words[at] == phrase[0])
+        starts = F.filter(openings, lambda at: F.slice(words, at + 1, len(phrase)) == F.lit(phrase))
         found = F.transform(starts, lambda at: F.struct(at.alias("start"), F.lit(label).alias("label")))
         return F.when(F.array_contains(words, phrase[0]), found).otherwise(nowhere)
 
@@ -130,9 +131,8 @@ def _matches(scanned: DataFrame, templates: Labelled, threshold: float) -> DataF
     compared = candidates.withColumn("common", evaluated_once(F.array_intersect("held", "tokens")))
     # A pair counts only under its rarest common token, which spares a shuffle to remove repeats.
     verified = compared.where("size(common) >= needed AND array_min(common) = token")
-    return verified.select(
-        "row", "doc_id", "block", "template", "label", *named(overlap="size(common)", containment="size(common) / size(tokens)")
-    )
+    measures = named(overlap="size(common)", containment="size(common) / size(tokens)")
+    return verified.select("row", "doc_id", "block", "template", "label", *measures)
 
 
 def _prefix_index(templates: Labelled, token_of: dict[str, int], threshold: float) -> list[dict]:

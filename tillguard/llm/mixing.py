@@ -113,11 +113,11 @@ def sampling_rates(documents: DataFrame, mixture: Mixture, seed: int = 0) -> Dat
     """
     assessed = id_and_text(documents).select("*", _assessment(documents, mixture).alias("found"))
     posterior = F.array_max("found.posteriors")
-    domain = F.element_at(F.lit(mixture.classifier.domains), F.array_position("found.posteriors", posterior).cast("int"))
+    place = F.array_position("found.posteriors", posterior).cast("int")
     return assessed.select(
         "doc_id",
         "found.n_tokens",
-        domain.alias("domain"),
+        F.element_at(F.lit(mixture.classifier.domains), place).alias("domain"),
         posterior.alias("posterior"),
         "found.rate",
         _copies(F.col("found.rate"), seed).alias("n_copies"),

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillguard.functions.expressions import constant
+from tillguard.functions.expressions import derive
 from tillguard.llm import urls
 from tillguard.llm.decontamination import find_contamination
 from tillguard.llm.domains import fit_domains
@@ -18,6 +18,7 @@ from tillguard.llm.toxicity import fit_toxicity_to_labels, score_toxicity
 from tillguard.llm.vector_search import top_inner_products
 from tillguard.sources.folders import Folder
 from tillguard.sources.scratch import scratch_folder
+from tillguard.sources.tables import literal_rows
 
 # The share of training tokens that each language should get.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.175, "fr": 0.175, "es": 0.15}
@@ -87,7 +88,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Say for every document whether, and where, it holds a passage of the benchmark."""
     found = find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
-    return found.withColumn("spans", F.expr("array_join(transform(spans, span -> concat(span.start, '-', span.end)), ',')"))
+    return derive(found, spans="array_join(transform(spans, span -> concat(span.start, '-', span.end)), ',')")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,10 +105,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by the site rules, and by the blocked patterns where no site rule fits."""
-    sites = spark.range(1).select(F.inline(constant(SITE_RULES, "array<struct<verdict: string, host: string, path: string>>")))
-    patterns = spark.range(1).select(
-        F.explode(constant(BLOCKED_PATTERNS, "array<string>")).alias("pattern"), F.lit(urls.BLOCK).alias("verdict")
-    )
+    sites = literal_rows(spark, dict.fromkeys(("host", "path", "verdict"), "string"), SITE_RULES)
+    blocked = [{"pattern": pattern, "verdict": urls.BLOCK} for pattern in BLOCKED_PATTERNS]
+    patterns = literal_rows(spark, dict.fromkeys(("pattern", "verdict"), "string"), blocked)
     return urls.judge_urls(table(spark, folder, "pages"), urls.site_rules(sites).union(urls.pattern_rules(patterns)))
 
 

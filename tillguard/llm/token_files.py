@@ -84,7 +84,8 @@ def write_token_files(
             return
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
-        encoded = _encoded(chain([first], batches), worker_encoder(definition.value, id_type), np.array(end_id, id_type))
+        encoder = worker_encoder(definition.value, id_type)
+        encoded = _encoded(chain([first], batches), encoder, np.array(end_id, id_type))
         n_docs, n_tokens = _write_files(f"{address}/{name}", encoded)
         row = {"shard": np.int32(shard), "name": name, "id_type": id_type, "n_docs": n_docs, "n_tokens": n_tokens}
         yield pa.RecordBatch.from_pylist([row])

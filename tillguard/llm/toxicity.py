@@ -59,7 +59,8 @@ class Vocabulary:
     def features(self, texts: pa.Array) -> pa.Array:
         rows, columns, values = self.find(texts)
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        return pa.StructArray.from_arrays([to_lists(offsets, columns), to_lists(offsets, values)], ["places", "weights"])
+        lists = [to_lists(offsets, columns), to_lists(offsets, values)]
+        return pa.StructArray.from_arrays(lists, ["places", "weights"])
 
 
 @dataclass(frozen=True)
@@ -141,7 +142,8 @@ def _weighed_terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[n
     words = split_words(texts, _STEM_LENGTHS)
     shortened = words.stems != words.hashes
     terms = (np.concatenate([words.hashes, ~words.stems[shortened]]) >> np.uint64(64 - _TERM_BITS)).view(np.int64)
-    keys = np.concatenate([words.owners, np.broadcast_to(words.owners, shortened.shape)[shortened]]) << _TERM_BITS | terms
+    owners = np.concatenate([words.owners, np.broadcast_to(words.owners, shortened.shape)[shortened]])
+    keys = owners << _TERM_BITS | terms
     keys, counts = np.unique(keys if wanted is None else keys[wanted.take(terms) > 0], return_counts=True)
     rows = keys >> _TERM_BITS
     density = (_DENSITY_WORDS * counts / (words.counts[rows] + _DENSITY_WORDS)).astype(np.float32)
@@ -190,7 +192,9 @@ def risk_slopes(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> n
     return (as_clean * (clean_risk >= 0) - as_toxic) * scores * (1 - scores)
 
 
-def _minimise_risk(positive: pa.Table, unlabelled: pa.Table, purity: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
+def _minimise_risk(
+    positive: pa.Table, unlabelled: pa.Table, purity: np.ndarray, prior: float
+) -> tuple[np.ndarray, float]:
     """Adam steps on weights that stay non-negative. Scaling by purity penalises ambiguous terms more."""
     examples = pa.concat_tables([positive, unlabelled])
     is_positive = np.arange(len(examples)) < len(positive)
@@ -201,7 +205,8 @@ def _minimise_risk(positive: pa.Table, unlabelled: pa.Table, purity: np.ndarray,
     fitted = np.append(np.zeros(len(purity)), np.log(prior / (1 - prior)))
     mean = square = np.zeros_like(fitted)
     for step in range(1, _STEPS + 1):
-        slopes = risk_slopes(fitted[-1] + np.bincount(rows, fitted[columns] * values, len(examples)), is_positive, prior)
+        margins = fitted[-1] + np.bincount(rows, fitted[columns] * values, len(examples))
+        slopes = risk_slopes(margins, is_positive, prior)
         by_weight = np.bincount(columns, slopes[rows] * values, len(purity)) + _PENALTY / len(positive) * fitted[:-1]
         gradient = np.append(by_weight, slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2

@@ -53,7 +53,7 @@ def pattern_rules(rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Per row of ``page_id`` and ``url``: its ``host`` and ``path``, the deciding ``rule`` or ``pattern``, and the ``verdict``.
+    """Per page: ``page_id``, ``host``, ``path``, the deciding ``rule`` or ``pattern``, and the ``verdict``.
 
     ``rules`` is a result of ``site_rules`` or ``pattern_rules``, or their union. The longest fitting site rule
     decides, else the longest fitting pattern, else the default. In a tie, block beats allow, and then the later name.
@@ -69,7 +69,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     with Scratch() as scratch:
         candidates = tokens.join(broadcast_if_small(rule_index(rules, tokens, scratch)), "token")
         fitting = candidates.where(F.regexp_like("url", F.col("regex")))
-        winners = stage(fitting.groupBy(key).agg(*named(won="max(struct(is_site, length(name) AS size, verdict, name))")))
+        strongest = named(won="max(struct(is_site, length(name) AS size, verdict, name))")
+        winners = stage(fitting.groupBy(key).agg(*strongest))
     return urls.select("*", key).join(broadcast_if_small(winners), "key", "left").select(
         "page_id",
         _lower_ascii(F.regexp_extract("url", _HOST_AND_PATH, 1)).alias("host"),
@@ -86,7 +87,8 @@ def rule_index(rules: DataFrame, url_tokens: DataFrame, scratch: Scratch) -> Dat
     wanted = scratch.stage(choices.select("token").distinct())
     holders = scratch.stage(url_tokens.join(broadcast_if_small(wanted), "token", "left_semi").groupBy("token").count())
     rarest = named(token="min_by(token, struct(coalesce(count, 0), -length(token), token))")
-    return scratch.stage(choices.join(holders, "token", "left").groupBy("name", "is_site", "verdict", "regex").agg(*rarest))
+    counted = choices.join(holders, "token", "left")
+    return scratch.stage(counted.groupBy("name", "is_site", "verdict", "regex").agg(*rarest))
 
 
 def _compiled(rules: DataFrame, name: Column, regex: Column, tokens: Column, is_site: bool) -> DataFrame:

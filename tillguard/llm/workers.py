@@ -1,6 +1,7 @@
 """Running this package's functions on Arrow batches inside Spark tasks."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -53,4 +54,5 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    context.addPyFile(scratch_folder(SparkSession.active()).write_file("tillguard-sources.zip", content.getvalue()))
+    folder = scratch_folder(SparkSession.active())
+    context.addPyFile(folder.write_file(f"tillguard-{uuid.uuid4().hex}.zip", content.getvalue()))
