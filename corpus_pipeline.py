@@ -32,7 +32,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat documents to reach the target mix at the same size. With no ``lang`` at all, each stays once."""
+    """Thin out and repeat documents to reach the target mix at the same size. Without any ``lang``, all stay once."""
     return mix_documents(docs, language_mixture(docs))
 
 
