@@ -67,7 +67,8 @@ def files(folder):
 
 def scratch_folders(spark):
     """The names of the folders that staged tables now take up."""
-    return set(Folder(spark, spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).names())
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return set(Folder(spark, shared).names())
 
 
 def message(offset, value, shard=0, **received):

@@ -96,7 +96,9 @@ def test_a_backfill_adds_new_payments_once(spark, awkward_folder, stored, store,
 
 def pending_cases(spark, **days):
     case = {"prediction": 1, "action": "pending_review", "case_status": "pending"}
-    return stored_frame(spark, [case | {"transaction_id": name, "inserted_at": at(days=day)} for name, day in days.items()])
+    return stored_frame(
+        spark, [case | {"transaction_id": name, "inserted_at": at(days=day)} for name, day in days.items()]
+    )
 
 
 def test_a_review_rewrites_only_the_dates_that_it_changes(spark, store, tmp_path):
@@ -120,7 +122,9 @@ def test_one_case_is_decided_without_a_log(spark, store):
     jobs.decide(store, "a", "block", reviewer="kim")
     jobs.decide(store, "a", "set_status", "under_review")
     decided = only(store.payments().where("reviewed_at IS NOT NULL"))
-    assert [decided[name] for name in ("transaction_id", *REVIEW_STATE[:3])] == ["a", "blocked", "under_review", "analyst"]
+    assert [
+        decided[name] for name in ("transaction_id", *REVIEW_STATE[:3])
+    ] == ["a", "blocked", "under_review", "analyst"]
     assert tuples(store.outbox.read(), "transaction_id", "kind") == [("a", "block")]
     with pytest.raises(InputError, match="unknown transaction"):
         jobs.decide(store, "absent", "block")

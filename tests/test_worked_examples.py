@@ -34,7 +34,9 @@ def test_case_history(spark):
 def test_notice_reconciliation(spark):
     actions = [("a", "blocked"), ("b", "alerted"), ("c", "blocked"), ("d", "allowed"), ("d", "blocked"), ("e", None)]
     stored = stored_frame(spark, [{"transaction_id": name, "action": action} for name, action in actions])
-    sent = [("a", "block"), ("a", None), ("b", "block"), *[("c", "block")] * 2, ("d", "block"), ("x", None), (None, None)]
+    sent = [
+        ("a", "block"), ("a", None), ("b", "block"), *[("c", "block")] * 2, ("d", "block"), ("x", None), (None, None)
+    ]
     log = [{"notice_id": n, "transaction_id": name, "kind": kind} for n, (name, kind) in enumerate(sent)]
     assert tuples(notices.reconcile(stored, frame(spark, NOTIFICATIONS, log))) == [
         ("a", "block", 2, 1, "ok"),
@@ -56,7 +58,9 @@ def test_feature_drift(spark):
 
 
 def test_reviewer_performance(spark):
-    reviews = [("confirmed", 1, 0), ("confirmed", 0, 10), ("false_positive", 0, 20.5), ("pending", 1, 30), ("confirmed", 2, -1)]
+    reviews = [
+        ("confirmed", 1, 0), ("confirmed", 0, 10), ("false_positive", 0, 20.5), ("pending", 1, 30), ("confirmed", 2, -1)
+    ]
     rows = [
         paid(at(), prediction=1, reviewed_by="kim", case_status=status, is_fraud=label, reviewed_at=at(seconds=wait))
         for status, label, wait in reviews
@@ -93,7 +97,9 @@ def test_review_capacity_yield(scored):
 def test_message_field_audit(spark):
     good = {"transaction_id": "a", "channel": "web", "amount_src": 5, "is_fraud": 1, "new_device": "fAlse"}
     bad = {"transaction_id": "a", "channel": "web ", "amount_src": "5", "is_fraud": 2, "new_device": None}
-    records = frame(spark, MESSAGES, [message(0, good), message(0, good), message(1, bad), message(2, {"channel": "x"})])
+    records = frame(
+        spark, MESSAGES, [message(0, good), message(0, good), message(1, bad), message(2, {"channel": "x"})]
+    )
     counts = {row[0]: row[1:] for row in tuples(audits.field_audit(records))}
     assert len(counts) == 21
     assert counts["channel"] == counts["amount_src"] == counts["is_fraud"] == (0, 1, 1)
@@ -104,12 +110,24 @@ def test_velocities(spark):
     times = [at(), at(hours=1), at(hours=1), at(hours=1, microseconds=1), at(hours=24, microseconds=1)]
     rows = [*(paid(time, transaction_id=name) for time, name in zip(times, ["a", None, None, "b", "c"]))]
     found = signals.velocities(stored_frame(spark, [*rows, paid(at(), transaction_id="a")]))
-    assert tuples(found, "record_id", "velocity_1h", "velocity_24h") == [(1, 1, 1), (2, 3, 3), (3, 3, 3), (4, 3, 4), (5, 1, 4)]
+    assert tuples(found, "record_id", "velocity_1h", "velocity_24h") == [
+        (1, 1, 1), (2, 3, 3), (3, 3, 3), (4, 3, 4), (5, 1, 4)
+    ]
 
 
 def test_device_first_use(spark):
-    uses = [("ana", 0, "FALSE"), ("ana", 0, "true"), ("ana", 1, "TRUE"), ("bo", 0, "FALSE"), ("cy", 1, None), ("cy", 2, "TRUE")]
-    rows = [{"customer_id": who, "device_id": "d", "timestamp": str(at(days=day)), "new_device": flag} for who, day, flag in uses]
+    uses = [
+        ("ana", 0, "FALSE"),
+        ("ana", 0, "true"),
+        ("ana", 1, "TRUE"),
+        ("bo", 0, "FALSE"),
+        ("cy", 1, None),
+        ("cy", 2, "TRUE"),
+    ]
+    rows = [
+        {"customer_id": who, "device_id": "d", "timestamp": str(at(days=day)), "new_device": flag}
+        for who, day, flag in uses
+    ]
     assert tuples(signals.device_first_use(frame(spark, DATASET, rows))) == [
         ("ana", "d", at(), 3, True, 1, 0),
         ("bo", "d", at(), 1, False, 0, 0),
@@ -118,7 +136,9 @@ def test_device_first_use(spark):
 
 
 def test_rapid_country_changes(spark):
-    places = [(at(), "de"), (at(), " DE"), (at(minutes=5), "???"), (at(hours=1), "fr"), (at(hours=2, microseconds=1), "es")]
+    places = [
+        (at(), "de"), (at(), " DE"), (at(minutes=5), "???"), (at(hours=1), "fr"), (at(hours=2, microseconds=1), "es")
+    ]
     found = signals.rapid_country_changes(stored_frame(spark, [paid(time, ip_country=code) for time, code in places]))
     assert tuples(found) == [(4, "ana", "fr", at(hours=1), 2, "de", at(), None)]
 
@@ -148,14 +168,29 @@ def test_changed_resends(spark):
 
 
 def test_dataset_conflicts(spark):
-    rows = [("a", "web", 1), ("a", "web", 1), ("b", "web", 1), ("b", "Web", 0), ("b", "web", 0), (None, "a", 0), (None, "b", 1)]
+    rows = [
+        ("a", "web", 1),
+        ("a", "web", 1),
+        ("b", "web", 1),
+        ("b", "Web", 0),
+        ("b", "web", 0),
+        (None, "a", 0),
+        (None, "b", 1),
+    ]
     dataset = frame(spark, {"transaction_id": "string", "channel": "string", "is_fraud": "int"}, rows)
     assert tuples(audits.dataset_conflicts(dataset)) == [("b", 3, "channel; is_fraud", 1, 2)]
 
 
 def test_open_case_ages(spark):
-    ages = [(at(hours=-1, microseconds=1), None), (at(hours=-1), "under_review"), (at(days=-7), "pending"), (at(), "confirmed")]
-    rows = [paid(time, prediction=1, action="pending_review", case_status=status, amount_src=5) for time, status in ages]
+    ages = [
+        (at(hours=-1, microseconds=1), None),
+        (at(hours=-1), "under_review"),
+        (at(days=-7), "pending"),
+        (at(), "confirmed"),
+    ]
+    rows = [
+        paid(time, prediction=1, action="pending_review", case_status=status, amount_src=5) for time, status in ages
+    ]
     assert tuples(cases.open_case_ages(stored_frame(spark, rows))) == [
         ("pending_review", 0, 1, 5, at(hours=-1, microseconds=1)),
         ("pending_review", 1, 1, 5, at(hours=-1)),

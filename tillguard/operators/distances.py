@@ -61,7 +61,8 @@ def _steps(groups: DataFrame, sources: DataFrame) -> DataFrame:
     both_ways = links.where("member != centre").selectExpr(
         "component", "stack(2, member, centre, centre, member) AS (a, b)", "length"
     )
-    offers = placed.where("members IS NULL").select("component", *named(a="concat('n', node)", length="0L", source="node"))
+    offer = named(a="concat('n', node)", length="0L", source="node")
+    offers = placed.where("members IS NULL").select("component", *offer)
     return both_ways.unionByName(offers, allowMissingColumns=True).distinct()
 
 

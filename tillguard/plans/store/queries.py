@@ -19,7 +19,7 @@ def initialize_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lay_out_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge a copy of the store into few files per insertion date, sorted by prediction, and show where each row lies."""
+    """Merge a copy of the store into few files per date, sorted by prediction, and show where each row lies."""
     table = store.Store(spark, inputs.workspace(spark)).transactions
     table.replace(inputs.stored_to_rewrite(spark, folder))
     table.lay_out(store.FILE_BYTES)

@@ -59,7 +59,8 @@ def train_then_score_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_join_running_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Join the topic at its newest offsets as of the current model's release, and account for every record."""
     source, models = (inputs.location(folder, name) for name in ("wallet_messages", "saved_models"))
-    (released,) = inputs.table(spark, folder, "saved_models").selectExpr("unix_micros(max_by(saved_at, version))").first()
+    saved = inputs.table(spark, folder, "saved_models")
+    (released,) = saved.selectExpr("unix_micros(max_by(saved_at, version))").first()
     joining = topics.Joining("newest", on_loss="skip", at=released)
     stream = scoring.score_stream(spark, source, models, inputs.workspace(spark), CATCH_UP, joining, live_views=False)
     return topics.account_for_records(spark, source, stream.payments)

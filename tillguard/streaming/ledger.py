@@ -56,7 +56,9 @@ def with_sightings(records: DataFrame, fields: Iterable[str]) -> DataFrame:
     stamped = derive(decode(records, fields=()), processed_at="current_timestamp()")
     seen = stamped.groupBy("transaction_id", *named(rejected=f"if({ACCEPTED}, NULL, struct({arrival}))")).agg(
         *named(
-            first=f"min(struct({arrival}, processed_at))", inserted_at="min(processed_at)", last_seen="max(processed_at)"
+            first=f"min(struct({arrival}, processed_at))",
+            inserted_at="min(processed_at)",
+            last_seen="max(processed_at)",
         )
     )
     sightings = seen.where("first.processed_at = last_seen").select("transaction_id", "first.*", "inserted_at")

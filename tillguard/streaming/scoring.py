@@ -67,7 +67,8 @@ def score_stream(
 ) -> ScoringStream:
     """Run the scoring stream until it is stopped or, at a catching-up pace, has read everything."""
     stream = ScoringStream(spark, output)
-    await_all(stream.start(follow_topic(spark, source, stream.payments.location, joining), Registry(spark, models), pace, **options))
+    records = follow_topic(spark, source, stream.payments.location, joining)
+    await_all(stream.start(records, Registry(spark, models), pace, **options))
     return stream
 
 

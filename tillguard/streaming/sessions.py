@@ -58,7 +58,8 @@ class CustomerSessions(BatchView):
 
             sessions = pieces.unionByName(live).unionByName(reopened)
             merged = merge_sessions(sessions, self._idle_seconds, merged_sums("total_amount"))
-            with cached(merged.withColumn("open", is_open(F.timestamp_micros(F.lit(now)), self._idle_seconds))) as changed:
+            still_open = is_open(F.timestamp_micros(F.lit(now)), self._idle_seconds)
+            with cached(merged.withColumn("open", still_open)) as changed:
                 self._publish(changed, reopened, now, batch_id)
 
     def _touched_or_expiring(self, pieces: DataFrame, previous_now: int, now: int, batch_id: int) -> DataFrame:

@@ -35,7 +35,9 @@ class Joining:
     at: int | None = None
 
 
-def follow_topic(spark: SparkSession, source: str, output: str | None = None, joining: Joining = Joining()) -> DataFrame:
+def follow_topic(
+    spark: SparkSession, source: str, output: str | None = None, joining: Joining = Joining()
+) -> DataFrame:
     """Stream the records of a folder topic or a ``kafka://`` topic. The starting offsets are kept under ``output``."""
     if topic := Topic.parse(source):
         return topic.read_stream(spark, joining.start, joining.on_loss or "stop")

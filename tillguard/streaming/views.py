@@ -145,7 +145,8 @@ class TimeBuckets:
         buckets = timed.groupBy(time_bucket("event_time", self._minutes)).agg(*totals)
 
         def handle(changed: DataFrame, batch_id: int) -> None:
-            shown = derive(changed, bucket_start="window.start", avg_amount=f"try_divide({sum_value('amounts')}, priced)")
+            mean = f"try_divide({sum_value('amounts')}, priced)"
+            shown = derive(changed, bucket_start="window.start", avg_amount=mean)
             self._table.upsert(shown, batch_id, removed="total = 0")
 
         return start_query(buckets, handle, self._location, pace)
