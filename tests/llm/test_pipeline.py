@@ -17,6 +17,7 @@ LEAKS = [(400, f"{prose(50, 400)} {QUESTION.replace('q9', 'nine')}", "en")]
 @pytest.fixture
 def folder(tmp_path):
     labels = [(n, int(n >= 200)) for n in range(0, 230, 2)]
+    write_table(tmp_path / "documents.parquet", DOCUMENTS, [*CLEAN, *TOXIC])
     write_table(tmp_path / "labels.parquet", {"doc_id": "bigint", "toxic": "int"}, labels)
     write_table(tmp_path / "benchmark.parquet", {"item_id": "bigint", "text": "string"}, [(1, QUESTION)])
     return str(tmp_path)

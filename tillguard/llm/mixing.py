@@ -25,7 +25,8 @@ from tillguard.llm.rows import id_and_text, lot, row_key
 from tillguard.llm.workers import Batches, map_batches, of_text
 from tillguard.sources.scratch import Scratch
 
-_LOG = logging.getLogger(__name__)
+log = logging.getLogger(__name__)
+
 _ASSESSMENT = "n_tokens long, posteriors array<double>, rate double"
 
 
@@ -89,7 +90,7 @@ def _descend(
     expected = earlier = supply * mixture.first_rate
     while np.abs(expected - targets).max() > slack:
         if has_settled or len(mixture.steps) == max_steps:
-            _LOG.warning("the mix misses its targets: %s", dict(zip(mixture.classifier.domains, expected.tolist())))
+            log.warning("the mix misses its targets: %s", dict(zip(mixture.classifier.domains, expected.tolist())))
             break
         momentum = streak / (streak + 3)
         residuals = (expected + momentum * (expected - earlier) - targets) / scale

@@ -50,10 +50,9 @@ def language_mixture(documents: DataFrame) -> Mixture:
     return fit_mixture(documents, fit_domains(documents, "lang"), LANGUAGE_WEIGHTS)
 
 
-def token_file_digest(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Write token files to a new shared folder, and give each document's place and checksum as read back."""
+def token_file_digest(documents: DataFrame, location: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Write token files to a new folder, and give each document's place and checksum as read back."""
     spark = documents.sparkSession
-    location = scratch_folder(spark).location
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_files(documents, location, tokenizer, END_OF_DOCUMENT)
     return read_token_files(spark, location).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
@@ -113,7 +112,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and list what the files hold for each."""
-    return token_file_digest(table(spark, folder, "documents"))
+    return token_file_digest(table(spark, folder, "documents"), scratch_folder(spark).location)
 
 
 def _in_fold(fold: int, of: int) -> Column:
