@@ -6,6 +6,8 @@ hold. Texts of any length are read whole, a null text counts as empty, null ids
 take part like any others, and no documents give no rows.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillguard.llm.decontamination import drop_contaminated
@@ -13,12 +15,15 @@ from tillguard.llm.jaccard import drop_near_duplicates
 from tillguard.llm.mixing import mix_documents
 from tillguard.llm.queries import language_mixture, table, token_file_digest
 from tillguard.llm.toxicity import drop_toxic, fit_toxicity_to_labels
-from tillguard.sources.scratch import Scratch
+from tillguard.sources.scratch import Scratch, lasting_folder
+
+log = logging.getLogger(__name__)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, learned from the documents labelled toxic, rejects. Without such labels, all stay."""
-    return drop_toxic(docs, fit_toxicity_to_labels(docs, table(spark, sf_dir, "labels")))
+    """Drop what a classifier, learned from the folder's toxic documents, rejects. With none labelled so, all stay."""
+    model = fit_toxicity_to_labels(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+    return drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +42,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` for every row in them."""
-    return token_file_digest(docs)
+    """Write the token files, and return ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` for every row in them.
+
+    The files stay in a new folder in ``spark.checkpoint.dir``, which the log names.
+    """
+    location = lasting_folder(spark, "token-files").location
+    log.info("writing token files to %s", location)
+    return token_file_digest(docs, location)
 
 
 STAGES = [
