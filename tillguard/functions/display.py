@@ -27,13 +27,13 @@ def fixed(number: str, places: int, grouped: bool = False) -> str:
 
 def _exact_digits(whole: str, separator: str) -> str:
     """Every digit of a whole double: its leading 60 bits in groups of three digits, doubled back up to size."""
-    doublings = f"greatest(int(log2({whole})) - 60, 0)"
-    leading = f"bigint({whole} / pow(2, {doublings}))"
+    doublings = "greatest(int(log2(whole)) - 60, 0)"
+    leading = f"bigint(whole / pow(2, {doublings}))"
     groups = f"transform(sequence(0, {_DIGIT_GROUPS}), at -> if(at < 7, {leading} DIV bigint(pow(1000, at)) % 1000, 0))"
     doubled = "transform(low, (digits, at) -> 2 * digits % 1000 + if(get(low, at - 1) >= 500, 1, 0))"
     full = f"aggregate(array_repeat(0, {doublings}), {groups}, (low, step) -> {doubled})"
     written = f"array_join(reverse(transform({full}, digits -> lpad(digits, 3, '0'))), '{separator}')"
-    return f"trim(LEADING '0,' FROM {written})"
+    return f"trim(LEADING '0,' FROM transform(array({whole}), whole -> {written})[0])"
 
 
 def money(amount: str) -> str:

@@ -72,7 +72,8 @@ def with_reasons(cases: DataFrame) -> DataFrame:
 def with_details(cases: DataFrame) -> DataFrame:
     """Add everything that an analyst reads before deciding a case."""
     shown = derive(
-        with_display_text(with_reasons(cases)),
+        with_display_text(cases),
+        reason_codes=reason_codes(),
         username="coalesce(username, '?')",
         country="coalesce(upper(ip_country), '-')",
         risk_text=fixed("risk_score_internal", 2),
