@@ -4,7 +4,7 @@ from itertools import groupby
 
 import pytest
 
-from tests.support import assert_same_rows, at, dicts, files, frame, only, stated, stored_frame, tuples
+from tests.support import assert_same_rows, at, dicts, files, frame, only, scratch_folders, stated, stored_frame, tuples
 from tillguard.errors import InputError
 from tillguard.jobs import store as jobs
 from tillguard.jobs.store import Store
@@ -113,8 +113,9 @@ def test_a_review_rewrites_only_the_dates_that_it_changes(spark, store, tmp_path
     assert tuples(store.payments(), "transaction_id", "action", "case_status") == [
         ("a", "pending_review", "pending"), ("b", "dismissed", "false_positive"), ("c", "pending_review", "pending")
     ]
+    staged = scratch_folders(spark)
     jobs.review_log(log, store)
-    assert files(tmp_path) == written
+    assert (files(tmp_path), scratch_folders(spark)) == (written, staged)
 
 
 def test_one_case_is_decided_without_a_log(spark, store):

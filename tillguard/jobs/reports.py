@@ -34,6 +34,11 @@ DISPLAY_COLUMNS = (
 
 def refresh_monitor(stored: DataFrame, metrics: DataFrame, location: str) -> None:
     """Replace the monitor's snapshot. Its panels come from the same files and appear together."""
+    publish_monitor(stored, metrics, Commits(stored.sparkSession, location))
+
+
+def publish_monitor(stored: DataFrame, metrics: DataFrame, snapshots: Commits) -> None:
+    """``refresh_monitor`` for a job that does it again and again, and so retires its own old snapshots."""
     panels = {
         "figures": monitoring.headline_figures(stored, metrics),
         "transactions": monitoring.with_display_text(newest(stored, 30)).select("ordinal", *DISPLAY_COLUMNS),
@@ -46,7 +51,7 @@ def refresh_monitor(stored: DataFrame, metrics: DataFrame, location: str) -> Non
         writes = [partial(rows.write.parquet, folder.child(name).location) for name, rows in panels.items()]
         side_by_side(stored.sparkSession, writes)
 
-    Commits(stored.sparkSession, location).publish(write)
+    snapshots.publish(write)
 
 
 def read_panel(spark: SparkSession, location: str, name: str) -> DataFrame:

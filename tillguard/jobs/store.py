@@ -23,7 +23,7 @@ from tillguard.operators.search import possibly_among
 from tillguard.schemas import DECISIONS, METRICS, NOTIFICATIONS, OUTBOX, REJECTED_MESSAGES, TRANSACTIONS
 from tillguard.session import side_by_side
 from tillguard.sources import messages
-from tillguard.sources.scratch import Scratch, broadcast_if_small, fits_broadcast, stage
+from tillguard.sources.scratch import Scratch, broadcast_if_small, fits_broadcast, stage, transient_staging
 from tillguard.sources.tables import Table, one_row
 
 # The size at which the files of a laid-out store are aimed.
@@ -49,10 +49,13 @@ class Store:
             spark, f"{location}/rejected_decisions", {**DECISIONS, "reject_reason": "string"}
         )
 
-    def payments(self) -> DataFrame:
-        """The stored payments. Fails if the location holds no store."""
+    def require(self) -> None:
+        """Fail if the location holds no store."""
         if not self.transactions.exists():
             raise InputError(f"there is no store at {self.location}")
+
+    def payments(self) -> DataFrame:
+        self.require()
         return self.transactions.read()
 
     def highest_record_id(self) -> int:
@@ -126,6 +129,7 @@ def _insertion_dates(payments: DataFrame) -> list[str]:
     return [date for (date,) in payments.selectExpr(f"string({utc_date('inserted_at')})").distinct().collect()]
 
 
+@transient_staging()
 def queue_notices(stored: DataFrame, decisions: DataFrame, store: Store) -> None:
     """Add a notice to the outbox for every block or alert decision that has none yet.
 

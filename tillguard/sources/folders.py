@@ -47,11 +47,13 @@ class Folder:
         """The entries that Spark does not hide, sorted. A file lists itself."""
         if not self.exists():
             return []
-        # A stream leaves thousands of entries, so they cross from the JVM as one text.
-        paths = self._java("fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
-        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        found = (path.rpartition("/")[2] for path in listing.split("\0"))
-        return sorted(name for name in found if name and not name.startswith(("_", ".")))
+        found = (path.rpartition("/")[2] for path in self._paths(self._system.listStatus(self._path)))
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
+    def matches(self, wildcards: str) -> list[list[str]]:
+        """The entries below that match a pattern such as ``*/date=*``, each as its names from here down."""
+        found = self._system.globStatus(self._java("fs.Path")(f"{self.pattern}/{wildcards}"))
+        return [path.split("/")[-wildcards.count("/") - 1 :] for path in self._paths(found)]
 
     def make(self) -> None:
         if not self._system.mkdirs(self._path):
@@ -66,6 +68,12 @@ class Folder:
         made.make()
         return made
 
+    def _paths(self, statuses) -> list[str]:
+        # A stream leaves thousands of entries, so they cross from the JVM as one text.
+        paths = self._java("fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return listing.split("\0") if listing else []
+
     def _java(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
 

@@ -1,7 +1,9 @@
 """Intermediate results in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,12 +45,7 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. It also shows Spark the
     real size of the rows, so that a later join broadcasts them only if they are in fact small.
     """
-    return _written(rows, scratch_folder(rows.sparkSession))
-
-
-def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
+    return (_TRANSIENT.get() or Scratch()).stage(rows)
 
 
 class Scratch(AbstractContextManager):
@@ -59,7 +56,8 @@ class Scratch(AbstractContextManager):
 
     def stage(self, rows: DataFrame) -> DataFrame:
         folder = scratch_folder(rows.sparkSession)
-        staged = _written(rows, folder)
+        rows.write.mode("append").parquet(folder.location)
+        staged = rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
         self._folders[staged] = folder
         return staged
 
@@ -73,6 +71,20 @@ class Scratch(AbstractContextManager):
         self.release(*self._folders)
 
 
+_TRANSIENT: ContextVar[Scratch | None] = ContextVar("transient scratch", default=None)
+
+
+@contextmanager
+def transient_staging() -> Iterator[None]:
+    """Remove what ``stage`` writes on this thread when the block ends. For a job that returns no DataFrame."""
+    with Scratch() as scratch:
+        token = _TRANSIENT.set(scratch)
+        try:
+            yield
+        finally:
+            _TRANSIENT.reset(token)
+
+
 def fits_broadcast(staged: DataFrame) -> bool:
     """Whether a result of ``stage`` is small enough to send to every executor."""
     files = staged.groupBy("_metadata.file_path", "_metadata.file_size").count()

@@ -175,14 +175,12 @@ class Table:
 
         A date that has not changed since it was last laid out stays as it is.
         """
-        sizes, untidy, replaced = Counter(), set(), set()
-        for commit in reversed(self.commits.in_force()):
-            folder = self.commits.folder(commit)
-            live = set(folder.names()) - replaced
-            sizes.update({name: folder.child(name).size() for name in live})
-            untidy |= set() if folder.child(_LAID_OUT).exists() else live
-            replaced |= live if commit.kind == DATES else set()
-        files = {name.removeprefix("date="): math.ceil(sizes[name] / file_bytes) for name in sorted(untidy)}
+        root, live = self.commits.root, self._date_folders(self.commits.in_force())[0]
+        tidy = {commit for commit, _ in root.matches(f"*/{_LAID_OUT}")}
+        untidy, sizes = {date for commit, date in live if commit not in tidy}, Counter()
+        for commit, date in live:
+            sizes[date] += root.child(f"{commit}/{date}").size() if date in untidy else 0
+        files = {date.removeprefix("date="): math.ceil(sizes[date] / file_bytes) for date in sorted(untidy)}
 
         def write(folder: Folder) -> None:
             date = F.expr(f"string({utc_date(self._dated_by)})")
@@ -208,12 +206,19 @@ class Table:
 
     def _live_paths(self, commits: Sequence[Commit]) -> list[str]:
         """The folders to read. A commit is taken apart only if a later one has replaced some of its dates."""
-        paths, replaced = [], set()
-        for commit in reversed(commits):
-            dates = set(self.commits.folder(commit).names()) if replaced or commit.kind == DATES else set()
-            paths += [f"{commit.name}/{date}" for date in dates - replaced] if dates & replaced else [commit.name]
-            replaced |= dates if commit.kind == DATES else set()
-        return sorted(paths)
+        if all(commit.kind != DATES for commit in commits):
+            return [commit.name for commit in commits]
+        live, replaced = self._date_folders(commits)
+        taken_apart = {commit for commit, _ in replaced}
+        return sorted({f"{commit}/{date}" if commit in taken_apart else commit for commit, date in live})
+
+    def _date_folders(self, commits: Sequence[Commit]) -> tuple[set[tuple[str, str]], set[tuple[str, str]]]:
+        """The names of commit and date of the folders that count, and of those that a later commit replaced."""
+        kinds = {commit.name: commit.kind for commit in commits}
+        folders = {(commit, date) for commit, date in self.commits.root.matches("*/date=*") if commit in kinds}
+        since = {date: commit for commit, date in sorted(folders) if kinds[commit] == DATES}
+        replaced = {(commit, date) for commit, date in folders if commit < since.get(date, "")}
+        return folders - replaced, replaced
 
     def _read_where(self, condition: Column) -> DataFrame:
         return self._declared(self.scan(self.commits.in_force()).where(condition))

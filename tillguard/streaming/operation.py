@@ -5,9 +5,10 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillguard.jobs.reports import refresh_monitor
+from tillguard.jobs.reports import publish_monitor
 from tillguard.jobs.store import Store, review_log, take_entries
 from tillguard.schemas import DECISIONS
+from tillguard.sources.commits import Commits
 from tillguard.sources.folders import Folder
 from tillguard.sources.tables import read_input
 from tillguard.streaming.ledger import Follower
@@ -42,11 +43,16 @@ def operate(spark: SparkSession, location: str, source: str, models: str, decisi
     and each step can be repeated without harm. At a catching-up pace there is a single cycle.
     """
     store, output = Store(spark, location), f"{location}/stream"
+    feed, snapshots, handled = StoreFeed(store, output), Commits(spark, f"{location}/monitor"), None
+    store.require()
     while True:
         log = read_input(spark, decisions, DECISIONS, check=True)
-        score_stream(spark, source, models, output, CATCH_UP, live_views=False, more_views=[StoreFeed(store, output)])
-        review_log(log, store)
-        refresh_monitor(store.payments(), store.metrics.read(), f"{location}/monitor")
+        stream = score_stream(spark, source, models, output, CATCH_UP, live_views=False, more_views=[feed])
+        arrived = (stream.payments.entries.commits.in_force()[-1:], set(log.inputFiles()))
+        if arrived != handled:
+            review_log(log, store)
+            publish_monitor(store.payments(), store.metrics.read(), snapshots)
+            handled = arrived
         if pace.stops:
             return
         time.sleep(pace.interval_seconds)
