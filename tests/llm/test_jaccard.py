@@ -8,14 +8,14 @@ import pytest
 
 from tests.llm.support import corpus, odd_rows, plain_words, prose, words
 from tests.support import tuples
-from tillguard.llm import queries
+from tillguard.llm import queries, tiles
 from tillguard.llm.arrays import offsets_of, scramble
 from tillguard.llm.chosen_paths import PathSearch
 from tillguard.llm.jaccard import JaccardJoin, drop_near_duplicates, similarity_classes
 from tillguard.llm.shingles import overlaps, sketch
 
 # Buckets and blocks so small that a few dozen texts are split in every round and compared in many tiles.
-CRAMPED = JaccardJoin(search=PathSearch(bucket_sets=4), block_sets=7)
+CRAMPED = JaccardJoin(search=PathSearch(bucket_sets=4), block=tiles.BlockSize(sets=7))
 
 
 def all_pairs(rows):
@@ -50,6 +50,17 @@ def test_crowded_buckets_and_tiles_lose_no_link(spark, texts):
     assert tuples(similarity_classes(corpus(spark, texts), CRAMPED)) == all_pairs(enumerate(texts))
 
 
+def test_a_family_of_close_copies_is_counted_without_comparing_its_blocks(spark, monkeypatch):
+    family = [f"{prose(200, 1)} visit{n}" for n in range(400)] + [
+        f"{prose(200, 1)} {prose(n, n)}" for n in (30, 49, 60)
+    ]
+    compared, compare = [], tiles._compare
+    monkeypatch.setattr(tiles, "_compare", lambda rows, least: compared.append(rows.count()) or compare(rows, least))
+    found = similarity_classes(corpus(spark, family), JaccardJoin(block=tiles.BlockSize(sets=10)))
+    assert tuples(found) == all_pairs(enumerate(family))
+    assert compared[0] < 2 * len(family)
+
+
 def test_the_lowest_id_of_each_class_stays(spark, texts):
     classes = {class_id for _, class_id, _ in all_pairs(enumerate(texts))}
     assert tuples(drop_near_duplicates(corpus(spark, texts), CRAMPED), "doc_id") == sorted(zip(classes))

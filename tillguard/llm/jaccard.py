@@ -2,37 +2,33 @@
 
 1. Documents with equal shingle sets collapse into one *set*, so copies cost nothing further.
 2. The chosen-path search connects sets whose sketches look alike into *clusters*.
-3. Only the texts in clusters are read again, and compared exactly. A large cluster is cut into blocks,
-   and a task takes two blocks at a time. It reports link counts and a spanning forest, never pairs.
+3. Only the texts in clusters are read again. Their links are counted exactly, in tiles of bounded size.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.functions.expressions import derive, named
-from tillguard.llm.arrays import from_packed, least_connected, whole_groups
 from tillguard.llm.chosen_paths import PathSearch, candidate_links
 from tillguard.llm.rows import id_and_text, row_key
-from tillguard.llm.shingles import overlaps, shingle_sets, sketch
-from tillguard.llm.workers import Batches, map_batches, of_text
+from tillguard.llm.shingles import shingle_sets, sketch
+from tillguard.llm.tiles import BlockSize, count_links
+from tillguard.llm.workers import of_text
 from tillguard.operators.graph import components
 from tillguard.sources.scratch import Scratch, broadcast_if_small, stage
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The settings of a join. A block holds up to about ``block_sets`` sets and ``block_shingles`` shingles."""
+    """The settings of a join."""
 
     shingle_words: int = 5
     search: PathSearch = PathSearch()
-    block_sets: int = 1024
-    block_shingles: int = 500_000
+    block: BlockSize = BlockSize()
 
     def summaries(self, texts: pa.Array) -> pa.Array:
         rows = [
@@ -82,6 +78,7 @@ def _link(documents: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame
     """Each row's ``set_id``, and for the sets whose rows have links, ``n_links`` and the ``keeper`` of their class."""
     keyed = id_and_text(documents).withColumn("key", row_key())
     summary = of_text(documents.sparkSession, join.summaries, "set_id long, size long, sketch binary")
+    shingles = of_text(documents.sparkSession, join.packed_sets, "binary")
     with Scratch() as scratch:
         rows = scratch.stage(keyed.withColumn("summary", summary).select("doc_id", "key", "summary.*"))
         per_set = named(
@@ -93,7 +90,9 @@ def _link(documents: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame
         sets = scratch.stage(rows.groupBy("set_id").agg(*per_set))
         clusters = _connect(scratch.stage(candidate_links(sets, join.search, scratch)), "a", "b")
         clustered = scratch.stage(sets.select("set_id", "keeper.key", "copies", "size").join(clusters, "set_id"))
-        found = scratch.stage(_compare_tiles(_tiles(keyed, clustered, join, scratch), join.search.threshold))
+        texts = keyed.select("key", "text").join(broadcast_if_small(clustered), "key").dropDuplicates(["set_id"])
+        shingled = texts.select("component", "set_id", "copies", "size", shingles.alias("shingles"))
+        found = scratch.stage(count_links(clustered, shingled, join.search.threshold, join.block, scratch))
 
         partners = found.groupBy("set_id").agg(*named(partners="sum(partners)"))
         similar = partners.join(_connect(found, "root", "set_id"), "set_id")
@@ -113,52 +112,3 @@ def _link(documents: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame
 
 def _connect(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     return components(links.select(F.array(one_end, other_end).alias("members"))).withColumnRenamed("node", "set_id")
-
-
-def _tiles(keyed: DataFrame, clustered: DataFrame, join: JaccardJoin, scratch: Scratch) -> DataFrame:
-    """The shingles of the clustered sets, once for each pair of blocks that their own block belongs to."""
-    blocks = f"ceil(greatest(count(*) / {join.block_sets}, sum(least(size / {join.block_shingles}, 1))))"
-    large = scratch.stage(clustered.groupBy("component").agg(*named(blocks=blocks)).where("blocks > 1"))
-    texts = keyed.select("key", "text").join(broadcast_if_small(clustered), "key").dropDuplicates(["set_id"])
-    shingles = of_text(keyed.sparkSession, join.packed_sets, "binary")
-    sets = texts.select("component", "set_id", "copies", shingles.alias("shingles"))
-    placed = derive(
-        sets.join(broadcast_if_small(large), "component", "left"),
-        block="pmod(set_id, coalesce(blocks, 1))",
-        other="explode(sequence(0, coalesce(blocks, 1) - 1))",
-    )
-    tile = named(
-        tile="xxhash64(component, least(block, other), greatest(block, other))", side="int(sign(block - other))"
-    )
-    return placed.select(*tile, "set_id", "copies", "shingles")
-
-
-def _compare_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
-    """Per tile and set with links there: the rows it is linked to, as ``partners``, and a ``root`` it is connected to.
-
-    ``side`` is -1 and 1 for two blocks, and 0 for a block that is compared with itself.
-    """
-
-    def compare_sets(batches: Batches) -> Batches:
-        for rows, bounds in whole_groups(batches, "tile"):
-            ids, copies, sides = (rows[name].to_numpy() for name in ("set_id", "copies", "side"))
-            partners, roots = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
-            for start, end in pairwise(bounds):
-                a, b = _similar(*from_packed(rows["shingles"][start:end], np.uint64), sides[start:end], threshold)
-                np.add.at(partners, start + a, copies[start + b])
-                np.add.at(partners, start + b, copies[start + a])
-                roots[start:end] = ids[start + least_connected(end - start, a, b)]
-            yield pa.record_batch({"set_id": ids, "root": roots, "partners": partners}).filter(partners > 0)
-
-    by_tile = tiles.repartition("tile").sortWithinPartitions("tile", "side", "set_id")
-    return map_batches(by_tile, compare_sets, "set_id long, root long, partners long")
-
-
-def _similar(offsets: np.ndarray, shingles: np.ndarray, sides: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
-    """The places, within one tile, of the pairs that reach the threshold."""
-    sizes = np.diff(offsets)
-    left, right = slice(0, np.sum(sides <= 0)), slice(np.sum(sides < 0), len(sides))
-    common = overlaps(offsets, shingles, left, right)
-    a, b = np.nonzero(common / (sizes[left, None] + sizes[right] - common) >= threshold)
-    b = b + right.start
-    return a[a < b], b[a < b]
