@@ -37,19 +37,22 @@ def ids_of(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def encoded(encoder, texts):
+    return [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode([text.encode() for text in texts])]
+
+
 @settings(max_examples=400, deadline=None, database=None)
 @given(strategies.lists(strategies.sampled_from(PIECES), max_size=30).map("".join))
 def test_word_by_word_equals_the_whole_text(tokenizer, encoder, text):
     assert encoder.goes_by_word
-    assert np.frombuffer(encoder.encode(text.encode()), "<u2").tolist() == ids_of(tokenizer, text)
+    assert encoded(encoder, [text, "", text[::-1]]) == [ids_of(tokenizer, each) for each in (text, "", text[::-1])]
 
 
-def test_a_full_cache_and_short_stretches_change_nothing(tokenizer, encoder, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", len(encoder))
-    monkeypatch.setattr(tokenizing, "_STRETCH_BYTES", 20)
-    text, remembered = prose(300, 7, "ru"), len(encoder)
-    assert np.frombuffer(encoder.encode(text.encode()), "<u2").tolist() == ids_of(tokenizer, text)
-    assert len(encoder) == remembered
+def test_a_full_cache_changes_nothing_and_stops_growing(tokenizer, encoder, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 1)
+    text, remembered = prose(300, 7, "ru"), len(encoder._known)
+    assert encoded(encoder, [text]) == [ids_of(tokenizer, text)]
+    assert len(encoder._known) == remembered
 
 
 @pytest.mark.parametrize(
@@ -85,6 +88,6 @@ def test_an_empty_table_has_no_shards_and_a_used_folder_is_refused(spark, tmp_pa
 
 def test_the_sample_is_listed_with_its_checksums(spark, sample_folder, tokenizer):
     doc_ids, texts = zip(*tuples(queries.table(spark, sample_folder, "documents"), "doc_id", "text"))
-    encoded = [np.array([*each.ids, 2], "<u4") for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    expected = zip(doc_ids, accumulate(map(len, encoded), initial=0), map(len, encoded), map(zlib.crc32, encoded))
+    arrays = [np.array([*each.ids, 2], "<u4") for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    expected = zip(doc_ids, accumulate(map(len, arrays), initial=0), map(len, arrays), map(zlib.crc32, arrays))
     assert tuples(queries.token_files(spark, sample_folder)) == list(expected)

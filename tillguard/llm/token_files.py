@@ -29,7 +29,7 @@ from tillguard.llm.arrays import to_packed
 from tillguard.llm.rows import id_and_text
 from tillguard.llm.tokenizing import Encoder, narrowest_id_type, worker_encoder
 from tillguard.llm.words import portions
-from tillguard.llm.workers import Batches, map_batches
+from tillguard.llm.workers import BATCH_BYTES, Batches, map_batches
 from tillguard.sources.folders import Folder
 
 _OFFSET = np.dtype("<u8")
@@ -138,11 +138,11 @@ def _encoded(batches: Batches, encoder: Encoder, end: np.ndarray) -> Iterator[tu
     """Portions of documents: their records, their numbers of ids, and the ids."""
     ending = end.tobytes()
     for batch in batches:
-        for part in portions(batch["text"]):
+        for part in portions(batch["text"], BATCH_BYTES):
             doc_ids, texts = batch["doc_id"][part], batch["text"][part].cast(pa.large_binary()).to_pylist()
             records = np.empty(len(texts), _DOCUMENT)
             records["doc_id"], records["is_null"] = doc_ids.fill_null(0), doc_ids.is_null()
-            ids = [encoder.encode(text or b"") + ending for text in texts]
+            ids = [each + ending for each in encoder.encode([text or b"" for text in texts])]
             yield records, np.array([len(each) for each in ids]) // end.itemsize, b"".join(ids)
 
 

@@ -5,14 +5,12 @@ import struct
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Bounds the memory of a worker's cache to about 130 MB.
-_CACHED_WORDS = 1_000_000
-_CACHED_WORD_BYTES = 32
-
-# A very long text is encoded in stretches of about this many bytes that end at a space.
-_STRETCH_BYTES = 2**20
+# A worker stops remembering words when they and their ids take up this much.
+_CACHE_BYTES = 48 * 2**20
 
 _PERIOD_AFTER_LETTER = re.compile(rb"\.(?<=[a-z]\.)")
 _COMMA_AFTER_LETTER = re.compile(rb",(?<=[a-z],)")
@@ -24,7 +22,7 @@ _PROBE = " It's one,  two.\n\nOf the\tnaïve été (e.g., 3.14)... ΟΔΟΣ 東
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x400, 0x460)])))
 
 
-class Encoder(dict):
+class Encoder:
     """Encodes texts to little-endian ids, without special tokens around them.
 
     The library spends most of its time on normalising and splitting text. If the tokenizer drops white
@@ -34,26 +32,44 @@ class Encoder(dict):
     """
 
     def __init__(self, definition: str, id_type: str):
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model, self._id_code = self._tokenizer.model, np.dtype(id_type).char
         self._spellings = self._letter_spellings()
-        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self.goes_by_word = all(self._by_word(text) == self._whole(text) for text in (_PROBE.encode(), *added))
-
-    def encode(self, text: bytes) -> bytes:
-        return self._by_word(text) if self.goes_by_word else self._whole(text)
-
-    def __missing__(self, word: bytes) -> bytes:
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        trials = [text.encode() for text in (_PROBE, *added)]
+        self.goes_by_word = self._by_word(trials) == [self._whole(text) for text in trials]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text. Every call scans the remembered words, so it pays to pass some megabytes."""
+        return self._by_word(texts) if self.goes_by_word else [self._whole(text) for text in texts]
+
+    def _by_word(self, texts: list[bytes]) -> list[bytes]:
+        spaced = [_COMMA_AFTER_LETTER.sub(b" ,", _PERIOD_AFTER_LETTER.sub(b" .", text)) for text in texts]
+        split = pc.ascii_split_whitespace(pa.array(spaced, pa.binary()).view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. New ones are encoded, and remembered while there is room."""
+        places = pc.index_in(self._known["word"], words)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), old)
+        new_words = words.take(new)
+        new_ids = pa.array(map(self._word, new_words.to_numpy(zero_copy_only=False)), pa.binary())
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        if len(new) and self._known.nbytes < _CACHE_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
+        return ids.take(np.argsort(np.concatenate([old, new])))
+
+    def _word(self, word: bytes) -> bytes:
         try:
-            ids = self._spelled("".join(map(self._spellings.__getitem__, word.decode(errors="replace"))))
+            return self._spelled("".join(map(self._spellings.__getitem__, word.decode(errors="replace"))))
         except KeyError:
-            ids = self._whole(word)
-        if len(self) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
+            return self._whole(word)
 
     def _letter_spellings(self) -> dict[str, str]:
         """What each letter becomes on its way to the model, or nothing unless words are spelled like their letters."""
@@ -78,15 +94,6 @@ class Encoder(dict):
     def _packed(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self._id_code}", *ids)
 
-    def _by_word(self, text: bytes) -> bytes:
-        spaced = _COMMA_AFTER_LETTER.sub(b" ,", _PERIOD_AFTER_LETTER.sub(b" .", text))
-        stretches, done = [], 0
-        while done < len(spaced):
-            end = spaced.find(b" ", done + _STRETCH_BYTES) + 1 or len(spaced)
-            stretches.append(b"".join(map(self.__getitem__, spaced[done:end].split())))
-            done = end
-        return b"".join(stretches)
-
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str, id_type: str) -> Encoder:

@@ -18,10 +18,14 @@ from tillguard.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# Ten thousand long documents make a huge batch, and both the JVM and Python keep the memory that it took.
+BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``function`` to the batches of each task. It is given no empty batch."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
 
     def run(batches: Batches) -> Batches:
         return function(batch for batch in batches if batch.num_rows)
@@ -35,7 +39,7 @@ def of_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], kind:
 
     The function is broadcast, so it may be a method of a model whose size is bounded.
     """
-    _ship_library(spark.sparkContext)
+    _prepare(spark)
     shared = spark.sparkContext.broadcast(function)
 
     def run(texts: pa.Array) -> pa.Array:
@@ -46,6 +50,13 @@ def of_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], kind:
     return F.arrow_udf(run, kind).asNondeterministic()(F.col("text").cast("string"))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and bound the size of Arrow batches unless the session has done so itself."""
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Make the library importable on executors where it is not installed."""
