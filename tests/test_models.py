@@ -125,11 +125,11 @@ def test_scores_and_metrics_equal_those_of_a_spark_ml_pipeline(dataset):
 
     metrics = only(quality.full_evaluation(scored, "fraud_probability"))
     for ours, name in (("auc_roc", "areaUnderROC"), ("auc_pr", "areaUnderPR")):
-        judge = BinaryClassificationEvaluator(rawPredictionCol="margin", labelCol="is_fraud", metricName=name)
-        assert metrics[ours] == pytest.approx(judge.setNumBins(0).evaluate(scored))
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="margin", labelCol="is_fraud", metricName=name)
+        assert metrics[ours] == pytest.approx(evaluator.setNumBins(0).evaluate(scored))
     for ours, name in (("weighted_precision", "weightedPrecision"), ("weighted_f1", "f1")):
-        judge = MulticlassClassificationEvaluator(labelCol="is_fraud", metricName=name)
-        assert metrics[ours] == pytest.approx(judge.evaluate(scored))
+        evaluator = MulticlassClassificationEvaluator(labelCol="is_fraud", metricName=name)
+        assert metrics[ours] == pytest.approx(evaluator.evaluate(scored))
 
 
 @pytest.mark.parametrize("folder", ["sample_folder", "awkward_folder"])
