@@ -70,6 +70,7 @@ def test_a_long_conversation_is_cut_into_bounded_pieces(spark):
     rows = [(None, 1000 * (n // 7), "assistant", f"{n:03d}") for n in range(95)]
     formatted = format_conversations(turns(spark, [*rows, (2, 0, "user", "short")]), piece_turns=10)
     assert sorted(len(row["loss_spans"]) for row in dicts(formatted)) == [0, 5, *[10] * 9]
+    assert set(tuples(formatted, "conv_id", "is_cut")) == {(None, True), (2, False)}
     assert read_back(formatted)[None][0] == [row[2:] for row in rows]
 
 

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillguard.functions.expressions import evaluated_once
+from tillguard.functions.expressions import derive, evaluated_once
 from tillguard.operators.ordered import number_rows
 from tillguard.sources.scratch import broadcast_if_small, stage
 
+_PIECE = ("conv_id", "piece", "is_cut")
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
 
@@ -64,9 +65,9 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into a formatted ``text`` with ``loss_spans``.
 
-    A conversation is one row, with ``piece`` 0. One of more than ``piece_turns`` turns continues in further
-    pieces, so no task ever holds a huge conversation whole. ``loss_spans`` gives the ``start``, from 0, and
-    ``length`` in code points of each of the learned role's texts.
+    A conversation is one row, with ``piece`` 0. One of more than ``piece_turns`` turns ``is_cut``, and continues
+    in further pieces, so no task ever holds a huge conversation whole. ``loss_spans`` gives the ``start``, from 0,
+    and ``length`` in code points of each of the learned role's texts.
 
     Texts of any length are kept whole. A null role or text is empty, and null ids form one conversation.
     Null turn numbers come first, and tied ones are ordered by role and text. Repeated rows are all kept.
@@ -76,11 +77,10 @@ def format_conversations(
         "conv_id", "turn", "coalesce(string(role), '') AS role", "coalesce(string(text), '') AS text"
     )
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    pieces = _with_pieces(plain, piece_turns).groupBy("conv_id", "piece").agg(ordered.alias("turns"))
+    pieces = _with_pieces(plain, piece_turns).groupBy(*_PIECE).agg(ordered.alias("turns"))
     segments = F.flatten(F.transform(_merged(F.col("turns")), lambda message: _segments(message, template)))
-    return pieces.select("conv_id", "piece", evaluated_once(segments).alias("segments")).select(
-        "conv_id",
-        "piece",
+    return pieces.select(*_PIECE, evaluated_once(segments).alias("segments")).select(
+        *_PIECE,
         F.array_join("segments.text", "").alias("text"),
         _learned_spans(F.col("segments")).alias("loss_spans"),
     )
@@ -111,14 +111,14 @@ def _with_pieces(turns: DataFrame, piece_turns: int) -> DataFrame:
     """Add each turn's ``piece``. Only long conversations are numbered, in slices that are spread over tasks."""
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     long_ids = stage(sizes.where(F.col("count") > piece_turns).select("long_id"))
-    first_piece = F.lit(0).cast("long")
+    whole = {"piece": "0L", "is_cut": "false"}
     if long_ids.isEmpty():
-        return turns.withColumn("piece", first_piece)
+        return derive(turns, **whole)
     listed, is_long = broadcast_if_small(long_ids), F.expr("conv_id <=> long_id")
     long_turns = stage(turns.join(listed, is_long, "left_semi").withColumn("serial", F.monotonically_increasing_id()))
     numbered = number_rows(long_turns, ["conv_id"], ["turn", "role", "text", "serial"], "place")
-    cut = numbered.selectExpr(*turns.columns, f"(place - 1) div {piece_turns} AS piece")
-    return turns.join(listed, is_long, "left_anti").withColumn("piece", first_piece).unionByName(cut)
+    cut = numbered.selectExpr(*turns.columns, f"(place - 1) div {piece_turns} AS piece", "true AS is_cut")
+    return derive(turns.join(listed, is_long, "left_anti"), **whole).unionByName(cut)
 
 
 def _merged(turns: Column) -> Column:
