@@ -1,8 +1,10 @@
 """Telling documents apart, and drawing the bounded samples that models are fitted on."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillguard.sources.scratch import stage
+
 
 def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -43,7 +45,10 @@ def sample_per_label(examples: DataFrame, label: str, size: int, max_labels: int
     names = F.lit([each.name for each in commonest]).cast("array<string>")
     shares = F.lit([_share_for(size, each.texts) for each in commonest]).cast("array<double>")
     placed = usable.select((F.array_position(names, F.col("name")) - 1).cast("int").alias("label"), "text")
-    drawn = placed.where(lot("text") < F.get(shares, F.col("label"))).distinct()
-    place = F.row_number().over(Window.partitionBy("label").orderBy(lot("text")))
-    sample = drawn.withColumn("place", place).where(F.col("place") <= size).drop("place")
+    drawn = stage(placed.where(lot("text") < F.get(shares, F.col("label"))).distinct())
+    # Only the lots of the few texts drawn are gathered, to learn which is the last to fit.
+    last_lot = F.array_max(F.slice(F.sort_array(F.collect_list(lot("text"))), 1, size))
+    last_lots = dict(drawn.groupBy("label").agg(last_lot).collect())
+    bounds = F.lit([last_lots.get(place, 0.0) for place in range(len(commonest))]).cast("array<double>")
+    sample = drawn.where(lot("text") <= F.get(bounds, F.col("label")))
     return {each.name: each.rows for each in commonest}, sample
