@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tillguard.errors import StorageError
 from tillguard.llm.arrays import to_packed
 from tillguard.llm.rows import id_and_text
-from tillguard.llm.tokenizing import Encoder, narrowest_id_type, worker_encoder
+from tillguard.llm.tokenizing import Encoder, EncoderRecipe, narrowest_id_type
 from tillguard.llm.words import portions
 from tillguard.llm.workers import BATCH_BYTES, Batches, map_batches
 from tillguard.sources.folders import Folder
@@ -75,8 +75,9 @@ def write_token_files(
         raise StorageError(f"{location} is not empty: token files need a folder of their own")
     folder.make()
     address = folder.address
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    id_type = narrowest_id_type(definition.value, end_id)
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    id_type = narrowest_id_type(definition, end_id)
+    recipe = spark.sparkContext.broadcast(EncoderRecipe(definition, id_type))
 
     def write_shard(batches: Batches) -> Batches:
         first = next(batches, None)
@@ -84,8 +85,7 @@ def write_token_files(
             return
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
-        encoder = worker_encoder(definition.value, id_type)
-        encoded = _encoded(chain([first], batches), encoder, np.array(end_id, id_type))
+        encoded = _encoded(chain([first], batches), recipe.value.encoder, np.array(end_id, id_type))
         n_docs, n_tokens = _write_files(f"{address}/{name}", encoded)
         row = {"shard": np.int32(shard), "name": name, "id_type": id_type, "n_docs": n_docs, "n_tokens": n_tokens}
         yield pa.RecordBatch.from_pylist([row])

@@ -2,7 +2,8 @@
 
 import re
 import struct
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -95,10 +96,16 @@ class Encoder:
         return struct.pack(f"<{len(ids)}{self._id_code}", *ids)
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str, id_type: str) -> Encoder:
-    """The encoder of this process, whose cache outlives a task."""
-    return Encoder(definition, id_type)
+@dataclass(frozen=True)
+class EncoderRecipe:
+    """To be broadcast. A worker keeps a broadcast, and so the encoder's words, only while its tasks use it."""
+
+    definition: str
+    id_type: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.definition, self.id_type)
 
 
 def narrowest_id_type(definition: str, end_id: int) -> str:

@@ -28,7 +28,8 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     _prepare(rows.sparkSession)
 
     def run(batches: Batches) -> Batches:
-        return function(batch for batch in batches if batch.num_rows)
+        yield from function(batch for batch in batches if batch.num_rows)
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = function.__name__
     return rows.mapInArrow(run, schema)
