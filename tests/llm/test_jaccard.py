@@ -66,6 +66,24 @@ def test_the_lowest_id_of_each_class_stays(spark, texts):
     assert tuples(drop_near_duplicates(corpus(spark, texts), CRAMPED), "doc_id") == sorted(zip(classes))
 
 
+def test_dropping_loosely_edited_copies_compares_few_blocks_and_keeps_the_classes_exact(spark, monkeypatch):
+    maker, original = random.Random(5), words(200, 1)
+
+    def edited(number, edits):
+        replaced = maker.sample(range(200), edits)
+        return " ".join(f"x{number}" if place in replaced else word for place, word in enumerate(original))
+
+    # Copies with three edits lie beyond the inner sets, but are linked to those with one. Six leave a copy alone.
+    family = [edited(number, edits) for number, edits in enumerate([1] * 200 + [3] * 400 + [6] * 5)]
+    compared, compare = [], tiles._compare
+    monkeypatch.setattr(tiles, "_compare", lambda rows, least: compared.append(rows.count()) or compare(rows, least))
+    kept = drop_near_duplicates(corpus(spark, family), JaccardJoin(block=tiles.BlockSize(sets=30)))
+    classes = {class_id for _, class_id, _ in all_pairs(enumerate(family))}
+    assert len(classes) > 1
+    assert tuples(kept, "doc_id") == sorted(zip(classes))
+    assert sum(compared) < 6 * len(family)
+
+
 def test_the_sample_has_the_classes_and_links_of_all_pairs(spark, sample_folder):
     rows = tuples(queries.table(spark, sample_folder, "documents"), "doc_id", "text")
     assert tuples(queries.near_duplicate_classes(spark, sample_folder)) == all_pairs(rows)

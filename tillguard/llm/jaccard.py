@@ -16,9 +16,8 @@ from tillguard.functions.expressions import derive, named
 from tillguard.llm.chosen_paths import PathSearch, candidate_links
 from tillguard.llm.rows import id_and_text, row_key
 from tillguard.llm.shingles import shingle_sets, sketch
-from tillguard.llm.tiles import BlockSize, count_links
+from tillguard.llm.tiles import BlockSize, connect, count_links
 from tillguard.llm.workers import of_text
-from tillguard.operators.graph import components
 from tillguard.sources.scratch import Scratch, broadcast_if_small, stage
 
 
@@ -52,7 +51,7 @@ def similarity_classes(documents: DataFrame, join: JaccardJoin = JaccardJoin())
     their exact copies, null being empty. Repeated rows are linked to each other. A row with a null id takes
     part, and its class is null only if it holds no other id. An empty table gives no rows.
     """
-    rows, linked = _link(documents, join)
+    rows, linked = _link(documents, join, classes_only=False)
     classes = named(class_id="coalesce(keeper.doc_id, doc_id)", n_links="coalesce(n_links, 0)")
     return rows.join(linked, "set_id", "left").select("doc_id", *classes)
 
@@ -60,9 +59,10 @@ def similarity_classes(documents: DataFrame, join: JaccardJoin = JaccardJoin())
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row of each class of ``similarity_classes``, with all its columns: the one with the lowest id.
 
-    Ties go by a hash of the text, and then to the row whose columns come first as JSON.
+    Ties go by a hash of the text, and then to the row whose columns come first as JSON. No links are
+    counted, so the members of a large class are not compared further once they are known to be connected.
     """
-    rows, linked = _link(documents, join)
+    rows, linked = _link(documents, join, classes_only=True)
     members = rows.join(linked, "set_id").groupBy("key").agg(*named(stays="any(key = keeper.key)", repeats="count(*)"))
     affected = stage(members.where("NOT stays OR repeats > 1").select("key", "stays"))
     keys = broadcast_if_small(affected)
@@ -74,7 +74,7 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
     return kept.select("document.*")
 
 
-def _link(documents: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
+def _link(documents: DataFrame, join: JaccardJoin, classes_only: bool) -> tuple[DataFrame, DataFrame]:
     """Each row's ``set_id``, and for the sets whose rows have links, ``n_links`` and the ``keeper`` of their class."""
     keyed = id_and_text(documents).withColumn("key", row_key())
     summary = of_text(documents.sparkSession, join.summaries, "set_id long, size long, sketch binary")
@@ -88,14 +88,15 @@ def _link(documents: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame
             sketch="first(sketch)",
         )
         sets = scratch.stage(rows.groupBy("set_id").agg(*per_set))
-        clusters = _connect(scratch.stage(candidate_links(sets, join.search, scratch)), "a", "b")
+        clusters = connect(scratch.stage(candidate_links(sets, join.search, scratch)), "a", "b")
         clustered = scratch.stage(sets.select("set_id", "keeper.key", "copies", "size").join(clusters, "set_id"))
         texts = keyed.select("key", "text").join(broadcast_if_small(clustered), "key").dropDuplicates(["set_id"])
         shingled = texts.select("component", "set_id", "copies", "size", shingles.alias("shingles"))
-        found = scratch.stage(count_links(clustered, shingled, join.search.threshold, join.block, scratch))
+        links = count_links(clustered, shingled, join.search.threshold, join.block, scratch, classes_only)
+        found = scratch.stage(links)
 
         partners = found.groupBy("set_id").agg(*named(partners="sum(partners)"))
-        similar = partners.join(_connect(found, "root", "set_id"), "set_id")
+        similar = partners.join(connect(found, "root", "set_id"), "set_id")
         counted = derive(
             sets.select("set_id", "keeper", "copies").join(similar, "set_id", "left"),
             n_links="copies - 1 + coalesce(partners, 0)",
@@ -108,7 +109,3 @@ def _link(documents: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame
             stage(rows.select("doc_id", "key", "set_id")),
             broadcast_if_small(stage(classes.select("set_id", "n_links", "keeper"))),
         )
-
-
-def _connect(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    return components(links.select(F.array(one_end, other_end).alias("members"))).withColumnRenamed("node", "set_id")

@@ -4,6 +4,9 @@ A *tile* is the work of one task: a small cluster whole, or two bounded blocks o
 cluster also has a *core*, the shingles that most of a few sampled members hold. Jaccard distance is a metric,
 so the *inner* sets, which lie within half the allowed distance of the core, are all linked to each other.
 They are counted and not compared, and a family of close copies costs only its own rows, however many.
+
+Loosely edited copies lie too far from any core, so counting their links takes all pairs of blocks. Their classes
+do not: sets that are known to be connected need not meet, and can take the place of the inner sets.
 """
 
 from dataclasses import dataclass
@@ -12,16 +15,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillguard.functions.expressions import derive, named, total
 from tillguard.llm.arrays import from_packed, least_connected, whole_groups
 from tillguard.llm.shingles import overlaps
 from tillguard.llm.workers import Batches, map_batches
+from tillguard.operators.graph import components
 from tillguard.sources.scratch import Scratch, broadcast_if_small
 
 # About this many sets decide a core. A poor core costs time, never a link.
 _CORE_SAMPLE = 32
 
+# Meeting two neighbouring blocks first pays only for a set that would otherwise meet more than two.
+_IS_LOOSE = "outer_blocks > 2"
+
+_SET = ("component", "set_id", "copies", "size", "shingles")
+
 
 @dataclass(frozen=True)
 class BlockSize:
@@ -36,11 +46,14 @@ class BlockSize:
         return f"ceil(greatest(count_if({chosen}) / {self.sets}, {by_shingles}))"
 
 
-def count_links(members: DataFrame, sets: DataFrame, threshold: float, block: BlockSize, scratch: Scratch) -> DataFrame:
+def count_links(
+    members: DataFrame, sets: DataFrame, threshold: float, block: BlockSize, scratch: Scratch, classes_only: bool
+) -> DataFrame:
     """Rows of a ``set_id``, a ``root`` set that it is connected to, and a number of ``partners``.
 
-    A set's partners add up to the documents of all other sets that it is linked to. ``members`` lists each
-    ``component`` with the ``size`` of its sets, and ``sets`` also has their ``set_id``, ``copies`` and ``shingles``.
+    A set's partners add up to the documents of all other sets that it is linked to. With ``classes_only``, exactly
+    the same sets are connected, but partners may be indirect ones. ``members`` lists each ``component`` with
+    the ``size`` of its sets, and ``sets`` also has their ``set_id``, ``copies`` and ``shingles``.
     """
     sizes = members.groupBy("component").agg(*named(blocks=block.blocks_for(), members="count(*)"))
     large = scratch.stage(sizes.where("blocks > 1"))
@@ -49,17 +62,44 @@ def count_links(members: DataFrame, sets: DataFrame, threshold: float, block: Bl
         return _compare(sets.select(*as_one_tile), threshold)
 
     sets, large = scratch.stage(sets), broadcast_if_small(large)
-    ringed = scratch.stage(_mark_inner(sets.join(large, "component"), threshold, scratch))
+    placed = _with_layout(_mark_inner(sets.join(large, "component"), threshold, scratch), block, scratch)
+    if classes_only and not placed.where(_IS_LOOSE).isEmpty():
+        connected = _mark_connected(placed.where(_IS_LOOSE), threshold, scratch)
+        placed = placed.where(f"NOT {_IS_LOOSE}").unionByName(_with_layout(connected, block, scratch))
+    counted = placed.where("is_inner AND inner_copies > copies").selectExpr("set_id", "root", "inner_copies - copies")
+    tiles = sets.join(large, "component", "left_anti").select(*as_one_tile).unionByName(_block_pairs(placed))
+    return _compare(tiles, threshold).union(counted)
+
+
+def connect(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """Each ``set_id`` that is linked to another, with its ``component``."""
+    return components(links.select(F.array(one_end, other_end).alias("members"))).withColumnRenamed("node", "set_id")
+
+
+def _with_layout(marked: DataFrame, block: BlockSize, scratch: Scratch) -> DataFrame:
+    """Add to each set its cluster's numbers of blocks, and the total copies and the ``root`` of its inner sets."""
+    marked = scratch.stage(marked)
     layout = named(
         outer_blocks=block.blocks_for("NOT is_inner"),
         inner_blocks=block.blocks_for("is_inner"),
         inner_copies=total("copies", where="is_inner"),
         root="min(if(is_inner, set_id, NULL))",
     )
-    placed = ringed.join(broadcast_if_small(scratch.stage(ringed.groupBy("component").agg(*layout))), "component")
-    counted = placed.where("is_inner AND inner_copies > copies").selectExpr("set_id", "root", "inner_copies - copies")
-    tiles = sets.join(large, "component", "left_anti").select(*as_one_tile).unionByName(_block_pairs(placed))
-    return _compare(tiles, threshold).union(counted)
+    return marked.join(broadcast_if_small(scratch.stage(marked.groupBy("component").agg(*layout))), "component")
+
+
+def _mark_connected(placed: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Mark as ``is_inner`` the largest class of each cluster that shows when every block meets just its neighbours."""
+    blocks = "(outer_blocks + inner_blocks)"
+    blocked = derive(placed, block=f"pmod(set_id, {blocks})")
+    in_a_ring = derive(blocked, other=f"explode(array(pmod(block - 1, {blocks}), pmod(block + 1, {blocks})))")
+    found = scratch.stage(_compare(_as_tiles(in_a_ring), threshold))
+    classes = connect(found, "root", "set_id").withColumnRenamed("component", "known_class")
+    known = scratch.stage(placed.select("component", "set_id").join(classes, "set_id"))
+    sizes = known.groupBy("component", "known_class").count()
+    largest = scratch.stage(sizes.groupBy("component").agg(*named(known_class="max_by(known_class, count)")))
+    inner = known.join(broadcast_if_small(largest), "known_class", "left_semi").selectExpr("set_id", "true AS is_inner")
+    return placed.select(*_SET).join(broadcast_if_small(scratch.stage(inner)), "set_id", "left").fillna(False)
 
 
 def _mark_inner(sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
@@ -85,7 +125,7 @@ def _mark_inner(sets: DataFrame, threshold: float, scratch: Scratch) -> DataFram
     sample = sets.where(f"pmod(set_id, greatest(blocks, members DIV {_CORE_SAMPLE})) = 0")
     by_cluster = sample.select("component", "shingles").repartition("component").sortWithinPartitions("component")
     cores = scratch.stage(map_batches(by_cluster, majority_shingles, "component long, core binary"))
-    plain = sets.select("component", "set_id", "copies", "size", "shingles")
+    plain = sets.select(*_SET)
     marked = "component long, set_id long, copies long, size long, shingles binary, is_inner boolean"
     return map_batches(plain.join(broadcast_if_small(cores), "component", "left"), measure_from_core, marked)
 
@@ -97,6 +137,11 @@ def _block_pairs(placed: DataFrame) -> DataFrame:
         block="if(is_inner, outer_blocks + pmod(set_id, inner_blocks), pmod(set_id, outer_blocks))",
         other="explode(sequence(0, outer_blocks + if(is_inner, 0, inner_blocks) - 1))",
     )
+    return _as_tiles(paired)
+
+
+def _as_tiles(paired: DataFrame) -> DataFrame:
+    """Name the ``tile`` in which a set's ``block`` meets the ``other``, and the ``side`` that it is on."""
     tile = "xxhash64(component, least(block, other), greatest(block, other))"
     return paired.select(*named(tile=tile, side="int(sign(block - other))"), "set_id", "copies", "shingles")
 
