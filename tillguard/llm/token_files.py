@@ -59,6 +59,14 @@ class Shard:
         return self.ids[self.offsets[:-1][place] : self.offsets[1:][place]]
 
 
+def unused_folder(spark: SparkSession, location: str) -> Folder:
+    """The folder at ``location``, which must be new or empty."""
+    folder = Folder(spark, location)
+    if folder.names():
+        raise StorageError(f"{location} is not empty: token files need a folder of their own")
+    return folder
+
+
 def write_token_files(
     documents: DataFrame, location: str, tokenizer_file: str, end_id: int, shards: int | None = None
 ) -> DataFrame:
@@ -70,9 +78,7 @@ def write_token_files(
     rows with one id are ordered by a hash of their text. An empty table gives a manifest without shards.
     """
     spark = documents.sparkSession
-    folder = Folder(spark, location)
-    if folder.names():
-        raise StorageError(f"{location} is not empty: token files need a folder of their own")
+    folder = unused_folder(spark, location)
     folder.make()
     address = folder.address
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
