@@ -6,7 +6,10 @@ hold. Texts of any length are read whole, a null text counts as empty, null ids
 take part like any others, and no documents give no rows.
 """
 
+import argparse
 import logging
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +17,14 @@ from tillguard.llm.decontamination import drop_contaminated
 from tillguard.llm.jaccard import drop_near_duplicates
 from tillguard.llm.mixing import mix_documents
 from tillguard.llm.queries import language_mixture, table, token_file_digest
+from tillguard.llm.token_files import unused_folder
 from tillguard.llm.toxicity import drop_toxic, fit_toxicity_to_labels
-from tillguard.sources.scratch import Scratch, lasting_folder
+from tillguard.sources.scratch import Scratch, lasting_folder, transient_staging
 
 log = logging.getLogger(__name__)
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, learned from the folder's toxic documents, rejects. With none labelled so, all stay."""
@@ -41,12 +47,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mix_documents(docs, language_mixture(docs))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, *, location: str | None = None) -> DataFrame:
     """Write the token files, and return ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` for every row in them.
 
-    The files stay in a new folder in ``spark.checkpoint.dir``, which the log names.
+    Without a ``location``, the files stay in a new folder in ``spark.checkpoint.dir``, which the log names.
     """
-    location = lasting_folder(spark, "token-files").location
+    location = location or lasting_folder(spark, "token-files").location
     log.info("writing token files to %s", location)
     return token_file_digest(docs, location)
 
@@ -62,8 +68,33 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet, and read again by the next stage."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def _apply(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
     scratch, docs = Scratch(), table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        consumed, docs = docs, scratch.stage(apply(spark, docs, sf_dir))
+    for name, apply in stages:
+        with transient_staging():
+            consumed, docs = docs, scratch.stage(apply(spark, docs, sf_dir))
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s: %d rows in, %d out", name, consumed.count(), docs.count())
         scratch.release(consumed)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline as a job, and log how many rows each stage takes and leaves."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new or empty folder for the token files")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    output = unused_folder(spark, options.output).location
+    *preparation, (name, write) = STAGES
+    _apply([*preparation, (name, partial(write, location=output))], spark, options.data)
+
+
+if __name__ == "__main__":
+    main()
