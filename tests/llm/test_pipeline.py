@@ -5,6 +5,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import DOCUMENTS, corpus, odd_rows, prose
 from tests.support import tuples, write_table
+from tillguard.errors import StorageError
+from tillguard.llm.token_files import read_token_files
 from tillguard.sources.scratch import stage
 
 QUESTION = " ".join(f"q{place}" for place in range(20))
@@ -40,6 +42,21 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, folder):
     assert ids["token_files"] == ids["mixing"]
 
 
+def test_the_job_accounts_for_each_stage_and_refuses_a_used_output_before_it_starts(spark, folder, caplog):
+    write_table(f"{folder}/documents.parquet", DOCUMENTS, [*CLEAN, *TOXIC, *COPIES, *LEAKS])
+    corpus_pipeline.main(["--data", folder, "--output", f"{folder}/tokens"])
+    written = read_token_files(spark, f"{folder}/tokens").count()
+    assert [line for line in caplog.messages if "rows in" in line] == [
+        "toxicity: 233 rows in, 203 out",
+        "near_duplicates: 203 rows in, 201 out",
+        "decontamination: 201 rows in, 200 out",
+        f"mixing: 200 rows in, {written} out",
+        f"token_files: {written} rows in, {written} out",
+    ]
+    with pytest.raises(StorageError, match="not empty"):
+        corpus_pipeline.main(["--data", f"{folder}/absent", "--output", f"{folder}/tokens"])
+
+
 def test_no_documents_give_no_rows(spark, folder):
     write_table(f"{folder}/documents.parquet", DOCUMENTS, [])
     result = corpus_pipeline.run(spark, folder)
