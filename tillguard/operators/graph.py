@@ -1,14 +1,15 @@
 """Connected components of a graph that is given as small groups of linked nodes.
 
 ``groups`` has one array column, ``members``, of bounded length. All members of a group are one link
-apart, but the pairs are never spelt out. The sides of every join on nodes are staged tables or
-freshly keyed, which lets adaptive execution split the partition of a node with very many links.
+apart, but the pairs are never spelt out. Joins on nodes are salted, so the links of a node with very
+many of them are spread over tasks.
 """
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from tillguard.functions.expressions import named
+from tillguard.operators.skew import join_staged, salted_join
 from tillguard.sources.scratch import Scratch, stage
 
 # The links that one task follows in memory. Anything larger is worked on with joins.
@@ -16,15 +17,17 @@ TASK_LINKS = 100_000
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's leader: whichever of itself and its neighbours draws the lowest lot."""
+    """Each node's ``degree`` and ``leader``: whichever of itself and its neighbours draws the lowest lot."""
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    return choices.groupBy("node").agg(*named(leader=f"min_by(choice, xxhash64(choice, {seed}))"))
+    per_node = named(leader=f"min_by(choice, xxhash64(choice, {seed}))", degree="count(*) DIV 2")
+    return choices.groupBy("node").agg(*per_node)
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges that remain when nodes with the same leader become one node."""
     for end in ("a", "b"):
-        edges = edges.join(leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}"), end)
+        led = join_staged(edges.withColumnRenamed(end, "node"), leaders, "node", count="degree")
+        edges = led.drop("node", "degree").withColumnRenamed("leader", f"leader_{end}")
     between = edges.where("leader_a != leader_b")
     return between.select(*named(a="least(leader_a, leader_b)", b="greatest(leader_a, leader_b)")).distinct()
 
@@ -64,6 +67,6 @@ def components(groups: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
         edges = contracted
     labels = _label_remainder(edges)
     for leaders in reversed(passes):
-        known = labels.withColumnRenamed("node", "leader")
-        labels = leaders.join(known, "leader", "left").select("node", *named(component="coalesce(component, leader)"))
+        led = salted_join(leaders.drop("degree"), labels.withColumnRenamed("node", "leader"), "leader", "left")
+        labels = led.select("node", *named(component="coalesce(component, leader)"))
     return labels
