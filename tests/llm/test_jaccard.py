@@ -13,6 +13,8 @@ from tillguard.llm.arrays import offsets_of, scramble
 from tillguard.llm.chosen_paths import PathSearch
 from tillguard.llm.jaccard import JaccardJoin, drop_near_duplicates, similarity_classes
 from tillguard.llm.shingles import overlaps, sketch
+from tillguard.operators import skew
+from tillguard.sources import scratch
 
 # Buckets and blocks so small that a few dozen texts are split in every round and compared in many tiles.
 CRAMPED = JaccardJoin(search=PathSearch(bucket_sets=4), block=tiles.BlockSize(sets=7))
@@ -50,6 +52,12 @@ def test_crowded_buckets_and_tiles_lose_no_link(spark, texts):
     assert tuples(similarity_classes(corpus(spark, texts), CRAMPED)) == all_pairs(enumerate(texts))
 
 
+def test_salted_joins_lose_no_link_where_nothing_can_be_broadcast(spark, texts, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 4)
+    assert tuples(similarity_classes(corpus(spark, texts), CRAMPED)) == all_pairs(enumerate(texts))
+
+
 def test_a_family_of_close_copies_is_counted_without_comparing_its_blocks(spark, monkeypatch):
     family = [f"{prose(200, 1)} visit{n}" for n in range(400)] + [
         f"{prose(200, 1)} {prose(n, n)}" for n in (30, 49, 60)

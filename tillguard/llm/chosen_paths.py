@@ -20,6 +20,7 @@ from tillguard.functions.expressions import named
 from tillguard.llm.arrays import from_lists, from_packed, least_connected, offsets_of, owners_of, scramble, whole_groups
 from tillguard.llm.shingles import SKETCH_TOKEN, SKETCH_TOKENS
 from tillguard.llm.workers import Batches, map_batches
+from tillguard.operators.skew import join_staged
 from tillguard.sources.scratch import Scratch
 
 # Bucket sizes cost a shuffle, so they are looked at only after this many splits.
@@ -95,7 +96,7 @@ def candidate_links(sets: DataFrame, search: PathSearch, scratch: Scratch) -> Da
         new_runs = range(runs, search.runs_needed(depth))
         members = _split(active, search, new_runs, depth)
         sizes = members.groupBy("bucket").agg(*named(size="count(*)", first_set="min(set_id)"))
-        placed = scratch.stage(members.join(scratch.stage(sizes.where("size > 1")), "bucket"))
+        placed = scratch.stage(join_staged(members, scratch.stage(sizes.where("size > 1")), "bucket", count="size"))
         small.append(placed.where(F.col("size") <= search.bucket_sets).select("bucket", "set_id"))
         crowded, runs = placed.where(F.col("size") > search.bucket_sets), new_runs.stop
         if crowded.isEmpty():

@@ -3,6 +3,8 @@
 1. Documents with equal shingle sets collapse into one *set*, so copies cost nothing further.
 2. The chosen-path search connects sets whose sketches look alike into *clusters*.
 3. Only the texts in clusters are read again. Their links are counted exactly, in tiles of bounded size.
+
+Joins on a set, bucket or class are salted where they cannot be broadcast, so none gathers in one task.
 """
 
 from dataclasses import dataclass
@@ -18,6 +20,7 @@ from tillguard.llm.rows import id_and_text, row_key
 from tillguard.llm.shingles import shingle_sets, sketch
 from tillguard.llm.tiles import BlockSize, connect, count_links
 from tillguard.llm.workers import of_text
+from tillguard.operators.skew import join_staged
 from tillguard.sources.scratch import Scratch, broadcast_if_small, stage
 
 
@@ -53,7 +56,7 @@ def similarity_classes(documents: DataFrame, join: JaccardJoin = JaccardJoin())
     """
     rows, linked = _link(documents, join, classes_only=False)
     classes = named(class_id="coalesce(keeper.doc_id, doc_id)", n_links="coalesce(n_links, 0)")
-    return rows.join(linked, "set_id", "left").select("doc_id", *classes)
+    return join_staged(rows, linked, "set_id", "left", count="copies").select("doc_id", *classes)
 
 
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -63,7 +66,8 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
     counted, so the members of a large class are not compared further once they are known to be connected.
     """
     rows, linked = _link(documents, join, classes_only=True)
-    members = rows.join(linked, "set_id").groupBy("key").agg(*named(stays="any(key = keeper.key)", repeats="count(*)"))
+    classed = join_staged(rows, linked, "set_id", count="copies")
+    members = classed.groupBy("key").agg(*named(stays="any(key = keeper.key)", repeats="count(*)"))
     affected = stage(members.where("NOT stays OR repeats > 1").select("key", "stays"))
     keys = broadcast_if_small(affected)
     keyed = documents.select(F.struct("*").alias("document"), row_key().alias("key"))
@@ -75,7 +79,7 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
 
 
 def _link(documents: DataFrame, join: JaccardJoin, classes_only: bool) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``set_id``, and for the sets whose rows have links, ``n_links`` and the ``keeper`` of their class."""
+    """Each row's ``set_id``, and of the sets whose rows have links, ``copies``, ``n_links`` and a class ``keeper``."""
     keyed = id_and_text(documents).withColumn("key", row_key())
     summary = of_text(documents.sparkSession, join.summaries, "set_id long, size long, sketch binary")
     shingles = of_text(documents.sparkSession, join.packed_sets, "binary")
@@ -103,9 +107,9 @@ def _link(documents: DataFrame, join: JaccardJoin, classes_only: bool) -> tuple[
             component="coalesce(component, set_id)",
         )
         linked = scratch.stage(counted.where("n_links > 0"))
-        keepers = scratch.stage(linked.groupBy("component").agg(*named(keeper="min(keeper)")))
-        classes = linked.drop("keeper").join(broadcast_if_small(keepers), "component")
+        keepers = scratch.stage(linked.groupBy("component").agg(*named(keeper="min(keeper)", sets="count(*)")))
+        classes = join_staged(linked.drop("keeper"), keepers, "component", count="sets")
         return (
             stage(rows.select("doc_id", "key", "set_id")),
-            broadcast_if_small(stage(classes.select("set_id", "n_links", "keeper"))),
+            stage(classes.select("set_id", "copies", "n_links", "keeper")),
         )

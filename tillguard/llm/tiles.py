@@ -22,6 +22,7 @@ from tillguard.llm.arrays import from_packed, least_connected, whole_groups
 from tillguard.llm.shingles import overlaps
 from tillguard.llm.workers import Batches, map_batches
 from tillguard.operators.graph import components
+from tillguard.operators.skew import join_staged
 from tillguard.sources.scratch import Scratch, broadcast_if_small
 
 # About this many sets decide a core. A poor core costs time, never a link.
@@ -61,13 +62,13 @@ def count_links(
     if large.isEmpty():
         return _compare(sets.select(*as_one_tile), threshold)
 
-    sets, large = scratch.stage(sets), broadcast_if_small(large)
-    placed = _with_layout(_mark_inner(sets.join(large, "component"), threshold, scratch), block, scratch)
+    sized = join_staged(scratch.stage(sets), large, "component", "left", count="members")
+    placed = _with_layout(_mark_inner(sized.where("blocks IS NOT NULL"), threshold, scratch), block, scratch)
     if classes_only and not placed.where(_IS_LOOSE).isEmpty():
         connected = _mark_connected(placed.where(_IS_LOOSE), threshold, scratch)
         placed = placed.where(f"NOT {_IS_LOOSE}").unionByName(_with_layout(connected, block, scratch))
     counted = placed.where("is_inner AND inner_copies > copies").selectExpr("set_id", "root", "inner_copies - copies")
-    tiles = sets.join(large, "component", "left_anti").select(*as_one_tile).unionByName(_block_pairs(placed))
+    tiles = sized.where("blocks IS NULL").select(*as_one_tile).unionByName(_block_pairs(placed))
     return _compare(tiles, threshold).union(counted)
 
 
@@ -85,7 +86,7 @@ def _with_layout(marked: DataFrame, block: BlockSize, scratch: Scratch) -> DataF
         inner_copies=total("copies", where="is_inner"),
         root="min(if(is_inner, set_id, NULL))",
     )
-    return marked.join(broadcast_if_small(scratch.stage(marked.groupBy("component").agg(*layout))), "component")
+    return join_staged(marked, scratch.stage(marked.groupBy("component").agg(*layout)), "component")
 
 
 def _mark_connected(placed: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
@@ -98,7 +99,7 @@ def _mark_connected(placed: DataFrame, threshold: float, scratch: Scratch) -> Da
     known = scratch.stage(placed.select("component", "set_id").join(classes, "set_id"))
     sizes = known.groupBy("component", "known_class").count()
     largest = scratch.stage(sizes.groupBy("component").agg(*named(known_class="max_by(known_class, count)")))
-    inner = known.join(broadcast_if_small(largest), "known_class", "left_semi").selectExpr("set_id", "true AS is_inner")
+    inner = join_staged(known.drop("component"), largest, "known_class").selectExpr("set_id", "true AS is_inner")
     return placed.select(*_SET).join(broadcast_if_small(scratch.stage(inner)), "set_id", "left").fillna(False)
 
 
@@ -127,7 +128,7 @@ def _mark_inner(sets: DataFrame, threshold: float, scratch: Scratch) -> DataFram
     cores = scratch.stage(map_batches(by_cluster, majority_shingles, "component long, core binary"))
     plain = sets.select(*_SET)
     marked = "component long, set_id long, copies long, size long, shingles binary, is_inner boolean"
-    return map_batches(plain.join(broadcast_if_small(cores), "component", "left"), measure_from_core, marked)
+    return map_batches(join_staged(plain, cores, "component", "left"), measure_from_core, marked)
 
 
 def _block_pairs(placed: DataFrame) -> DataFrame:
