@@ -18,7 +18,7 @@ def count_phrases(text, known):
     phrases = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and end % LANE_BYTES and text[start : end + 1] in known:
+        while end < len(text) and text[start : end + 1] in known:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
@@ -29,10 +29,23 @@ def count_phrases(text, known):
 def test_the_automaton_finds_the_longest_matches(known, texts):
     encoded = [text.encode() for text in (*texts, texts[0] * 90, known)]
     lanes, owners = to_lanes(encoded)
-    counted = np.bincount(owners, PhraseParser(known.encode()).phrases(lanes), len(encoded))
+    counted = np.bincount(owners, PhraseParser(known.encode()).phrases(lanes, owners), len(encoded))
     assert counted.tolist() == [count_phrases(text, known.encode()) for text in encoded]
 
 
+@pytest.mark.parametrize("longest", [3, 7, 100, 3 * LANE_BYTES + 1])
+def test_phrases_run_across_lanes_even_where_parses_never_fall_in_step(longest):
+    texts = [b"a" * length for length in (5000, LANE_BYTES, 0, 2 * LANE_BYTES, 1, 3001)]
+    lanes, owners = to_lanes(texts)
+    counted = np.bincount(owners, PhraseParser(b"a" * longest).phrases(lanes, owners), len(texts))
+    assert counted.tolist() == [-(-len(text) // longest) for text in texts]
+
+
+def test_a_batch_without_any_letter_is_undetermined():
+    predicted = LanguageModel({"en": PhraseParser(b" ab ")}).predictions(pa.array([None, "42"], pa.string()))
+    assert predicted.to_pylist() == [{"lang_pred": "und", "score": 0}] * 2
+
+
 def test_only_letters_are_spelled():
     texts = pa.array(["Ab,  c9D\nÉ", None, "", "12 \u0301", "x"])
     assert spellings(texts) == [" ab c d é ".encode(), b"", b"", b"", b" x "]

@@ -42,7 +42,7 @@ class LanguageModel:
         if self.parsers:
             lanes, owners = to_lanes(spelled)
             bits = np.stack([
-                np.bincount(owners, parser.phrases(lanes), len(texts)) * (np.log2(parser.known_bytes) + _LENGTH_BITS)
+                np.bincount(owners, parser.phrases(lanes, owners), len(texts)) * _phrase_bits(parser)
                 for parser in self.parsers.values()
             ])
             names[owners] = np.array(list(self.parsers), object)[bits.argmin(axis=0)][owners]
@@ -50,6 +50,10 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
 
 
+def _phrase_bits(parser: PhraseParser) -> float:
+    return np.log2(parser.known_bytes) + _LENGTH_BITS
+
+
 def spellings(texts: pa.Array) -> list[bytes]:
     """Each text's lower-case letters as UTF-8, with one space around every word. Empty if it has no letter."""
     strings = lowered(texts)

@@ -2,9 +2,12 @@
 
 import numpy as np
 
-# Texts are parsed in lanes of this many bytes, thousands of them in step. A phrase ends with its lane.
+# Texts are parsed in lanes of this many bytes, thousands of them in step.
 LANE_BYTES = 256
 
+# Two parses of prose that start at different places nearly always fall in step within this many bytes.
+_RUN_UP_BYTES = 64
+
 # Fills the last lane of a text. It never occurs in UTF-8.
 _FILLER = 0xFF
 
@@ -42,15 +45,39 @@ class PhraseParser:
         table[:unseen] = table[table[self._root, :unseen]]
         self._table, self._dead_end = table.ravel(), unseen
 
-    def phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """The number of longest matches that spell each lane. An unseen byte is a phrase of its own."""
-        visited = np.empty(lanes.shape, self._table.dtype)
-        states = np.full(lanes.shape[1], self._dead_end)
-        for symbols, reached in zip(self._symbols[lanes], visited):
+    def phrases(self, lanes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """How many of its text's longest matches start in each lane. An unseen byte is a phrase of its own.
+
+        A lane must be entered in the state in which the one before it ends. That state is guessed from a run-up,
+        and the few lanes with a wrong guess are parsed again, so the counts are those of one pass over the text.
+        """
+        symbols, afresh = self._symbols[lanes], np.full(len(owners), self._dead_end)
+        goes_on = np.append(np.diff(owners, prepend=-1) == 0, False)
+        entries = np.where(goes_on[:-1], np.roll(self._in_step(symbols[-_RUN_UP_BYTES:], afresh)[1], 1), afresh)
+        counts, exits = self._in_step(symbols, entries)
+        for lane in np.flatnonzero(goes_on[:-1] & (entries != np.roll(exits, 1))):
+            while goes_on[lane] and entries[lane] != exits[lane - 1]:
+                entries[lane] = exits[lane - 1]
+                counts[lane], exits[lane] = self._alone(symbols[:, lane].tobytes(), int(entries[lane]))
+                lane += 1
+        return counts
+
+    def _in_step(self, symbols: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of phrases that start in each column, and the state in which it ends."""
+        visited = np.empty(symbols.shape, self._table.dtype)
+        for row, reached in zip(symbols, visited):
             places = np.multiply(states, self._width, dtype=np.intp)
-            places += symbols
+            places += row
             states = self._table.take(places, out=reached, mode="clip")
-        return (visited < self._root).sum(axis=0, dtype=np.uint16)
+        return (visited < self._root).sum(axis=0, dtype=np.uint16), states
+
+    def _alone(self, symbols: bytes, state: int) -> tuple[int, int]:
+        """The same for a single lane."""
+        table, count = memoryview(self._table), 0
+        for symbol in symbols:
+            state = table[state * self._width + symbol]
+            count += state < self._root
+        return count, state
 
 
 def _automaton(symbols: list[int]) -> list[dict[int, int]]:
