@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import corpus, odd_rows, prose
 from tests.support import dicts, tuples
 from tillguard.errors import StorageError
-from tillguard.llm import queries, tokenizing
+from tillguard.llm import queries, token_files, tokenizing
 from tillguard.llm.token_files import Shard, read_token_files, write_token_files
 
 PIECES = [*"aZsé9.,'! \n\t\x0b\x1c\xa0\u0301\u2003ΣİJ\u030c東😀\0", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"]
@@ -79,6 +79,25 @@ def test_odd_rows_come_back_from_flat_files(spark, tmp_path, name, end_id, width
     assert Shard(str(folder), manifest[-1]["name"], manifest[-1]["id_type"])[-1].tolist() == found[-1][1]
 
 
+def test_a_task_with_many_tokens_writes_several_bounded_shards(spark, tmp_path, tokenizer):
+    texts = [prose(10, n) for n in range(60)]
+    expected = [[*ids_of(tokenizer, text), 2] for text in texts]
+    manifest = write_token_files(corpus(spark, texts), str(tmp_path), vocabulary(), 2, shards=2, shard_tokens=300)
+    places, sizes, bases = zip(*tuples(manifest, "shard", "n_tokens", "base"))
+    assert list(places) == list(range(len(places))) and len(places) > 4
+    assert max(sizes) < 600
+    assert list(bases) == list(accumulate(sizes, initial=0))[:-1]
+    read = tuples(read_token_files(spark, str(tmp_path)), "doc_id", "start", "ids")
+    found = [(start, np.frombuffer(ids, "<u4").tolist()) for _, start, ids in read]
+    assert found == list(zip(accumulate(map(len, expected), initial=0), expected))
+
+
+def test_hadoop_addresses_are_spelled_for_arrow():
+    addresses = ["s3a://bucket/odd name", "hdfs://host:8020/s3a://x", "/odd name"]
+    spelled = ["s3://bucket/odd%20name", "hdfs://host:8020/s3a://x", "/odd name"]
+    assert list(map(token_files._arrow_uri, addresses)) == spelled
+
+
 def test_an_empty_table_has_no_shards_and_a_used_folder_is_refused(spark, tmp_path):
     assert write_token_files(corpus(spark, []), str(tmp_path), vocabulary(), 2).isEmpty()
     assert read_token_files(spark, str(tmp_path)).isEmpty()

@@ -1,6 +1,6 @@
 """A corpus as flat files of token ids that a trainer can memory-map.
 
-Each task writes one *shard* of consecutive documents as three files, all little-endian:
+Each task writes its consecutive documents as *shards* of bounded size. A shard is three files, all little-endian:
 
 ``<name>.bin``   the ids of its documents in a row, as unsigned integers of 16 or 32 bits
 ``<name>.idx``   unsigned 64-bit offsets into those ids: where each document starts, and where the last ends
@@ -11,9 +11,10 @@ shards before it, so base plus offset is a place in the whole corpus. Every atte
 name of its own, and the manifest is written last, so files of a lost or repeated task are never read.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 from urllib.parse import quote
 
@@ -25,18 +26,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillguard.errors import StorageError
-from tillguard.llm.arrays import to_packed
+from tillguard.llm.arrays import offsets_of, to_packed
 from tillguard.llm.rows import id_and_text
-from tillguard.llm.tokenizing import Encoder, EncoderRecipe, narrowest_id_type
+from tillguard.llm.tokenizing import EncoderRecipe, narrowest_id_type
 from tillguard.llm.words import portions
 from tillguard.llm.workers import BATCH_BYTES, Batches, map_batches
 from tillguard.sources.folders import Folder
 
 _OFFSET = np.dtype("<u8")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?")])
-_SHARDS = "shard int, name string, id_type string, n_docs long, n_tokens long"
+_SHARD = "name string, id_type string, n_docs long, n_tokens long"
 _TOKENS_PER_BATCH = 2**20
 
+# Some consecutive documents: their records, their numbers of ids, and the ids.
+_Portion = tuple[np.ndarray, np.ndarray, bytes]
+
 
 class Shard:
     """The files of one shard as arrays. They are memory-mapped where the file system allows it, else read."""
@@ -68,15 +72,25 @@ def unused_folder(spark: SparkSession, location: str) -> Folder:
 
 
 def write_token_files(
-    documents: DataFrame, location: str, tokenizer_file: str, end_id: int, shards: int | None = None
+    documents: DataFrame,
+    location: str,
+    tokenizer_file: str,
+    end_id: int,
+    shards: int | None = None,
+    shard_tokens: int = 2**27,
 ) -> DataFrame:
     """Write every text's ids, each followed by ``end_id``, in ascending order of ``doc_id``. Returns the manifest.
 
     ``location`` must be new or empty, and on a file system that the executors reach through PyArrow.
-    Without ``shards``, Spark's shuffle settings decide their number. Texts of any length are encoded whole;
-    a null or empty one is just the end id. Every row is written, repeated or not: null ids come first, and
-    rows with one id are ordered by a hash of their text. An empty table gives a manifest without shards.
+    Without ``shards``, Spark's shuffle settings decide their number. Either way there are more where needed: a
+    shard ends, between two documents, soon after it reaches ``shard_tokens``, so a reader can always hold one.
+
+    Texts of any length are encoded whole; a null or empty one is just the end id. Every row is written,
+    repeated or not: null ids come first, and rows with one id are ordered by a hash of their text. An empty
+    table gives a manifest without shards.
     """
+    if shard_tokens < 1:
+        raise ValueError("a shard must have room for at least one token")
     spark = documents.sparkSession
     folder = unused_folder(spark, location)
     folder.make()
@@ -85,30 +99,31 @@ def write_token_files(
     id_type = narrowest_id_type(definition, end_id)
     recipe = spark.sparkContext.broadcast(EncoderRecipe(definition, id_type))
 
-    def write_shard(batches: Batches) -> Batches:
-        first = next(batches, None)
-        if first is None:
-            return
-        shard = TaskContext.get().partitionId()
-        name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
-        encoded = _encoded(chain([first], batches), recipe.value.encoder, np.array(end_id, id_type))
-        n_docs, n_tokens = _write_files(f"{address}/{name}", encoded)
-        row = {"shard": np.int32(shard), "name": name, "id_type": id_type, "n_docs": n_docs, "n_tokens": n_tokens}
-        yield pa.RecordBatch.from_pylist([row])
+    def write_shards(batches: Batches) -> Batches:
+        task = TaskContext.get().partitionId()
+        encoded = _encoded(batches, recipe.value, end_id, min(BATCH_BYTES, shard_tokens))
+        # Each shard takes portions until it is full, and the next one starts with what is left.
+        for part, first in enumerate(encoded):
+            name = f"shard-{task:06d}-{part:04d}-{uuid.uuid4().hex[:12]}"
+            sizes = _write_files(f"{address}/{name}", chain([first], encoded), shard_tokens)
+            yield pa.RecordBatch.from_pylist([{"task": task, "part": part, "name": name, "id_type": id_type, **sizes}])
 
     # The last key only spreads a row that is repeated very often over several shards.
     order = ["doc_id", "text_hash", "origin"]
     keyed = id_and_text(documents).withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ranges = keyed.repartitionByRange(*([shards] if shards else []), *order).sortWithinPartitions(*order)
-    written = map_batches(ranges.select("doc_id", "text"), write_shard, _SHARDS).toArrow().sort_by("shard")
-    bases = list(accumulate(written["n_tokens"].to_pylist(), initial=0))[:-1]
-    manifest = spark.createDataFrame(written.append_column("base", pa.array(bases, pa.int64())))
+    written = map_batches(ranges.select("doc_id", "text"), write_shards, f"task long, part long, {_SHARD}").toArrow()
+    listed = written.sort_by([("task", "ascending"), ("part", "ascending")]).drop_columns(["task", "part"])
+    places, bases = np.arange(len(listed), dtype=np.int32), offsets_of(listed["n_tokens"].to_numpy())[:-1]
+    manifest = spark.createDataFrame(listed.add_column(0, "shard", [places]).append_column("base", [bases]))
     manifest.coalesce(1).write.parquet(folder.child("manifest").location)
     return read_manifest(spark, location)
 
 
 def read_manifest(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(f"{_SHARDS}, base long").parquet(Folder(spark, location).child("manifest").pattern)
+    """Per ``shard``, numbered in corpus order: its files' ``name``, its ``id_type``, its sizes and its ``base``."""
+    manifest = Folder(spark, location).child("manifest")
+    return spark.read.schema(f"shard int, {_SHARD}, base long").parquet(manifest.pattern)
 
 
 def read_token_files(spark: SparkSession, location: str) -> DataFrame:
@@ -137,23 +152,27 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _file_system(address: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(address if address.startswith("/") else quote(address, safe=":/@"))
+    return fs.FileSystem.from_uri(_arrow_uri(address))
+
+
+def _arrow_uri(address: str) -> str:
+    """A Hadoop address as PyArrow spells it, which knows S3 under one scheme only."""
+    return address if address.startswith("/") else quote(re.sub(r"\As3[an]://", "s3://", address), safe=":/@")
 
 
-def _encoded(batches: Batches, encoder: Encoder, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
-    """Portions of documents: their records, their numbers of ids, and the ids."""
-    ending = end.tobytes()
+def _encoded(batches: Batches, recipe: EncoderRecipe, end_id: int, portion_bytes: int) -> Iterator[_Portion]:
+    ending = np.array(end_id, recipe.id_type).tobytes()
     for batch in batches:
-        for part in portions(batch["text"], BATCH_BYTES):
+        for part in portions(batch["text"], portion_bytes):
             doc_ids, texts = batch["doc_id"][part], batch["text"][part].cast(pa.large_binary()).to_pylist()
             records = np.empty(len(texts), _DOCUMENT)
             records["doc_id"], records["is_null"] = doc_ids.fill_null(0), doc_ids.is_null()
-            ids = [each + ending for each in encoder.encode([text or b"" for text in texts])]
-            yield records, np.array([len(each) for each in ids]) // end.itemsize, b"".join(ids)
+            ids = [each + ending for each in recipe.encoder.encode([text or b"" for text in texts])]
+            yield records, np.array([len(each) for each in ids]) // len(ending), b"".join(ids)
 
 
-def _write_files(stem: str, encoded: Iterable[tuple[np.ndarray, np.ndarray, bytes]]) -> tuple[int, int]:
-    """Stream one shard to its files, and return its numbers of documents and ids."""
+def _write_files(stem: str, encoded: Iterable[_Portion], shard_tokens: int) -> dict[str, int]:
+    """Stream portions to the files of one shard until it is full, and return its numbers of documents and ids."""
     system, path = _file_system(stem)
     n_docs = n_tokens = 0
     with (
@@ -167,4 +186,6 @@ def _write_files(stem: str, encoded: Iterable[tuple[np.ndarray, np.ndarray, byte
             offset_file.write((n_tokens + np.cumsum(lengths)).astype(_OFFSET).tobytes())
             document_file.write(records.tobytes())
             n_docs, n_tokens = n_docs + len(records), n_tokens + int(lengths.sum())
-    return n_docs, n_tokens
+            if n_tokens >= shard_tokens:
+                break
+    return {"n_docs": n_docs, "n_tokens": n_tokens}
